@@ -9,8 +9,20 @@ from __future__ import annotations
 from importlib.resources import files
 
 
+def defined_jobs(package: str) -> list[str]:
+    """The names of the jobs in a package that have a SQL definition."""
+    return sorted(file.name.removesuffix(".sql") for file in files(package).joinpath("sql").iterdir())
+
+
 def sql_definition(package: str, job: str) -> str:
     """The complete statement for a job, from the `sql` folder of the package that holds it."""
-    shared = files("rowtide.operators").joinpath("sql", "decode_and_replay.sql").read_text(encoding="utf-8")
-    own = files(package).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{own})"
+    return with_shared_tables(_text(package, job))
+
+
+def with_shared_tables(query: str) -> str:
+    """Completes a query that uses the decoded messages and current rows of `decode_and_replay.sql`."""
+    return f"{_text('rowtide.operators', 'decode_and_replay')}SELECT * FROM (\n{query})"
+
+
+def _text(package: str, name: str) -> str:
+    return files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")

@@ -1 +1 @@
-"""Column expressions shared by the jobs. All are built from Spark's own functions."""
+"""Expressions shared by the jobs, all built from Spark's own functions."""

@@ -1,67 +1,59 @@
-"""Strict JSON parsing that reports failure instead of raising it."""
+"""Strict JSON parsing that reports failure instead of raising it.
 
-from __future__ import annotations
+These functions take and return SQL text. A decoder is built anew for every micro-batch, and as text that takes a few
+calls into the JVM instead of a thousand.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-_REJECTED = "_rejected"
-_OPTIONS = {"columnNameOfCorruptRecord": _REJECTED, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = """map(
+    'columnNameOfCorruptRecord', '_rejected', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'
+)"""
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
-_JSON_TYPES = {"n": "null", "t": "boolean", "0": "number", "s": "string", "[": "array", "{": "object"}
 
 
-def parse_object(text: Column, schema: str) -> Column:
+def parse_object(text: str, schema: str) -> str:
     """The members of a JSON object that `schema` names. A member of the wrong type is null; see `is_clean`."""
-    return F.from_json(text, f"{schema}, {_REJECTED} string", _OPTIONS)
+    return f"from_json({text}, '{schema}, _rejected string', {_OPTIONS})"
 
 
-def is_clean(parsed: Column) -> Column:
+def is_clean(parsed: str) -> str:
     """Whether `parse_object` met a well-formed object in which every named member had its type."""
-    return parsed.isNotNull() & parsed[_REJECTED].isNull()
+    return f"({parsed} IS NOT NULL AND {parsed}._rejected IS NULL)"
+
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def evaluated_once(value: Column) -> Column:
-    """`value` as a one-row generator. The optimiser would copy a plain expression into each filter that uses it."""
-    return F.explode(F.array(value))
 
+def evaluated_once(value: str) -> str:
+    """`value` as a one-row generator. The optimiser would copy a plain column into each filter that uses it."""
+    return f"explode(array({value}))"
 
-def whole_number(text: Column) -> Column:
+
+def whole_number(text: str) -> str:
     """Decimal digits with an optional minus as a bigint; null for anything else."""
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+    return rf"IF({text} RLIKE r'\A-?[0-9]+\z', try_cast({text} AS bigint), NULL)"
 
 
-def object_shape(text: Column, member: str) -> Column:
+def object_shape(text: str, member: str) -> str:
     """The member names and value types of the object at the top-level `member`; null if there is no such object.
 
     The result is compact, for grouping, and `shape_members` spells it out. Spark reads 12 and "12" as the same
     text, so every string token first gets an `s` in front: a value's first character then tells its type.
     """
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
-
-    def shape(document: Column) -> Column:
-        found = document[f"s{member}"]
-        initials = F.array_join(F.transform(F.map_values(found), lambda value: F.substring(value, 1, 1)), "", "n")
-        kinds = F.translate(initials, "-123456789f", "0000000000t")
-        return F.when(
-            is_clean(document) & found.isNotNull(), F.struct(F.map_keys(found).alias("names"), kinds.alias("kinds"))
-        )
+    tagged = f"""regexp_replace({text}, r'{_STRING_TOKEN}', '"s$1"')"""
+    found = f"document.s{member}"
+    initials = f"array_join(transform(map_values({found}), value -> left(value, 1)), '', 'n')"
+    shape = f"struct(map_keys({found}) AS names, translate({initials}, '-123456789f', '0000000000t') AS kinds)"
+    document = parse_object(tagged, f"s{member} map<string, string>")
+    return let("document", document, f"IF({is_clean('document')} AND {found} IS NOT NULL, {shape}, NULL)")
 
-    return F.transform(F.array(parse_object(tagged, f"s{member} map<string,string>")), shape)[0]
 
-
-def shape_members(shape: Column) -> Column:
+def shape_members(shape: str) -> str:
     """An array of (name, json_type) from an `object_shape`. Of a name that comes twice, the last counts."""
-    json_types = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
-
-    def member(tagged_name: Column, index: Column) -> Column:
-        return F.struct(
-            F.substr(tagged_name, F.lit(2)).alias("name"),
-            index.alias("index"),
-            json_types[F.substring(shape["kinds"], index + 1, 1)].alias("json_type"),
-        )
-
-    def last_of_each(by_name: Column) -> Column:
-        return F.filter(by_name, lambda item, index: ~item["name"].eqNullSafe(F.get(by_name, index + 1)["name"]))
-
-    return F.transform(F.array(F.sort_array(F.transform(shape["names"], member))), last_of_each)[0]
+    json_types = "map('n', 'null', 't', 'boolean', '0', 'number', 's', 'string', '[', 'array', '{', 'object')"
+    member = f"struct(substr(tagged, 2) AS name, i, {json_types}[substr({shape}.kinds, i + 1, 1)] AS json_type)"
+    by_name = f"sort_array(transform({shape}.names, (tagged, i) -> {member}))"
+    return let("members", by_name, "filter(members, (member, i) -> NOT member.name <=> get(members, i + 1).name)")

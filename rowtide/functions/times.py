@@ -14,10 +14,6 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# The first and the last microsecond of the years 1 to 9999.
-_EARLIEST = -62_135_596_800_000_000
-_LATEST = 253_402_300_799_999_999
-
 
 def instant(text: str) -> Column:
     """A timestamp literal from ISO text, which is taken as UTC unless it names an offset."""
@@ -25,16 +21,6 @@ def instant(text: str) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
 
 
-def from_epoch_micros(micros: Column) -> Column:
-    """The exact timestamp, or null outside the years 1 to 9999."""
-    return F.when(micros.between(_EARLIEST, _LATEST), F.timestamp_micros(micros))
-
-
-def from_epoch_millis(millis: Column) -> Column:
-    """The exact timestamp, or null outside the years 1 to 9999."""
-    return F.when(millis.between(_EARLIEST // MILLISECOND, _LATEST // MILLISECOND), F.timestamp_millis(millis))
-
-
 def from_utc_wall_clock(zoneless: Column) -> Column:
     """The instant that a timestamp without a zone stands for when it is read as UTC."""
     since_epoch = zoneless - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

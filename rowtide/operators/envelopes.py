@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import attrgetter, or_
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import is_clean, parse_object, whole_number
-from rowtide.functions.times import from_epoch_micros, from_epoch_millis
 from rowtide.tables import Field, TableSpec
 
 # The columns that identify a message of a topic, and the same two as they sort messages into log order.
@@ -24,8 +22,13 @@ OUTCOMES = (*LABELS.values(), "skipped")
 # The classes of messages that cannot be applied.
 REJECTED_CLASSES = ("corrupt", "unrecognised", "keyless")
 
+IS_CHANGE = "message_class IN ('upsert', 'delete')"
 SOURCE_SCHEMA = "source struct<ts_ms: string, lsn: string, txId: string>"
 
+# The first and the last microsecond of the years 1 to 9999. Times outside them are null.
+_EARLIEST = -62_135_596_800_000_000
+_LATEST = 253_402_300_799_999_999
+
 _MESSAGE_CLASS = """
     CASE WHEN _tombstone THEN 'tombstone'
          WHEN _corrupt THEN 'corrupt'
@@ -59,94 +62,92 @@ def decode(messages: DataFrame, spec: TableSpec, *, lenient: bool = False, with_
 
     With `lenient`, a value that does not fit its field becomes null instead of making the message corrupt.
     """
-    envelope = F.col("_envelope")
-    corrupt = F.col("_unreadable")
-    if not lenient:
-        corrupt = reduce(or_, [*_overflows("_envelope.before", spec), *_overflows("_envelope.after", spec)], corrupt)
-    image = F.struct(*[_stored(F.col(f"after.{field.name}"), field).alias(field.name) for field in spec.fields])
-    facts = {
-        "_corrupt": corrupt,
-        "before": envelope["before"],
-        "after": envelope["after"],
-        "op": envelope["op"],
-        "_id": F.expr(f"IF(_envelope.op = 'd', _envelope.before.{spec.key}, _envelope.after.{spec.key})"),
-        "cdc_time": from_epoch_millis(whole_number(envelope["ts_ms"])),
-    }
+    flaws = ["_unreadable", *([] if lenient else _overflows("before", spec) + _overflows("after", spec))]
+    facts = [
+        f"{' OR '.join(flaws)} AS _corrupt",
+        f"IF(op = 'd', before.{spec.key}, after.{spec.key}) AS _id",
+        f"IF(op = 'd', NULL, {_stored_row('after', spec)}) AS image",
+        f"{_LABEL} AS cdc_changed",
+        f"{_time('ts_ms')} AS cdc_time",
+    ]
     if with_source:
-        source = envelope["source"]
-        facts["commit_time"] = from_epoch_millis(whole_number(source["ts_ms"]))
-        facts["lsn"] = whole_number(source["lsn"])
-        facts["tx_id"] = whole_number(source["txId"])
-    meaning = {
-        "message_class": F.expr(_MESSAGE_CLASS),
-        "cdc_changed": F.expr(_LABEL),
-        "image": F.when(F.col("op") != "d", image),
-    }
+        facts += [
+            f"{_time('source.ts_ms')} AS commit_time",
+            f"{whole_number('source.lsn')} AS lsn",
+            f"{whole_number('source.txId')} AS tx_id",
+        ]
     return (
-        messages.withColumn("_tombstone", F.isnull("msg_value"))
-        .select("*", _parsed(spec, lenient, with_source))
-        .withColumns(facts)
-        .withColumns(meaning)
-        .drop("_envelope", "_unreadable", "_tombstone", "_corrupt")
+        messages.selectExpr("*", _parsed(spec, lenient, with_source))
+        .selectExpr("*", "_envelope.*")
+        .selectExpr("*", *facts)
+        .selectExpr("*", f"{_MESSAGE_CLASS} AS message_class")
+        .drop("_envelope", "_rejected", "_unreadable", "_tombstone", "_corrupt", "ts_ms", "source")
     )
 
 
+def decode_operation(messages: DataFrame, spec: TableSpec, op: str, *, with_source: bool = False) -> DataFrame:
+    """The decoded changes with one operation code. Messages that nowhere spell the code are not even parsed."""
+    text = "CAST(msg_value AS string)"
+    candidates = messages.where(rf"""contains({text}, '"{op}"') OR contains({text}, r'"\u{ord(op):04x}"')""")
+    return changes(decode(candidates, spec, with_source=with_source)).where(f"op = '{op}'")
+
+
 def changes(decoded: DataFrame, *, with_reads: bool = False) -> DataFrame:
     """The decoded upserts and deletes, and on request the reads of rows that existed when capture began."""
-    message_class = F.col("message_class")
-    return decoded.where(message_class.isin("upsert", "delete", *(["read"] if with_reads else [])))
+    return decoded.where(f"{IS_CHANGE} OR message_class = 'read'" if with_reads else IS_CHANGE)
 
 
 def upserts(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("message_class") == "upsert")
-
-
-def inserts(decoded: DataFrame) -> DataFrame:
-    return upserts(decoded).where(F.col("op") == "c")
+    return decoded.where("message_class = 'upsert'")
 
 
 def images(decoded: DataFrame) -> DataFrame:
     """The decoded messages that show a whole row: reads and upserts."""
-    return decoded.where(F.col("message_class").isin("read", "upsert"))
+    return decoded.where("message_class IN ('read', 'upsert')")
 
 
 def outcome_of_message() -> Column:
     """One of `OUTCOMES` for a decoded message: its label if it is a change, and else skipped."""
-    return F.when(F.col("message_class").isin("upsert", "delete"), F.col("cdc_changed")).otherwise("skipped")
+    return F.expr(f"IF({IS_CHANGE}, cdc_changed, 'skipped')")
 
 
-def _parsed(spec: TableSpec, lenient: bool, with_source: bool) -> Column:
-    """Generates `_envelope` and `_unreadable`. As a generator it is evaluated once, whatever filters follow.
+def _parsed(spec: TableSpec, lenient: bool, with_source: bool) -> str:
+    """Generates `_envelope`, `_unreadable` and `_tombstone`. A generator is evaluated once, whatever filters follow.
 
     A message that does not parse cleanly gets a second look that covers only what may reject it: a bad source
     block never does, and in lenient mode nothing but malformed JSON does.
     """
-    text = F.col("msg_value").cast("string")
+    text = "CAST(msg_value AS string)"
     declared = envelope_schema(spec)
     wanted = f"{declared}, {SOURCE_SCHEMA}" if with_source else declared
     essential = "op string" if lenient else declared
+    readable = is_clean("parsed")
+    if essential != wanted:
+        readable = f"IF({readable}, true, {is_clean(parse_object(text, essential))})"
+    verdict = f"struct(parsed AS _envelope, NOT {readable} AS _unreadable, msg_value IS NULL AS _tombstone)"
+    return f"inline(transform(array({parse_object(text, wanted)}), parsed -> {verdict}))"
 
-    def judged(envelope: Column) -> Column:
-        readable = is_clean(envelope)
-        if essential != wanted:
-            readable = F.when(readable, True).otherwise(is_clean(parse_object(text, essential)))
-        return F.struct(envelope.alias("_envelope"), (~readable).alias("_unreadable"))
 
-    return F.inline(F.transform(F.array(parse_object(text, wanted)), judged))
+def _time(text: str) -> str:
+    millis = whole_number(text)
+    return f"IF({millis} BETWEEN {_EARLIEST // 1000} AND {_LATEST // 1000}, timestamp_millis({millis}), NULL)"
 
 
-def _stored(sent: Column, field: Field) -> Column:
+def _stored(row: str, field: Field) -> str:
     """A value as sent, converted to the field's own type; null if it lies outside that type's range."""
+    sent = f"{row}.{field.name}"
     if field.type == "timestamp":
-        return from_epoch_micros(sent)
-    if field.is_decimal:
-        return sent.try_cast(field.type)
+        return f"IF({sent} BETWEEN {_EARLIEST} AND {_LATEST}, timestamp_micros({sent}), NULL)"
     if field.type == "float":
-        return F.when(F.abs(sent) < float("inf"), sent)
-    return sent
+        return f"IF(abs({sent}) < float('inf'), {sent}, NULL)"
+    return f"try_cast({sent} AS {field.type})" if field.is_decimal else sent
+
+
+def _stored_row(row: str, spec: TableSpec) -> str:
+    return f"struct({', '.join(f'{_stored(row, field)} AS {field.name}' for field in spec.fields)})"
 
 
-def _overflows(row: str, spec: TableSpec) -> list[Column]:
+def _overflows(row: str, spec: TableSpec) -> list[str]:
     """One condition per fractional field that holds if its number is too large. The parser checks integers."""
-    fractional = {f"{row}.{field.name}": field for field in spec.wire_fields if field.is_decimal or field.type == "float"}
-    return [F.isnotnull(sent) & _stored(F.col(sent), field).isNull() for sent, field in fractional.items()]
+    fractional = [field for field in spec.wire_fields if field.is_decimal or field.type == "float"]
+    return [f"({row}.{field.name} IS NOT NULL AND {_stored(row, field)} IS NULL)" for field in fractional]

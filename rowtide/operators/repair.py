@@ -2,51 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import reduce
-from operator import and_
+from collections.abc import Container
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.json_text import evaluated_once, is_clean, parse_object
+from rowtide.functions.json_text import evaluated_once, is_clean, let, parse_object
 from rowtide.operators.envelopes import SOURCE_SCHEMA, envelope_schema
 from rowtide.tables import Field, TableSpec
 
 _DIGITS = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
-def repair(messages: DataFrame, spec: TableSpec, unquote: Collection[str]) -> DataFrame:
+def repair(messages: DataFrame, spec: TableSpec, unquote: Container[str]) -> DataFrame:
     """Rewrites `msg_value` so that the ordinary decoder may accept it. The position stays as it was.
 
     An envelope that is wrapped as the `payload` of an object without an op is unwrapped. Then quoted digits in
     the fields named in `unquote` become numbers. A message with any other unfit value is left untouched.
     """
-    as_text = envelope_schema(spec, lambda _: "string")
-    parsed = (
-        messages.withColumn("_text", evaluated_once(_unwrapped(F.col("msg_value").cast("string"))))
-        .withColumn("_typed", evaluated_once(parse_object(F.col("_text"), f"{envelope_schema(spec)}, {SOURCE_SCHEMA}")))
-        .withColumn("_sent", evaluated_once(parse_object(F.col("_text"), as_text)))
-    )
-
-    def mended(side: str, field: Field) -> Column:
-        typed, sent = F.col(f"_typed.{side}.{field.name}"), F.col(f"_sent.{side}.{field.name}")
-        if field.name not in unquote:
-            return typed
-        return F.coalesce(typed, F.when(sent.rlike(_DIGITS), sent.try_cast(field.wire_type)))
-
-    rows, nothing_lost = [], [is_clean(F.col("_sent"))]
+    # `_sent` has every value as text, and `_typed` only those that fit their field.
+    readings = {
+        "_text": _unwrapped("CAST(msg_value AS string)"),
+        "_sent": parse_object("_text", envelope_schema(spec, lambda _: "string")),
+        "_typed": parse_object("_text", f"{envelope_schema(spec)}, {SOURCE_SCHEMA}"),
+    }
+    parsed = messages
+    for name, reading in readings.items():
+        parsed = parsed.withColumn(name, F.expr(evaluated_once(reading)))
+
+    def mended(side: str, field: Field) -> str:
+        typed, sent = f"_typed.{side}.{field.name}", f"_sent.{side}.{field.name}"
+        unquoted = f"IF({sent} RLIKE r'{_DIGITS}', try_cast({sent} AS {field.wire_type}), NULL)"
+        return f"coalesce({typed}, {unquoted})" if field.name in unquote else typed
+
+    members, nothing_lost = ["_typed.source", "_sent.op", "_sent.ts_ms"], [is_clean("_sent")]
     for side in ("before", "after"):
         values = {field.name: mended(side, field) for field in spec.wire_fields}
-        row = F.struct(*[value.alias(name) for name, value in values.items()])
-        rows.append(F.when(F.isnotnull(f"_sent.{side}"), row).alias(side))
-        nothing_lost += [value.isNotNull() | F.isnull(f"_sent.{side}.{name}") for name, value in values.items()]
-    rewritten = F.to_json(F.struct(*rows, "_typed.source", "_sent.op", "_sent.ts_ms")).cast("binary")
-    value = F.when(reduce(and_, nothing_lost), rewritten).otherwise(F.col("msg_value"))
+        row = ", ".join(f"{value} AS {name}" for name, value in values.items())
+        members.append(f"IF(_sent.{side} IS NULL, NULL, struct({row})) AS {side}")
+        nothing_lost += [f"({value} IS NOT NULL OR _sent.{side}.{name} IS NULL)" for name, value in values.items()]
+    rewritten = f"CAST(to_json(struct({', '.join(members)})) AS binary)"
+    value = F.expr(f"IF({' AND '.join(nothing_lost)}, {rewritten}, msg_value)")
     return parsed.withColumn("msg_value", value).select(*messages.columns)
 
 
-def _unwrapped(text: Column) -> Column:
-    wrapper = parse_object(text, "op string, payload struct<op: string>")
-    is_wrapped = is_clean(wrapper) & wrapper["op"].isNull() & wrapper["payload"].isNotNull()
-    return F.when(is_wrapped, parse_object(text, "payload string")["payload"]).otherwise(text)
+def _unwrapped(text: str) -> str:
+    is_wrapped = let(
+        "wrapper",
+        parse_object(text, "op string, payload struct<op: string>"),
+        f"{is_clean('wrapper')} AND wrapper.op IS NULL AND wrapper.payload IS NOT NULL",
+    )
+    return f"IF({is_wrapped}, {parse_object(text, 'payload string')}.payload, {text})"

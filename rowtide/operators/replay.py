@@ -38,11 +38,11 @@ def record_schema(spec: TableSpec, order: Sequence[str] = LOG_ORDER) -> str:
 
 def change_records(changes: DataFrame, order: Sequence[str] = LOG_ORDER, **extra: Column) -> DataFrame:
     """One record per decoded change. A read leaves no label and no time, like a snapshot row."""
-    stamp = F.when(F.col("op") != "r", F.col("cdc_time")).alias("cdc_time")
+    position = ", ".join(order)
     return changes.select(
         "_id",
-        F.when(F.col("op") != "d", F.struct(*order, "image")).alias("last_image"),
-        F.struct(*order, "cdc_changed", stamp).alias("last_change"),
+        F.expr(f"IF(op = 'd', NULL, struct({position}, image)) AS last_image"),
+        F.expr(f"struct({position}, cdc_changed, IF(op = 'r', NULL, cdc_time) AS cdc_time) AS last_change"),
         *[value.alias(name) for name, value in extra.items()],
     )
 
@@ -66,12 +66,12 @@ def after_snapshot(changes: DataFrame, snapshot: DataFrame, spec: TableSpec) ->
 
 def merge_records(records: DataFrame) -> DataFrame:
     """One record per key."""
-    return records.groupBy("_id").agg(*[F.max(name).alias(name) for name in records.columns if name != "_id"])
+    return records.groupBy("_id").agg(*[F.expr(f"max({name}) AS {name}") for name in records.columns if name != "_id"])
 
 
 def current_rows(records: DataFrame, *extra: Column | str) -> DataFrame:
     """Merged records as readers see them. A key that was only ever deleted has no row."""
-    return records.where(F.isnotnull("last_image")).select(
+    return records.where("last_image IS NOT NULL").select(
         "_id", "last_image.image.*", "last_change.cdc_changed", "last_change.cdc_time", *extra
     )
 
@@ -82,7 +82,7 @@ def replay(changes: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
 
 
 def is_deleted(label: str = "cdc_changed") -> Column:
-    return F.col(label).eqNullSafe("deleted")
+    return F.expr(f"{label} <=> 'deleted'")
 
 
 def live(rows: DataFrame) -> DataFrame:

@@ -159,12 +159,12 @@ def schema_drift_report(spark: SparkSession, setup: Setup) -> DataFrame:
     Messages are counted per shape first. There are few shapes, and only they are taken apart into fields.
     """
     shop = Shop(spark, setup)
-    shape = evaluated_once(object_shape(F.col("msg_value").cast("string"), "after"))
+    shape = evaluated_once(object_shape("CAST(msg_value AS string)", "after"))
 
     def fields(spec: TableSpec) -> DataFrame:
         shapes = (
             shop.messages(spec)
-            .select(*MESSAGE_ID, "log_ts", shape.alias("shape"))
+            .selectExpr(*MESSAGE_ID, "log_ts", f"{shape} AS shape")
             .where(F.isnotnull("shape"))
             .distinct()
             .groupBy("shape")
@@ -172,7 +172,7 @@ def schema_drift_report(spark: SparkSession, setup: Setup) -> DataFrame:
         )
         name = F.col("member.name")
         return (
-            shapes.withColumn("member", F.explode(shape_members(F.col("shape"))))
+            shapes.withColumn("member", F.explode(F.expr(shape_members("shape"))))
             .groupBy(name.alias("field_name"), "member.json_type", name.isin(spec.columns).alias("declared"))
             .agg(F.sum("count").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
         )

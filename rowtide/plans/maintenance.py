@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.functions.money import or_zero
 from rowtide.functions.times import instant
@@ -18,8 +19,10 @@ from rowtide.operators.repair import repair
 from rowtide.operators.replay import CHANGE_COLUMNS, is_deleted, last_in_log
 from rowtide.settings import Setup
 from rowtide.shop import Shop, combined_rows
+from rowtide.store import files
 from rowtide.store.collection import Collection
 from rowtide.store.scratch import materialize
+from rowtide.store.versions import COMPLETE_PARTS, VersionedTable
 from rowtide.tables import PRODUCTS, TABLES, TableSpec
 
 
@@ -39,13 +42,17 @@ def compact_collections(spark: SparkSession, setup: Setup) -> DataFrame:
 
 
 def purge_soft_deleted(spark: SparkSession, setup: Setup, deleted_before: str = "2025-05-01") -> DataFrame:
-    """Removes the rows that were soft-deleted before a time, and reports for every deleted row whether it went."""
+    """Removes the rows that were soft-deleted before a time, and reports for every deleted row whether it went.
+
+    Files of earlier runs that still hold such rows are no longer read, and `superseded_folders` lists them.
+    """
     shop = Shop(spark, setup)
 
     def purged(spec: TableSpec) -> DataFrame:
         collection = _built(shop, spec)
-        before = collection.rows().where(is_deleted()).select("_id", F.col("cdc_time").alias("deleted_at"))
+        before = materialize(collection.rows().where(is_deleted()).selectExpr("_id", "cdc_time AS deleted_at"))
         collection.purge(instant(deleted_before))
+        collection.records.release()
         after = collection.rows().where(is_deleted()).select("_id", F.lit(True).alias("kept"))
         return before.join(after, "_id", "left").select(
             F.lit(spec.name).alias("collection"), "_id", "deleted_at", F.isnull("kept").alias("purged")
@@ -91,6 +98,18 @@ def compact_topic_archive(spark: SparkSession, setup: Setup) -> DataFrame:
     return shop.publish("products_topic_compacted", kept.select(*shop.topic(PRODUCTS).columns))
 
 
+def superseded_folders(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Lists the folders in the store that new readers no longer open, for the operator to delete.
+
+    No job deletes what an earlier run wrote, since only the operator knows when its last reader has finished.
+    """
+    store = Shop(spark, setup).store
+    markers = [marker for depth in (2, 3) for marker in files.matching(spark, store + "/*" * depth + COMPLETE_PARTS)]
+    tables = sorted({marker.rsplit("/", 2)[0] for marker in markers})
+    folders = [(folder,) for path in tables for folder in VersionedTable(spark, path, StructType()).superseded()]
+    return spark.createDataFrame(folders, "folder string")
+
+
 def _built(shop: Shop, spec: TableSpec, with_quarantine: bool = False) -> Collection:
     """The table's stored collection. In a new store it is first built from the snapshot and the topic."""
     collection = shop.collection(spec)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import from_utc_wall_clock
-from rowtide.tables import TableSpec
+from rowtide.tables import Field, TableSpec
 
 
 @dataclass(frozen=True)
@@ -61,11 +61,11 @@ def conform(table: DataFrame, spec: TableSpec) -> DataFrame:
     An optional field that the table lacks is null: a snapshot may be older than the column.
     """
     found = dict(table.dtypes)
-    columns = []
-    for declared in spec.fields:
+
+    def converted(declared: Field) -> Column:
         value = F.col(declared.name) if declared.name in found or declared.required else F.lit(None)
         if found.get(declared.name) == "timestamp_ntz":
             value = from_utc_wall_clock(value)
-        same = found.get(declared.name) == declared.type
-        columns.append(value if same else value.cast(declared.type).alias(declared.name))
-    return table.select(*columns)
+        return value.cast(declared.type).alias(declared.name)
+
+    return table.select(*[f.name if found.get(f.name) == f.type else converted(f) for f in spec.fields])

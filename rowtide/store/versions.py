@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from rowtide.store import files
 
+# The pattern, below a table's folder, of the markers that Spark leaves in finished parts.
+COMPLETE_PARTS = "/{base,delta}-*/_SUCCESS"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -85,7 +88,7 @@ class VersionedTable:
         return f"{self.path}/{part.name}"
 
     def _complete_parts(self) -> list[Part]:
-        markers = files.matching(self.spark, f"{self.path}/{{base,delta}}-*/_SUCCESS")
+        markers = files.matching(self.spark, self.path + COMPLETE_PARTS)
         return [Part.named(marker.split("/")[-2]) for marker in markers]
 
     def _scan(self, parts: list[Part]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import MINUTE, period_number
-from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode, inserts
+from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode, decode_operation
 from rowtide.operators.joins import sliced_join, union_all
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
@@ -69,7 +69,7 @@ def stream_match_lines_to_orders(spark: SparkSession, setup: Setup, within_minut
     reach = within_minutes * MINUTE
 
     def inserted(spec: TableSpec) -> DataFrame:
-        sent = inserts(decode(shop.stream(spec), spec))
+        sent = decode_operation(shop.stream(spec), spec, "c")
         return sent.select("image.*", period_number("log_ts", reach).alias("period"), *MESSAGE_ID, "log_ts")
 
     records = per_collection(inserted, [ORDERS.only("customer_name"), LINES.only("order_id")])

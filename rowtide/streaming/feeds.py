@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.money import line_amount
-from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode, upserts
+from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode, decode_operation, upserts
 from rowtide.operators.joins import sliced_join
-from rowtide.operators.replay import is_deleted
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
 from rowtide.store.feed import Feed
@@ -47,7 +46,7 @@ def delete_marker_feed(spark: SparkSession, setup: Setup) -> DataFrame:
     feeds: dict[TableSpec, Feed] = {}
 
     def started(spec: TableSpec) -> StreamingQuery:
-        deletes = changes(decode(shop.stream(spec), spec.only())).where(is_deleted())
+        deletes = decode_operation(shop.stream(spec), spec.only(), "d")
         markers = deletes.select(*MESSAGE_ID, "log_ts", "_id", *_STAMPS)
         feed = feeds[spec] = Feed(spark, f"{shop.store}/feeds/delete_markers/collection={spec.name}", markers.schema)
         return start(shop, markers, lambda batch, _: feed.append(batch), feed.checkpoint)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.money import line_amount, or_zero, rounded_total
 from rowtide.functions.times import SECOND, period_start
-from rowtide.operators.envelopes import LOG_ORDER, OUTCOMES, changes, decode, inserts, outcome_of_message
+from rowtide.operators.envelopes import LOG_ORDER, OUTCOMES, changes, decode, decode_operation, outcome_of_message
 from rowtide.operators.replay import change_records, current_rows, is_deleted, live
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
@@ -64,7 +64,8 @@ def stream_sliding_order_intake(
     """
     shop = Shop(spark, setup)
     home = f"{shop.store}/views/order_intake"
-    placed = inserts(decode(shop.stream(LINES), LINES.only("unit_price", "quantity", "discount"), with_source=True))
+    spec = LINES.only("unit_price", "quantity", "discount")
+    placed = decode_operation(shop.stream(spec), spec, "c", with_source=True)
     records = placed.select("_id", F.struct(*LOG_ORDER, "commit_time", "image").alias("first"))
     first_inserts = KeyedTable(spark, f"{home}/first_inserts", records.schema, ["_id"], F.min)
     intake = View(spark, f"{home}/totals", "window_start timestamp", _SALES)
