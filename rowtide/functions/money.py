@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The least magnitude that no longer rounds to a decimal(10,2).
+_TOO_LARGE = 99_999_999.995
+
 
 def to_cents(name: str) -> Column:
     """The column rounded half up to decimal(10,2), or null if it does not fit."""
     return F.col(name).try_cast("decimal(10,2)")
 
 
-def line_gross() -> Column:
-    """A line's value before its discount."""
-    return to_cents("unit_price") * F.col("quantity")
+def line_amount() -> Column:
+    """A line's exact value after its discount, as decimal(38,4); null if a factor is null or does not fit."""
+    return _line_value(f"100 - {_hundredths('discount')}")
 
 
-def line_amount() -> Column:
-    """A line's exact value after its discount; null if a factor is null or does not fit."""
-    return (line_gross() * (1 - to_cents("discount"))).cast("decimal(38,4)")
+def line_gross() -> Column:
+    """A line's exact value before its discount; null wherever `line_amount` is."""
+    return _line_value(f"IF({_hundredths('discount')} IS NULL, NULL, 100)")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -28,3 +31,16 @@ def or_zero(value: Column | str) -> Column:
 def rounded_total(total: Column | str) -> Column:
     """An exact sum as it is reported: rounded once, half up, to cents, and 0 if nothing was summed."""
     return F.round(or_zero(total), 2).cast("decimal(38,2)")
+
+
+def _line_value(percent_paid: str) -> Column:
+    cents = _hundredths("unit_price")
+    return F.expr(f"CAST({cents} AS decimal(10,0)) * quantity * CAST({percent_paid} AS decimal(11,0)) * 0.0001")
+
+
+def _hundredths(name: str) -> str:
+    """A float column as `to_cents` rounds it, times 100, but without that cast's costly detour through text.
+
+    A float has 24 significant bits, so multiplying it by 100 in a double loses nothing.
+    """
+    return f"IF(abs({name}) < {_TOO_LARGE}D, bigint(double({name}) * 100 + signum({name}) / 2), NULL)"

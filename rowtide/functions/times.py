@@ -15,10 +15,15 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def instant(text: str) -> Column:
-    """A timestamp literal from ISO text, which is taken as UTC unless it names an offset."""
+def parse_instant(text: str) -> datetime:
+    """The moment that ISO text names, which is taken as UTC unless it has an offset."""
     moment = datetime.fromisoformat(text)
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def instant(text: str) -> Column:
+    """`parse_instant` as a timestamp literal."""
+    return F.lit(parse_instant(text))
 
 
 def from_utc_wall_clock(zoneless: Column) -> Column:

@@ -1,4 +1,7 @@
-"""Decoding and classification of change envelopes. Works alike on batch and streaming input and never shuffles."""
+"""Change envelopes: decoding, classification and encoding. All works alike on batches and streams, with no shuffle.
+
+An envelope is a JSON object `{"before": ROW, "after": ROW, "source": {...}, "op": CODE, "ts_ms": MILLIS}`.
+"""
 
 from __future__ import annotations
 
@@ -19,9 +22,6 @@ LOG_ORDER = ("log_offset", "log_partition")
 LABELS = {"c": "inserted", "u": "updated", "d": "deleted"}
 OUTCOMES = (*LABELS.values(), "skipped")
 
-# The classes of messages that cannot be applied.
-REJECTED_CLASSES = ("corrupt", "unrecognised", "keyless")
-
 IS_CHANGE = "message_class IN ('upsert', 'delete')"
 SOURCE_SCHEMA = "source struct<ts_ms: string, lsn: string, txId: string>"
 
@@ -106,11 +106,40 @@ def images(decoded: DataFrame) -> DataFrame:
     return decoded.where("message_class IN ('read', 'upsert')")
 
 
+def rejected(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that cannot be applied. Tombstones and reads are normal traffic and not among them."""
+    return decoded.where("message_class IN ('corrupt', 'unrecognised', 'keyless')")
+
+
 def outcome_of_message() -> Column:
     """One of `OUTCOMES` for a decoded message: its label if it is a change, and else skipped."""
     return F.expr(f"IF({IS_CHANGE}, cdc_changed, 'skipped')")
 
 
+def encode(spec: TableSpec, op: str, sent_at: Column) -> list[Column]:
+    """The `msg_key` and `msg_value` that announce a table's row as read (r), inserted (c) or updated (u)."""
+    if op not in ("r", "c", "u"):
+        raise ValueError(f"a whole row is sent with op r, c or u, not {op!r}")
+    sent = [F.unix_micros(f.name).alias(f.name) if f.type == "timestamp" else F.col(f.name) for f in spec.fields]
+    millis = F.unix_millis(sent_at).alias("ts_ms")
+    envelope = F.struct(
+        F.lit(None).cast("string").alias("before"),
+        F.struct(*sent).alias("after"),
+        F.struct(millis, F.lit(spec.name).alias("table")).alias("source"),
+        F.lit(op).alias("op"),
+        millis,
+    )
+    documents = {"msg_key": F.struct(spec.key), "msg_value": envelope}
+    with_nulls = {"ignoreNullFields": "false"}
+    return [F.to_json(document, with_nulls).cast("binary").alias(name) for name, document in documents.items()]
+
+
+def message_key(spec: TableSpec) -> Column:
+    """The primary key that `msg_key` names, or null. Brokers go by it to place and compact messages."""
+    key = spec.field(spec.key)
+    return F.expr(f"{parse_object('CAST(msg_key AS string)', f'{key.name} {key.wire_type}')}.{key.name}")
+
+
 def _parsed(spec: TableSpec, lenient: bool, with_source: bool) -> str:
     """Generates `_envelope`, `_unreadable` and `_tombstone`. A generator is evaluated once, whatever filters follow.
 
@@ -129,8 +158,8 @@ def _parsed(spec: TableSpec, lenient: bool, with_source: bool) -> str:
 
 
 def _time(text: str) -> str:
-    millis = whole_number(text)
-    return f"IF({millis} BETWEEN {_EARLIEST // 1000} AND {_LATEST // 1000}, timestamp_millis({millis}), NULL)"
+    in_calendar = f"try_cast({text} AS bigint) BETWEEN {_EARLIEST // 1000} AND {_LATEST // 1000}"
+    return f"IF({in_calendar}, timestamp_millis({whole_number(text)}), NULL)"
 
 
 def _stored(row: str, field: Field) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is cut into one slice per this many rows, and into MAX_SLICES at most.
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 20_000
 MAX_SLICES = 10_000
 
 # The list of sliced keys is broadcast, so its length is bounded. A key that misses the list has under
@@ -29,7 +29,7 @@ def sliced_join(
     *,
     condition: Column | None = None,
     counts: DataFrame | None = None,
-    rows_per_slice: int | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """An inner, left or left_semi join in which each busy key of `rows` is spread over many tasks.
 
@@ -37,7 +37,7 @@ def sliced_join(
     same way, and its rows in `other` are repeated once per slice. Other keys are not repeated. Null keys match
     nothing and are always spread. `counts` may give the keys' `count` where that is cheaper than counting `rows`.
     """
-    rows_per_slice = rows_per_slice or ROWS_PER_SLICE
+    keys = list(keys)
     busy = F.broadcast(
         (rows.groupBy(*keys).count() if counts is None else counts)
         .where(F.col("count") > rows_per_slice)
@@ -46,32 +46,39 @@ def sliced_join(
         .selectExpr(*keys, f"CAST(LEAST(CEIL(count / {rows_per_slice}), {MAX_SLICES}) AS int) AS _slices")
     )
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    slice_of_row = f"pmod(hash({', '.join(spread_by)}), IF({keyless}, {MAX_SLICES}, COALESCE(_slices, 1)))"
-    left = rows.join(busy, list(keys), "left").withColumn("_slice", F.expr(slice_of_row)).drop("_slices")
+    own_slice = f"pmod(xxhash64({', '.join(spread_by)}), IF({keyless}, {MAX_SLICES}, COALESCE(_slices, 1)))"
+    left = rows.join(busy, keys, "left").withColumn("_slice", F.expr(own_slice)).drop("_slices")
     renamed = {name: f"_other_{name}" for name in (*keys, "_slice")}
     right = (
-        other.join(busy, list(keys), "left")
-        .withColumn("_slice", F.expr("explode(sequence(0, COALESCE(_slices, 1) - 1))"))
+        other.join(busy, keys, "left")
+        .withColumn("_slice", F.expr("explode(sequence(0L, COALESCE(_slices, 1) - 1L))"))
         .drop("_slices")
         .withColumnsRenamed(renamed)
     )
-    same_slice = F.expr(" AND ".join(f"{name} = {other_name}" for name, other_name in renamed.items()))
-    return left.join(right, same_slice if condition is None else same_slice & condition, how).drop("_slice", *renamed.values())
+    matches = F.expr(" AND ".join(f"{name} = {other_name}" for name, other_name in renamed.items()))
+    if condition is not None:
+        matches &= condition
+    return left.join(right, matches, how).drop("_slice", *renamed.values())
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `rows` that equal a row of `wanted` in all its columns, null equalling null.
+def having_keys(rows: DataFrame, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
+    """The `rows` that agree with a row of `wanted` in the columns that both have, null equalling null.
 
-    Meant for fetching a batch's keys from a large stored table. The range of the first column, an integer, is
-    pushed into the scan, and few keys are broadcast so that the table is not shuffled.
+    Meant for fetching a batch's keys from a large stored table. The range of the first key, an integer, is pushed
+    into the scan, and few keys are broadcast so that the table is not shuffled. A `condition` narrows the match
+    and may use the other columns of `wanted`.
     """
-    lead = wanted.columns[0]
+    keys = {name: f"_wanted_{name}" for name in wanted.columns if name in rows.columns}
+    lead = next(iter(keys))
     count, lowest, highest = wanted.agg(F.count("*"), F.min(lead), F.max(lead)).first()
+    if not count:
+        return rows.limit(0)
     in_range = rows.where(F.col(lead).between(lowest, highest) | F.isnull(lead))
-    keys = wanted.distinct().toDF(*[f"_wanted_{name}" for name in wanted.columns])
-    same_key = F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in wanted.columns))
-    found = in_range.join(F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys, same_key, "left_semi")
-    return found if count else found.limit(0)
+    distinct = wanted.distinct().withColumnsRenamed(keys)
+    matches = F.expr(" AND ".join(f"{name} <=> {other_name}" for name, other_name in keys.items()))
+    if condition is not None:
+        matches &= condition
+    return in_range.join(F.broadcast(distinct) if count <= MAX_BROADCAST_KEYS else distinct, matches, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

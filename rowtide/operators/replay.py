@@ -61,12 +61,15 @@ def snapshot_as_reads(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
 
 def after_snapshot(changes: DataFrame, snapshot: DataFrame, spec: TableSpec) -> DataFrame:
     """The changes together with the snapshot's rows, which come before all of them in any order of replay."""
-    return changes.unionByName(snapshot_as_reads(snapshot, spec), allowMissingColumns=True)
+    history = changes.unionByName(snapshot_as_reads(snapshot, spec), allowMissingColumns=True)
+    # No key is null. Saying so keeps later joins from adding the filter themselves, which would make their plans
+    # differ and parse the topic once for each.
+    return history.where("_id IS NOT NULL")
 
 
 def merge_records(records: DataFrame) -> DataFrame:
     """One record per key."""
-    return records.groupBy("_id").agg(*[F.expr(f"max({name}) AS {name}") for name in records.columns if name != "_id"])
+    return records.groupBy("_id").agg(*[F.max(name).alias(name) for name in records.columns if name != "_id"])
 
 
 def current_rows(records: DataFrame, *extra: Column | str) -> DataFrame:
@@ -81,6 +84,17 @@ def replay(changes: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
     return current_rows(merge_records(change_records(changes, order)), *[f"last_change.{name}" for name in order])
 
 
+def live_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table's columns for the keys that are not deleted. Only a key's last change decides, so less is shuffled."""
+    last = changes.groupBy("_id").agg(last_in_log("image").alias("last"))
+    return table_columns(last.where("last.image IS NOT NULL").select("_id", "last.image.*"), spec)
+
+
+def table_columns(rows: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
+    """The table's columns of replayed rows. The key is taken from `_id`, so a join on it needs no new shuffle."""
+    return rows.selectExpr(*[f"_id AS {name}" if name == spec.key else name for name in spec.columns], *extra)
+
+
 def is_deleted(label: str = "cdc_changed") -> Column:
     return F.expr(f"{label} <=> 'deleted'")
 
@@ -101,15 +115,15 @@ def last_in_log(*columns: Column | str, where: Column | None = None) -> Column:
     return F.max(message if where is None else F.when(where, message))
 
 
-def states_before(changes: DataFrame, snapshot: DataFrame, spec: TableSpec, clock: str, moments: list[Column]) -> DataFrame:
-    """Per key, its live state before each of the rising `moments`, all in one pass over the changes.
+def states_before(history: DataFrame, clock: str, moments: Sequence[Column]) -> DataFrame:
+    """Per key, its live state before each of the rising `moments`, all in one pass over `after_snapshot` rows.
 
     `states` holds one (image, cdc_changed, cdc_time) per moment, or null where the key was not live. A change
     applies from the first moment that is later than its `clock` column, and never if that is null. Only that
     first moment's slot carries it through the shuffle.
     """
-    timed = after_snapshot(changes.where(F.col(clock) < moments[-1]), snapshot, spec)
-    passed = sum((F.col(clock) >= moment).cast("int") for moment in moments)
+    moments_passed = sum((F.col(clock) >= moment).cast("int") for moment in moments)
+    slot = F.when(F.col("op") == "r", 0).otherwise(moments_passed)
     slots = [f"slot_{index}" for index in range(len(moments))]
     latest = [
         last_in_log("image", "cdc_changed", "cdc_time", where=F.col("slot") == index).alias(name)
@@ -117,4 +131,10 @@ def states_before(changes: DataFrame, snapshot: DataFrame, spec: TableSpec, cloc
     ]
     so_far = F.array(*[F.array_max(F.array(*slots[: index + 1])) for index in range(len(slots))])
     states = F.transform(so_far, lambda state: F.when(state["image"].isNotNull(), state))
-    return timed.withColumn("slot", F.coalesce(passed, F.lit(0))).groupBy("_id").agg(*latest).select("_id", states.alias("states"))
+    return (
+        history.where((F.col("op") == "r") | (F.col(clock) < moments[-1]))
+        .withColumn("slot", slot)
+        .groupBy("_id")
+        .agg(*latest)
+        .select("_id", states.alias("states"))
+    )

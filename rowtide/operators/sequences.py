@@ -29,7 +29,7 @@ class KeyOrder:
     A block spans 2 ** `block_bits` values of that integer.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str] = LOG_ORDER, block_bits: int = 16):
+    def __init__(self, keys: Sequence[str], order: Sequence[str] = LOG_ORDER, block_bits: int = 15):
         self.keys = list(keys)
         self.order = list(order)
         self.block_bits = block_bits
@@ -49,10 +49,11 @@ class KeyOrder:
         """Adds `running`, the sum of `value` up to and including the row, and `total`, its sum over the key."""
         whole_lane = self._edges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         total = F.sum(F.when(F.col("_closes"), F.col("running"))).over(whole_lane)
+        running = F.col("running") + self._handed("_carried", 0)
         return (
             self._in_blocks(rows, running=F.sum(value).over(self._so_far))
             .withColumns({"_carried": self._carried(F.sum, F.col("running")), "total": total})
-            .withColumns({"running": F.col("running") + self._handed("_carried", 0), "total": self._handed("total")})
+            .withColumns({"running": running, "total": self._handed("total")})
             .drop("_carried", *_HELPERS)
         )
 
@@ -98,7 +99,8 @@ class KeyOrder:
                 "next_time": F.col("_next")[time],
             }
         )
-        return numbered.where(F.isnotnull(state)).select(*rows.columns, "version", "previous", "is_latest", "next_time")
+        added = ["version", "previous", "is_latest", "next_time"]
+        return numbered.where(F.isnotnull(state)).select(*rows.columns, *added)
 
     def runs(self, rows: DataFrame, value: str, keep: Sequence[str] = (), least: Sequence[str] = ()) -> DataFrame:
         """One row per longest run of equal `value` in a key, null being a value of its own.
@@ -108,37 +110,54 @@ class KeyOrder:
         `least` holds its minimum over them.
         """
         row = F.struct(*self.order, value, *keep)
-        differs = ~F.col(value).eqNullSafe(F.lag(value).over(self._inside))
-        single_rows = self._in_blocks(
-            rows, first=row, following=F.lead(row).over(self._inside), length=F.lit(1), _starts=differs
-        ).withColumn("_run", F.count_if("_starts").over(self._so_far))
-
-        def collapsed(pieces: DataFrame, scope: str, *extra: Column) -> DataFrame:
-            return pieces.groupBy(*self.keys, scope, "_run", value).agg(
+        pieces = self._marked(self._pieces(rows, value, least), first=row, following=F.lead(row).over(self._inside))
+        continues = F.col("_opens") & F.col(value).eqNullSafe(F.lag(value).over(self._edges))
+        following = self._across("_closes", F.lead("first"), "following")
+        return (
+            pieces.withColumns({"following": following, "_starts": ~continues})
+            .withColumn("_run", F.count_if("_starts").over(self._edges))
+            .groupBy(*self.keys, "_lane", "_run", value)
+            .agg(
                 F.min("first").alias("first"),
                 F.max_by("following", "first").alias("following"),
                 F.sum("length").alias("length"),
-                *[F.min(name).alias(name) for name in least],
-                *extra,
+                *[F.min(f"_least_{name}").alias(name) for name in least],
             )
+            .drop("_lane", "_run")
+        )
 
-        in_block = collapsed(single_rows, "_block", F.max("_opens").alias("_opens"), F.max("_closes").alias("_closes"))
-        continues = F.col("_opens") & F.col(value).eqNullSafe(F.lag(value).over(self._edges))
-        linked = (
-            in_block.withColumns({"_lane": _lane(), **{name: F.col("first")[name] for name in self.order}})
-            .withColumns({"following": self._across("_closes", F.lead("first"), "following"), "_starts": ~continues})
-            .withColumn("_run", F.count_if("_starts").over(self._edges))
+    def _pieces(self, rows: DataFrame, value: str, least: Sequence[str]) -> DataFrame:
+        """The first row of each run within its block, with that piece's `length` and minima."""
+        whole_block = self._inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        numbered = self._blocked(rows).withColumns(
+            {
+                "_seen": F.row_number().over(self._inside),
+                "_size": F.count("*").over(whole_block),
+                "_differs": ~F.col(value).eqNullSafe(F.lag(value).over(self._inside)),
+            }
         )
-        return collapsed(linked, "_lane").drop("_lane", "_run")
+        if least:
+            piece = Window.partitionBy(*self.keys, "_block", "_piece")
+            numbered = numbered.withColumn("_piece", F.count_if("_differs").over(self._so_far))
+            numbered = numbered.withColumns({f"_least_{name}": F.min(name).over(piece) for name in least})
+        end = F.coalesce(F.lead("_seen").over(self._inside), F.col("_size") + 1)
+        return numbered.where("_seen = 1 OR _differs").withColumn("length", end - F.col("_seen"))
 
     def _in_blocks(self, rows: DataFrame, **inside: Column) -> DataFrame:
         """Step 1: cuts the rows into blocks, marks the edges and adds columns that use the window inside."""
+        return self._marked(self._blocked(rows), **inside)
+
+    def _blocked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_block", F.shiftright(self.order[0], self.block_bits))
+
+    def _marked(self, blocked: DataFrame, **inside: Column) -> DataFrame:
         marks = {
             "_opens": F.row_number().over(self._inside) == 1,
             "_closes": F.lead("_block").over(self._inside).isNull(),
         }
-        blocked = rows.withColumn("_block", F.shiftright(self.order[0], self.block_bits))
-        return blocked.withColumns({**marks, **inside}).withColumn("_lane", _lane())
+        # The edges of a key's blocks share the null lane, so they meet in one window; other rows stay in their block.
+        lane = F.expr("IF(_opens OR _closes, NULL, _block)")
+        return blocked.withColumns({**marks, **inside}).withColumn("_lane", lane)
 
     def _across(self, edge: str, neighbour: Column, found_inside: str) -> Column:
         """Step 2 for a neighbour, which for a row at the `edge` lies in another block."""
@@ -154,11 +173,6 @@ class KeyOrder:
         return F.coalesce(F.first(carried).over(self._so_far), F.lit(default))
 
 
-def _lane() -> Column:
-    """Null for the edges of a key's blocks, which therefore meet in one window; else the row's own block."""
-    return F.expr("IF(_opens OR _closes, NULL, _block)")
-
-
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 

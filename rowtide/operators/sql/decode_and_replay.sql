@@ -43,6 +43,9 @@ envelope_fields AS (
                envelope,
                '$.' || CASE op WHEN 'd' THEN 'before.' ELSE 'after.' END || rtrim(collection, 's') || '_id'
            ) AS BIGINT) AS _id,
+           TRY_CAST(TRY(decode(msg_key)) AS JSON) -> ('$.' || rtrim(collection, 's') || '_id') AS key_member,
+           CASE WHEN json_type(key_member) IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(key_member AS BIGINT) END AS named_key,
            list_transform(
                json_extract_string(envelope, ['$.ts_ms', '$.source.ts_ms', '$.source.lsn', '$.source.txId']),
                lambda sent: CASE WHEN regexp_full_match(sent, '-?[0-9]+') THEN TRY_CAST(sent AS BIGINT) END
@@ -50,7 +53,7 @@ envelope_fields AS (
     FROM envelopes LEFT JOIN unfit USING (collection, seq)
 ),
 messages AS MATERIALIZED (
-    SELECT * EXCLUDE (numbers, has_unfit_number),
+    SELECT * EXCLUDE (numbers, has_unfit_number, key_member),
            CASE WHEN msg_value IS NULL THEN 'tombstone'
                 WHEN envelope IS NULL OR has_unfit_number
                      OR json_type(envelope, '$.before') NOT IN ('NULL', 'OBJECT')
@@ -61,8 +64,8 @@ messages AS MATERIALIZED (
                 WHEN op = 'd' THEN 'delete'
                 ELSE 'upsert' END AS message_class,
            CASE op WHEN 'c' THEN 'inserted' WHEN 'u' THEN 'updated' WHEN 'd' THEN 'deleted' END AS cdc_changed,
-           CASE WHEN numbers[1] BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(numbers[1]) END AS cdc_time,
-           CASE WHEN numbers[2] BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(numbers[2]) END AS commit_time,
+           IF(numbers[1] BETWEEN -62135596800000 AND 253402300799999, epoch_ms(numbers[1]), NULL) AS cdc_time,
+           IF(numbers[2] BETWEEN -62135596800000 AND 253402300799999, epoch_ms(numbers[2]), NULL) AS commit_time,
            numbers[3] AS lsn,
            numbers[4] AS tx_id
     FROM envelope_fields
@@ -112,12 +115,14 @@ line_messages AS (
 order_log AS (
     SELECT * FROM order_messages WHERE op <> 'r'
     UNION ALL BY NAME
-    SELECT order_id AS _id, 0 AS seq, s AS image, {cdc_changed: NULL, cdc_time: NULL} AS stamp FROM orders_snapshot s
+    SELECT order_id AS _id, 0 AS seq, s AS image, {cdc_changed: NULL, cdc_time: NULL} AS stamp
+    FROM orders_snapshot s
 ),
 product_log AS (
     SELECT * FROM product_messages WHERE op <> 'r'
     UNION ALL BY NAME
-    SELECT product_id AS _id, 0 AS seq, s AS image, {cdc_changed: NULL, cdc_time: NULL} AS stamp FROM products_snapshot s
+    SELECT product_id AS _id, 0 AS seq, s AS image, {cdc_changed: NULL, cdc_time: NULL} AS stamp
+    FROM products_snapshot s
 ),
 line_log AS (
     SELECT *,

@@ -1,4 +1,4 @@
-"""Sums over order lines."""
+"""Bringing orders and their lines together."""
 
 from __future__ import annotations
 
@@ -14,14 +14,14 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines are summed before the join, so it pairs single rows however large an order is.
     """
-    amount = line_amount()
     totals = lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
-        F.sum(F.when(amount.isNotNull(), line_gross())).alias("gross"),
-        F.sum(amount).alias("amount"),
+        F.sum(line_gross()).alias("gross"),
+        F.sum(line_amount()).alias("amount"),
     )
-    return orders.join(totals, "order_id", "left").withColumns({name: or_zero(name) for name in ("line_count", "units")})
+    counts = {name: or_zero(name) for name in ("line_count", "units")}
+    return orders.join(totals, "order_id", "left").withColumns(counts)
 
 
 def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,24 +12,14 @@ from rowtide.functions.money import or_zero
 from rowtide.functions.times import MILLISECOND, elapsed, instant
 from rowtide.operators.envelopes import MESSAGE_ID, upserts
 from rowtide.operators.joins import sliced_join
-from rowtide.operators.replay import is_deleted, last_in_log, live, replay
-from rowtide.operators.sequences import KeyOrder
+from rowtide.operators.replay import is_deleted, live_rows
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
+from rowtide.sources.snapshots import SNAPSHOT_TIMES
 from rowtide.tables import LINES, ORDERS, PRODUCTS, Field, TableSpec
 
-# When each table's snapshot was read.
-SNAPSHOT_TIMES = MappingProxyType(
-    {"orders": "2025-03-15T09:00", "products": "2025-03-15T12:00", "order_details": "2025-03-15T15:00"}
-)
-
-_ANOMALY = """
-    CASE WHEN op = 'c' AND previous IN ('r', 'c', 'u') THEN 'insert_over_row'
-         WHEN op = 'u' AND previous IS NULL THEN 'update_without_row'
-         WHEN op = 'u' AND previous = 'd' THEN 'update_after_delete'
-         WHEN op = 'd' AND previous IS NULL THEN 'delete_without_row'
-         WHEN op = 'd' AND previous = 'd' THEN 'double_delete'
-    END
+_DISAGREEMENT = """
+    CASE WHEN topic IS NULL THEN 'only_in_snapshot' WHEN source IS NULL THEN 'only_in_topic' ELSE 'different' END
 """
 
 
@@ -42,15 +31,17 @@ def reconcile_snapshots_with_topics(
 
     def disagreements(spec: TableSpec) -> DataFrame:
         sent = shop.changes(spec, with_source=True, with_reads=True)
-        replayed = live(replay(sent.where(F.col("commit_time") < instant(read_at[spec.name]))))
+        replayed = live_rows(sent.where(F.col("commit_time") < instant(read_at[spec.name])), spec)
         key, row = F.col(spec.key).alias("_id"), F.struct(*spec.columns)
-        both = replayed.select(key, row.alias("topic")).join(shop.snapshot(spec).select(key, row.alias("source")), "_id", "full")
-        problem = (
-            F.when(F.isnull("topic"), "only_in_snapshot").when(F.isnull("source"), "only_in_topic").otherwise("different")
-        )
-        fields = [F.when(F.expr(f"NOT topic.{name} <=> source.{name}"), name) for name in spec.attributes]
-        return both.where("NOT topic <=> source").select(
-            "_id", problem.alias("problem"), F.when(problem == "different", F.concat_ws(",", *fields)).alias("fields")
+        source = shop.snapshot(spec).select(key, row.alias("source"))
+        differing = [F.when(F.expr(f"NOT topic.{name} <=> source.{name}"), name) for name in spec.attributes]
+        return (
+            replayed.select(key, row.alias("topic"))
+            .join(source, "_id", "full")
+            .where("NOT topic <=> source")
+            .withColumn("problem", F.expr(_DISAGREEMENT))
+            .withColumn("fields", F.when(F.col("problem") == "different", F.concat_ws(",", *differing)))
+            .select("_id", "problem", "fields")
         )
 
     return per_collection(disagreements)
@@ -61,8 +52,9 @@ def orphan_order_details(spark: SparkSession, setup: Setup) -> DataFrame:
     shop = Shop(spark, setup)
     lines = checked = shop.live(LINES.only("order_id", "product_id"))
     for parent, state in ((ORDERS, "order_state"), (PRODUCTS, "product_state")):
-        known = shop.current(parent.only()).select(parent.key, F.when(is_deleted(), "deleted").otherwise("live").alias(state))
+        present = F.when(is_deleted(), "deleted").otherwise("live")
         absent = F.when(F.isnull(parent.key), "no_key").otherwise("missing")
+        known = shop.current(parent.only()).select(parent.key, present.alias(state))
         checked = sliced_join(checked, known, [parent.key], [LINES.key], counts=lines.groupBy(parent.key).count())
         checked = checked.withColumn(state, F.coalesce(state, absent))
     return checked.where("order_state != 'live' OR product_state != 'live'").select(
@@ -120,39 +112,6 @@ def validate_change_constraints(spark: SparkSession, setup: Setup) -> DataFrame:
     return per_collection(violations).distinct()
 
 
-def change_sequence_anomalies(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Finds operations that make no sense after the one before: signs of lost, overtaken or re-sent changes."""
-    shop = Shop(spark, setup)
-    operations = per_collection(lambda spec: shop.changes(spec.only(), with_reads=True).select(*MESSAGE_ID, "_id", "op"))
-    return (
-        KeyOrder(["_id", "collection"])
-        .with_previous(operations.distinct(), "op")
-        .selectExpr("collection", *MESSAGE_ID, "_id", "previous AS previous_op", f"{_ANOMALY} AS anomaly")
-        .where(F.isnotnull("anomaly"))
-    )
-
-
-def delete_race_exposure(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Lists the keys to repair in a read model whose upserts and deletes were applied by two unordered streams.
-
-    Each key that has both comes with its right label and time, and with the way in which it may have gone wrong.
-    """
-    shop = Shop(spark, setup)
-    return (
-        per_collection(lambda spec: shop.changes(spec.only()).select(*MESSAGE_ID, "_id", "cdc_changed", "cdc_time"))
-        .distinct()
-        .groupBy("_id", "collection")
-        .agg(
-            F.count_if(~is_deleted()).alias("upserts"),
-            F.count_if(is_deleted()).alias("deletes"),
-            last_in_log("cdc_changed", "cdc_time").alias("last"),
-        )
-        .where("upserts > 0 AND deletes > 0")
-        .select("collection", "_id", "upserts", "deletes", "last.cdc_changed", "last.cdc_time")
-        .withColumn("exposure", F.when(is_deleted(), "may_stay_live").otherwise("may_stay_deleted"))
-    )
-
-
 def schema_drift_report(spark: SparkSession, setup: Setup) -> DataFrame:
     """Discovers the fields and value types on the wire, including those that the declared schemas drop or reject.
 

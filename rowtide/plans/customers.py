@@ -67,7 +67,8 @@ def customer_segments(spark: SparkSession, setup: Setup, segments: int = 5) -> D
         return profiles.withColumn("segment", F.lit(0))
     point = _standardised_logs(profiles, ["recency_days", "order_count", "spent"])
     points = profiles.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=1, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+    # Spark's other solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=1, maxIter=100, tol=0.01, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 
@@ -89,7 +90,8 @@ def recommend_products(spark: SparkSession, setup: Setup, until: str = "2025-05-
     # Line ids are handed out in sequence, so they put a customer's purchases in order, also within a basket.
     in_turn = KeyOrder(["phone"], ["line"]).versions(first_purchases, state="product_id", time="line")
     purchases, overall = materialize_measured(
-        in_turn.selectExpr("phone", "product_id", "previous", "version AS turn"), customers=F.count_if(F.col("turn") == 1)
+        in_turn.selectExpr("phone", "product_id", "previous", "version AS turn"),
+        customers=F.count_if(F.col("turn") == 1),
     )
     buyers = materialize(purchases.groupBy("product_id").count())
     candidates = [
@@ -111,13 +113,17 @@ def recommend_products(spark: SparkSession, setup: Setup, until: str = "2025-05-
 def _popular_candidates(purchases: DataFrame, buyers: DataFrame, customers: int, places: int) -> DataFrame:
     """For a customer with n purchases, the n + `places` most bought products, of which `places` must be new to them."""
     levels = buyers.groupBy((-F.col("count")).alias("level")).agg(F.count("*").alias("products"))
-    ahead = KeyOrder([], ["level"]).with_running_sum(levels, "products").selectExpr("-level AS count", "running - products AS ahead")
+    from_the_top = KeyOrder([], ["level"]).with_running_sum(levels, "products")
+    ahead = from_the_top.selectExpr("-level AS count", "running - products AS ahead")
     within_level = KeyOrder(["count"], ["product_id"]).with_running_sum(buyers.withColumn("one", F.lit(1)), "one")
     # Distinct counts that add up to at most n number under the square root of 2n, so `ahead` is always small.
     ranked = within_level.join(F.broadcast(ahead), "count").select(
         (F.col("ahead") + F.col("running")).alias("rank"), "product_id", (F.col("count") / customers).alias("score")
     )
-    ranks = purchases.selectExpr("phone", f"explode(sequence(IF(turn = 1, 1, turn + {places}), turn + {places})) AS rank")
+    # A customer's first purchase asks for the ranks up to 1 + `places`, and each further one for the next rank.
+    last_rank = F.col("turn") + places
+    first_rank = F.when(F.col("turn") == 1, 1).otherwise(last_rank)
+    ranks = purchases.select("phone", F.explode(F.sequence(first_rank, last_rank)).alias("rank"))
     return sliced_join(ranks, ranked, ["rank"], ["phone"], "inner").drop("rank")
 
 
@@ -143,4 +149,5 @@ def _standardised_logs(rows: DataFrame, names: list[str]) -> Column:
     """An array of ln(1 + x) for the named columns, each scaled to mean 0 and variance 1, or 0 if it is constant."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in names]
     moments = rows.agg(*[F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]).first()
-    return F.array(*[(log - mean) / spread if varies else F.lit(0.0) for log, (mean, spread, varies) in zip(logs, moments)])
+    scaled = [(log - mean) / spread if varies else F.lit(0.0) for log, (mean, spread, varies) in zip(logs, moments)]
+    return F.array(*scaled)

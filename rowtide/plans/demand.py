@@ -5,8 +5,8 @@ from __future__ import annotations
 from math import pi
 from statistics import median
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +38,9 @@ def frequent_product_sets(spark: SparkSession, setup: Setup, min_baskets: int =
     return frequent_sets(members, min_baskets, max_size).withColumnRenamed("items", "product_ids")
 
 
-def forecast_product_demand(spark: SparkSession, setup: Setup, first_week: str = "2025-05-12", weeks: int = 2) -> DataFrame:
+def forecast_product_demand(
+    spark: SparkSession, setup: Setup, first_week: str = "2025-05-12", weeks: int = 2
+) -> DataFrame:
     """Forecasts each product's units per week from `first_week` on, using only the orders dated before it.
 
     Most products sell too rarely for a time series of their own, so the forecast is top-down: the shop's recent
@@ -47,7 +49,8 @@ def forecast_product_demand(spark: SparkSession, setup: Setup, first_week: str =
     shop = Shop(spark, setup)
     start = F.lit(first_week).cast("date")
     orders = shop.live(ORDERS.only("order_date")).where(F.col("order_date") < instant(first_week))
-    sales = lines_of(orders, shop.live(LINES.only("order_id", "product_id", "quantity"))).where(F.isnotnull("product_id"))
+    lines = shop.live(LINES.only("order_id", "product_id", "quantity"))
+    sales = lines_of(orders, lines.where(F.isnotnull("product_id")))
     weeks_ago = F.floor((F.datediff(start, utc_date("order_date")) - 1) / 7)
     recent = {f"units_{age}": F.sum(F.when(weeks_ago == age, F.col("quantity"))) for age in range(_LEVEL_WEEKS)}
     sums = {"lines": F.count("*"), "units": or_zero(F.sum("quantity")), **recent}
@@ -83,9 +86,9 @@ def predict_order_cancellation(spark: SparkSession, setup: Setup, since: str = "
     is_new = F.col("order_date") >= instant(since)
     orders = shop.live(ORDERS.only("address", "phone", "order_date", "status"))
     usable = orders.where(is_new | (~is_new & F.col("status").isin(*FINISHED_STATUSES)))
-    label = F.when(~is_new, (F.col("status") == "cancelled").cast("double"))
+    label = F.when(~is_new, (F.col("status") == "cancelled").cast("double")).alias("label")
     examples, seen = materialize_measured(
-        with_line_totals(usable, shop.live(LINES)).select("order_id", _risk_signals().alias("signals"), label.alias("label")),
+        with_line_totals(usable, shop.live(LINES)).select("order_id", _risk_signals().alias("signals"), label),
         finished=F.count("label"),
         cancelled=F.count_if(F.col("label") == 1),
     )
@@ -115,9 +118,10 @@ def _risk_signals() -> Column:
 def _fitted_probability(training: DataFrame, penalty: float) -> Column:
     """Fits the regression and returns it as an expression over `signals`.
 
-    The weights are rounded, since their last digits depend on the order in which tasks finish.
+    With so few signals, reweighted least squares needs a handful of passes where gradient steps need dozens. The
+    weights are rounded, since their last digits depend on the order in which tasks finish.
     """
-    regression = LogisticRegression(regParam=penalty, tol=1e-5)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4)
     model = regression.fit(training.select(array_to_vector(F.col("signals")).alias("features"), "label"))
     terms = [F.col("signals")[index] * round(float(weight), 6) for index, weight in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))

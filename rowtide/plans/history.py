@@ -108,8 +108,8 @@ def line_price_at_sale(spark: SparkSession, setup: Setup) -> DataFrame:
         decode_operation(shop.messages(LINES), LINES, "c", with_source=True)
         .groupBy(F.col("_id").alias("order_detail_id"))
         .agg(first_in_log("image.product_id", "commit_time", "image.unit_price").alias("first"))
-        .select("order_detail_id", "first.product_id", "first.commit_time", to_cents("first.unit_price").alias("charged"))
-        .withColumn("moment", moment)
+        .select("order_detail_id", "first.*")
+        .select("order_detail_id", "product_id", "commit_time", to_cents("unit_price").alias("charged"), moment)
     )
     prices = (
         images(shop.decoded(PRODUCTS.only("price"), with_source=True))

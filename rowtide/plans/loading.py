@@ -34,9 +34,8 @@ def first_load_denormalized(spark: SparkSession, setup: Setup) -> DataFrame:
     shop = Shop(spark, setup)
     orders, products, lines = shop.side_by_side(shop.snapshot, [ORDERS, PRODUCTS, LINES])
     catalogue = products.selectExpr("product_id", "name AS product_name", "price AS list_price")
-    with_lines = sliced_join(
-        lines_of(orders, lines), catalogue, ["product_id"], ["order_detail_id"], counts=lines.groupBy("product_id").count()
-    )
+    sales = lines.groupBy("product_id").count()
+    with_lines = sliced_join(lines_of(orders, lines), catalogue, ["product_id"], ["order_detail_id"], counts=sales)
     without_lines = orders.join(lines.select("order_id").distinct(), "order_id", "left_anti")
     wide = with_lines.unionByName(without_lines, allowMissingColumns=True).select(
         *ORDERS.columns,

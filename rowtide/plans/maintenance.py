@@ -92,7 +92,10 @@ def compact_topic_archive(spark: SparkSession, setup: Setup) -> DataFrame:
     kept = (
         shop.changes(PRODUCTS.only())
         .groupBy("_id")
-        .agg(last_in_log(*raw, where=~is_deleted()).alias("upsert"), last_in_log(*raw, where=is_deleted()).alias("removal"))
+        .agg(
+            last_in_log(*raw, where=~is_deleted()).alias("upsert"),
+            last_in_log(*raw, where=is_deleted()).alias("removal"),
+        )
         .selectExpr("inline(array_compact(array(upsert, IF(removal < upsert, NULL, removal))))")
     )
     return shop.publish("products_topic_compacted", kept.select(*shop.topic(PRODUCTS).columns))

@@ -2,25 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import HOUR, MILLISECOND, elapsed, period_start
-from rowtide.operators.envelopes import MESSAGE_ID
+from rowtide.functions.times import MILLISECOND, MINUTE, elapsed, floor_div, instant, period_start
+from rowtide.operators.envelopes import MESSAGE_ID, encode
+from rowtide.operators.joins import union_all
 from rowtide.operators.replay import first_in_log, last_in_log
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
-from rowtide.tables import LINES, ORDERS, PRODUCTS
+from rowtide.sources.snapshots import SNAPSHOT_TIMES
+from rowtide.sources.topics import TOPIC_PREFIX
+from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec, table_named
 
 
-def decode_order_envelopes(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Turns each order message into a typed envelope. Tombstones and corrupt messages keep only their position."""
-    decoded = Shop(spark, setup).decoded(ORDERS, with_source=True)
+def decode_envelopes(spark: SparkSession, setup: Setup, table: str) -> DataFrame:
+    """Turns each message of a table into a typed envelope. Tombstones and corrupt ones keep only their position."""
+    decoded = Shop(spark, setup).decoded(table_named(table), with_source=True)
     envelope = F.struct("before", "after", "op", "cdc_time", "commit_time", "lsn", "tx_id")
     readable = F.when(~F.col("message_class").isin("tombstone", "corrupt"), envelope)
     return decoded.select(*MESSAGE_ID, readable.alias("envelope")).distinct().select(*MESSAGE_ID, "envelope.*")
 
 
+def decode_order_envelopes(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Turns each order message into a typed envelope, for inspection and for other consumers."""
+    return decode_envelopes(spark, setup, ORDERS.name)
+
+
+def snapshots_as_messages(
+    spark: SparkSession,
+    setup: Setup,
+    op: str = "r",
+    partitions: int = 12,
+    read_at: Mapping[str, str] = SNAPSHOT_TIMES,
+) -> DataFrame:
+    """Turns the snapshots into topic messages, to seed a new topic or a staging system without the database.
+
+    Each row becomes one read, or with `op` c one insert. Its key alone gives its partition and offset, so the job
+    needs no shuffle and a repeated run yields the same messages.
+    """
+    shop = Shop(spark, setup)
+
+    def messages(spec: TableSpec) -> DataFrame:
+        sent_at = instant(read_at[spec.name])
+        return shop.snapshot(spec).select(
+            *encode(spec, op, sent_at),
+            F.lit(f"{TOPIC_PREFIX}.{spec.name}").alias("topic"),
+            F.pmod(spec.key, F.lit(partitions)).cast("int").alias("log_partition"),
+            floor_div(F.col(spec.key), partitions).alias("log_offset"),
+            sent_at.alias("log_ts"),
+        )
+
+    return union_all(map(messages, TABLES))
+
+
 def classify_messages(spark: SparkSession, setup: Setup) -> DataFrame:
     """Says for every message whether it can be applied, to which key, and if it cannot, why."""
     shop = Shop(spark, setup)
@@ -28,13 +65,13 @@ def classify_messages(spark: SparkSession, setup: Setup) -> DataFrame:
     return per_collection(lambda spec: shop.decoded(spec.only()).select(*MESSAGE_ID, "message_class", key)).distinct()
 
 
-def compact_product_batches(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Collapses each hour's changes to one write per product, so that a best seller cannot flood a target store.
+def compact_product_batches(spark: SparkSession, setup: Setup, minutes: int = 60) -> DataFrame:
+    """Collapses each batch of `minutes` to one write per product, so that a best seller cannot flood a target store.
 
-    The write holds the last image, if the hour has one, and the label and time of the last change.
+    The write holds the last image, if the batch has one, and the label and time of the last change.
     """
     changes = Shop(spark, setup).changes(PRODUCTS)
-    batch_start = period_start("log_ts", HOUR).alias("batch_start")
+    batch_start = period_start("log_ts", minutes * MINUTE).alias("batch_start")
     return (
         changes.select(*MESSAGE_ID, batch_start, "_id", "image", "cdc_changed", "cdc_time")
         .distinct()
@@ -64,9 +101,8 @@ def source_transactions(spark: SparkSession, setup: Setup) -> DataFrame:
     """
     shop = Shop(spark, setup)
     same_change = ["_id", "op", "tx_id", "lsn"]
-    changes = per_collection(
-        lambda spec: shop.changes(spec.only(), with_source=True).select(*same_change, *MESSAGE_ID, "commit_time", "log_ts")
-    )
+    columns = [*same_change, *MESSAGE_ID, "commit_time", "log_ts"]
+    changes = per_collection(lambda spec: shop.changes(spec.only(), with_source=True).select(*columns))
     counted = {"order_changes": ORDERS, "product_changes": PRODUCTS, "line_changes": LINES}
     return (
         changes.dropna(subset=["tx_id", "lsn"])

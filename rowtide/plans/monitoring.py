@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.money import or_zero
-from rowtide.functions.times import HOUR, MILLISECOND, calendar_levels, elapsed, period_start, utc_date
+from rowtide.functions.times import HOUR, MILLISECOND, MINUTE, SECOND, calendar_levels, elapsed, period_start, utc_date
 from rowtide.operators.envelopes import MESSAGE_ID
 from rowtide.operators.sequences import value_at, value_ranks
 from rowtide.settings import Setup
@@ -58,6 +58,24 @@ def topic_partition_progress(spark: SparkSession, setup: Setup) -> DataFrame:
     )
 
 
+def topic_silences(spark: SparkSession, setup: Setup, minutes: int = 30) -> DataFrame:
+    """Finds the stretches of more than `minutes` in which a topic got no message, such as outages of the capture.
+
+    No such stretch fits into one period of that length, so only each period's first and last arrival are compared.
+    """
+    shop = Shop(spark, setup)
+    limit = minutes * MINUTE
+    in_turn = Window.partitionBy("collection").orderBy("resumed_at")
+    return (
+        per_collection(lambda spec: shop.topic(spec).select("log_ts"))
+        .groupBy("collection", period_start("log_ts", limit))
+        .agg(F.min("log_ts").alias("resumed_at"), F.max("log_ts").alias("last_at"))
+        .select("collection", F.lag("last_at").over(in_turn).alias("silent_since"), "resumed_at")
+        .where(F.unix_micros("resumed_at") - F.unix_micros("silent_since") > limit)
+        .withColumn("seconds", elapsed("silent_since", "resumed_at", SECOND))
+    )
+
+
 def approx_changed_keys(spark: SparkSession, setup: Setup) -> DataFrame:
     """Estimates how many different rows change per day, month and overall, to size merges and compaction.
 

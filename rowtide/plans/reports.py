@@ -21,7 +21,8 @@ def order_documents(spark: SparkSession, setup: Setup) -> DataFrame:
     shop = Shop(spark, setup)
     amount = F.sum(line_amount()).alias("amount")
     nested = with_items(shop.live(ORDERS), shop.live(LINES), shop.current(PRODUCTS.only("name")), amount)
-    return shop.publish("order_documents", nested.select(*ORDERS.columns, "items", rounded_total("amount").alias("total")))
+    documents = nested.select(*ORDERS.columns, "items", rounded_total("amount").alias("total"))
+    return shop.publish("order_documents", documents)
 
 
 def order_totals(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -55,7 +56,11 @@ def product_sales(spark: SparkSession, setup: Setup) -> DataFrame:
     sold = (
         lines_of(shop.live(ORDERS.only()), shop.live(LINES))
         .groupBy("product_id")
-        .agg(F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("units"), F.sum(line_amount()).alias("amount"))
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("quantity").alias("units"),
+            F.sum(line_amount()).alias("amount"),
+        )
     )
     return (
         shop.live(PRODUCTS.only("name"))

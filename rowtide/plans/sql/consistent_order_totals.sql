@@ -1,7 +1,9 @@
 WITH considered AS (
     SELECT * FROM changes WHERE collection <> 'products' AND lsn IS NOT NULL AND log_ts < '2025-05-01'
 ),
-newest AS (SELECT * FROM considered QUALIFY row_number() OVER (PARTITION BY collection ORDER BY lsn DESC, seq DESC) = 1),
+newest AS (
+    SELECT * FROM considered QUALIFY row_number() OVER (PARTITION BY collection ORDER BY lsn DESC, seq DESC) = 1
+),
 slowest AS (SELECT * FROM newest QUALIFY count(*) OVER () = 2 ORDER BY lsn, collection <> 'orders' LIMIT 1),
 cut AS (SELECT coalesce(min(c.lsn), min(s.lsn)) AS cut_lsn FROM slowest s LEFT JOIN considered c ON c.tx_id = s.tx_id),
 orders_then AS (

@@ -1,4 +1,5 @@
-SELECT CASE WHEN grouping(order_day) = 0 THEN 'day' WHEN grouping(order_month) = 0 THEN 'month' ELSE 'total' END AS level,
+SELECT CASE WHEN grouping(order_day) = 0 THEN 'day'
+            WHEN grouping(order_month) = 0 THEN 'month' ELSE 'total' END AS level,
        coalesce(order_day, order_month) AS period_start,
        count(*) AS order_count,
        count(DISTINCT phone) FILTER (phone NOT IN ('', '9999999999')) AS buyers,

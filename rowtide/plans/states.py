@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.money import rounded_total
-from rowtide.functions.times import instant, utc_date
+from rowtide.functions.times import instant, parse_instant, utc_date
 from rowtide.operators.envelopes import LOG_ORDER
 from rowtide.operators.joins import union_all
 from rowtide.operators.replay import (
-    CHANGE_COLUMNS,
     LSN_ORDER,
     after_snapshot,
     change_records,
     current_rows,
     last_in_log,
     live,
+    live_rows,
     merge_records,
     replay,
     states_before,
@@ -40,30 +40,29 @@ def live_orders(spark: SparkSession, setup: Setup) -> DataFrame:
 
 def apply_orders_by_lsn(spark: SparkSession, setup: Setup) -> DataFrame:
     """Replays orders in the source database's own order, so that an overtaken or re-sent change never wins."""
-    shop = Shop(spark, setup)
-    history = after_snapshot(shop.changes(ORDERS, with_source=True), shop.snapshot(ORDERS), ORDERS)
-    return replay(history, LSN_ORDER).drop(*LOG_ORDER)
+    return replay(Shop(spark, setup).history(ORDERS, with_source=True), LSN_ORDER).drop(*LOG_ORDER)
 
 
 def fill_unsent_descriptions(spark: SparkSession, setup: Setup) -> DataFrame:
     """The current products, keeping the last real description where an update carried only a placeholder."""
-    shop = Shop(spark, setup)
-    history = after_snapshot(shop.changes(PRODUCTS), shop.snapshot(PRODUCTS), PRODUCTS)
+    history = Shop(spark, setup).history(PRODUCTS)
     unsent = (F.col("op") != "r") & F.col("image.description").eqNullSafe(UNSENT_VALUE)
     described = F.when(F.isnotnull("image") & ~unsent, F.struct(*LOG_ORDER, "image.description"))
     records = merge_records(change_records(history, described=described))
-    carried_over = F.isnotnull("last_image.log_offset") & F.col("last_image.image.description").eqNullSafe(UNSENT_VALUE)
+    from_upsert = F.isnotnull("last_image.log_offset")
+    carried_over = from_upsert & F.col("last_image.image.description").eqNullSafe(UNSENT_VALUE)
     rows = current_rows(records, "described", carried_over.alias("carried_over"))
     return rows.withColumn("description", F.col("described.description")).drop("described")
 
 
 def products_as_of(
-    spark: SparkSession, setup: Setup, moments: Sequence[str] = ("2025-04-01", "2025-04-15", "2025-05-01", "2025-05-15")
+    spark: SparkSession,
+    setup: Setup,
+    moments: Sequence[str] = ("2025-04-01", "2025-04-15", "2025-05-01", "2025-05-15"),
 ) -> DataFrame:
     """Restores the live catalogue as it stood just before each moment, going by the changes' capture times."""
-    shop = Shop(spark, setup)
-    times = [instant(moment) for moment in sorted(moments)]
-    states = states_before(shop.changes(PRODUCTS), shop.snapshot(PRODUCTS), PRODUCTS, "cdc_time", times)
+    times = [instant(moment) for moment in sorted(moments, key=parse_instant)]
+    states = states_before(Shop(spark, setup).history(PRODUCTS), "cdc_time", times)
     return (
         states.select(F.posexplode("states").alias("index", "state"))
         .where(F.isnotnull("state"))
@@ -79,8 +78,9 @@ def order_net_changes(
     Added and changed orders come with their new fields, removed ones with their old. What was undone in between
     gives no row.
     """
-    shop = Shop(spark, setup)
-    states = states_before(shop.changes(ORDERS), shop.snapshot(ORDERS), ORDERS, "log_ts", [instant(since), instant(until)])
+    if parse_instant(since) > parse_instant(until):
+        raise ValueError(f"since ({since}) lies after until ({until})")
+    states = states_before(Shop(spark, setup).history(ORDERS), "log_ts", [instant(since), instant(until)])
     old, new = (F.col("states")[index]["image"] for index in (0, 1))
     net_change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
@@ -98,13 +98,11 @@ def daily_order_backlog(
     Orders are not repeated per day. Each adds 1 to a status on the day it enters and takes 1 away on the day it
     leaves, and only the daily sums of these steps are spread over the calendar.
     """
-    shop = Shop(spark, setup)
-    spec = ORDERS.only("status")
+    history = Shop(spark, setup).history(ORDERS.only("status"))
     start, end = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     by_day = Window.partitionBy("_id").orderBy("day")
     stays = (
-        after_snapshot(shop.changes(spec), shop.snapshot(spec), spec)
-        .withColumn("day", F.greatest(utc_date("log_ts"), start))
+        history.withColumn("day", F.greatest(utc_date("log_ts"), start))
         .where(F.col("day") <= end)
         .groupBy("_id", "day")
         .agg(last_in_log("op", "image.status").alias("last"))
@@ -136,14 +134,18 @@ def consistent_order_totals(spark: SparkSession, setup: Setup, until: str = "202
     specs = [ORDERS.only("status"), LINES]
 
     def arrived(spec: TableSpec) -> tuple[DataFrame, dict]:
-        changes = shop.changes(spec, with_source=True).where(F.isnotnull("lsn") & (F.col("log_ts") < instant(until)))
+        changes = (
+            shop.changes(spec, with_source=True)
+            .where(F.isnotnull("lsn") & (F.col("log_ts") < instant(until)))
+            .select("_id", *LSN_ORDER, "tx_id", "image")
+        )
         newest = F.max(F.struct(*LSN_ORDER, "tx_id"))
-        return materialize_measured(changes.select(*CHANGE_COLUMNS, "lsn", "tx_id"), lsn=newest["lsn"], tx_id=newest["tx_id"])
+        return materialize_measured(changes, lsn=newest["lsn"], tx_id=newest["tx_id"])
 
     topics, reached = zip(*shop.side_by_side(arrived, specs))
     cut = F.lit(_common_cut(topics, reached)).cast("bigint")
     orders, lines = (
-        live(replay(after_snapshot(changes.where(F.col("lsn") < cut), shop.snapshot(spec), spec)))
+        live_rows(after_snapshot(changes.where(F.col("lsn") < cut), shop.snapshot(spec), spec), spec)
         for changes, spec in zip(topics, specs)
     )
     return with_line_totals(orders, lines).select(

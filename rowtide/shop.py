@@ -10,9 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelopes import changes, decode
+from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode
 from rowtide.operators.joins import union_all
-from rowtide.operators.replay import after_snapshot, live, replay
+from rowtide.operators.replay import after_snapshot, live, live_rows, replay, table_columns
 from rowtide.settings import Settings, Setup
 from rowtide.sources.snapshots import conform
 from rowtide.store.collection import Collection
@@ -55,27 +55,32 @@ class Shop:
     def changes(self, spec: TableSpec, *, with_source: bool = False, with_reads: bool = False) -> DataFrame:
         return changes(self.decoded(spec, with_source=with_source), with_reads=with_reads)
 
+    def history(self, spec: TableSpec, *, with_source: bool = False) -> DataFrame:
+        """The snapshot's rows, as reads, followed by all changes."""
+        return after_snapshot(self.changes(spec, with_source=with_source), self.snapshot(spec), spec)
+
     def current(self, spec: TableSpec) -> DataFrame:
         """The table's columns, `cdc_changed` and `cdc_time` after all changes; deleted rows too."""
-        if self.settings.read_from_store:
-            rows = self._stored_rows(spec)
-        else:
-            rows = replay(after_snapshot(self.changes(spec), self.snapshot(spec), spec))
-        return rows.select(*spec.columns, "cdc_changed", "cdc_time")
+        rows = self._stored_rows(spec) if self.settings.read_from_store else replay(self.history(spec))
+        return table_columns(rows, spec, "cdc_changed", "cdc_time")
 
     def live(self, spec: TableSpec) -> DataFrame:
         """The table's columns for the current rows that are not deleted."""
-        return live(self.current(spec)).select(*spec.columns)
+        if self.settings.read_from_store:
+            return table_columns(live(self._stored_rows(spec)), spec)
+        return live_rows(self.history(spec), spec)
 
     @cached_property
     def store(self) -> str:
+        if not (self.settings.store or self.settings.drain):
+            raise ValueError("a service needs a store, or a restart could not find its checkpoints")
         return self.settings.store or scratch_folder(self.spark)
 
-    def collection(self, spec: TableSpec, folder: str = "collections") -> Collection:
+    def collection(self, spec: TableSpec, folder: str = "collections", order: Sequence[str] = LOG_ORDER) -> Collection:
         """The table's stored collection, with any extra fields that the settings declare."""
         extra = self.settings.extra_fields.get(spec.name, {})
         wide = spec.widened(*[Field(name, sql_type) for name, sql_type in extra.items()])
-        return Collection(self.spark, f"{self.store}/{folder}/{spec.name}", wide, self.settings.mirror)
+        return Collection(self.spark, f"{self.store}/{folder}/{spec.name}", wide, self.settings.mirror, order)
 
     def quarantine(self, spec: TableSpec) -> Quarantine:
         return Quarantine(self.spark, f"{self.store}/quarantine/{spec.name}")
@@ -109,9 +114,12 @@ class Shop:
         return collection.rows()
 
     def _spread(self, messages: DataFrame, backlog: DataFrame) -> DataFrame:
-        """Deals out a topic that would keep under half of the cores busy. A larger one is parsed where it is read."""
+        """Deals out a topic that would keep under half of the cores busy. A larger one is parsed where it is read.
+
+        Copies of a message go to the same task, so dropping them later takes no second shuffle.
+        """
         cores = self.spark.sparkContext.defaultParallelism
-        return messages.repartition(cores) if 2 * backlog.rdd.getNumPartitions() < cores else messages
+        return messages.repartition(cores, *MESSAGE_ID) if 2 * backlog.rdd.getNumPartitions() < cores else messages
 
 
 def per_collection(rows_of: Callable[[TableSpec], DataFrame], tables: Sequence[TableSpec] = TABLES) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import from_utc_wall_clock
 from rowtide.tables import Field, TableSpec
 
+# When the shop's snapshots were read, in UTC. The jobs that need this take other times as a parameter.
+SNAPSHOT_TIMES = MappingProxyType(
+    {"orders": "2025-03-15T09:00", "products": "2025-03-15T12:00", "order_details": "2025-03-15T15:00"}
+)
+
 
 @dataclass(frozen=True)
 class ParquetSnapshots:

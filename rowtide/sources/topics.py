@@ -10,7 +10,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rowtide.tables import TableSpec
 
-MESSAGE_SCHEMA = "msg_key binary, msg_value binary, topic string, log_partition int, log_offset bigint, log_ts timestamp"
+MESSAGE_SCHEMA = (
+    "msg_key binary, msg_value binary, topic string, log_partition int, log_offset bigint, log_ts timestamp"
+)
+# A table's topic is named `<prefix>.<table>`.
+TOPIC_PREFIX = "ecommerce.public"
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class KafkaTopics:
     """
 
     servers: str
-    prefix: str = "ecommerce.public"
+    prefix: str = TOPIC_PREFIX
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:

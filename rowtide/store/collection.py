@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators.envelopes import LOG_ORDER
 from rowtide.operators.replay import (
     change_records,
     current_rows,
@@ -22,12 +25,20 @@ from rowtide.tables import TableSpec
 class Collection:
     """Current rows keyed by `_id`, the primary key, kept by upserts and soft deletes.
 
-    Changes may be applied in any order and any number of times: their log positions decide.
+    Changes may be applied in any order and any number of times: their positions, the columns in `order`, decide.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, mirror: MongoMirror | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        mirror: MongoMirror | None = None,
+        order: Sequence[str] = LOG_ORDER,
+    ):
         self.spec = spec
-        self.records = KeyedTable(spark, path, record_schema(spec), ["_id"])
+        self.order = order
+        self.records = KeyedTable(spark, path, record_schema(spec, order), ["_id"])
         self.mirror = mirror
 
     @property
@@ -41,16 +52,16 @@ class Collection:
 
     def load(self, snapshot: DataFrame, changes: DataFrame | None = None) -> None:
         """Replaces the content by the snapshot's rows, without a shuffle, or by their state after `changes`."""
-        records = change_records(snapshot_as_reads(snapshot, self.spec))
+        records = change_records(snapshot_as_reads(snapshot, self.spec), self.order)
         if changes is not None:
-            records = merge_records(records.unionByName(change_records(changes)))
+            records = merge_records(records.unionByName(change_records(changes, self.order)))
         self.records.replace(records)
         self._mirror_all()
 
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
         """Upserts and soft-deletes decoded changes."""
         before = self.records.version
-        self.records.merge(change_records(changes), version or before + 1)
+        self.records.merge(change_records(changes, self.order), version or before + 1)
         if self.mirror:
             self.mirror.upsert(self.spec.name, current_rows(self.records.lookup(self.records.keys_since(before))))
 

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.times import utc_date
-from rowtide.operators.envelopes import MESSAGE_ID
+from rowtide.operators.envelopes import LOG_ORDER
+from rowtide.operators.joins import having_keys
 from rowtide.store import files
+from rowtide.store.scratch import cached
 
 
 class Feed:
     """Rows derived from one topic, in a plain Parquet folder that consumers can read or tail on their own.
 
     The feed itself is the memory of what has been seen, so there is no watermark to drop late rows and no state
-    store that grows. A batch goes to the subfolder `through=<day of its newest log_ts>`. Copies of a message
-    share its `log_ts`, hence a batch is checked only against the subfolders from its oldest day on, and there
-    only against the row groups in its range of offsets.
+    store that grows. A row goes to the subfolder `published=<today>`, or to the day of its `log_ts` if that is
+    later. Copies of a message share its `log_ts`, hence a batch is checked only against the subfolders from its
+    oldest day on, and there only against the row groups in its range of offsets.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -29,32 +31,29 @@ class Feed:
         # For the stream that writes the feed. Parquet readers pass over names that begin with an underscore.
         self.checkpoint = f"{path}/_checkpoint"
 
-    def append(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def append(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Stores the rows that the feed lacks, after passing them through `enrich`. A retry adds nothing twice."""
-        rows.persist()
-        try:
-            span = rows.agg(
-                utc_date(F.min("log_ts")).cast("string").alias("first_day"),
-                utc_date(F.max("log_ts")).cast("string").alias("last_day"),
-                F.min("log_offset").alias("first_offset"),
-                F.max("log_offset").alias("last_offset"),
-            ).first()
-            if span.last_day is None:
+        folders = self._folders()
+        if not folders:
+            self._write(enrich(rows.distinct()))
+            return
+        with cached(rows):
+            (oldest_day,) = rows.agg(utc_date(F.min("log_ts")).cast("string")).first()
+            if oldest_day is None:
                 return
-            fresh = rows.distinct()
-            recent = [folder for folder in self._folders() if folder.rpartition("=")[2] >= span.first_day]
-            if recent:
-                seen = self._scan(recent).where(F.col("log_offset").between(span.first_offset, span.last_offset))
-                fresh = fresh.join(seen.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
-            (enrich(fresh) if enrich else fresh).write.mode("append").parquet(f"{self.path}/through={span.last_day}")
-        finally:
-            rows.unpersist()
+            recent = self._scan([folder for folder in folders if folder.rpartition("=")[2] >= oldest_day])
+            seen = having_keys(recent.select(*LOG_ORDER), rows.select(*LOG_ORDER))
+            self._write(enrich(rows.distinct().join(seen, list(LOG_ORDER), "left_anti")))
 
     def read(self) -> DataFrame:
         return self._scan(self._folders())
 
+    def _write(self, rows: DataFrame) -> None:
+        published = utc_date(F.greatest("log_ts", F.current_timestamp()))
+        rows.withColumn("published", published).write.partitionBy("published").mode("append").parquet(self.path)
+
     def _folders(self) -> list[str]:
-        return files.matching(self.spark, f"{self.path}/through=*")
+        return files.matching(self.spark, f"{self.path}/published=*")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)

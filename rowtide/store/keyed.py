@@ -53,9 +53,9 @@ class KeyedTable(VersionedTable):
     def read(self) -> DataFrame:
         return self._read(self.parts())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The records that agree with a row of `wanted`, whose columns are some or all of the keys."""
-        return self._combined(having_keys(self._scan(self.parts()), wanted))
+    def lookup(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
+        """The records that agree with a row of `wanted` in some or all of the keys, as in `having_keys`."""
+        return self._combined(having_keys(self._scan(self.parts()), wanted, condition))
 
     def search(self, value: Column, wanted: DataFrame) -> DataFrame:
         """The records whose `value` is now in the one column of `wanted`. Only keys that ever had it are merged."""

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelopes import MESSAGE_ID, REJECTED_CLASSES
+from rowtide.operators.envelopes import MESSAGE_ID, rejected
 from rowtide.store.feed import Feed
 
 _POSITION = "log_partition int, log_offset bigint, log_ts timestamp"
+_CONTENT = "reason string, msg_key binary, msg_value binary"
 
 
 class Quarantine:
     """Two append-only feeds: what was rejected, and which of that has since been repaired and applied."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rejected = Feed(spark, f"{path}/rejected", f"{_POSITION}, reason string, msg_key binary, msg_value binary")
+        self._rejected = Feed(spark, f"{path}/rejected", f"{_POSITION}, {_CONTENT}")
         self._released = Feed(spark, f"{path}/released", f"{_POSITION}, _id bigint")
         self.checkpoint = self._rejected.checkpoint
 
     def admit(self, decoded: DataFrame) -> None:
-        """Stores the corrupt, unrecognised and keyless ones among decoded messages."""
-        reason = F.col("message_class")
-        rejected = decoded.where(reason.isin(*REJECTED_CLASSES))
-        self._rejected.append(rejected.select(*MESSAGE_ID, "log_ts", reason.alias("reason"), "msg_key", "msg_value"))
+        """Stores the rejected ones among decoded messages."""
+        columns = [*MESSAGE_ID, "log_ts", "message_class AS reason", "msg_key", "msg_value"]
+        self._rejected.append(rejected(decoded).selectExpr(*columns))
 
     def release(self, repaired: DataFrame) -> None:
         """Notes that these decoded messages have been applied after all."""

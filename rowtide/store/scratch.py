@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,6 +36,19 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return written, observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keeps a micro-batch on the executors for one `with` block. What an executor loses is computed again."""
+    if rows.is_cached:
+        yield
+        return
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 class Scratch:
     """Written tables that last for one `with` block, so that a long-running stream does not pile them up."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR, floor_div
 from rowtide.operators.envelopes import LOG_ORDER, decode, upserts
-from rowtide.operators.joins import sliced_join, union_all
+from rowtide.operators.joins import union_all
 from rowtide.operators.sequences import KeyOrder
 from rowtide.settings import Setup
 from rowtide.shop import Shop
@@ -38,16 +38,10 @@ def stream_stockout_alerts(spark: SparkSession, setup: Setup) -> DataFrame:
         if not alerts.version:
             return _stockouts(new).withColumn("weight", F.lit(1))
         earliest = scratch.write(new.groupBy("product_id").agg(F.min(message).alias("start")))
-        products = earliest.select("product_id")
-        outdated = scratch.write(
-            sliced_join(alerts.lookup(products), earliest, ["product_id"], ["opened"], "inner")
-            .where("closed IS NULL OR closed > start")
-            .drop("start")
-        )
+        outdated = scratch.write(alerts.lookup(earliest, F.expr("closed IS NULL OR closed > start")))
         starts = union_all([earliest, outdated.selectExpr("product_id", "opened AS start")])
         restart = starts.groupBy("product_id").agg(F.min("start").alias("start"))
-        tail = sliced_join(readings.lookup(products), restart, ["product_id"], LOG_ORDER, "inner")
-        return replacing(outdated, _stockouts(tail.where(message >= F.col("start"))))
+        return replacing(outdated, _stockouts(readings.lookup(restart, message >= F.col("start"))))
 
     return maintain(shop, records, readings, alerts, adjustments).selectExpr(
         "product_id",
@@ -84,7 +78,7 @@ def stream_stalled_orders(spark: SparkSession, setup: Setup, idle_hours: int = 7
 
 def _stockouts(readings: DataFrame) -> DataFrame:
     """One alert per longest run of readings without stock."""
-    flagged = readings.select("product_id", *LOG_ORDER, "log_ts", "stock_quantity", F.expr("stock_quantity <= 0 AS out"))
+    flagged = readings.selectExpr("product_id", *LOG_ORDER, "log_ts", "stock_quantity", "stock_quantity <= 0 AS out")
     runs = KeyOrder(["product_id"]).runs(flagged, "out", keep=["log_ts"], least=["stock_quantity"])
     return runs.where("out").select(
         "product_id",

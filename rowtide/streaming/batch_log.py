@@ -34,8 +34,8 @@ class BatchLog:
         self._entries = KeyedTable(spark, path, _SCHEMA, ["batch_id"])
 
     def record(self, batch_id: int, decoded: DataFrame, started_at: datetime, duration: timedelta) -> None:
-        first_changes = changes(decoded).orderBy(*LOG_ORDER).limit(PREVIEW_ROWS)
-        shown = first_changes.select(F.to_json(F.struct("_id", "cdc_changed", "cdc_time", "image"), {"timeZone": "UTC"}))
+        as_json = F.to_json(F.struct("_id", "cdc_changed", "cdc_time", "image"), {"timeZone": "UTC"})
+        preview = [text for (text,) in changes(decoded).orderBy(*LOG_ORDER).select(as_json).take(PREVIEW_ROWS)]
         per_partition = (
             decoded.groupBy(*MESSAGE_ID, outcome_of_message().alias("outcome"))
             .count()
@@ -53,7 +53,7 @@ class BatchLog:
             F.lit(duration // timedelta(milliseconds=1)).cast("bigint").alias("duration_ms"),
             F.sort_array(F.collect_list(F.struct("log_partition", "first_offset", "last_offset"))).alias("offsets"),
             *[or_zero(F.sum(name)).alias(name) for name in _COUNTS],
-            F.lit([text for (text,) in shown.collect()]).cast("array<string>").alias("preview"),
+            F.lit(preview).cast("array<string>").alias("preview"),
         )
         self._entries.merge(per_partition.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), entry.alias("entry")))
         self._entries.tidy()

@@ -13,7 +13,7 @@ from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
 from rowtide.store.collection import Collection
 from rowtide.store.keyed import KeyedTable
-from rowtide.store.scratch import Scratch
+from rowtide.store.scratch import Scratch, cached
 from rowtide.streaming.runner import run
 from rowtide.tables import LINES, ORDERS, PRODUCTS, TableSpec
 
@@ -67,11 +67,8 @@ class OrderDocuments:
             own = batch.where(F.col("collection") == source.spec.name)
             source.apply(own.withColumnRenamed(source.spec.name, "image"), version)
 
-        batch.persist()
-        try:
+        with cached(batch):
             self.shop.side_by_side(apply_own, self.sources)
-        finally:
-            batch.unpersist()
         self.refresh()
 
     def refresh(self) -> None:

@@ -2,42 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.money import line_amount
-from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode, decode_operation, upserts
-from rowtide.operators.joins import sliced_join
+from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode, decode_operation, rejected, upserts
+from rowtide.operators.joins import having_keys, sliced_join
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
 from rowtide.store.feed import Feed
 from rowtide.store.keyed import KeyedTable
+from rowtide.store.scratch import cached
 from rowtide.streaming.runner import await_all, keep, run, start
-from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec
+from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec, table_named
 
 _STAMPS = ("cdc_changed", "cdc_time")
 
 
+def upsert_feed(spark: SparkSession, setup: Setup, table: str) -> DataFrame:
+    """Publishes every insert and update of a table as a flat, labelled row in an append-only feed."""
+    shop = Shop(spark, setup)
+    rows = _flat_upserts(shop, table_named(table))
+    feed = Feed(spark, f"{shop.store}/feeds/{table}_upserts", rows.schema)
+    run(shop, rows, feed.append, feed.checkpoint)
+    return feed.read().drop("log_ts")
+
+
 def order_upsert_feed(spark: SparkSession, setup: Setup) -> DataFrame:
     """Publishes every order insert and update as a flat, labelled row in an append-only feed."""
-    shop = Shop(spark, setup)
-    return _published(shop, "order_upserts", _flat_upserts(shop, ORDERS))
+    return upsert_feed(spark, setup, ORDERS.name)
 
 
 def stream_enrich_lines(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Publishes every line upsert with its amount and with the name and list price from the catalogue snapshot."""
+    """Publishes every line upsert with its amount and with the name and list price from the catalogue snapshot.
+
+    A batch fetches only its own products, so the catalogue is neither broadcast nor shuffled for a few lines.
+    """
     shop = Shop(spark, setup)
     catalogue = shop.snapshot(PRODUCTS).selectExpr("product_id", "name AS product_name", "price AS list_price")
+    sent = _flat_upserts(shop, LINES)
+    amount = line_amount().alias("amount")
+    columns = [*MESSAGE_ID, "log_ts", *LINES.columns, "product_name", "list_price", amount, *_STAMPS]
+    feed = Feed(spark, f"{shop.store}/feeds/enriched_lines", sent.join(catalogue, "product_id").select(columns).schema)
 
-    def enriched(lines: DataFrame) -> DataFrame:
-        return sliced_join(lines, catalogue, ["product_id"], MESSAGE_ID).select(
-            *MESSAGE_ID, "log_ts", *LINES.columns, "product_name", "list_price", line_amount().alias("amount"), *_STAMPS
-        )
+    def on_batch(batch: DataFrame) -> None:
+        with cached(batch):
+            sold = having_keys(catalogue, batch.select("product_id"))
+            feed.append(batch, lambda lines: sliced_join(lines, sold, ["product_id"], MESSAGE_ID).select(columns))
 
-    return _published(shop, "enriched_lines", _flat_upserts(shop, LINES), enriched)
+    run(shop, sent, on_batch, feed.checkpoint)
+    return feed.read().drop("log_ts")
 
 
 def delete_marker_feed(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -61,9 +76,8 @@ def dead_letter_messages(spark: SparkSession, setup: Setup) -> DataFrame:
 
     def started(spec: TableSpec) -> StreamingQuery:
         quarantine = shop.quarantine(spec)
-        return start(
-            shop, shop.stream(spec), lambda batch, _: quarantine.admit(decode(batch, spec.only())), quarantine.checkpoint
-        )
+        broken = rejected(decode(shop.stream(spec), spec.only()))
+        return start(shop, broken, lambda batch, _: quarantine.admit(batch), quarantine.checkpoint)
 
     await_all(map(started, TABLES))
     return per_collection(lambda spec: shop.quarantine(spec).held())
@@ -86,16 +100,10 @@ def stream_dedup_changes(spark: SparkSession, setup: Setup) -> DataFrame:
     same_change = ["lsn", "order_id", "cdc_changed", "own_position"]
     feed = KeyedTable(spark, f"{shop.store}/feeds/distinct_order_changes", copies.schema, same_change, F.min)
     keep(shop, copies, feed)
-    return feed.read().select("first.log_partition", "first.log_offset", "order_id", "lsn", "cdc_changed", "first.cdc_time")
+    return feed.read().select(
+        "first.log_partition", "first.log_offset", "order_id", "lsn", "cdc_changed", "first.cdc_time"
+    )
 
 
 def _flat_upserts(shop: Shop, spec: TableSpec) -> DataFrame:
     return upserts(decode(shop.stream(spec), spec)).select(*MESSAGE_ID, "log_ts", "image.*", *_STAMPS)
-
-
-def _published(
-    shop: Shop, name: str, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    feed = Feed(shop.spark, f"{shop.store}/feeds/{name}", (enrich(rows) if enrich else rows).schema)
-    run(shop, rows, lambda batch: feed.append(batch, enrich), feed.checkpoint)
-    return feed.read().drop("log_ts")

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.operators.envelopes import changes, decode
+from rowtide.operators.envelopes import LOG_ORDER, changes, decode
+from rowtide.operators.replay import CHANGE_COLUMNS, LSN_ORDER
 from rowtide.settings import Setup
 from rowtide.shop import Shop, combined_rows, per_collection
 from rowtide.store.collection import Collection
+from rowtide.store.scratch import cached
 from rowtide.streaming.batch_log import BatchLog
 from rowtide.streaming.runner import await_all, start
 from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec, table_named
@@ -27,13 +30,18 @@ _ALL_TABLES = tuple(spec.name for spec in TABLES)
 class Options:
     """
     * `lenient`: a badly typed field becomes null instead of rejecting its message, and decimals are kept as 32-bit
-      floats. The collections then have other types, so they are stored apart from the strict ones.
+      floats.
+    * `by_lsn`: changes take effect in the order of the database's own log instead of the topic's, so that an
+      overtaken or re-sent one never wins.
     * `apply_reads`: the topic's initial reads are applied like upserts, which makes a first load unnecessary.
     * `quarantine`: rejected messages are stored instead of just being passed over.
     * `report`: every micro-batch gets a row in the table's `BatchLog`.
+
+    The first two change what a collection stores, so with either the collections get a folder of their own.
     """
 
     lenient: bool = False
+    by_lsn: bool = False
     apply_reads: bool = False
     quarantine: bool = False
     report: bool = False
@@ -48,27 +56,26 @@ def start_replication(
     """
     spec = collection.spec
     batch_log = _batch_log(shop, collection) if options.report else None
+    needed = [*CHANGE_COLUMNS, "message_class"]
+    if options.by_lsn:
+        needed += ["lsn"]
+    if options.quarantine:
+        needed += ["log_ts", "msg_key", "msg_value"]
+    decoded = decode(messages, spec, lenient=options.lenient, with_source=options.by_lsn).select(*needed)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         started_at = datetime.now(timezone.utc)
-        decoded = decode(batch, spec, lenient=options.lenient).drop("before", "after", "topic")
-        if not options.quarantine:
-            decoded = decoded.drop("msg_key", "msg_value")
-        if options.quarantine or options.report:
-            decoded.persist()
-        try:
-            collection.apply(changes(decoded, with_reads=options.apply_reads))
+        with cached(batch) if options.quarantine or options.report else nullcontext():
+            collection.apply(changes(batch, with_reads=options.apply_reads))
             if options.quarantine:
-                shop.quarantine(spec).admit(decoded)
+                shop.quarantine(spec).admit(batch)
             collection.records.tidy()
             duration = datetime.now(timezone.utc) - started_at
             log.info("%s: batch %d applied in %.1f s", spec.name, batch_id, duration.total_seconds())
             if batch_log:
-                batch_log.record(batch_id, decoded, started_at, duration)
-        finally:
-            decoded.unpersist()
+                batch_log.record(batch_id, batch, started_at, duration)
 
-    return start(shop, messages, on_batch, collection.checkpoint)
+    return start(shop, decoded, on_batch, collection.checkpoint)
 
 
 def replicate(shop: Shop, collections: Sequence[Collection], options: Options = Options()) -> None:
@@ -126,6 +133,11 @@ def bootstrap_orders_from_topic(spark: SparkSession, setup: Setup) -> DataFrame:
     return _replicated(Shop(spark, setup), ORDERS, Options(apply_reads=True))
 
 
+def replicate_orders_by_lsn(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Loads the orders once and keeps them current in the database's own order, whatever order the topic has."""
+    return replicate_tables(spark, setup, [ORDERS.name], by_lsn=True).drop("collection")
+
+
 def stream_batch_report(spark: SparkSession, setup: Setup) -> DataFrame:
     """Replicates all tables and logs each micro-batch: its offsets, row counts, duration and first changes."""
     shop = Shop(spark, setup)
@@ -141,7 +153,12 @@ def _replicated(shop: Shop, spec: TableSpec, options: Options) -> DataFrame:
 
 
 def _collection(shop: Shop, spec: TableSpec, options: Options) -> Collection:
-    return shop.collection(spec.with_float_decimals(), "lenient_collections") if options.lenient else shop.collection(spec)
+    folder, order = "collections", LOG_ORDER
+    if options.lenient:
+        folder, spec = f"lenient_{folder}", spec.with_float_decimals()
+    if options.by_lsn:
+        folder, order = f"{folder}_by_lsn", LSN_ORDER
+    return shop.collection(spec, folder, order)
 
 
 def _batch_log(shop: Shop, collection: Collection) -> BatchLog:

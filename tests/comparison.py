@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -35,6 +37,20 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     )
 
 
+def assert_same_on_all(folders: list[Path], job: Callable[[Path], DataFrame], statement: str) -> None:
+    """The job returns what the statement does on each folder. Small runs leave cores idle, so they overlap."""
+
+    def compare(folder: Path) -> None:
+        try:
+            assert_same(job(folder), run_sql(folder, statement))
+        except Exception as failure:
+            failure.add_note(f"on {folder}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, folders))
+
+
 def _type_name(data_type: pa.DataType):
     if pa.types.is_struct(data_type):
         return [(field.name, _type_name(field.type)) for field in data_type]

@@ -40,11 +40,16 @@ def envelope(op: str, row: dict | None, **others) -> dict:
     return {"before": row if op == "d" else None, "after": None if op == "d" else row, "op": op, **others}
 
 
-def message(offset: int, value: dict | str | bytes | None, partition: int = 0, at: datetime = datetime(2025, 4, 2)) -> dict:
-    text = json.dumps(value) if isinstance(value, dict) else value
+def message(
+    offset: int,
+    value: dict | str | bytes | None,
+    partition: int = 0,
+    at: datetime = datetime(2025, 4, 2),
+    key: dict | bytes | None = None,
+) -> dict:
     return {
-        "msg_key": None,
-        "msg_value": text.encode() if isinstance(text, str) else text,
+        "msg_key": _as_bytes(key),
+        "msg_value": _as_bytes(value),
         "topic": "shop",
         "log_partition": partition,
         "log_offset": offset,
@@ -52,6 +57,11 @@ def message(offset: int, value: dict | str | bytes | None, partition: int = 0, a
     }
 
 
+def _as_bytes(content: dict | str | bytes | None) -> bytes | None:
+    text = json.dumps(content) if isinstance(content, dict) else content
+    return text.encode() if isinstance(text, str) else text
+
+
 def message_frame(spark: SparkSession, messages: list[dict]) -> DataFrame:
     schema = pa.schema({**_MESSAGE_FIELDS, "log_ts": pa.timestamp("us", "UTC")})
     return spark.createDataFrame(pa.Table.from_pylist(messages, schema))
@@ -91,9 +101,10 @@ def unruly_shop(seed: int = 7) -> ShopData:
 
 class _Dice(Random):
     KEYS = {ORDERS: range(1, 61), PRODUCTS: range(1, 19), LINES: range(2**31 - 100, 2**31 + 200)}
-    MOMENTS = ["03-02", "03-15T09", "03-15T12", "03-15T15", "03-17", "04-01", "04-15", "04-20", "05-01", "05-29", "06-01"]
+    MOMENTS = "03-02 03-15T09 03-15T12 03-15T15 03-17 04-01 04-15 04-20 05-01 05-29 06-01".split()
     NUDGES = [timedelta(minutes=m, microseconds=u) for m in (0, 0, 20, 30, 60, 90, -60, -1500) for u in (0, 0, 1, -1)]
-    JUNK = [None, None, b"", b"ping", b"[1]", b"7", b"null", b'{"op":"c","after":{"name":"\xc3', b'{"op":"u","after":5}']
+    JUNK = [None, None, b"", b"ping", b"[1]", b"7", b"null"]
+    JUNK += [b'{"op":"c","after":{"name":"\xc3', b'{"op":"u","after":5}']
     UNFIT = ["3", "-4", "007", "2.50", "AAAABso=", "", 2.5, 2**31, 2**70, 1e39, True, [], {}, None]
 
     def snapshot(self, spec: TableSpec) -> list[dict]:
@@ -113,7 +124,10 @@ class _Dice(Random):
             offsets[partition] += self.choice([1, 1, 2, 3]) * 4096
             resent = messages and self.random() < 0.08
             value = self.choice(messages)["msg_value"] if resent else self.value(spec)
-            messages.append(message(offsets[partition], value, partition, self.time()))
+            # Message keys are a mess of their own, which must not affect any replay.
+            named = self.KEYS[spec][len(messages) % len(self.KEYS[spec])]
+            key = [{spec.key: named}, {spec.key: named}, {spec.key: str(named)}, b"junk", None][len(messages) % 5]
+            messages.append(message(offsets[partition], value, partition, self.time(), key))
         messages += self.sample(messages, 100)
         self.shuffle(messages)
         return messages
@@ -123,13 +137,19 @@ class _Dice(Random):
             return self.choice(self.JUNK)
         row = self.row(spec, self.key(spec))
         if self.random() < 0.15:
-            row[self.choice([declared.name for declared in spec.fields if not declared.is_text])] = self.choice(self.UNFIT)
+            numbers = [declared.name for declared in spec.fields if not declared.is_text]
+            row[self.choice(numbers)] = self.choice(self.UNFIT)
         if self.random() < 0.05:
             del row[self.choice(spec.columns)]
         if self.random() < 0.4:
-            row |= {"channel": self.choice(["web", "app", None, 4]), "coupon_code": "SAVE", "Tags": self.choice(self.UNFIT)}
+            channel = self.choice(["web", "app", None, 4])
+            row |= {"channel": channel, "coupon_code": "SAVE", "Tags": self.choice(self.UNFIT)}
         lsn = self.randrange(1, 400)
-        source = {"ts_ms": self.millis(), "lsn": self.choice([lsn] * 9 + [None, "x"]), "txId": self.choice([lsn // 20] * 9 + [None])}
+        source = {
+            "ts_ms": self.millis(),
+            "lsn": self.choice([lsn] * 9 + [None, "x"]),
+            "txId": self.choice([lsn // 20] * 9 + [None]),
+        }
         op = self.choice([*"cccuuuuuuddr" * 5, "C", "u ", "t", 2, None])
         sent = envelope(op, row, ts_ms=self.millis(), source=self.choice([source] * 15 + [None, 5]))
         return {"schema": {}, "payload": sent} if self.random() < 0.04 else sent

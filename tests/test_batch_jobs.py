@@ -1,28 +1,29 @@
 """Every batch job that has an exact result, against its SQL definition."""
 
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from rowtide import LINES, PRODUCTS, Settings, Shop
+from rowtide import LINES, ORDERS, PRODUCTS, TABLES, Settings, Shop
 from rowtide.definitions import defined_jobs, sql_definition
 from rowtide.jobs import BATCH, STREAMING, jobs_in
-from rowtide.plans import loading, maintenance, reports, states
+from rowtide.operators.envelopes import changes, decode
+from rowtide.plans import delivery, loading, maintenance, messages, reports, states
 from rowtide.sources.snapshots import ParquetSnapshots
 from rowtide.sources.topics import ParquetTopics
-from tests.comparison import assert_same, run_sql
-from tests.shop_data import unruly_shop
+from tests.comparison import assert_same, assert_same_on_all, run_sql
+from tests.shop_data import ShopData, envelope, message, unruly_shop
 
 JOBS = jobs_in(BATCH)
 DEFINED = defined_jobs(BATCH)
 
 
-@pytest.mark.parametrize("shop", ["sample", "unruly", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_returns_what_its_definition_states(spark, request, name, shop):
-    folder = request.getfixturevalue(shop)
-    expected = run_sql(folder, sql_definition(BATCH, name))
-    assert expected.num_rows or shop != "unruly"
-    assert_same(JOBS[name](spark, folder), expected)
+def test_job_returns_what_its_definition_states(spark, sample, unruly, empty, name):
+    definition = sql_definition(BATCH, name)
+    assert run_sql(unruly, definition).num_rows
+    assert_same_on_all([sample, unruly, empty], partial(JOBS[name], spark), definition)
 
 
 def test_a_first_load_replaces_what_was_there(spark, sample, unruly, tmp_path):
@@ -86,3 +87,39 @@ def test_a_compacted_topic_replays_to_the_same_rows_and_shrinks_no_further(spark
     compacted = Settings(ParquetSnapshots(str(unruly)), ParquetTopics(str(tmp_path)))
     assert_same(Shop(spark, compacted).current(PRODUCTS), Shop(spark, unruly).current(PRODUCTS))
     assert_same(maintenance.compact_topic_archive(spark, compacted), kept)
+
+
+@pytest.mark.parametrize("op", ["r", "c"])
+@pytest.mark.parametrize("shop", ["sample", "unruly"])
+def test_snapshots_survive_the_round_trip_through_messages(spark, request, shop, op):
+    folder = request.getfixturevalue(shop)
+    sent = messages.snapshots_as_messages(spark, folder, op)
+    assert sent.count() == sent.select("topic", "log_partition", "log_offset").distinct().count()
+    for spec in TABLES:
+        decoded = changes(decode(sent.where(F.col("topic") == f"ecommerce.public.{spec.name}"), spec), with_reads=True)
+        assert_same(decoded.where(F.col("op") == op).select("image.*"), Shop(spark, folder).snapshot(spec))
+
+
+def test_envelopes_of_any_table_can_be_decoded(spark, unruly):
+    decoded = messages.decode_envelopes(spark, unruly, "order_details").where("op IN ('c', 'u')")
+    archived = loading.archive_line_changes(spark, unruly).where("cdc_changed != 'deleted'")
+    assert_same(
+        decoded.where("after.order_detail_id IS NOT NULL").select("log_partition", "log_offset", "after.*", "lsn"),
+        archived.select("log_partition", "log_offset", *LINES.columns, "lsn"),
+    )
+
+
+def test_a_key_that_ends_in_a_delete_and_its_tombstone_is_in_order(spark, tmp_path):
+    endings = {1: "cd-", 2: "cd", 3: "cu-", 4: "-", 5: "cd-c", 6: "cd--"}
+    log = [(key, op) for key, ops in endings.items() for op in ops]
+    topic = [
+        message(offset, None if op == "-" else envelope(op, {"order_id": key}), key={"order_id": key})
+        for offset, (key, op) in enumerate(log)
+    ]
+    found = delivery.tombstone_audit(spark, ShopData(topics={ORDERS: topic}).write(tmp_path))
+    assert dict(found.select("_id", "problem").collect()) == {2: "lost_tombstone", 3: "lost_delete", 4: "lost_delete"}
+
+
+def test_a_net_difference_runs_forwards_in_time(spark, empty):
+    with pytest.raises(ValueError, match="lies after"):
+        states.order_net_changes(spark, empty, since="2025-04-01T00:00-05:00", until="2025-04-01T03:00")

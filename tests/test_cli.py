@@ -11,7 +11,11 @@ from rowtide.jobs import BATCH, STREAMING, jobs_in
 from tests.comparison import assert_same, run_sql
 
 ROOT = Path(__file__).parent.parent
-SECRETS = {"SHOP_DB_USER": "reader", "SHOP_DB_PASSWORD": 'made"up', "SHOP_MONGO_URI": "mongodb://u:invented@example.com"}
+SECRETS = {
+    "SHOP_DB_USER": "reader",
+    "SHOP_DB_PASSWORD": 'made"up',
+    "SHOP_MONGO_URI": "mongodb://u:invented@example.com",
+}
 
 
 def test_the_example_settings_take_credentials_from_the_environment_and_do_not_print_them(monkeypatch):

@@ -64,7 +64,9 @@ def test_a_compacted_delete_still_outranks_an_older_upsert(spark, collection):
 
 
 def test_purging_removes_old_deleted_rows_and_a_late_upsert_cannot_revive_them(spark, collection):
-    apply(spark, collection, [(1, "c", 1), (5, "d", 1), (2, "c", 2), (10, "d", 2), (3, "c", 3), (6, "d", 3), (7, "c", 3)])
+    deleted_long_ago, deleted_lately = [(1, "c", 1), (5, "d", 1)], [(2, "c", 2), (10, "d", 2)]
+    revived = [(3, "c", 3), (6, "d", 3), (7, "c", 3)]
+    apply(spark, collection, deleted_long_ago + deleted_lately + revived)
     for _ in range(2):
         collection.purge(F.timestamp_millis(F.lit(10)))
         assert state(collection) == {2: ("2", "deleted", 10), 3: ("7", "inserted", 7)}

@@ -41,7 +41,8 @@ def intercept(monkeypatch, builder: type, final_call: str, answer) -> list[dict]
 @pytest.mark.parametrize("bounds, partitioned", [("3, 2147483700", True), ("NULL, NULL", False)])
 def test_a_database_table_is_read_in_ranges_of_its_key(spark, monkeypatch, bounds, partitioned):
     requests = intercept(monkeypatch, DataFrameReader, "load", lambda _: spark.sql(f"SELECT {bounds}"))
-    JdbcSnapshots("jdbc:postgresql://db.example.com/shop", partitions=4, options={"password": "made-up"}).read(spark, LINES)
+    database = JdbcSnapshots("jdbc:postgresql://db.example.com/shop", partitions=4, options={"password": "made-up"})
+    database.read(spark, LINES)
     probe, scan = requests
     assert probe["query"].endswith("FROM public.order_details")
     assert scan.items() >= {"format": "jdbc", "dbtable": "public.order_details", "password": "made-up"}.items()
@@ -69,7 +70,8 @@ def test_kafka_records_are_read_like_archived_ones(spark, monkeypatch, unruly):
     assert_same(replicate_orders(spark, settings), run_sql(unruly, sql_definition(STREAMING, "replicate_orders")))
     assert_same(live_orders(spark, settings), run_sql(unruly, sql_definition(BATCH, "live_orders")))
     (request,) = requests
-    assert request.items() >= {"format": "kafka", "subscribe": "ecommerce.public.orders", "startingOffsets": "earliest"}.items()
+    expected = {"format": "kafka", "subscribe": "ecommerce.public.orders", "startingOffsets": "earliest"}
+    assert request.items() >= expected.items()
 
 
 def test_the_mirror_ends_up_with_the_rows_of_the_collection(spark, monkeypatch, unruly, tmp_path):
@@ -86,7 +88,8 @@ def test_the_mirror_ends_up_with_the_rows_of_the_collection(spark, monkeypatch,
 
     requests = intercept(monkeypatch, DataFrameWriter, "save", save)
     mirror = MongoMirror("mongodb://mongo.example.com", "shop")
-    settings = Settings(ParquetSnapshots(str(unruly)), ParquetTopics(str(unruly), files_per_batch=1), str(tmp_path), mirror)
+    topics = ParquetTopics(str(unruly), files_per_batch=1)
+    settings = Settings(ParquetSnapshots(str(unruly)), topics, str(tmp_path), mirror)
     with pytest.raises(ConnectionError):
         replicate_tables(spark, settings, ["orders"])
     replicate_tables(spark, settings, ["orders"])

@@ -93,7 +93,8 @@ def test_times_are_whole_milliseconds_within_the_calendar(spark):
 
 
 def test_order_dates_keep_their_microseconds(spark):
-    values = [envelope("c", {"order_id": 1, "order_date": micros, "phone": 912}) for micros in (1741207646520523, 2**62)]
+    dates = (1741207646520523, 2**62)
+    values = [envelope("c", {"order_id": 1, "order_date": micros, "phone": 912}) for micros in dates]
     images = [row["image"] for row in decoded(spark, values, ORDERS)]
     assert [image["order_date"] for image in images] == [utc(2025, 3, 5, 20, 47, 26, 520523), None]
     assert images[0]["phone"] == "912"

@@ -13,15 +13,16 @@ from rowtide.operators.itemsets import frequent_sets
 def test_components_of_a_long_chain_a_star_and_loops(spark, remainder_edges):
     chain, star, ring = list(range(300)), list(range(1000, 1200)), [2000, 2001, 2002]
     edges = [*pairwise(chain), *[(star[-1], node) for node in star], *pairwise(ring * 2), (3000, 3000)]
-    found = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(edges, "a int, b int"), remainder_edges).collect():
+    graph, found = spark.createDataFrame(edges, "a int, b int"), defaultdict(list)
+    for node, component in connected_components(graph, remainder_edges).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == [chain, star, ring, [3000]]
     assert all(component in nodes for component, nodes in found.items())
 
 
 def members_of(spark, baskets):
-    return spark.createDataFrame([(b, item) for b, items in enumerate(baskets) for item in items], "basket long, item long")
+    members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    return spark.createDataFrame(members, "basket long, item long")
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])

@@ -29,7 +29,8 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    joined = sliced_join(skewed(session), session.range(400).selectExpr("id AS key"), ["key"], ["id"], rows_per_slice=20)
+    other = session.range(400).selectExpr("id AS key")
+    joined = sliced_join(skewed(session), other, ["key"], ["id"], rows_per_slice=20)
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 6000
     assert max(per_task) < 6000 / 5
@@ -42,3 +43,9 @@ def test_having_keys(spark, monkeypatch, broadcast_limit, keys):
     wanted = spark.range(1).select(F.explode(F.lit(keys).cast("array<bigint>")).alias("key"))
     found = having_keys(skewed(spark), wanted).collect()
     assert sorted(row.id for row in found) == [row.id for row in skewed(spark).collect() if row.key in keys]
+
+
+def test_having_keys_with_a_condition_on_further_columns(spark):
+    wanted = spark.sql("VALUES (0, 5990), (4, 0), (4, 3000) AS wanted(key, since)")
+    found = having_keys(skewed(spark), wanted, F.col("id") >= F.col("since"))
+    assert_same(found, skewed(spark).where("key = 4 OR (key = 0 AND id >= 5990)"))

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
-from itertools import islice
+from itertools import filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -60,7 +60,7 @@ def test_later_statuses_do_not_reach_the_cancellation_model(spark, tmp_path):
         shop = ShopData(unruly_shop().snapshots)
         for index, order in enumerate(shop.snapshots[ORDERS]):
             outcome = "cancelled" if index % 3 == 0 else "delivered"
-            order |= {"order_date": MAY, "status": status} if index % 2 else {"order_date": datetime(2025, 4, 1), "status": outcome}
+            order["order_date"], order["status"] = (MAY, status) if index % 2 else (datetime(2025, 4, 1), outcome)
         results.append(predict_order_cancellation(spark, shop.write(tmp_path / status)).toArrow())
     assert len(results[0]["cancel_probability"].unique()) > 1
     assert_same(*results)
@@ -105,7 +105,7 @@ def test_recommendations_are_new_complete_varied_and_bought_later(spark, folder,
     assert all(len(suggested[phone]) == min(10, len(buyers) - len(products)) for phone, products in owned.items())
     if folder == large:
         by_popularity = sorted(buyers, key=lambda product: (-buyers[product], product))
-        best_sellers = {phone: islice(filter(lambda p, own=own: p not in own, by_popularity), 10) for phone, own in owned.items()}
+        best_sellers = {phone: islice(filterfalse(own.__contains__, by_popularity), 10) for phone, own in owned.items()}
 
         def hits(lists):
             return sum(len(bought_later[phone].intersection(products)) for phone, products in lists.items())

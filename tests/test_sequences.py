@@ -9,7 +9,10 @@ from rowtide.operators.sequences import KeyOrder, value_at, value_ranks
 
 _dice = Random(3)
 HISTORIES = {
-    key: [(at, _dice.choice([None, None, 1, 1, 1, 2]), _dice.randrange(100)) for at in sorted(_dice.sample(range(-80, 160), size))]
+    key: [
+        (at, _dice.choice([None, None, 1, 1, 1, 2]), _dice.randrange(100))
+        for at in sorted(_dice.sample(range(-80, 160), size))
+    ]
     for key, size in enumerate([200, 60, 25, 9, 9, 3, 3, 2, 1, 1])
 }
 HISTORIES[10] = [(at, None if at < 20 else 1, at) for at in range(70)]
@@ -84,6 +87,9 @@ def test_runs(rows, order):
 
 def test_exact_quantiles_of_widely_spread_values(rows):
     ranked = value_ranks(rows.selectExpr("key", "(other - 50) * value * 9000 AS lag"), ["key"], "lag")
-    found = ranked.groupBy("key").agg(value_at("lag", "1"), value_at("lag", "(total + 1) div 2"), value_at("lag", "total"))
-    lags = {key: sorted((other - 50) * value * 9000 for _, value, other in rows if value) for key, rows in HISTORIES.items()}
+    found = ranked.groupBy("key").agg(*[value_at("lag", place) for place in ("1", "(total + 1) div 2", "total")])
+    lags = {
+        key: sorted((other - 50) * value * 9000 for _, value, other in history if value)
+        for key, history in HISTORIES.items()
+    }
     assert sorted(found.collect()) == [(key, v[0], v[(len(v) - 1) // 2], v[-1]) for key, v in lags.items() if v]

@@ -46,7 +46,8 @@ def test_replacing_hides_all_earlier_parts_but_not_from_earlier_readers(spark, t
 @pytest.mark.parametrize("write", [KeyedTable.merge, KeyedTable.replace])
 def test_a_failed_write_is_never_seen(spark, table, write):
     table.merge(records(spark, (1, 1)))
-    failing = spark.range(8, numPartitions=8).selectExpr("int(id) AS key", "IF(id = 7, raise_error('lost'), 5) AS value")
+    keys = spark.range(8, numPartitions=8).selectExpr("int(id) AS key")
+    failing = keys.selectExpr("key", "IF(key = 7, raise_error('lost'), 5) AS value")
     with pytest.raises(Exception, match="lost"):
         write(table, failing)
     assert (table.version, content(table.read())) == (1, [(1, 1)])
@@ -112,9 +113,10 @@ def test_a_view_catches_up_after_a_crash_and_counts_nothing_twice(spark, table,
         assert content(view.read()) == [(5, 1), (6, 2)]
 
 
-def test_a_feed_holds_each_message_once(spark, tmp_path):
+@pytest.mark.parametrize("year", [2025, 2999], ids=["past", "from a clock that runs ahead"])
+def test_a_feed_holds_each_message_once(spark, tmp_path, year):
     def batch(*days):
-        return message_frame(spark, [message(day, b"x", at=datetime(2025, 3, day)) for day in days])
+        return message_frame(spark, [message(day, b"x", at=datetime(year, 3, day)) for day in days])
 
     feed = Feed(spark, str(tmp_path), batch().schema)
     assert feed.read().count() == 0

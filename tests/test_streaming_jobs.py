@@ -2,19 +2,20 @@
 
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide import ORDERS, Settings, Shop
-from rowtide.definitions import defined_jobs, sql_definition
+from rowtide.definitions import defined_jobs, sql_definition, with_shared_tables
 from rowtide.jobs import BATCH, STREAMING, jobs_in
 from rowtide.sources.snapshots import ParquetSnapshots
 from rowtide.sources.topics import ParquetTopics
 from rowtide.store import keyed
-from rowtide.streaming import replication
-from tests.comparison import assert_same, run_sql
+from rowtide.streaming import feeds, replication
+from tests.comparison import assert_same, assert_same_on_all, run_sql
 from tests.shop_data import PORTIONS, ShopData, envelope, message, unruly_shop
 
 JOBS = jobs_in(STREAMING)
@@ -35,11 +36,9 @@ def forget_last_batch(store: Path) -> None:
             (log / name).unlink()
 
 
-@pytest.mark.parametrize("shop", ["sample", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_returns_what_its_definition_states(spark, request, name, shop):
-    folder = request.getfixturevalue(shop)
-    assert_same(JOBS[name](spark, folder), run_sql(folder, sql_definition(STREAMING, name)))
+def test_job_returns_what_its_definition_states(spark, sample, unruly, empty, name):
+    assert_same_on_all([sample, unruly, empty], partial(JOBS[name], spark), sql_definition(STREAMING, name))
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -86,8 +85,9 @@ def test_a_restart_does_not_load_again_but_a_rebuild_does(spark, unruly, empty,
 def test_replication_can_quarantine_what_it_rejects(spark, unruly, tmp_path):
     settings = file_by_file(unruly, tmp_path)
     replication.replicate_tables(spark, settings, ["orders"], load="never", quarantine=True)
-    rejected = f"SELECT * EXCLUDE (collection) FROM ({sql_definition(STREAMING, 'dead_letter_messages')})"
-    assert_same(Shop(spark, settings).quarantine(ORDERS).held(), run_sql(unruly, f"{rejected} WHERE collection = 'orders'"))
+    rejected = sql_definition(STREAMING, "dead_letter_messages")
+    expected = run_sql(unruly, f"SELECT * EXCLUDE (collection) FROM ({rejected}) WHERE collection = 'orders'")
+    assert_same(Shop(spark, settings).quarantine(ORDERS).held(), expected)
 
 
 def test_fields_can_be_added_between_two_runs(spark, tmp_path):
@@ -130,5 +130,16 @@ def test_one_failing_stream_ends_the_whole_service(spark, tmp_path):
     folder = unruly_shop().write(tmp_path / "shop")
     (folder / "products_topic.parquet" / "0.parquet").write_bytes(b"a damaged file, made up for the test")
     with pytest.raises(StreamingQueryException):
-        replication.replicate_tables(spark, Settings.for_folder(folder, drain=False), load="never")
+        replication.replicate_tables(spark, Settings.for_folder(folder, store=str(tmp_path), drain=False), load="never")
     assert not spark.streams.active
+
+
+def test_a_service_needs_a_store(spark, empty):
+    with pytest.raises(ValueError, match="needs a store"):
+        replication.replicate_orders(spark, Settings.for_folder(empty, drain=False))
+
+
+def test_any_table_can_feed_its_upserts(spark, unruly):
+    upserts = """SELECT log_partition, log_offset, unnest(image), cdc_changed, cdc_time
+                 FROM product_messages WHERE message_class = 'upsert'"""
+    assert_same(feeds.upsert_feed(spark, unruly, "products"), run_sql(unruly, with_shared_tables(upserts)))
