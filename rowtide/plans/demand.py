@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import compress
 from math import pi
 from statistics import median
 
@@ -28,6 +29,8 @@ _WEEKLY_DECAY = 0.85
 _LEVEL_WEEKS = 4
 # A product's units per line are blended with this many lines of the shop's average.
 _PRIOR_LINES = 20
+# The time of day enters the cancellation model as waves with these numbers of cycles per day.
+_DAILY_CYCLES = (1, 2, 3)
 
 
 def frequent_product_sets(spark: SparkSession, setup: Setup, min_baskets: int = 3, max_size: int = 4) -> DataFrame:
@@ -87,41 +90,51 @@ def predict_order_cancellation(spark: SparkSession, setup: Setup, since: str = "
     orders = shop.live(ORDERS.only("address", "phone", "order_date", "status"))
     usable = orders.where(is_new | (~is_new & F.col("status").isin(*FINISHED_STATUSES)))
     label = F.when(~is_new, (F.col("status") == "cancelled").cast("double")).alias("label")
+    signals = _risk_signals()
+    known = [F.when(F.isnotnull("label"), F.col(name)) for name in signals]
     examples, seen = materialize_measured(
-        with_line_totals(usable, shop.live(LINES)).select("order_id", _risk_signals().alias("signals"), label),
+        with_line_totals(usable, shop.live(LINES)).withColumns(signals).select("order_id", *signals, label),
         finished=F.count("label"),
         cancelled=F.count_if(F.col("label") == 1),
+        varies=F.array(*[F.min(value) < F.max(value) for value in known]),
     )
-    if 0 < seen["cancelled"] < seen["finished"]:
-        probability = _fitted_probability(examples.where(F.isnotnull("label")), penalty=1 / seen["finished"])
+    # A constant signal teaches nothing and would make the regression's equations singular.
+    useful = list(compress(signals, seen["varies"]))
+    if useful and 0 < seen["cancelled"] < seen["finished"]:
+        probability = _fitted_probability(examples.where(F.isnotnull("label")), useful, penalty=1 / seen["finished"])
     else:
         probability = F.lit((seen["cancelled"] + 1) / (seen["finished"] + 2))
     return examples.where(F.isnull("label")).select("order_id", probability.alias("cancel_probability"))
 
 
-def _risk_signals() -> Column:
-    """What is known of an order when it is placed, as an array of finite numbers."""
-    sizes = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in ("amount", "units", "line_count")]
-    paid_share = F.least(F.greatest(F.try_divide(F.col("amount").cast("double"), "gross"), F.lit(0.0)), F.lit(1.0))
+def _risk_signals() -> dict[str, Column]:
+    """What is known of an order when it is placed, as finite numbers."""
+    sizes = {name: F.greatest(F.col(name).cast("double"), F.lit(0.0)) for name in ("amount", "units", "line_count")}
+    paid_share = F.try_divide(F.col("amount").cast("double"), "gross")
     time_of_day = F.pmod(F.unix_micros("order_date"), F.lit(DAY)) * (2 * pi / DAY)
-    daily_waves = [wave(time_of_day * cycles) for cycles in (1, 2, 3) for wave in (F.sin, F.cos)]
-    flags = [
-        F.col("line_count") == 0,
-        F.weekday(utc_date("order_date")) >= 5,
-        known_phone().isNull(),
-        F.coalesce("phone", F.lit("")) == "",
-        ~F.coalesce("address", F.lit("")).rlike("[0-9]"),
-    ]
-    return F.array(*sizes, paid_share, *daily_waves, *[flag.cast("double") for flag in flags])
-
-
-def _fitted_probability(training: DataFrame, penalty: float) -> Column:
-    """Fits the regression and returns it as an expression over `signals`.
+    flags = {
+        "is_empty": F.col("line_count") == 0,
+        "on_weekend": F.weekday(utc_date("order_date")) >= 5,
+        "phone_unknown": known_phone().isNull(),
+        "phone_blank": F.coalesce("phone", F.lit("")) == "",
+        "no_house_number": ~F.coalesce("address", F.lit("")).rlike("[0-9]"),
+    }
+    return {
+        **{f"log_{name}": F.log1p(size) for name, size in sizes.items()},
+        "paid_share": F.least(F.greatest(paid_share, F.lit(0.0)), F.lit(1.0)),
+        **{f"daily_sin_{cycles}": F.sin(time_of_day * cycles) for cycles in _DAILY_CYCLES},
+        **{f"daily_cos_{cycles}": F.cos(time_of_day * cycles) for cycles in _DAILY_CYCLES},
+        **{name: flag.cast("double") for name, flag in flags.items()},
+    }
+
+
+def _fitted_probability(training: DataFrame, signals: list[str], penalty: float) -> Column:
+    """Fits the regression and returns it as an expression over the `signals` columns.
 
     With so few signals, reweighted least squares needs a handful of passes where gradient steps need dozens. The
     weights are rounded, since their last digits depend on the order in which tasks finish.
     """
     regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4)
-    model = regression.fit(training.select(array_to_vector(F.col("signals")).alias("features"), "label"))
-    terms = [F.col("signals")[index] * round(float(weight), 6) for index, weight in enumerate(model.coefficients)]
+    model = regression.fit(training.select(array_to_vector(F.array(*signals)).alias("features"), "label"))
+    terms = [F.col(name) * round(float(weight), 6) for name, weight in zip(signals, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))

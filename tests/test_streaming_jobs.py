@@ -112,18 +112,19 @@ def test_fields_can_be_added_between_two_runs(spark, tmp_path):
 def test_a_service_picks_up_messages_as_they_arrive(spark, tmp_path):
     data, folder = unruly_shop(), tmp_path / "shop"
     data.write(folder, range(0))
+    outbox = data.write(tmp_path / "outbox")
     shop = Shop(spark, replace(file_by_file(folder, tmp_path / "store"), drain=False, trigger_interval="1 second"))
     orders = shop.collection(ORDERS)
     query = replication.start_replication(shop, orders, shop.stream(ORDERS))
     try:
-        for file in (data.write(tmp_path / "outbox") / "orders_topic.parquet").iterdir():
+        for file in (outbox / "orders_topic.parquet").iterdir():
             (folder / "orders_topic.parquet" / file.name).hardlink_to(file)
         deadline = time.monotonic() + 120
         while orders.records.version < PORTIONS and time.monotonic() < deadline:
             assert not query.awaitTermination(1)
     finally:
         query.stop()
-    assert_same(orders.rows(), run_sql(folder, sql_definition(STREAMING, "replicate_orders")))
+    assert_same(orders.rows(), run_sql(outbox, sql_definition(STREAMING, "replicate_orders")))
 
 
 def test_one_failing_stream_ends_the_whole_service(spark, tmp_path):
