@@ -21,7 +21,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = _settings(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"rowtide {arguments.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"rowtide {arguments.job}")
+    spark = builder.config("spark.ui.enabled", arguments.ui).getOrCreate()
     result = jobs[arguments.job](spark, settings, **dict(arguments.param))
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -43,6 +44,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     )
     common.add_argument("--output", help="new folder to write the result to as Parquet")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if there is no --output")
+    common.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
 
     parser = argparse.ArgumentParser(prog="rowtide", description="Change replication and read-side jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)

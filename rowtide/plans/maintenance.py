@@ -25,6 +25,9 @@ from rowtide.store.scratch import materialize
 from rowtide.store.versions import COMPLETE_PARTS, VersionedTable
 from rowtide.tables import PRODUCTS, TABLES, TableSpec
 
+# How many folders below the store its versioned tables lie.
+_TABLE_DEPTHS = (2, 3, 4)
+
 
 def compact_collections(spark: SparkSession, setup: Setup) -> DataFrame:
     """Folds each collection's stored changes into a base with one record per key, which reads without a shuffle.
@@ -74,7 +77,7 @@ def redrive_dead_letters(
     collection = _built(shop, PRODUCTS, with_quarantine=True)
     held = quarantine.held().where(F.col("reason") != "keyless")
     mended = changes(decode(repair(held, collection.spec, unquote), collection.spec))
-    repaired = materialize(mended.select(*CHANGE_COLUMNS, "log_ts"))
+    repaired = materialize(mended.select(*CHANGE_COLUMNS))
     # In this order, a crash in between leaves the messages to be applied again, which does no harm.
     collection.apply(repaired)
     quarantine.release(repaired)
@@ -107,7 +110,8 @@ def superseded_folders(spark: SparkSession, setup: Setup) -> DataFrame:
     No job deletes what an earlier run wrote, since only the operator knows when its last reader has finished.
     """
     store = Shop(spark, setup).store
-    markers = [marker for depth in (2, 3) for marker in files.matching(spark, store + "/*" * depth + COMPLETE_PARTS)]
+    patterns = [store + "/*" * depth + COMPLETE_PARTS for depth in _TABLE_DEPTHS]
+    markers = [marker for pattern in patterns for marker in files.matching(spark, pattern)]
     tables = sorted({marker.rsplit("/", 2)[0] for marker in markers})
     folders = [(folder,) for path in tables for folder in VersionedTable(spark, path, StructType()).superseded()]
     return spark.createDataFrame(folders, "folder string")

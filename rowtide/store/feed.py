@@ -3,57 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.functions.times import utc_date
 from rowtide.operators.envelopes import LOG_ORDER
-from rowtide.operators.joins import having_keys
+from rowtide.operators.joins import having_keys, union_all
 from rowtide.store import files
+from rowtide.store.keyed import KeyedTable
 from rowtide.store.scratch import cached
 
+# A segment is closed once it has this many files.
+SEGMENT_FILES = 500
+
+_POSITION = "log_offset bigint, log_partition int, segment bigint"
+
 
 class Feed:
     """Rows derived from one topic, in a plain Parquet folder that consumers can read or tail on their own.
 
-    The feed itself is the memory of what has been seen, so there is no watermark to drop late rows and no state
-    store that grows. A row goes to the subfolder `published=<today>`, or to the day of its `log_ts` if that is
-    later. Copies of a message share its `log_ts`, hence a batch is checked only against the subfolders from its
-    oldest day on, and there only against the row groups in its range of offsets.
+    What is stored is the memory of what has been seen, so there is no watermark to drop late rows. Rows go to
+    subfolders `segment=1`, `segment=2` and so on. A batch is checked against the open segment and against a narrow
+    table of the positions in all closed ones, so the number of files that it opens does not grow with the feed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = schema
-        # For the stream that writes the feed. Parquet readers pass over names that begin with an underscore.
+        # Parquet readers pass over names that begin with an underscore.
         self.checkpoint = f"{path}/_checkpoint"
+        self._closed = KeyedTable(spark, f"{path}/_positions", _POSITION, LOG_ORDER)
 
     def append(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Stores the rows that the feed lacks, after passing them through `enrich`. A retry adds nothing twice."""
-        folders = self._folders()
-        if not folders:
-            self._write(enrich(rows.distinct()))
+        if not files.exists(self.spark, self._folder(1)):
+            self._write(enrich(rows.distinct()), 1)
             return
+        segment = self._open_segment()
         with cached(rows):
-            (oldest_day,) = rows.agg(utc_date(F.min("log_ts")).cast("string")).first()
-            if oldest_day is None:
-                return
-            recent = self._scan([folder for folder in folders if folder.rpartition("=")[2] >= oldest_day])
-            seen = having_keys(recent.select(*LOG_ORDER), rows.select(*LOG_ORDER))
-            self._write(enrich(rows.distinct().join(seen, list(LOG_ORDER), "left_anti")))
+            stored = union_all([self._closed.unmerged(), self._positions(segment)])
+            seen = having_keys(stored, rows.select(*LOG_ORDER))
+            fresh = rows.distinct().join(seen, list(LOG_ORDER), "left_anti").select(*rows.columns)
+            self._write(enrich(fresh), segment)
 
     def read(self) -> DataFrame:
-        return self._scan(self._folders())
+        return self._scan("*")
+
+    def _open_segment(self) -> int:
+        """The segment to write to, after closing the present one if it is full."""
+        segment = self._closed.version + 1
+        if len(files.matching(self.spark, f"{self._folder(segment)}/*.parquet")) < SEGMENT_FILES:
+            return segment
+        self._closed.merge(self._positions(segment), version=segment)
+        self._closed.tidy()
+        return segment + 1
+
+    def _positions(self, segment: int) -> DataFrame:
+        return self._scan(segment).select(*LOG_ORDER, F.lit(segment).cast("bigint").alias("segment"))
 
-    def _write(self, rows: DataFrame) -> None:
-        published = utc_date(F.greatest("log_ts", F.current_timestamp()))
-        rows.withColumn("published", published).write.partitionBy("published").mode("append").parquet(self.path)
+    def _write(self, rows: DataFrame, segment: int) -> None:
+        # Hadoop publishes all finished tasks of an attempt. A new number leaves out those of a writer that died.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + randbelow(2**31 - 1))
+        writer.mode("append").parquet(self._folder(segment))
 
-    def _folders(self) -> list[str]:
-        return files.matching(self.spark, f"{self.path}/published=*")
+    def _scan(self, segment: int | str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*files.matching(self.spark, self._folder(segment)))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _folder(self, segment: int | str) -> str:
+        return f"{self.path}/segment={segment}"

@@ -53,15 +53,19 @@ class KeyedTable(VersionedTable):
     def read(self) -> DataFrame:
         return self._read(self.parts())
 
+    def unmerged(self) -> DataFrame:
+        """The records as they were written, without a shuffle. A key may come once per part."""
+        return self._scan(self.parts())
+
     def lookup(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
         """The records that agree with a row of `wanted` in some or all of the keys, as in `having_keys`."""
-        return self._combined(having_keys(self._scan(self.parts()), wanted, condition))
+        return self._combined(having_keys(self.unmerged(), wanted, condition))
 
     def search(self, value: Column, wanted: DataFrame) -> DataFrame:
         """The records whose `value` is now in the one column of `wanted`. Only keys that ever had it are merged."""
         name = "_searched"
         wanted = wanted.toDF(name)
-        candidates = having_keys(self._scan(self.parts()).withColumn(name, value), wanted).select(*self.keys)
+        candidates = having_keys(self.unmerged().withColumn(name, value), wanted).select(*self.keys)
         return having_keys(self.lookup(candidates).withColumn(name, value), wanted).drop(name)
 
     def keys_since(self, version: int) -> DataFrame:

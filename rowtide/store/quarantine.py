@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rowtide.operators.envelopes import MESSAGE_ID, rejected
 from rowtide.store.feed import Feed
 
-_POSITION = "log_partition int, log_offset bigint, log_ts timestamp"
-_CONTENT = "reason string, msg_key binary, msg_value binary"
+_POSITION = "log_partition int, log_offset bigint"
+_CONTENT = "log_ts timestamp, reason string, msg_key binary, msg_value binary"
 
 
 class Quarantine:
@@ -27,7 +27,7 @@ class Quarantine:
 
     def release(self, repaired: DataFrame) -> None:
         """Notes that these decoded messages have been applied after all."""
-        self._released.append(repaired.select(*MESSAGE_ID, "log_ts", F.col("_id").cast("bigint")))
+        self._released.append(repaired.select(*MESSAGE_ID, F.col("_id").cast("bigint")))
 
     def released(self) -> DataFrame:
         return self._released.read()

@@ -26,7 +26,7 @@ def upsert_feed(spark: SparkSession, setup: Setup, table: str) -> DataFrame:
     rows = _flat_upserts(shop, table_named(table))
     feed = Feed(spark, f"{shop.store}/feeds/{table}_upserts", rows.schema)
     run(shop, rows, feed.append, feed.checkpoint)
-    return feed.read().drop("log_ts")
+    return feed.read()
 
 
 def order_upsert_feed(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -43,7 +43,7 @@ def stream_enrich_lines(spark: SparkSession, setup: Setup) -> DataFrame:
     catalogue = shop.snapshot(PRODUCTS).selectExpr("product_id", "name AS product_name", "price AS list_price")
     sent = _flat_upserts(shop, LINES)
     amount = line_amount().alias("amount")
-    columns = [*MESSAGE_ID, "log_ts", *LINES.columns, "product_name", "list_price", amount, *_STAMPS]
+    columns = [*MESSAGE_ID, *LINES.columns, "product_name", "list_price", amount, *_STAMPS]
     feed = Feed(spark, f"{shop.store}/feeds/enriched_lines", sent.join(catalogue, "product_id").select(columns).schema)
 
     def on_batch(batch: DataFrame) -> None:
@@ -52,7 +52,7 @@ def stream_enrich_lines(spark: SparkSession, setup: Setup) -> DataFrame:
             feed.append(batch, lambda lines: sliced_join(lines, sold, ["product_id"], MESSAGE_ID).select(columns))
 
     run(shop, sent, on_batch, feed.checkpoint)
-    return feed.read().drop("log_ts")
+    return feed.read()
 
 
 def delete_marker_feed(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -62,12 +62,12 @@ def delete_marker_feed(spark: SparkSession, setup: Setup) -> DataFrame:
 
     def started(spec: TableSpec) -> StreamingQuery:
         deletes = decode_operation(shop.stream(spec), spec.only(), "d")
-        markers = deletes.select(*MESSAGE_ID, "log_ts", "_id", *_STAMPS)
+        markers = deletes.select(*MESSAGE_ID, "_id", *_STAMPS)
         feed = feeds[spec] = Feed(spark, f"{shop.store}/feeds/delete_markers/collection={spec.name}", markers.schema)
         return start(shop, markers, lambda batch, _: feed.append(batch), feed.checkpoint)
 
     await_all(map(started, TABLES))
-    return per_collection(lambda spec: feeds[spec].read().drop("log_ts"))
+    return per_collection(lambda spec: feeds[spec].read())
 
 
 def dead_letter_messages(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -106,4 +106,4 @@ def stream_dedup_changes(spark: SparkSession, setup: Setup) -> DataFrame:
 
 
 def _flat_upserts(shop: Shop, spec: TableSpec) -> DataFrame:
-    return upserts(decode(shop.stream(spec), spec)).select(*MESSAGE_ID, "log_ts", "image.*", *_STAMPS)
+    return upserts(decode(shop.stream(spec), spec)).select(*MESSAGE_ID, "image.*", *_STAMPS)

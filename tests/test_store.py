@@ -1,6 +1,5 @@
 """Stored tables, views and feeds under retries, failures and compaction."""
 
-from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -113,17 +112,30 @@ def test_a_view_catches_up_after_a_crash_and_counts_nothing_twice(spark, table,
         assert content(view.read()) == [(5, 1), (6, 2)]
 
 
-@pytest.mark.parametrize("year", [2025, 2999], ids=["past", "from a clock that runs ahead"])
-def test_a_feed_holds_each_message_once(spark, tmp_path, year):
-    def batch(*days):
-        return message_frame(spark, [message(day, b"x", at=datetime(year, 3, day)) for day in days])
+def feed_batch(spark, *offsets):
+    return message_frame(spark, [message(offset, b"x") for offset in offsets])
 
-    feed = Feed(spark, str(tmp_path), batch().schema)
+
+@pytest.mark.parametrize("segment_files", [1, 3, 500])
+def test_a_feed_holds_each_message_once(spark, tmp_path, monkeypatch, segment_files):
+    monkeypatch.setattr("rowtide.store.feed.SEGMENT_FILES", segment_files)
+    monkeypatch.setattr(keyed, "MAX_PARTS", 2)
+    feed = Feed(spark, str(tmp_path), feed_batch(spark).schema)
     assert feed.read().count() == 0
-    for days in [(), (2, 2, 3), (2, 2, 3), (20,), (1, 3, 21), (1,), (20, 4)]:
-        feed.append(batch(*days))
+    for offsets in [(), (2, 2, 3), (2, 2, 3), (20,), (1, 3, 21), (1,), (20, 4)]:
+        feed.append(feed_batch(spark, *offsets))
     for reader in (feed.read(), spark.read.parquet(str(tmp_path))):
         assert content(reader.select("log_offset")) == [(1,), (2,), (3,), (4,), (20,), (21,)]
+    assert (len(list(tmp_path.glob("segment=*"))) > 1) == (segment_files < 500)
+
+
+def test_a_feed_does_not_publish_what_a_killed_writer_left_behind(spark, tmp_path):
+    batch = feed_batch(spark, 1, 2)
+    finished_task = tmp_path / "segment=1" / "_temporary" / "0" / "task_202504020000_0001_m_000000"
+    batch.write.parquet(str(finished_task))
+    feed = Feed(spark, str(tmp_path), batch.schema)
+    feed.append(batch)
+    assert content(feed.read().select("log_offset")) == [(1,), (2,)]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
