@@ -17,13 +17,19 @@ from rowtide.settings import Settings, load_settings
 
 def main(argv: Sequence[str] | None = None) -> None:
     jobs = jobs_in(BATCH, STREAMING)
-    arguments = _parser(jobs).parse_args(argv)
-    settings = _settings(arguments)
+    parser = _parser(jobs)
+    arguments = parser.parse_args(argv)
+    job, parameters = jobs[arguments.job], dict(arguments.param)
+    try:
+        settings = _settings(arguments)
+        inspect.signature(job).bind(None, settings, **parameters)
+    except (OSError, TypeError, ValueError) as mistake:
+        parser.error(f"{arguments.job}: {mistake}")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"rowtide {arguments.job}")
     spark = builder.config("spark.ui.enabled", arguments.ui).getOrCreate()
-    result = jobs[arguments.job](spark, settings, **dict(arguments.param))
+    result = job(spark, settings, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
     elif arguments.show:
@@ -36,6 +42,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     source.add_argument("--config", help="TOML file with sources, store and credentials")
     source.add_argument("--data", help="folder with the snapshots and topics as Parquet")
     common.add_argument("--store", help="shared folder for collections, feeds and checkpoints")
+    common.add_argument(
+        "--from-store", action="store_const", const=True, help="report on the stored collections, not on the topics"
+    )
     duration = common.add_mutually_exclusive_group()
     duration.add_argument("--serve", dest="drain", action="store_const", const=False, help="keep streams running")
     duration.add_argument("--drain", dest="drain", action="store_const", const=True, help="stop when all is read")
@@ -43,7 +52,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         "--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="text or JSON; repeatable"
     )
     common.add_argument("--output", help="new folder to write the result to as Parquet")
-    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if there is no --output")
+    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output; or 0")
     common.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
 
     parser = argparse.ArgumentParser(prog="rowtide", description="Change replication and read-side jobs on Spark.")
@@ -74,5 +83,5 @@ def _parameter(text: str) -> tuple[str, object]:
 
 def _settings(arguments: argparse.Namespace) -> Settings:
     settings = load_settings(arguments.config) if arguments.config else Settings.for_folder(arguments.data)
-    given = {"store": arguments.store, "drain": arguments.drain}
+    given = {"store": arguments.store, "drain": arguments.drain, "read_from_store": arguments.from_store}
     return replace(settings, **{name: value for name, value in given.items() if value is not None})

@@ -48,6 +48,8 @@ Setup = Settings | str | os.PathLike
 def load_settings(path: str | os.PathLike) -> Settings:
     """Reads settings from a TOML file, in which `${NAME}` stands for an environment variable."""
     values = _expanded(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    if not values.keys() >= {"snapshots", "topics"}:
+        raise ValueError(f"{path} needs the sections [snapshots] and [topics]")
     snapshots, topics, mirror = values.pop("snapshots"), values.pop("topics"), values.pop("mirror", None)
     return Settings(
         snapshots=ParquetSnapshots(**snapshots) if "path" in snapshots else JdbcSnapshots(**snapshots),

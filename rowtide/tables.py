@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
+# The Spark SQL types that envelopes can be decoded to.
+_TYPES = re.compile(r"string|boolean|int|bigint|float|double|timestamp|decimal\(\d+, ?\d+\)")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -14,6 +18,12 @@ class Field:
     required: bool = False
     max_length: int | None = None
 
+    def __post_init__(self):
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"a field's name may hold only letters, digits and underscores, not {self.name!r}")
+        if not _TYPES.fullmatch(self.type):
+            raise ValueError(f"field {self.name} has the type {self.type!r}, which cannot be decoded")
+
     @property
     def is_text(self) -> bool:
         return self.type == "string"
@@ -32,7 +42,7 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A captured table: its name, primary key and declared fields.
+    """A captured table: its name, its primary key, which is one integer field, and its declared fields.
 
     `checked_only` are declared fields that a job has no use for, but whose values still decide whether a
     message is corrupt.

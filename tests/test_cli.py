@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from rowtide import load_settings
+from rowtide import Field, load_settings
 from rowtide.cli import main
 from rowtide.definitions import sql_definition
 from rowtide.jobs import BATCH, STREAMING, jobs_in
@@ -48,3 +48,23 @@ def test_the_help_and_the_readme_list_every_job(capsys):
         main(["--help"])
     listed, readme = capsys.readouterr().out, (ROOT / "README.md").read_text(encoding="utf-8")
     assert [name for name in jobs_in(BATCH, STREAMING) if name not in listed or f"`{name}`" not in readme] == []
+
+
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["top_products_per_month", "--data", "shop", "--param", "place=1"], "'place'"),
+        (["merge_changes", "--data", "shop"], "'table'"),
+        (["first_load", "--config", str(ROOT / "pyproject.toml")], "[snapshots]"),
+    ],
+)
+def test_mistakes_are_reported_before_spark_starts(capsys, arguments, complaint):
+    with pytest.raises(SystemExit):
+        main(arguments)
+    assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("name, sql_type", [("gift wrap", "boolean"), ("tags", "array<string>")])
+def test_a_field_that_cannot_be_decoded_is_refused(name, sql_type):
+    with pytest.raises(ValueError, match=name):
+        Field(name, sql_type)

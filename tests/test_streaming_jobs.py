@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowtide import ORDERS, Settings, Shop
+from rowtide import ORDERS, Field, Settings, Shop, TableSpec
 from rowtide.definitions import defined_jobs, sql_definition, with_shared_tables
 from rowtide.jobs import BATCH, STREAMING, jobs_in
 from rowtide.sources.snapshots import ParquetSnapshots
@@ -16,7 +16,7 @@ from rowtide.sources.topics import ParquetTopics
 from rowtide.store import keyed
 from rowtide.streaming import feeds, replication
 from tests.comparison import assert_same, assert_same_on_all, run_sql
-from tests.shop_data import PORTIONS, ShopData, envelope, message, unruly_shop
+from tests.shop_data import PORTIONS, ShopData, envelope, message, message_frame, unruly_shop
 
 JOBS = jobs_in(STREAMING)
 DEFINED = defined_jobs(STREAMING)
@@ -144,3 +144,22 @@ def test_any_table_can_feed_its_upserts(spark, unruly):
     upserts = """SELECT log_partition, log_offset, unnest(image), cdc_changed, cdc_time
                  FROM product_messages WHERE message_class = 'upsert'"""
     assert_same(feeds.upsert_feed(spark, unruly, "products"), run_sql(unruly, with_shared_tables(upserts)))
+
+
+def test_another_table_needs_only_a_declaration(spark, tmp_path):
+    fields = (Field("active", "boolean"), Field("coupon_id", "int"), Field("share", "double"))
+    coupons = TableSpec("coupons", "coupon_id", fields)
+    snapshot = spark.sql("VALUES (true, 1, 0.1D), (true, 2, 0.2D) AS coupons(active, coupon_id, share)")
+    snapshot.write.parquet(str(tmp_path / "coupons_snapshot.parquet"))
+    sent = [envelope("d", {"coupon_id": 1}), envelope("c", {"coupon_id": 3, "active": False, "share": 0.3})]
+    topic = message_frame(spark, [message(offset, value) for offset, value in enumerate(sent)])
+    topic.write.parquet(str(tmp_path / "coupons_topic.parquet"))
+    shop = Shop(spark, tmp_path)
+    collection = shop.collection(coupons)
+    shop.load_once(collection)
+    replication.replicate(shop, [collection])
+    assert sorted(collection.rows().drop("cdc_time").collect()) == [
+        (1, True, 1, 0.1, "deleted"),
+        (2, True, 2, 0.2, None),
+        (3, False, 3, 0.3, "inserted"),
+    ]
