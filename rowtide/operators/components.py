@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.joins import sliced_join
-from rowtide.store.scratch import materialize, materialize_measured
+from rowtide.store.scratch import materialize, materialize_counts, materialize_measured
 
 # Once contraction has left no more edges than this, one task finishes them instead of a dozen tiny passes.
 REMAINDER_EDGES = 100_000
@@ -24,15 +24,16 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     """
     passes = []
     for seed in count():
-        leaders = materialize(_leaders(edges, seed))
-        passes.append(leaders.drop("count"))
-        edges, left = materialize_measured(_contracted(edges, leaders), edges=F.count("*"))
+        leaders, most_edges = materialize_counts(_leaders(edges, seed))
+        # A leader is joined by its neighbours and itself at most.
+        passes.append((leaders.drop("count"), most_edges + 1))
+        edges, left = materialize_measured(_contracted(edges, leaders, most_edges), edges=F.count("*"))
         if left["edges"] <= remainder_edges:
             break
-    components = materialize(_finished(edges)) if left["edges"] else passes.pop()
-    for leaders in reversed(passes):
+    components = materialize(_finished(edges)) if left["edges"] else passes.pop()[0]
+    for leaders, most_followers in reversed(passes):
         later = components.toDF("component", "final")
-        components = sliced_join(leaders, later, ["component"], ["node"]).select(
+        components = sliced_join(leaders, later, ["component"], ["node"], busiest=most_followers).select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
@@ -49,10 +50,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(lowest.alias("component"), F.count("*").alias("count"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(edges: DataFrame, leaders: DataFrame, most_edges: int) -> DataFrame:
+    """The edges between the leaders of the nodes."""
     for end, other_end in (("a", "b"), ("b", "a")):
         of_end = leaders.toDF(end, f"leader_{end}", "count")
-        edges = sliced_join(edges, of_end.drop("count"), [end], [other_end], "inner", counts=of_end)
+        edges = sliced_join(edges, of_end.drop("count"), [end], [other_end], "inner", counts=of_end, busiest=most_edges)
     apart = edges.where("leader_a != leader_b")
     return apart.selectExpr("LEAST(leader_a, leader_b) AS a", "GREATEST(leader_a, leader_b) AS b").distinct()
 

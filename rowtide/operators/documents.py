@@ -13,16 +13,17 @@ ITEM_FIELDS = ("order_detail_id", "product_id", "product_name", "unit_price", "q
 def with_items(orders: DataFrame, lines: DataFrame, products: DataFrame, *totals: Column) -> DataFrame:
     """Adds `items` to each order: its lines with their product's name, by rising id; empty if it has none.
 
-    `totals` are further aggregates of an order's lines. Only lines of the given orders are nested, so no array is
-    built that is not itself a value of the result.
+    An item has those of the `ITEM_FIELDS` that the lines bring. `totals` are further aggregates of an order's lines.
+    Only lines of the given orders are nested, so no array is built that is not itself a value of the result.
     """
     names = products.select("product_id", F.col("name").alias("product_name"))
     named = sliced_join(lines.where(F.isnotnull("order_id")), names, ["product_id"], ["order_detail_id"])
+    item = F.struct(*[name for name in ITEM_FIELDS if name in named.columns])
     items = (
         # Lists do not shrink when tasks build them in part, so the plain rows are shuffled instead.
         named.repartition("order_id")
         .join(orders, "order_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*ITEM_FIELDS))).alias("items"), *totals)
+        .agg(F.sort_array(F.collect_list(item)).alias("items"), *totals)
     )
     return orders.join(items, "order_id", "left").withColumn("items", F.coalesce("items", F.array()))

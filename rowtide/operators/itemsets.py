@@ -2,6 +2,8 @@
 
 Spark's FP-growth has no limit on the size of a set, so three large baskets with the same content would make it
 list every subset of them. It also gathers all frequent items in one process.
+
+A *sighting* is a set in a basket that contains it. The set is its sorted `prefix` followed by its greatest `item`.
 """
 
 from __future__ import annotations
@@ -10,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.joins import sliced_join, union_all
-from rowtide.store.scratch import materialize
+from rowtide.store.scratch import materialize, materialize_counts
 
 # Each row of a basket meets many others when sets are grown, so baskets are cut into much smaller slices.
 _ROWS_PER_BASKET_SLICE = 500
 
+# Each set knows which of this many largest baskets contain it, from the bits of one bigint.
+LARGE_BASKETS = 63
+
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """(items, baskets, lift) for each set of 2 to `max_size` items that lies in `min_baskets` baskets or more.
@@ -22,38 +27,36 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     `members` has the bigint columns (basket, item). Three exact rules keep the search small:
 
     * a set is grown only from two frequent sets that differ in their last item, and only in baskets with both;
-    * the `min_baskets` - 1 largest baskets propose no sets, since a frequent set must lie in some other basket
-      too. They are counted from a bit mask that each item carries, so a giant basket costs no more than its rows;
-    * the work on any other large basket, and on any very frequent set, is sliced over many tasks.
+    * the largest baskets are counted from a bit mask and not enumerated. A set that no smaller basket proposes
+      must lie in `min_baskets` - 1 larger ones, so a large basket proposes only the items for which that holds;
+    * the work on any basket that still has many items, and on any very frequent set, is sliced over many tasks.
     """
     members = materialize(members.distinct())
     sizes = members.groupBy("basket").count()
     basket_count = sizes.count()
-    largest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, 63))]
-    bit = sum(((F.col("basket") == basket).cast("bigint") * 2**index for index, basket in enumerate(largest)), F.lit(0))
-    items = materialize(
+    large = dict(sizes.orderBy(F.desc("count"), "basket").take(LARGE_BASKETS))
+    # `bit` is 1 for the largest basket, 2 for the next, 4 for the third and so on, and 0 for an ordinary one.
+    members = members.withColumn("place", F.array_position(F.lit(list(large)).cast("array<bigint>"), F.col("basket")))
+    members = members.selectExpr("basket", "item", "IF(place = 0, 0L, shiftleft(1L, int(place) - 1)) AS bit")
+    items, most_baskets = materialize_counts(
         members.groupBy("item")
-        .agg(F.count("*").alias("count"), F.bit_or(bit).alias("in_largest"))
+        .agg(F.count("*").alias("count"), F.bit_or("bit").alias("in_large"))
         .where(F.col("count") >= min_baskets)
         .withColumn("share", F.col("count") / basket_count)
     )
-    proposing = members.where(~F.col("basket").isin(largest))
-    sightings = sliced_join(proposing, items, ["item"], ["basket"], "inner", counts=items).selectExpr(
-        "basket", "CAST(array() AS array<bigint>) AS prefix", "item", "in_largest", "share", "1D AS prefix_share"
-    )
+    sightings = sliced_join(members, items, ["item"], ["basket"], "inner", counts=items, busiest=most_baskets)
+    sightings = sightings.drop("count").selectExpr("*", "CAST(array() AS array<bigint>) AS prefix", "1D AS prefix_share")
+    proposed = f"bit = 0 OR bit_count(in_large & (bit - 1)) >= {min_baskets - 1}"
     levels = []
     for _ in range(2, max_size + 1):
-        grown = _grown(materialize(sightings))
-        frequent = materialize(
-            grown.groupBy("prefix", "item")
-            .agg(
-                F.expr("count(*) + bit_count(max(in_largest))").alias("count"),
-                F.expr("max(prefix_share * share)").alias("share_if_independent"),
-            )
-            .where(F.col("count") >= min_baskets)
-        )
+        grown = _grown(materialize(sightings.where(proposed)), largest_basket=max(large.values(), default=0))
+        frequent, most_baskets = materialize_counts(_counted(grown).where(F.col("count") >= min_baskets))
         levels.append(frequent)
-        sightings = sliced_join(grown, frequent, ["prefix", "item"], ["basket"], "left_semi", counts=frequent)
+        if not most_baskets:
+            break
+        sightings = sliced_join(
+            grown, frequent, ["prefix", "item"], ["basket"], "left_semi", counts=frequent, busiest=most_baskets
+        )
     return union_all(levels).select(
         F.array_append("prefix", F.col("item")).alias("items"),
         F.col("count").alias("baskets"),
@@ -61,10 +64,10 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     )
 
 
-def _grown(sightings: DataFrame) -> DataFrame:
-    """Where sets with one more item are seen. A set is its sorted `prefix` followed by its greatest `item`."""
+def _grown(sightings: DataFrame, largest_basket: int) -> DataFrame:
+    """The sightings of the sets with one more item."""
     extensions = sightings.selectExpr(
-        "basket", "prefix", "item AS next_item", "in_largest AS next_in_largest", "share AS next_share"
+        "basket", "prefix", "item AS next_item", "in_large AS next_in_large", "share AS next_share"
     )
     paired = sliced_join(
         sightings,
@@ -73,13 +76,23 @@ def _grown(sightings: DataFrame) -> DataFrame:
         ["item"],
         "inner",
         condition=F.col("item") < F.col("next_item"),
+        busiest=largest_basket,
         rows_per_slice=_ROWS_PER_BASKET_SLICE,
     )
     return paired.selectExpr(
         "basket",
+        "bit",
         "array_append(prefix, item) AS prefix",
         "next_item AS item",
-        "in_largest & next_in_largest AS in_largest",
+        "in_large & next_in_large AS in_large",
         "next_share AS share",
         "prefix_share * share AS prefix_share",
     )
+
+
+def _counted(sightings: DataFrame) -> DataFrame:
+    """Each set with its `count`: the ordinary baskets that it was seen in, and the large ones in its mask."""
+    return sightings.groupBy("prefix", "item").agg(
+        F.expr("count_if(bit = 0) + bit_count(max(in_large)) AS count"),
+        F.expr("max(prefix_share * share) AS share_if_independent"),
+    )

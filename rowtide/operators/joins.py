@@ -29,36 +29,32 @@ def sliced_join(
     *,
     condition: Column | None = None,
     counts: DataFrame | None = None,
+    busiest: int | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """An inner, left or left_semi join in which each busy key of `rows` is spread over many tasks.
 
     The rows of a busy key are dealt into slices by a hash of `spread_by`, so a retried task deals them in the
     same way, and its rows in `other` are repeated once per slice. Other keys are not repeated. Null keys match
-    nothing and are always spread. `counts` may give the keys' `count` where that is cheaper than counting `rows`.
+    nothing and are spread too.
+
+    Finding the busy keys takes a pass over `rows`. A caller can save it by giving the keys' `count` in `counts`,
+    or in `busiest` the most rows that any key has, null included: if they fit one slice, this is a plain join.
     """
     keys = list(keys)
-    busy = F.broadcast(
-        (rows.groupBy(*keys).count() if counts is None else counts)
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SLICED_KEYS)
-        .selectExpr(*keys, f"CAST(LEAST(CEIL(count / {rows_per_slice}), {MAX_SLICES}) AS int) AS _slices")
-    )
-    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    own_slice = f"pmod(xxhash64({', '.join(spread_by)}), IF({keyless}, {MAX_SLICES}, COALESCE(_slices, 1)))"
-    left = rows.join(busy, keys, "left").withColumn("_slice", F.expr(own_slice)).drop("_slices")
-    renamed = {name: f"_other_{name}" for name in (*keys, "_slice")}
-    right = (
-        other.join(busy, keys, "left")
-        .withColumn("_slice", F.expr("explode(sequence(0L, COALESCE(_slices, 1) - 1L))"))
-        .drop("_slices")
-        .withColumnsRenamed(renamed)
-    )
+    if busiest is None or busiest > rows_per_slice:
+        busy = _busy_keys(rows.groupBy(*keys).count() if counts is None else counts, keys, rows_per_slice)
+        keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+        own_slice = f"pmod(xxhash64({', '.join(spread_by)}), IF({keyless}, {MAX_SLICES}, COALESCE(_slices, 1)))"
+        every_slice = "explode(sequence(0L, COALESCE(_slices, 1) - 1L))"
+        rows = rows.join(busy, keys, "left").withColumn("_slice", F.expr(own_slice)).drop("_slices")
+        other = other.join(busy, keys, "left").withColumn("_slice", F.expr(every_slice)).drop("_slices")
+        keys.append("_slice")
+    renamed = {name: f"_other_{name}" for name in keys}
     matches = F.expr(" AND ".join(f"{name} = {other_name}" for name, other_name in renamed.items()))
     if condition is not None:
         matches &= condition
-    return left.join(right, matches, how).drop("_slice", *renamed.values())
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop("_slice", *renamed.values())
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
@@ -84,3 +80,13 @@ def having_keys(rows: DataFrame, wanted: DataFrame, condition: Column | None = N
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
+def _busy_keys(counts: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:
+    """The keys that need more than one slice, with their number of `_slices`, marked for broadcast."""
+    return F.broadcast(
+        counts.where(f"count > {rows_per_slice}")
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_SLICED_KEYS)
+        .selectExpr(*keys, f"CAST(LEAST(CEIL(count / {rows_per_slice}), {MAX_SLICES}) AS int) AS _slices")
+    )

@@ -16,11 +16,14 @@ from rowtide.operators.sequences import KeyOrder
 from rowtide.operators.totals import lines_of, with_line_totals
 from rowtide.settings import Setup
 from rowtide.shop import Shop
-from rowtide.store.scratch import materialize, materialize_measured
+from rowtide.store.scratch import materialize, materialize_counts, materialize_measured
 from rowtide.tables import LINES, ORDERS
 
 # Two products are companions once this many customers have bought one right after the other.
 _MIN_COMPANION_CUSTOMERS = 2
+# They must also make up this share of the first product's buyers. A purchase has two neighbours, so the shares of a
+# product's companions add up to 2 at most, and there cannot be more than 20 of them.
+_MIN_COMPANION_SHARE = 0.1
 # Added to a product's buyers when the chance of a companion is estimated, which tempers thin evidence.
 _PRIOR_BUYERS = 10
 
@@ -41,10 +44,11 @@ def customer_identity_clusters(spark: SparkSession, setup: Setup) -> DataFrame:
             "order_id", F.coalesce("component", "node", F.col("order_id").cast("string")).alias("household")
         )
     )
-    households = members.groupBy("household").agg(F.min("order_id").alias("cluster_id"), F.count("*").alias("count"))
-    return sliced_join(members, households, ["household"], ["order_id"], "inner").select(
-        "order_id", "cluster_id", F.col("count").alias("cluster_size")
+    households, largest = materialize_counts(
+        members.groupBy("household").agg(F.min("order_id").alias("cluster_id"), F.count("*").alias("count"))
     )
+    clustered = sliced_join(members, households, ["household"], ["order_id"], counts=households, busiest=largest)
+    return clustered.selectExpr("order_id", "cluster_id", "count AS cluster_size")
 
 
 def customer_segments(spark: SparkSession, setup: Setup, segments: int = 5) -> DataFrame:
@@ -93,10 +97,10 @@ def recommend_products(spark: SparkSession, setup: Setup, until: str = "2025-05-
         in_turn.selectExpr("phone", "product_id", "previous", "version AS turn"),
         customers=F.count_if(F.col("turn") == 1),
     )
-    buyers = materialize(purchases.groupBy("product_id").count())
+    buyers, most_buyers = materialize_counts(purchases.groupBy("product_id").count())
     candidates = [
         _popular_candidates(purchases, buyers, overall["customers"], places),
-        _companion_candidates(purchases, buyers, places),
+        _companion_candidates(purchases, buyers, most_buyers),
         purchases.select("phone", "product_id", F.lit(True).alias("owned")),
     ]
     best_first = Window.partitionBy("phone").orderBy(F.desc("score"), "product_id")
@@ -124,24 +128,24 @@ def _popular_candidates(purchases: DataFrame, buyers: DataFrame, customers: int,
     last_rank = F.col("turn") + places
     first_rank = F.when(F.col("turn") == 1, 1).otherwise(last_rank)
     ranks = purchases.select("phone", F.explode(F.sequence(first_rank, last_rank)).alias("rank"))
-    return sliced_join(ranks, ranked, ["rank"], ["phone"], "inner").drop("rank")
+    return sliced_join(ranks, ranked, ["rank"], ["phone"], "inner", busiest=customers).drop("rank")
 
 
-def _companion_candidates(purchases: DataFrame, buyers: DataFrame, places: int) -> DataFrame:
-    """For each purchase, the products that were most often bought next to it."""
-    closest_first = Window.partitionBy("product_id").orderBy(F.desc("together"), "companion")
-    companions = (
+def _companion_candidates(purchases: DataFrame, buyers: DataFrame, most_buyers: int) -> DataFrame:
+    """For each purchase, the products that are often bought next to it."""
+    neighbours = (
         purchases.where(F.isnotnull("previous"))
         .selectExpr("stack(2, product_id, previous, previous, product_id) AS (product_id, companion)")
         .groupBy("product_id", "companion")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") >= _MIN_COMPANION_CUSTOMERS)
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= places)
-        .join(buyers, "product_id")
+    )
+    companions = (
+        sliced_join(neighbours, buyers, ["product_id"], ["companion"], "inner", counts=buyers, busiest=most_buyers)
         .select("product_id", "companion", (F.col("together") / (F.col("count") + _PRIOR_BUYERS)).alias("score"))
+        .where(F.col("score") >= _MIN_COMPANION_SHARE)
     )
-    suggested = sliced_join(purchases, companions, ["product_id"], ["phone"], "inner", counts=buyers)
+    suggested = sliced_join(purchases, companions, ["product_id"], ["phone"], "inner", counts=buyers, busiest=most_buyers)
     return suggested.selectExpr("phone", "companion AS product_id", "score")
 
 

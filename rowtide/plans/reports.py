@@ -46,7 +46,8 @@ def order_item_text(spark: SparkSession, setup: Setup) -> DataFrame:
     def piece(item: Column) -> Column:
         return F.concat_ws(" x ", F.coalesce(item["product_name"], F.lit("unknown")), item["quantity"].cast("string"))
 
-    nested = with_items(shop.live(ORDERS.only()), shop.live(LINES), shop.current(PRODUCTS.only("name")))
+    lines = shop.live(LINES.only("order_id", "product_id", "quantity"))
+    nested = with_items(shop.live(ORDERS.only()), lines, shop.current(PRODUCTS.only("name")))
     return nested.select("order_id", F.array_join(F.transform("items", piece), ", ").alias("item_text"))
 
 

@@ -41,13 +41,12 @@ class Shop:
 
     def messages(self, spec: TableSpec) -> DataFrame:
         """The topic in enough tasks for the costly work of parsing it."""
-        topic = self.topic(spec)
-        return self._spread(topic, topic)
+        return self._spread(self.topic(spec), spec)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The topic as a stream, from its earliest message."""
         stream = self.settings.topics.stream(self.spark, spec)
-        return self._spread(stream, self.topic(spec)) if self.settings.drain else stream
+        return self._spread(stream, spec) if self.settings.drain else stream
 
     def decoded(self, spec: TableSpec, *, with_source: bool = False) -> DataFrame:
         return decode(self.messages(spec), spec, with_source=with_source)
@@ -113,13 +112,14 @@ class Shop:
             raise FileNotFoundError(f"no collection is stored at {collection.records.path}")
         return collection.rows()
 
-    def _spread(self, messages: DataFrame, backlog: DataFrame) -> DataFrame:
-        """Deals out a topic that would keep under half of the cores busy. A larger one is parsed where it is read.
+    def _spread(self, messages: DataFrame, spec: TableSpec) -> DataFrame:
+        """Deals a small topic out to all cores. Any other is parsed where it is read, and never shuffled raw.
 
         Copies of a message go to the same task, so dropping them later takes no second shuffle.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        return messages.repartition(cores, *MESSAGE_ID) if 2 * backlog.rdd.getNumPartitions() < cores else messages
+        if self.settings.topics.is_small(self.spark, spec):
+            return messages.repartition(self.spark.sparkContext.defaultParallelism, *MESSAGE_ID)
+        return messages
 
 
 def per_collection(rows_of: Callable[[TableSpec], DataFrame], tables: Sequence[TableSpec] = TABLES) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from rowtide.store import files
 from rowtide.tables import TableSpec
 
 MESSAGE_SCHEMA = (
@@ -16,6 +18,10 @@ MESSAGE_SCHEMA = (
 # A table's topic is named `<prefix>.<table>`.
 TOPIC_PREFIX = "ecommerce.public"
 
+# Spark scans an archive with fewer bytes and fewer files than this in a handful of tasks.
+SMALL_ARCHIVE_BYTES = 16 * 1024**2
+SMALL_ARCHIVE_FILES = 4
+
 
 @dataclass(frozen=True)
 class ParquetTopics:
@@ -42,6 +48,11 @@ class ParquetTopics:
         # The braces make the path a pattern; a plain path would have to be a folder.
         return reader.parquet(f"{self.path}/{{{spec.name}_topic.parquet}}")
 
+    def is_small(self, spark: SparkSession, spec: TableSpec) -> bool:
+        """Whether a scan would leave most cores idle, although compressed messages are a lot of text to parse."""
+        sizes = list(islice(files.file_sizes(spark, f"{self.path}/{spec.name}_topic.parquet"), SMALL_ARCHIVE_FILES))
+        return 0 < len(sizes) < SMALL_ARCHIVE_FILES and sum(sizes) < SMALL_ARCHIVE_BYTES
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -55,11 +66,15 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        return self._load(spark.read, spec)
+        return self._load(spark.read.option("minPartitions", spark.sparkContext.defaultParallelism), spec)
 
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         return self._load(spark.readStream.option("maxOffsetsPerTrigger", 500_000_000), spec)
 
+    def is_small(self, spark: SparkSession, spec: TableSpec) -> bool:
+        """Never: the source itself cuts offset ranges into as many tasks as it is asked for."""
+        return False
+
     def _load(self, reader: DataFrameReader | DataStreamReader, spec: TableSpec) -> DataFrame:
         defaults = {
             "kafka.bootstrap.servers": self.servers,

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.store import files
 
@@ -36,6 +37,12 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return written, observation.get
 
 
+def materialize_counts(counts: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, along with the greatest value in the column `count`; 0 if there are no rows."""
+    written, overall = materialize_measured(counts, greatest=F.max("count"))
+    return written, overall["greatest"] or 0
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keeps a micro-batch on the executors for one `with` block. What an executor loses is computed again."""

@@ -25,8 +25,9 @@ def members_of(spark, baskets):
     return spark.createDataFrame(members, "basket long, item long")
 
 
-@pytest.mark.parametrize("min_baskets", [1, 3])
-def test_frequent_sets_equal_a_count_of_all_subsets(spark, min_baskets):
+@pytest.mark.parametrize("min_baskets, large_baskets", [(1, 5), (3, 0), (3, 12), (3, 63)])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, min_baskets, large_baskets):
+    monkeypatch.setattr("rowtide.operators.itemsets.LARGE_BASKETS", large_baskets)
     dice = Random(5)
     baskets = [dice.choices(range(14), k=dice.choice([1, 2, 3, 5, 8])) for _ in range(60)] + [list(range(12))]
     counts = Counter(s for items in baskets for size in (1, 2, 3, 4) for s in combinations(sorted(set(items)), size))
@@ -42,3 +43,13 @@ def test_giant_baskets_count_in_full_without_being_enumerated(spark):
     baskets = [everything, everything, [5, 6, 29_999], *[[item] for item in everything]]
     found = frequent_sets(members_of(spark, baskets), min_baskets=3, max_size=4).select("items", "baskets")
     assert sorted(found.collect()) == [([5, 6], 3), ([5, 6, 29_999], 3), ([5, 29_999], 3), ([6, 29_999], 3)]
+
+
+def test_many_giant_baskets_yield_only_what_three_of_them_share(spark):
+    # Neighbouring giants overlap by half, and each item is sold once more alone, so that all items are frequent.
+    giants = [[item % 50_000 for item in range(start, start + 20_000)] for start in range(0, 50_000, 10_000)]
+    for giant in giants[2:]:
+        giant += [-1, -2]
+    baskets = giants + [[item] for item in range(50_000)]
+    found = frequent_sets(members_of(spark, baskets), min_baskets=3, max_size=4).select("items", "baskets")
+    assert found.collect() == [([-2, -1], 3)]

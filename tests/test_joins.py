@@ -18,6 +18,15 @@ def test_slicing_does_not_change_a_join(spark, how):
     assert_same(sliced, skewed(spark).join(other, "key", how))
 
 
+@pytest.mark.parametrize("rows_per_slice, is_sliced", [(1999, True), (2004, False)])
+def test_keys_that_are_known_to_fit_one_slice_are_not_counted(spark, capsys, rows_per_slice, is_sliced):
+    other = spark.range(400).selectExpr("id AS key", "-id AS payload")
+    joined = sliced_join(skewed(spark), other, ["key"], ["id"], busiest=2004, rows_per_slice=rows_per_slice)
+    joined.explain()
+    assert ("_slice" in capsys.readouterr().out) == is_sliced
+    assert_same(joined, skewed(spark).join(other, "key", "left"))
+
+
 def test_keys_beyond_the_list_of_sliced_ones_are_joined_whole(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_SLICED_KEYS", 3)
     other = spark.range(400).selectExpr("id AS key", "-id AS payload")

@@ -18,11 +18,14 @@ def cluster(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    # The topics' few files then make enough tasks to be parsed where they are read.
-    session.conf.set("spark.sql.files.maxPartitionBytes", 512)
     return session
 
 
+@pytest.fixture(autouse=True)
+def large_topics(monkeypatch):
+    monkeypatch.setattr("rowtide.sources.topics.SMALL_ARCHIVE_BYTES", 0)
+
+
 def executed(frame, capsys) -> str:
     frame.collect()
     frame.explain()
