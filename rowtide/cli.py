@@ -43,11 +43,12 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder with the snapshots and topics as Parquet")
     common.add_argument("--store", help="shared folder for collections, feeds and checkpoints")
     common.add_argument(
-        "--from-store", action="store_const", const=True, help="report on the stored collections, not on the topics"
+        "--from-store",
+        dest="read_from_store",
+        action="store_const",
+        const=True,
+        help="report on the stored collections, not on the topics",
     )
-    duration = common.add_mutually_exclusive_group()
-    duration.add_argument("--serve", dest="drain", action="store_const", const=False, help="keep streams running")
-    duration.add_argument("--drain", dest="drain", action="store_const", const=True, help="stop when all is read")
     common.add_argument(
         "--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="text or JSON; repeatable"
     )
@@ -55,14 +56,22 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output; or 0")
     common.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
 
+    streams = argparse.ArgumentParser(add_help=False)
+    mode = streams.add_mutually_exclusive_group()
+    mode.add_argument("--serve", dest="drain", action="store_const", const=False, help="keep streams running")
+    mode.add_argument("--drain", dest="drain", action="store_const", const=True, help="stop when all is read")
+    mode.add_argument("--peek", action="store_const", const=True, help="start no stream; return what is stored")
+    streaming_jobs = jobs_in(STREAMING)
+
     parser = argparse.ArgumentParser(prog="rowtide", description="Change replication and read-side jobs on Spark.")
+    parser.set_defaults(drain=None, peek=None)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         parameters = [p.replace(annotation=p.empty) for p in list(inspect.signature(job).parameters.values())[2:]]
         commands.add_parser(
             name,
-            parents=[common],
+            parents=[common, streams] if name in streaming_jobs else [common],
             help=description.splitlines()[0],
             description=description,
             epilog="parameters: " + (", ".join(map(str, parameters)) or "none"),
@@ -83,5 +92,5 @@ def _parameter(text: str) -> tuple[str, object]:
 
 def _settings(arguments: argparse.Namespace) -> Settings:
     settings = load_settings(arguments.config) if arguments.config else Settings.for_folder(arguments.data)
-    given = {"store": arguments.store, "drain": arguments.drain, "read_from_store": arguments.from_store}
+    given = {name: getattr(arguments, name) for name in ("store", "drain", "peek", "read_from_store")}
     return replace(settings, **{name: value for name, value in given.items() if value is not None})

@@ -22,7 +22,9 @@ LOG_ORDER = ("log_offset", "log_partition")
 LABELS = {"c": "inserted", "u": "updated", "d": "deleted"}
 OUTCOMES = (*LABELS.values(), "skipped")
 
+LABEL = "CASE op " + " ".join(f"WHEN '{op}' THEN '{label}'" for op, label in LABELS.items()) + " END"
 IS_CHANGE = "message_class IN ('upsert', 'delete')"
+IS_REJECTED = "message_class IN ('corrupt', 'unrecognised', 'keyless')"
 SOURCE_SCHEMA = "source struct<ts_ms: string, lsn: string, txId: string>"
 
 # The first and the last microsecond of the years 1 to 9999. Times outside them are null.
@@ -39,7 +41,6 @@ _MESSAGE_CLASS = """
          ELSE 'upsert'
     END
 """
-_LABEL = "CASE op " + " ".join(f"WHEN '{op}' THEN '{label}'" for op, label in LABELS.items()) + " END"
 
 
 def envelope_schema(spec: TableSpec, type_of: Callable[[Field], str] = attrgetter("wire_type")) -> str:
@@ -67,7 +68,7 @@ def decode(messages: DataFrame, spec: TableSpec, *, lenient: bool = False, with_
         f"{' OR '.join(flaws)} AS _corrupt",
         f"IF(op = 'd', before.{spec.key}, after.{spec.key}) AS _id",
         f"IF(op = 'd', NULL, {_stored_row('after', spec)}) AS image",
-        f"{_LABEL} AS cdc_changed",
+        f"{LABEL} AS cdc_changed",
         f"{_time('ts_ms')} AS cdc_time",
     ]
     if with_source:
@@ -108,7 +109,7 @@ def images(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The decoded messages that cannot be applied. Tombstones and reads are normal traffic and not among them."""
-    return decoded.where("message_class IN ('corrupt', 'unrecognised', 'keyless')")
+    return decoded.where(IS_REJECTED)
 
 
 def outcome_of_message() -> Column:

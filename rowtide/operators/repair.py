@@ -1,14 +1,15 @@
-"""Repairs for rejected messages whose meaning is beyond doubt."""
+"""Repairs: of rejected messages whose meaning is beyond doubt, and of rows whose changes were lost."""
 
 from __future__ import annotations
 
 from collections.abc import Container
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import evaluated_once, is_clean, let, parse_object
-from rowtide.operators.envelopes import SOURCE_SCHEMA, envelope_schema
+from rowtide.operators.envelopes import LABEL, LOG_ORDER, SOURCE_SCHEMA, envelope_schema, message_key
+from rowtide.operators.replay import CHANGE_COLUMNS, is_deleted, last_in_log, snapshot_as_reads
 from rowtide.tables import Field, TableSpec
 
 _DIGITS = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -46,6 +47,47 @@ def repair(messages: DataFrame, spec: TableSpec, unquote: Container[str]) -> Dat
     return parsed.withColumn("msg_value", value).select(*messages.columns)
 
 
+def corrections(records: DataFrame, snapshot: DataFrame, spec: TableSpec, read_at: Column) -> DataFrame:
+    """The changes that bring merged records in line with a snapshot, for the keys that have not changed since.
+
+    A correction is placed right behind its key's last change, at the same offset with the next partition number.
+    So it outranks that change, even if it is delivered again, and yields to every message with a later offset.
+    """
+    source = snapshot_as_reads(snapshot, spec).select("_id", "image")
+    shown = F.when(~is_deleted(), F.col("last_image.image"))
+    older_than_snapshot = F.isnull("cdc_changed") | (F.col("cdc_time") < read_at)
+    return (
+        records.select("_id", "last_image", "last_change.*")
+        .join(source, "_id", "full")
+        .where(older_than_snapshot & ~shown.eqNullSafe(F.col("image")))
+        .withColumn("op", F.when(F.isnull("image"), "d").when(shown.isNull(), "c").otherwise("u"))
+        .withColumn("log_partition", F.expr("coalesce(log_partition + 1, 0)"))
+        .withColumns({"cdc_changed": F.expr(LABEL), "cdc_time": read_at})
+        .select(*CHANGE_COLUMNS)
+    )
+
+
+def lost_deletes(records: DataFrame, messages: DataFrame, spec: TableSpec) -> DataFrame:
+    """A delete for each live row of merged records whose last change a tombstone follows.
+
+    The delete takes the position and arrival time of the key's last tombstone. Only tombstones' keys are parsed.
+    """
+    tombstones = (
+        messages.where(F.isnull("msg_value"))
+        .groupBy(message_key(spec).alias("_id"))
+        .agg(last_in_log("log_ts").alias("tombstone"))
+    )
+    buried, changed = (F.struct(*[f"{end}.{name}" for name in LOG_ORDER]) for end in ("tombstone", "last_change"))
+    return (
+        records.where(~is_deleted("last_change.cdc_changed"))
+        .join(tombstones, "_id")
+        .where(buried > changed)
+        .selectExpr("_id", "'d' AS op", "tombstone.*", f"CAST(NULL AS struct<{spec.schema}>) AS image")
+        .withColumns({"cdc_changed": F.expr(LABEL), "cdc_time": F.col("log_ts")})
+        .select(*CHANGE_COLUMNS)
+    )
+
+
 def _unwrapped(text: str) -> str:
     is_wrapped = let(
         "wrapper",

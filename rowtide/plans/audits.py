@@ -44,7 +44,7 @@ def reconcile_snapshots_with_topics(
             .select("_id", "problem", "fields")
         )
 
-    return per_collection(disagreements)
+    return per_collection(disagreements, [shop.table(name) for name in read_at])
 
 
 def orphan_order_details(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -109,7 +109,7 @@ def validate_change_constraints(spark: SparkSession, setup: Setup) -> DataFrame:
             .select(*MESSAGE_ID, "field_name", "_id", "violation")
         )
 
-    return per_collection(violations).distinct()
+    return shop.per_table(violations).distinct()
 
 
 def schema_drift_report(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -136,4 +136,4 @@ def schema_drift_report(spark: SparkSession, setup: Setup) -> DataFrame:
             .agg(F.sum("count").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
         )
 
-    return per_collection(fields)
+    return shop.per_table(fields)

@@ -9,7 +9,7 @@ from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, message_key
 from rowtide.operators.replay import LSN_ORDER, is_deleted, last_in_log
 from rowtide.operators.sequences import KeyOrder
 from rowtide.settings import Setup
-from rowtide.shop import Shop, per_collection
+from rowtide.shop import Shop
 from rowtide.tables import TableSpec
 
 _ANOMALY = """
@@ -25,7 +25,7 @@ _ANOMALY = """
 def change_sequence_anomalies(spark: SparkSession, setup: Setup) -> DataFrame:
     """Finds operations that make no sense after the one before: signs of lost, overtaken or re-sent changes."""
     shop = Shop(spark, setup)
-    sent = per_collection(lambda spec: shop.changes(spec.only(), with_reads=True).select(*MESSAGE_ID, "_id", "op"))
+    sent = shop.per_table(lambda spec: shop.changes(spec.only(), with_reads=True).select(*MESSAGE_ID, "_id", "op"))
     return (
         KeyOrder(["_id", "collection"])
         .with_previous(sent.distinct(), "op")
@@ -41,7 +41,7 @@ def delete_race_exposure(spark: SparkSession, setup: Setup) -> DataFrame:
     """
     shop = Shop(spark, setup)
     return (
-        per_collection(lambda spec: shop.changes(spec.only()).select(*MESSAGE_ID, "_id", "cdc_changed", "cdc_time"))
+        shop.per_table(lambda spec: shop.changes(spec.only()).select(*MESSAGE_ID, "_id", "cdc_changed", "cdc_time"))
         .distinct()
         .groupBy("_id", "collection")
         .agg(
@@ -64,7 +64,7 @@ def overtaken_rows(spark: SparkSession, setup: Setup) -> DataFrame:
     shop = Shop(spark, setup)
     columns = ["_id", *LSN_ORDER, "cdc_changed"]
     return (
-        per_collection(lambda spec: shop.changes(spec.only(), with_source=True).select(*columns))
+        shop.per_table(lambda spec: shop.changes(spec.only(), with_source=True).select(*columns))
         .groupBy("_id", "collection")
         .agg(
             last_in_log("lsn", "cdc_changed").alias("applied"),
@@ -99,7 +99,7 @@ def tombstone_audit(spark: SparkSession, setup: Setup) -> DataFrame:
 
     ends_in_tombstone = F.col("last.message_class") == "tombstone"
     return (
-        per_collection(keyed)
+        shop.per_table(keyed)
         .where(F.isnotnull("_id"))
         .groupBy("_id", "collection")
         .agg(
@@ -124,7 +124,7 @@ def message_key_audit(spark: SparkSession, setup: Setup) -> DataFrame:
         return shop.changes(spec.only()).select(*MESSAGE_ID, "_id", message_key(spec).alias("named"))
 
     return (
-        per_collection(keyed)
+        shop.per_table(keyed)
         .distinct()
         .groupBy("_id", "collection")
         .agg(

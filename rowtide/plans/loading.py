@@ -15,16 +15,16 @@ from rowtide.operators.joins import sliced_join
 from rowtide.operators.totals import lines_of
 from rowtide.settings import Setup
 from rowtide.shop import Shop, combined_rows
-from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec, table_named
+from rowtide.tables import LINES, ORDERS, PRODUCTS, TableSpec
 
 
 def first_load(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Copies the three source tables into their collections, replacing whatever these held.
+    """Copies the source tables into their collections, replacing whatever these held.
 
     Rows are keyed by `_id`, their primary key, so that later changes find them. Returns the stored rows.
     """
     shop = Shop(spark, setup)
-    collections = [shop.collection(spec) for spec in TABLES]
+    collections = [shop.collection(spec) for spec in shop.tables]
     shop.side_by_side(shop.load, collections)
     return combined_rows(collections)
 
@@ -56,7 +56,7 @@ def merge_changes(
     Runs may overlap, be repeated or come out of order, and one that fails leaves the collection as it was.
     """
     shop = Shop(spark, setup)
-    collection = shop.collection(table_named(table))
+    collection = shop.collection(shop.table(table))
     collection.apply(_changes_between(shop, collection.spec, since, until))
     collection.records.tidy()
     return collection.rows()

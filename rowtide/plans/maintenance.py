@@ -1,11 +1,11 @@
-"""Upkeep of the store: compaction, retention and the repair of rejected messages.
+"""Upkeep of the store: compaction, retention, and the repair of rejected messages and lost changes.
 
 A collection has one writer at a time, so stop its stream while one of these jobs runs on it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +13,18 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.money import or_zero
 from rowtide.functions.times import instant
-from rowtide.operators.envelopes import changes, decode
+from rowtide.operators.envelopes import MESSAGE_ID, changes, decode
 from rowtide.operators.joins import union_all
-from rowtide.operators.repair import repair
+from rowtide.operators.repair import corrections, lost_deletes, repair
 from rowtide.operators.replay import CHANGE_COLUMNS, is_deleted, last_in_log
 from rowtide.settings import Setup
 from rowtide.shop import Shop, combined_rows
+from rowtide.sources.snapshots import SNAPSHOT_TIMES
 from rowtide.store import files
 from rowtide.store.collection import Collection
 from rowtide.store.scratch import materialize
 from rowtide.store.versions import COMPLETE_PARTS, VersionedTable
-from rowtide.tables import PRODUCTS, TABLES, TableSpec
+from rowtide.tables import PRODUCTS, TableSpec
 
 # How many folders below the store its versioned tables lie.
 _TABLE_DEPTHS = (2, 3, 4)
@@ -41,7 +42,7 @@ def compact_collections(spark: SparkSession, setup: Setup) -> DataFrame:
         collection.records.compact()
         return collection
 
-    return combined_rows(shop.side_by_side(compacted, TABLES))
+    return combined_rows(shop.side_by_side(compacted, shop.tables))
 
 
 def purge_soft_deleted(spark: SparkSession, setup: Setup, deleted_before: str = "2025-05-01") -> DataFrame:
@@ -61,7 +62,7 @@ def purge_soft_deleted(spark: SparkSession, setup: Setup, deleted_before: str =
             F.lit(spec.name).alias("collection"), "_id", "deleted_at", F.isnull("kept").alias("purged")
         )
 
-    return union_all(shop.side_by_side(purged, TABLES))
+    return union_all(shop.side_by_side(purged, shop.tables))
 
 
 def redrive_dead_letters(
@@ -85,6 +86,34 @@ def redrive_dead_letters(
     return collection.rows().join(counts, "_id", "left").withColumn("repaired_changes", or_zero("repaired_changes"))
 
 
+def resync_from_snapshot(spark: SparkSession, setup: Setup, read_at: Mapping[str, str] = SNAPSHOT_TIMES) -> DataFrame:
+    """Heals the rows that lost changes have left wrong, from snapshots read at the given times, without a rebuild.
+
+    Only rows that differ are written, and none that has changed since its snapshot was read or at an unknown time.
+    The streams keep their checkpoints. Returns each corrected key with the label that it got.
+    """
+    shop = Shop(spark, setup)
+
+    def missed(collection: Collection) -> DataFrame:
+        spec = collection.spec
+        return corrections(collection.records.read(), shop.snapshot(spec), spec, instant(read_at[spec.name]))
+
+    return _healed(shop, [shop.table(name) for name in read_at], missed).select("collection", "_id", "cdc_changed")
+
+
+def repair_lost_deletes(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Marks the rows as deleted whose delete was lost or rejected, but whose tombstone arrived.
+
+    Returns each such key with the position and arrival time of its tombstone, which stands in for the delete.
+    """
+    shop = Shop(spark, setup)
+
+    def missed(collection: Collection) -> DataFrame:
+        return lost_deletes(collection.records.read(), shop.topic(collection.spec), collection.spec)
+
+    return _healed(shop, shop.tables, missed).selectExpr("collection", "_id", *MESSAGE_ID, "cdc_time AS deleted_at")
+
+
 def compact_topic_archive(spark: SparkSession, setup: Setup) -> DataFrame:
     """Stores the fewest raw product messages from which the collection can be rebuilt.
 
@@ -117,6 +146,18 @@ def superseded_folders(spark: SparkSession, setup: Setup) -> DataFrame:
     return spark.createDataFrame(folders, "folder string")
 
 
+def _healed(shop: Shop, tables: Sequence[TableSpec], missed: Callable[[Collection], DataFrame]) -> DataFrame:
+    """Applies to each table's collection the changes that it has `missed`, and returns them without their images."""
+
+    def applied(spec: TableSpec) -> DataFrame:
+        collection = _built(shop, spec)
+        found = materialize(missed(collection))
+        collection.apply(found)
+        return found.drop("image").withColumn("collection", F.lit(spec.name))
+
+    return union_all(shop.side_by_side(applied, tables))
+
+
 def _built(shop: Shop, spec: TableSpec, with_quarantine: bool = False) -> Collection:
     """The table's stored collection. In a new store it is first built from the snapshot and the topic."""
     collection = shop.collection(spec)

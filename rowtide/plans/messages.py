@@ -15,12 +15,13 @@ from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
 from rowtide.sources.snapshots import SNAPSHOT_TIMES
 from rowtide.sources.topics import TOPIC_PREFIX
-from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec, table_named
+from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec
 
 
 def decode_envelopes(spark: SparkSession, setup: Setup, table: str) -> DataFrame:
     """Turns each message of a table into a typed envelope. Tombstones and corrupt ones keep only their position."""
-    decoded = Shop(spark, setup).decoded(table_named(table), with_source=True)
+    shop = Shop(spark, setup)
+    decoded = shop.decoded(shop.table(table), with_source=True)
     envelope = F.struct("before", "after", "op", "cdc_time", "commit_time", "lsn", "tx_id")
     readable = F.when(~F.col("message_class").isin("tombstone", "corrupt"), envelope)
     return decoded.select(*MESSAGE_ID, readable.alias("envelope")).distinct().select(*MESSAGE_ID, "envelope.*")
@@ -55,14 +56,14 @@ def snapshots_as_messages(
             sent_at.alias("log_ts"),
         )
 
-    return union_all(map(messages, TABLES))
+    return union_all(messages(shop.table(name)) for name in read_at)
 
 
 def classify_messages(spark: SparkSession, setup: Setup) -> DataFrame:
     """Says for every message whether it can be applied, to which key, and if it cannot, why."""
     shop = Shop(spark, setup)
     key = F.when(F.col("message_class").isin("read", "upsert", "delete"), F.col("_id")).alias("_id")
-    return per_collection(lambda spec: shop.decoded(spec.only()).select(*MESSAGE_ID, "message_class", key)).distinct()
+    return shop.per_table(lambda spec: shop.decoded(spec.only()).select(*MESSAGE_ID, "message_class", key)).distinct()
 
 
 def compact_product_batches(spark: SparkSession, setup: Setup, minutes: int = 60) -> DataFrame:
@@ -102,7 +103,7 @@ def source_transactions(spark: SparkSession, setup: Setup) -> DataFrame:
     shop = Shop(spark, setup)
     same_change = ["_id", "op", "tx_id", "lsn"]
     columns = [*same_change, *MESSAGE_ID, "commit_time", "log_ts"]
-    changes = per_collection(lambda spec: shop.changes(spec.only(), with_source=True).select(*columns))
+    changes = per_collection(lambda spec: shop.changes(spec.only(), with_source=True).select(*columns), TABLES)
     counted = {"order_changes": ORDERS, "product_changes": PRODUCTS, "line_changes": LINES}
     return (
         changes.dropna(subset=["tx_id", "lsn"])

@@ -13,7 +13,7 @@ from rowtide.functions.times import HOUR, MILLISECOND, MINUTE, SECOND, calendar_
 from rowtide.operators.envelopes import MESSAGE_ID
 from rowtide.operators.sequences import value_at, value_ranks
 from rowtide.settings import Setup
-from rowtide.shop import Shop, per_collection
+from rowtide.shop import Shop
 
 # 2 ** 14 registers give a distinct count with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -42,7 +42,7 @@ def topic_partition_progress(spark: SparkSession, setup: Setup) -> DataFrame:
     shop = Shop(spark, setup)
     size = or_zero(F.octet_length("msg_value")).alias("size")
     return (
-        per_collection(lambda spec: shop.topic(spec).select(*MESSAGE_ID, "log_ts", size))
+        shop.per_table(lambda spec: shop.topic(spec).select(*MESSAGE_ID, "log_ts", size))
         .groupBy("collection", *MESSAGE_ID, "log_ts", "size")
         .count()
         .groupBy("collection", "log_partition")
@@ -67,7 +67,7 @@ def topic_silences(spark: SparkSession, setup: Setup, minutes: int = 30) -> Data
     limit = minutes * MINUTE
     in_turn = Window.partitionBy("collection").orderBy("resumed_at")
     return (
-        per_collection(lambda spec: shop.topic(spec).select("log_ts"))
+        shop.per_table(lambda spec: shop.topic(spec).select("log_ts"))
         .groupBy("collection", period_start("log_ts", limit))
         .agg(F.min("log_ts").alias("resumed_at"), F.max("log_ts").alias("last_at"))
         .select("collection", F.lag("last_at").over(in_turn).alias("silent_since"), "resumed_at")
@@ -121,7 +121,7 @@ def approx_hot_keys(spark: SparkSession, setup: Setup, share: float = 0.005) ->
 
 
 def _distinct_changes(shop: Shop, *columns: Column | str, with_source: bool = False) -> DataFrame:
-    return per_collection(
+    return shop.per_table(
         lambda spec: shop.changes(spec.only(), with_source=with_source).select(*MESSAGE_ID, *columns)
     ).distinct()
 

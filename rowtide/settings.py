@@ -12,17 +12,22 @@ from pathlib import Path
 from rowtide.sources.snapshots import JdbcSnapshots, ParquetSnapshots
 from rowtide.sources.topics import KafkaTopics, ParquetTopics
 from rowtide.store.mirror import MongoMirror
+from rowtide.tables import TABLES, Field, TableSpec
 
 
 @dataclass(frozen=True)
 class Settings:
-    """
+    """The sources, the store and the mode of a job.
+
     * `store`: the shared folder for collections, feeds, views and checkpoints. If it is None, every job starts
       afresh in a new folder below `spark.checkpoint.dir`.
     * `mirror`: a MongoDB database that gets every write to the collections too.
     * `drain`: streams stop when they have read what was there at their start. Otherwise they run as services,
       with a micro-batch every `trigger_interval`.
+    * `peek`: a streaming job starts no stream and writes nothing, but returns what is stored. That is how the result
+      of a running service is read.
     * `read_from_store`: reports read the stored collections instead of replaying the topics over the snapshots.
+    * `tables`: the captured tables, which are loaded, replicated, audited and monitored together.
     * `extra_fields`: per table, the names and types of source columns to replicate besides the declared ones.
     """
 
@@ -32,7 +37,9 @@ class Settings:
     mirror: MongoMirror | None = None
     drain: bool = True
     trigger_interval: str = "10 seconds"
+    peek: bool = False
     read_from_store: bool = False
+    tables: tuple[TableSpec, ...] = TABLES
     extra_fields: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     @classmethod
@@ -51,14 +58,22 @@ def load_settings(path: str | os.PathLike) -> Settings:
     if not values.keys() >= {"snapshots", "topics"}:
         raise ValueError(f"{path} needs the sections [snapshots] and [topics]")
     snapshots, topics, mirror = values.pop("snapshots"), values.pop("topics"), values.pop("mirror", None)
+    more_tables = tuple(_table(name, **declared) for name, declared in values.pop("tables", {}).items())
     return Settings(
         snapshots=ParquetSnapshots(**snapshots) if "path" in snapshots else JdbcSnapshots(**snapshots),
         topics=ParquetTopics(**topics) if "path" in topics else KafkaTopics(**topics),
         mirror=MongoMirror(**mirror) if mirror else None,
+        tables=TABLES + more_tables,
         **values,
     )
 
 
+def _table(name: str, key: str, fields: Mapping[str, str]) -> TableSpec:
+    if any(spec.name == name for spec in TABLES):
+        raise ValueError(f"{name} is declared already; add columns to it under [extra_fields.{name}]")
+    return TableSpec(name, key, tuple(Field(*declared) for declared in fields.items()))
+
+
 def _expanded(value):
     if isinstance(value, dict):
         return {name: _expanded(item) for name, item in value.items()}

@@ -19,7 +19,7 @@ from rowtide.store.collection import Collection
 from rowtide.store.quarantine import Quarantine
 from rowtide.store.scratch import scratch_folder
 from rowtide.store.versions import VersionedTable
-from rowtide.tables import TABLES, Field, TableSpec
+from rowtide.tables import Field, TableSpec
 
 
 class Shop:
@@ -31,6 +31,17 @@ class Shop:
     def __init__(self, spark: SparkSession, setup: Setup):
         self.spark = spark
         self.settings = setup if isinstance(setup, Settings) else Settings.for_folder(setup)
+        self.tables = self.settings.tables
+
+    def table(self, name: str) -> TableSpec:
+        known = {spec.name: spec for spec in self.tables}
+        if name not in known:
+            raise ValueError(f"unknown table {name!r}; the settings declare {', '.join(known)}")
+        return known[name]
+
+    def per_table(self, rows_of: Callable[[TableSpec], DataFrame]) -> DataFrame:
+        """`per_collection` for all captured tables."""
+        return per_collection(rows_of, self.tables)
 
     def snapshot(self, spec: TableSpec) -> DataFrame:
         return conform(self.settings.snapshots.read(self.spark, spec), spec)
@@ -71,8 +82,8 @@ class Shop:
 
     @cached_property
     def store(self) -> str:
-        if not (self.settings.store or self.settings.drain):
-            raise ValueError("a service needs a store, or a restart could not find its checkpoints")
+        if not self.settings.store and (self.settings.peek or not self.settings.drain):
+            raise ValueError("a service needs a store, where restarts and readers find what it has written")
         return self.settings.store or scratch_folder(self.spark)
 
     def collection(self, spec: TableSpec, folder: str = "collections", order: Sequence[str] = LOG_ORDER) -> Collection:
@@ -88,7 +99,9 @@ class Shop:
         collection.load(self.snapshot(collection.spec))
 
     def load_once(self, collection: Collection) -> None:
-        """Loads a collection unless an earlier run has."""
+        """Loads a collection ahead of its stream, unless an earlier run has."""
+        if self.settings.peek:
+            return
         if collection.is_loaded():
             collection.finish_load()
         else:
@@ -122,8 +135,8 @@ class Shop:
         return messages
 
 
-def per_collection(rows_of: Callable[[TableSpec], DataFrame], tables: Sequence[TableSpec] = TABLES) -> DataFrame:
-    """The rows of all tables in one frame, whose first column `collection` names the table."""
+def per_collection(rows_of: Callable[[TableSpec], DataFrame], tables: Sequence[TableSpec]) -> DataFrame:
+    """The rows of several tables in one frame, whose first column `collection` names the table."""
     return union_all(rows_of(spec).select(F.lit(spec.name).alias("collection"), "*") for spec in tables)
 
 

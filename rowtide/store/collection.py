@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.envelopes import LOG_ORDER
+from rowtide.operators.joins import having_keys
 from rowtide.operators.replay import (
     change_records,
     current_rows,
@@ -63,7 +64,7 @@ class Collection:
         before = self.records.version
         self.records.merge(change_records(changes, self.order), version or before + 1)
         if self.mirror:
-            self.mirror.upsert(self.spec.name, current_rows(self.records.lookup(self.records.keys_since(before))))
+            self._mirror_batch(self.records.written_since(before))
 
     def rows(self, *extra: Column | str) -> DataFrame:
         """`_id`, the table's columns, `cdc_changed` and `cdc_time`; deleted rows too."""
@@ -90,3 +91,21 @@ class Collection:
     def _mirror_all(self) -> None:
         if self.mirror:
             self.mirror.replace(self.spec.name, self.rows())
+
+    def _mirror_batch(self, written: DataFrame) -> None:
+        """A key with a new image has its document replaced. For any other only the label and time are set."""
+        effective = written if self.mirror.in_log_order else self._held_against_stored(written)
+        self.mirror.upsert(self.spec.name, current_rows(effective))
+        stamps = effective.where("last_image IS NULL").select("_id", "last_change.cdc_changed", "last_change.cdc_time")
+        self.mirror.update(self.spec.name, stamps)
+
+    def _held_against_stored(self, written: DataFrame) -> DataFrame:
+        """Records that were just written, without outranked images and with each key's true last change.
+
+        Of the stored records only the positions are read, never the images, which make up most of their bytes.
+        """
+        position = F.struct(*[f"last_image.{name}" for name in self.order])
+        stored = self.records.unmerged().select("_id", position.alias("newest_image"), "last_change")
+        newest = merge_records(having_keys(stored, written.select("_id")))
+        image = F.when(position.eqNullSafe(F.col("newest_image")), F.col("last_image"))
+        return written.drop("last_change").join(newest, "_id").select("_id", image.alias("last_image"), "last_change")

@@ -48,7 +48,7 @@ class KeyedTable(VersionedTable):
     def merge(self, records: DataFrame, version: int | None = None) -> None:
         """Adds records as the next version, or as `version` to stay in step with another table."""
         version = version or self.version + 1
-        self._write(self._combined(records), "delta", version, version)
+        self._advance(self._combined(records), "delta", version, version)
 
     def read(self) -> DataFrame:
         return self._read(self.parts())
@@ -68,9 +68,9 @@ class KeyedTable(VersionedTable):
         candidates = having_keys(self.unmerged().withColumn(name, value), wanted).select(*self.keys)
         return having_keys(self.lookup(candidates).withColumn(name, value), wanted).drop(name)
 
-    def keys_since(self, version: int) -> DataFrame:
-        """The keys that were written after `version`."""
-        return self._scan(self._split(version)[1]).select(*self.keys)
+    def written_since(self, version: int) -> DataFrame:
+        """One record per key that was written after `version`, from those writes alone."""
+        return self._read(self._split(version)[1])
 
     def changes_since(self, version: int) -> DataFrame:
         """The records that differ from `version`: with `sign` -1 as they were, and with +1 as they are.
@@ -99,7 +99,8 @@ class KeyedTable(VersionedTable):
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Writes `change` of the records as a new base."""
-        self._write(change(self.read()), "base", self.origin, self.version + 1)
+        version = self.version + 1
+        self._advance(change(self.read()), "base", self.origin, version)
 
     def tidy(self) -> None:
         """Keeps the number of parts low for a stream that calls this after each batch.
@@ -134,8 +135,8 @@ class KeyedTable(VersionedTable):
             raise ValueError(f"version {version} of {self.path} has been compacted or replaced")
         return earlier, later
 
-    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> None:
-        super()._write(rows.sortWithinPartitions(self.keys[0]), kind, first, last)
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> Part:
+        return super()._write(rows.sortWithinPartitions(self.keys[0]), kind, first, last)
 
 
 class View(KeyedTable):

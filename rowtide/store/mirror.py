@@ -12,27 +12,28 @@ from pyspark.sql import DataFrame
 class MongoMirror:
     """Writes through the MongoDB Spark connector, from the executors; `options` go to the connector.
 
-    It is handed finished rows, one per `_id`, so a soft delete is a replacement like any other write and the
-    order of writes within a batch cannot matter.
+    It gets one write per key and batch, so the order of writes within a batch cannot matter. A batch is first held
+    against the stored log positions, so that a late change never overwrites a newer document. Set `in_log_order`
+    to save that scan if each row's changes arrive in order, as they do from one partition of a live topic.
     """
 
     uri: str = field(repr=False)
     database: str
+    in_log_order: bool = False
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def replace(self, collection: str, rows: DataFrame) -> None:
-        self._save(collection, rows, "overwrite")
+        """Makes `rows` the collection's only documents."""
+        self._save(collection, rows, "overwrite", operationType="replace", upsertDocument=True)
 
     def upsert(self, collection: str, rows: DataFrame) -> None:
-        self._save(collection, rows, "append")
-
-    def _save(self, collection: str, rows: DataFrame, mode: str) -> None:
-        target = {
-            "connection.uri": self.uri,
-            "database": self.database,
-            "collection": collection,
-            "operationType": "replace",
-            "idFieldList": "_id",
-            "upsertDocument": True,
-        }
-        rows.write.format("mongodb").options(**{**self.options, **target}).mode(mode).save()
+        """Replaces or adds whole documents."""
+        self._save(collection, rows, "append", operationType="replace", upsertDocument=True)
+
+    def update(self, collection: str, rows: DataFrame) -> None:
+        """Sets the given columns in the documents that exist, and leaves their other fields alone."""
+        self._save(collection, rows, "append", operationType="update", upsertDocument=False)
+
+    def _save(self, collection: str, rows: DataFrame, mode: str, **operation: str | bool) -> None:
+        target = {"connection.uri": self.uri, "database": self.database, "collection": collection, "idFieldList": "_id"}
+        rows.write.format("mongodb").options(**{**self.options, **target, **operation}).mode(mode).save()

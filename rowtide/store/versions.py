@@ -14,6 +14,10 @@ from rowtide.store import files
 COMPLETE_PARTS = "/{base,delta}-*/_SUCCESS"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote the same version of a table first. Nothing of this write is left, so it can be repeated."""
+
+
 @dataclass(frozen=True)
 class Part:
     """The subfolder that holds the table's versions `first` to `last`. Nothing older than a base counts."""
@@ -36,7 +40,7 @@ class Part:
 class VersionedTable:
     """A base followed by deltas. A part counts once Spark has marked it with `_SUCCESS`.
 
-    Each table has one writer at a time and any number of readers.
+    Each table has one writer at a time and any number of readers. A second writer is refused rather than lost.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -70,7 +74,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Makes `rows` the whole content. Until the write has succeeded, readers get the earlier content."""
         version = self.version + 1
-        self._write(rows, "base", version, version)
+        self._advance(rows, "base", version, version)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open."""
@@ -95,7 +99,15 @@ class VersionedTable:
         rows = self.spark.read.schema(self.schema).parquet(*[self._folder(part) for part in parts])
         return rows if parts else rows.limit(0)
 
-    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> None:
+    def _advance(self, rows: DataFrame, kind: str, first: int, last: int) -> None:
+        """Writes the new version `last`, and takes it back if somebody else has written that version too."""
+        own = self._write(rows, kind, first, last)
+        if any(part != own and part.first <= last <= part.last for part in self._complete_parts()):
+            files.remove(self.spark, self._folder(own))
+            raise ConcurrentWriteError(f"another job has written version {last} of {self.path}")
+
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> Part:
         part = Part(kind, first, last, uuid4().hex[:12])
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(part))
         self._written.append(part)
+        return part

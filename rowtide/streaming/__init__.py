@@ -1,7 +1,8 @@
 """Streaming jobs. Each is a function of a Spark session and a `Setup`.
 
 With `Settings.drain` a job reads what its topics hold, stops, and returns its stored result; otherwise it runs as a
-service. Either way a later run with the same store goes on from the checkpoint.
+service. Either way a later run with the same store goes on from the checkpoint. With `Settings.peek` it only returns
+what is stored, so any number of readers can call it while the service runs.
 
 Messages come weeks late and none may be dropped, so no job uses a watermark. State is kept in stored tables instead
 of executor memory, and each micro-batch works on the keys that it touches.

@@ -68,8 +68,7 @@ def stream_stalled_orders(spark: SparkSession, setup: Setup, idle_hours: int = 7
         F.unix_micros("log_ts").alias("clock"),
     )
     activity = KeyedTable(spark, f"{shop.store}/views/order_activity", records.schema, ["order_id"])
-    keep(shop, records, activity)
-    orders = activity.read()
+    orders = keep(shop, records, activity)
     idle = F.lit(orders.agg(F.max("clock")).first()[0]).cast("bigint") - F.unix_micros("last.log_ts")
     return orders.where(F.col("last.pending") & (idle > idle_hours * HOUR)).select(
         "order_id", F.col("last.log_ts").alias("last_change_at"), floor_div(idle, HOUR).alias("idle_hours")

@@ -14,7 +14,7 @@ from rowtide.shop import Shop, per_collection
 from rowtide.store.collection import Collection
 from rowtide.store.keyed import KeyedTable
 from rowtide.store.scratch import Scratch, cached
-from rowtide.streaming.runner import run
+from rowtide.streaming.runner import Flow, run
 from rowtide.tables import LINES, ORDERS, PRODUCTS, TableSpec
 
 _SPECS = (ORDERS.only("customer_name", "status"), LINES, PRODUCTS.only("name"))
@@ -40,9 +40,11 @@ def stream_order_documents(spark: SparkSession, setup: Setup) -> DataFrame:
     def tagged(spec: TableSpec) -> DataFrame:
         return changes(decode(shop.stream(spec), spec)).select(*CHANGE_COLUMNS).withColumnRenamed("image", spec.name)
 
-    run(shop, per_collection(tagged, _SPECS), documents.apply, f"{documents.table.path}/checkpoint")
-    # The snapshots make documents even if no batch came.
-    documents.refresh()
+    checkpoint = f"{documents.table.path}/checkpoint"
+    run(shop, Flow(per_collection(tagged, _SPECS), lambda batch, _: documents.apply(batch), checkpoint))
+    if not shop.settings.peek:
+        # The snapshots make documents even if no batch came.
+        documents.refresh()
     return documents.table.read().select("_id", "document.*").drop("version")
 
 

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.money import line_amount
 from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode, decode_operation, rejected, upserts
 from rowtide.operators.joins import having_keys, sliced_join
 from rowtide.settings import Setup
-from rowtide.shop import Shop, per_collection
+from rowtide.shop import Shop
 from rowtide.store.feed import Feed
 from rowtide.store.keyed import KeyedTable
 from rowtide.store.scratch import cached
-from rowtide.streaming.runner import await_all, keep, run, start
-from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec, table_named
+from rowtide.streaming.runner import Flow, keep, run
+from rowtide.tables import LINES, ORDERS, PRODUCTS, TableSpec
 
 _STAMPS = ("cdc_changed", "cdc_time")
 
@@ -23,9 +22,9 @@ _STAMPS = ("cdc_changed", "cdc_time")
 def upsert_feed(spark: SparkSession, setup: Setup, table: str) -> DataFrame:
     """Publishes every insert and update of a table as a flat, labelled row in an append-only feed."""
     shop = Shop(spark, setup)
-    rows = _flat_upserts(shop, table_named(table))
+    rows = _flat_upserts(shop, shop.table(table))
     feed = Feed(spark, f"{shop.store}/feeds/{table}_upserts", rows.schema)
-    run(shop, rows, feed.append, feed.checkpoint)
+    run(shop, _publishing(rows, feed))
     return feed.read()
 
 
@@ -46,41 +45,38 @@ def stream_enrich_lines(spark: SparkSession, setup: Setup) -> DataFrame:
     columns = [*MESSAGE_ID, *LINES.columns, "product_name", "list_price", amount, *_STAMPS]
     feed = Feed(spark, f"{shop.store}/feeds/enriched_lines", sent.join(catalogue, "product_id").select(columns).schema)
 
-    def on_batch(batch: DataFrame) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         with cached(batch):
             sold = having_keys(catalogue, batch.select("product_id"))
             feed.append(batch, lambda lines: sliced_join(lines, sold, ["product_id"], MESSAGE_ID).select(columns))
 
-    run(shop, sent, on_batch, feed.checkpoint)
+    run(shop, Flow(sent, on_batch, feed.checkpoint))
     return feed.read()
 
 
 def delete_marker_feed(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Publishes the deleted keys of all three tables in an append-only feed, with a subfolder per table."""
+    """Publishes the deleted keys of all tables in an append-only feed, with a subfolder per table."""
     shop = Shop(spark, setup)
-    feeds: dict[TableSpec, Feed] = {}
-
-    def started(spec: TableSpec) -> StreamingQuery:
-        deletes = decode_operation(shop.stream(spec), spec.only(), "d")
-        markers = deletes.select(*MESSAGE_ID, "_id", *_STAMPS)
-        feed = feeds[spec] = Feed(spark, f"{shop.store}/feeds/delete_markers/collection={spec.name}", markers.schema)
-        return start(shop, markers, lambda batch, _: feed.append(batch), feed.checkpoint)
-
-    await_all(map(started, TABLES))
-    return per_collection(lambda spec: feeds[spec].read())
+    feeds, flows = {}, []
+    for spec in shop.tables:
+        markers = decode_operation(shop.stream(spec), spec.only(), "d").select(*MESSAGE_ID, "_id", *_STAMPS)
+        feeds[spec] = Feed(spark, f"{shop.store}/feeds/delete_markers/collection={spec.name}", markers.schema)
+        flows.append(_publishing(markers, feeds[spec]))
+    run(shop, *flows)
+    return shop.per_table(lambda spec: feeds[spec].read())
 
 
 def dead_letter_messages(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keeps the messages that cannot be applied in a quarantine, untouched and with the reason."""
     shop = Shop(spark, setup)
 
-    def started(spec: TableSpec) -> StreamingQuery:
+    def quarantining(spec: TableSpec) -> Flow:
         quarantine = shop.quarantine(spec)
         broken = rejected(decode(shop.stream(spec), spec.only()))
-        return start(shop, broken, lambda batch, _: quarantine.admit(batch), quarantine.checkpoint)
+        return Flow(broken, lambda batch, _: quarantine.admit(batch), quarantine.checkpoint)
 
-    await_all(map(started, TABLES))
-    return per_collection(lambda spec: shop.quarantine(spec).held())
+    run(shop, *map(quarantining, shop.tables))
+    return shop.per_table(lambda spec: shop.quarantine(spec).held())
 
 
 def stream_dedup_changes(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -99,11 +95,14 @@ def stream_dedup_changes(spark: SparkSession, setup: Setup) -> DataFrame:
     )
     same_change = ["lsn", "order_id", "cdc_changed", "own_position"]
     feed = KeyedTable(spark, f"{shop.store}/feeds/distinct_order_changes", copies.schema, same_change, F.min)
-    keep(shop, copies, feed)
-    return feed.read().select(
+    return keep(shop, copies, feed).select(
         "first.log_partition", "first.log_offset", "order_id", "lsn", "cdc_changed", "first.cdc_time"
     )
 
 
 def _flat_upserts(shop: Shop, spec: TableSpec) -> DataFrame:
     return upserts(decode(shop.stream(spec), spec)).select(*MESSAGE_ID, "image.*", *_STAMPS)
+
+
+def _publishing(rows: DataFrame, feed: Feed) -> Flow:
+    return Flow(rows, lambda batch, _: feed.append(batch), feed.checkpoint)

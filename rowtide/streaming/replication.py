@@ -9,26 +9,24 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.operators.envelopes import LOG_ORDER, changes, decode
+from rowtide.operators.envelopes import IS_REJECTED, LOG_ORDER, changes, decode
 from rowtide.operators.replay import CHANGE_COLUMNS, LSN_ORDER
 from rowtide.settings import Setup
-from rowtide.shop import Shop, combined_rows, per_collection
+from rowtide.shop import Shop, combined_rows
 from rowtide.store.collection import Collection
 from rowtide.store.scratch import cached
 from rowtide.streaming.batch_log import BatchLog
-from rowtide.streaming.runner import await_all, start
-from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec, table_named
+from rowtide.streaming.runner import Flow, run
+from rowtide.tables import LINES, ORDERS, PRODUCTS, TableSpec
 
 log = logging.getLogger(__name__)
 
-_ALL_TABLES = tuple(spec.name for spec in TABLES)
-
 
 @dataclass(frozen=True)
 class Options:
-    """
+    """How a topic is applied to its collection.
+
     * `lenient`: a badly typed field becomes null instead of rejecting its message, and decimals are kept as 32-bit
       floats.
     * `by_lsn`: changes take effect in the order of the database's own log instead of the topic's, so that an
@@ -47,10 +45,8 @@ class Options:
     report: bool = False
 
 
-def start_replication(
-    shop: Shop, collection: Collection, messages: DataFrame, options: Options = Options()
-) -> StreamingQuery:
-    """Starts applying a stream of raw messages to a collection, from where the collection's checkpoint stands.
+def replication_flow(shop: Shop, collection: Collection, messages: DataFrame, options: Options = Options()) -> Flow:
+    """Applies a stream of raw messages to a collection, from where the collection's checkpoint stands.
 
     Upserts and deletes travel in the same stream and the same write, so a delete cannot overtake its insert.
     """
@@ -60,8 +56,9 @@ def start_replication(
     if options.by_lsn:
         needed += ["lsn"]
     if options.quarantine:
-        needed += ["log_ts", "msg_key", "msg_value"]
-    decoded = decode(messages, spec, lenient=options.lenient, with_source=options.by_lsn).select(*needed)
+        # The batch is cached, so only rejected messages keep their bytes.
+        needed += ["log_ts", *[f"IF({IS_REJECTED}, {raw}, NULL) AS {raw}" for raw in ("msg_key", "msg_value")]]
+    decoded = decode(messages, spec, lenient=options.lenient, with_source=options.by_lsn).selectExpr(*needed)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         started_at = datetime.now(timezone.utc)
@@ -75,18 +72,19 @@ def start_replication(
             if batch_log:
                 batch_log.record(batch_id, batch, started_at, duration)
 
-    return start(shop, decoded, on_batch, collection.checkpoint)
+    return Flow(decoded, on_batch, collection.checkpoint)
 
 
 def replicate(shop: Shop, collections: Sequence[Collection], options: Options = Options()) -> None:
     """Replicates each collection's topic in a stream of its own. The failure of any stream fails them all."""
-    await_all(start_replication(shop, collection, shop.stream(collection.spec), options) for collection in collections)
+    flows = [replication_flow(shop, collection, shop.stream(collection.spec), options) for collection in collections]
+    run(shop, *flows)
 
 
 def replicate_tables(
-    spark: SparkSession, setup: Setup, tables: Sequence[str] = _ALL_TABLES, load: str = "once", **options: bool
+    spark: SparkSession, setup: Setup, tables: Sequence[str] = (), load: str = "once", **options: bool
 ) -> DataFrame:
-    """Replicates the named tables in one application, with any of the `Options`.
+    """Replicates the named tables, or else all, in one application, with any of the `Options`.
 
     `load` says when a collection is first filled from its snapshot: `never`; `once`, so that a restart resumes
     the streams; or `again`, which rebuilds it and replays its topic from the earliest message.
@@ -96,8 +94,9 @@ def replicate_tables(
     if load not in loaders:
         raise ValueError(f"load must be one of {', '.join(loaders)}, not {load!r}")
     chosen = Options(**options)
-    collections = [_collection(shop, table_named(name), chosen) for name in tables]
-    if loaders[load]:
+    specs = [shop.table(name) for name in tables] or shop.tables
+    collections = [_collection(shop, spec, chosen) for spec in specs]
+    if loaders[load] and not shop.settings.peek:
         shop.side_by_side(loaders[load], collections)
     replicate(shop, collections, chosen)
     return combined_rows(collections)
@@ -141,9 +140,9 @@ def replicate_orders_by_lsn(spark: SparkSession, setup: Setup) -> DataFrame:
 def stream_batch_report(spark: SparkSession, setup: Setup) -> DataFrame:
     """Replicates all tables and logs each micro-batch: its offsets, row counts, duration and first changes."""
     shop = Shop(spark, setup)
-    collections = {spec: shop.collection(spec) for spec in TABLES}
+    collections = {spec: shop.collection(spec) for spec in shop.tables}
     replicate(shop, list(collections.values()), Options(report=True))
-    return per_collection(lambda spec: _batch_log(shop, collections[spec]).read())
+    return shop.per_table(lambda spec: _batch_log(shop, collections[spec]).read())
 
 
 def _replicated(shop: Shop, spec: TableSpec, options: Options) -> DataFrame:

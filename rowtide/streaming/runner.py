@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.settings import Settings
 from rowtide.shop import Shop
 from rowtide.store.keyed import Adjustments, KeyedTable, View
 
 _POLL_SECONDS = 1
 
 
-def start(shop: Shop, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
-    """Starts a stream that hands each micro-batch to `on_batch`. After a crash the last batch is handed over again."""
-    trigger = {"availableNow": True} if shop.settings.drain else {"processingTime": shop.settings.trigger_interval}
-    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+@dataclass(frozen=True)
+class Flow:
+    """A stream, what is done with each micro-batch and its number, and where progress is kept.
 
+    After a crash the last batch is handed over again, so repeating `on_batch` must do no harm.
+    """
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Waits until all streams have ended. If one fails, or fails to start, the rest are stopped and it is raised."""
+    stream: DataFrame
+    on_batch: Callable[[DataFrame, int], None]
+    checkpoint: str
+
+    def start(self, settings: Settings) -> StreamingQuery:
+        trigger = {"availableNow": True} if settings.drain else {"processingTime": settings.trigger_interval}
+        writer = self.stream.writeStream.foreachBatch(self.on_batch).option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).start()
+
+
+def run(shop: Shop, *flows: Flow) -> None:
+    """Runs streams side by side until all have ended. If one fails, the rest are stopped and its error is raised."""
+    if shop.settings.peek:
+        return
     running: list[StreamingQuery] = []
     try:
-        for query in queries:
-            running.append(query)
+        for flow in flows:
+            running.append(flow.start(shop.settings))
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
@@ -32,29 +47,26 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def run(shop: Shop, stream: DataFrame, on_batch: Callable[[DataFrame], None], checkpoint: str) -> None:
-    """Runs one stream whose `on_batch` can be repeated without harm."""
-    await_all([start(shop, stream, lambda batch, _: on_batch(batch), checkpoint)])
+def keep(shop: Shop, records: DataFrame, table: KeyedTable) -> DataFrame:
+    """Merges a stream of records into a table, and returns the table's rows."""
 
-
-def keep(shop: Shop, records: DataFrame, table: KeyedTable) -> None:
-    """Merges a stream of records into a table."""
-
-    def on_batch(batch: DataFrame) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         table.merge(batch)
         table.tidy()
 
-    run(shop, records, on_batch, f"{table.path}/checkpoint")
+    run(shop, Flow(records, on_batch, f"{table.path}/checkpoint"))
+    return table.read()
 
 
 def maintain(shop: Shop, records: DataFrame, state: KeyedTable, view: View, adjustments: Adjustments) -> DataFrame:
     """Merges a stream of records into `state`, lets `view` follow with each batch, and returns the view's rows."""
 
-    def on_batch(batch: DataFrame) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         state.merge(batch)
         view.follow(state, adjustments)
 
-    run(shop, records, on_batch, f"{state.path}/checkpoint")
-    # The state may hold a snapshot even though no batch came.
-    view.follow(state, adjustments)
+    run(shop, Flow(records, on_batch, f"{state.path}/checkpoint"))
+    if not shop.settings.peek:
+        # The state may hold a snapshot even though no batch came.
+        view.follow(state, adjustments)
     return view.read()

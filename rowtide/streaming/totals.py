@@ -19,7 +19,7 @@ from rowtide.store.collection import Collection
 from rowtide.store.keyed import KeyedTable, View
 from rowtide.store.scratch import Scratch
 from rowtide.streaming.runner import maintain
-from rowtide.tables import LINES, ORDERS, TableSpec
+from rowtide.tables import LINES, ORDERS, TABLES, TableSpec
 
 _SALES = "units bigint, amount decimal(38,4)"
 
@@ -84,7 +84,9 @@ def batch_op_counts(spark: SparkSession, setup: Setup, seconds: int = 10) -> Dat
     outcomes = list(OUTCOMES)
     # The outcome is kept as its index, a fixed-width value, which lets Spark aggregate by hashing instead of sorting.
     outcome = F.array_position(F.lit(outcomes), outcome_of_message()).cast("tinyint").alias("outcome")
-    records = per_collection(lambda spec: decode(shop.stream(spec), spec.only()).select(*LOG_ORDER, "log_ts", outcome))
+    records = per_collection(
+        lambda spec: decode(shop.stream(spec), spec.only()).select(*LOG_ORDER, "log_ts", outcome), TABLES
+    )
     messages = KeyedTable(spark, f"{home}/messages", records.schema, [*LOG_ORDER, "collection"])
     totals = ", ".join(f"{name} bigint" for name in outcomes)
     counts = View(spark, f"{home}/totals", "window_start timestamp, collection string", totals)

@@ -53,6 +53,12 @@ class TableSpec:
     fields: tuple[Field, ...]
     checked_only: tuple[Field, ...] = ()
 
+    def __post_init__(self):
+        if len({name.lower() for name in self.columns}) < len(self.columns):
+            raise ValueError(f"{self.name} declares a field twice: {', '.join(self.columns)}")
+        if self.key not in self.columns or self.field(self.key).type not in ("int", "bigint"):
+            raise ValueError(f"the key of {self.name}, {self.key}, must be one of its integer fields")
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -132,10 +138,3 @@ LINES = TableSpec(
     ),
 )
 TABLES = (ORDERS, PRODUCTS, LINES)
-
-
-def table_named(name: str) -> TableSpec:
-    for spec in TABLES:
-        if spec.name == name:
-            return spec
-    raise KeyError(f"unknown table {name!r}; known tables are {', '.join(spec.name for spec in TABLES)}")

@@ -81,6 +81,13 @@ def test_a_redrive_keeps_the_unusable_messages_and_can_be_repeated(spark, unruly
     assert held and released and held + released == rejected.count("products")
 
 
+@pytest.mark.parametrize("job", [maintenance.resync_from_snapshot, maintenance.repair_lost_deletes])
+def test_what_was_healed_is_stored_and_not_found_again(spark, unruly, tmp_path, job):
+    settings = Settings.for_folder(unruly, store=str(tmp_path))
+    assert not job(spark, settings).isEmpty()
+    assert job(spark, settings).isEmpty()
+
+
 def test_a_compacted_topic_replays_to_the_same_rows_and_shrinks_no_further(spark, unruly, tmp_path):
     kept = maintenance.compact_topic_archive(spark, unruly)
     kept.write.parquet(str(tmp_path / "products_topic.parquet"))

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from rowtide import Field, load_settings
+from rowtide import Field, TableSpec, load_settings
 from rowtide.cli import main
 from rowtide.definitions import sql_definition
 from rowtide.jobs import BATCH, STREAMING, jobs_in
@@ -24,6 +24,7 @@ def test_the_example_settings_take_credentials_from_the_environment_and_do_not_p
     settings = load_settings(ROOT / "shop.example.toml")
     assert settings.snapshots.options == {"user": "reader", "password": 'made"up'}
     assert (settings.mirror.uri, settings.drain) == (SECRETS["SHOP_MONGO_URI"], False)
+    assert [spec.name for spec in settings.tables] == ["orders", "products", "order_details", "coupons"]
     assert not any(value in repr(settings) for value in SECRETS.values())
 
 
@@ -54,6 +55,7 @@ def test_the_help_and_the_readme_list_every_job(capsys):
     "arguments, complaint",
     [
         (["top_products_per_month", "--data", "shop", "--param", "place=1"], "'place'"),
+        (["purge_soft_deleted", "--data", "shop", "--peek"], "--peek"),
         (["merge_changes", "--data", "shop"], "'table'"),
         (["first_load", "--config", str(ROOT / "pyproject.toml")], "[snapshots]"),
     ],
@@ -68,3 +70,9 @@ def test_mistakes_are_reported_before_spark_starts(capsys, arguments, complaint)
 def test_a_field_that_cannot_be_decoded_is_refused(name, sql_type):
     with pytest.raises(ValueError, match=name):
         Field(name, sql_type)
+
+
+@pytest.mark.parametrize("key, other, complaint", [("code", "code", "integer"), ("number", "Number", "twice")])
+def test_a_table_needs_an_integer_key_and_distinct_fields(key, other, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        TableSpec("coupons", key, (Field("number", "int"), Field(other, "string")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide import ORDERS
 from rowtide.operators.envelopes import changes, decode
+from rowtide.operators.repair import corrections, lost_deletes
 from rowtide.store.collection import Collection
 from tests.shop_data import envelope, message, message_frame
 
@@ -74,6 +75,36 @@ def test_purging_removes_old_deleted_rows_and_a_late_upsert_cannot_revive_them(s
     assert state(collection)[1] == ("4", "deleted", 5)
 
 
+def resync(spark, collection, keys, read_at):
+    snapshot = spark.createDataFrame([(key, f"0 at {read_at}") for key in keys], SPEC.schema)
+    collection.apply(corrections(collection.records.read(), snapshot, SPEC, F.timestamp_millis(F.lit(read_at))))
+
+
+def test_corrections_outrank_what_was_stored_and_yield_to_what_comes_later(spark, collection):
+    log = [(1, "c", 1), (2, "c", 2), (3, "c", 3), (4, "d", 3), (12, "u", 5)]
+    apply(spark, collection, log)
+    resync(spark, collection, [1, 3, 4, 5], read_at=10)
+    apply(spark, collection, log)
+    assert state(collection) == {
+        1: ("0 at 10", "updated", 10),
+        2: ("2", "deleted", 10),
+        3: ("0 at 10", "inserted", 10),
+        4: ("0 at 10", "inserted", 10),
+        5: ("12", "updated", 12),
+    }
+    apply(spark, collection, [(101, "u", 4)])
+    resync(spark, collection, [1, 4], read_at=100)
+    assert [state(collection)[key] for key in (1, 4)] == [("0 at 100", "updated", 100), ("101", "updated", 101)]
+
+
+def test_only_a_tombstone_behind_the_last_change_of_a_live_row_deletes_it(spark, collection):
+    apply(spark, collection, [(1, "c", 1), (2, "c", 2), (3, "d", 2), (9, "c", 3)])
+    tombstones = message_frame(spark, [message(3 + key, None, key={"order_id": key}) for key in (1, 2, 3, 4)])
+    before = state(collection)
+    collection.apply(lost_deletes(collection.records.read(), tombstones, SPEC))
+    assert {key: row[:2] for key, row in state(collection).items() if row != before.get(key)} == {1: ("1", "deleted")}
+
+
 def test_only_a_load_moves_the_checkpoint(spark, collection):
     def upkeep():
         before = collection.checkpoint

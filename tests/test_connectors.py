@@ -13,6 +13,7 @@ from rowtide.jobs import BATCH, STREAMING
 from rowtide.plans.states import live_orders
 from rowtide.sources.snapshots import JdbcSnapshots, ParquetSnapshots, conform
 from rowtide.sources.topics import KafkaTopics, ParquetTopics
+from rowtide.store.keyed import KeyedTable
 from rowtide.store.mirror import MongoMirror
 from rowtide.streaming.replication import replicate_orders, replicate_tables
 from tests.comparison import assert_same, run_sql
@@ -74,25 +75,52 @@ def test_kafka_records_are_read_like_archived_ones(spark, monkeypatch, unruly):
     assert request.items() >= expected.items()
 
 
-def test_the_mirror_ends_up_with_the_rows_of_the_collection(spark, monkeypatch, unruly, tmp_path):
-    documents, failures = {0: "left from an earlier load"}, [ConnectionError()]
+def mirror_into(monkeypatch, documents: dict, failures: list) -> list[dict]:
+    """Lets the connector's writes act on `documents` as they would on a collection, after raising the `failures`."""
 
     def save(writer):
         if failures:
             raise failures.pop()
-        rows = writer._df.collect()
-        assert len({row._id for row in rows}) == len(rows)
+        rows = [row.asDict() for row in writer._df.collect()]
+        assert len({row["_id"] for row in rows}) == len(rows)
         if writer.given["mode"] == "overwrite":
             documents.clear()
-        documents.update({row._id: row for row in rows})
+        for row in rows:
+            if row["_id"] in documents or writer.given["upsertDocument"]:
+                kept = documents.get(row["_id"], {}) if writer.given["operationType"] == "update" else {}
+                documents[row["_id"]] = kept | row
+
+    return intercept(monkeypatch, DataFrameWriter, "save", save)
+
 
-    requests = intercept(monkeypatch, DataFrameWriter, "save", save)
+def stored_orders(spark, settings: Settings) -> dict:
+    return {row._id: row.asDict() for row in Shop(spark, settings).collection(ORDERS).rows().collect()}
+
+
+def test_the_mirror_ends_up_with_the_rows_of_the_collection(spark, monkeypatch, unruly, tmp_path):
+    documents = {0: "left from an earlier load"}
+    requests = mirror_into(monkeypatch, documents, [ConnectionError()])
     mirror = MongoMirror("mongodb://mongo.example.com", "shop")
     topics = ParquetTopics(str(unruly), files_per_batch=1)
     settings = Settings(ParquetSnapshots(str(unruly)), topics, str(tmp_path), mirror)
     with pytest.raises(ConnectionError):
         replicate_tables(spark, settings, ["orders"])
     replicate_tables(spark, settings, ["orders"])
-    assert documents == {row._id: row for row in Shop(spark, settings).collection(ORDERS).rows().collect()}
-    assert [request["mode"] for request in requests] == ["overwrite"] * 2 + ["append"] * 3
-    assert requests[-1].items() >= {"format": "mongodb", "collection": "orders", "operationType": "replace"}.items()
+    assert documents == stored_orders(spark, settings)
+    load, batch = [("overwrite", "replace")], [("append", "replace"), ("append", "update")]
+    assert [(request["mode"], request["operationType"]) for request in requests] == load * 2 + batch * 3
+    assert requests[-1].items() >= {"format": "mongodb", "collection": "orders", "idFieldList": "_id"}.items()
+
+
+def test_changes_in_log_order_are_mirrored_without_reading_the_collection(spark, monkeypatch, unruly, tmp_path):
+    documents = {}
+    mirror_into(monkeypatch, documents, [])
+    monkeypatch.delattr(KeyedTable, "unmerged")
+    mirror = MongoMirror("mongodb://mongo.example.com", "shop", in_log_order=True)
+    shop = Shop(spark, Settings.for_folder(unruly, store=str(tmp_path), mirror=mirror))
+    orders = shop.collection(ORDERS)
+    shop.load(orders)
+    early, late = "log_offset < 1500000", "log_offset >= 1500000"
+    for portion in (early, early, late):
+        orders.apply(shop.changes(ORDERS).where(portion))
+        assert documents == stored_orders(spark, shop.settings)

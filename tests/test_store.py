@@ -10,7 +10,7 @@ from rowtide.store import keyed
 from rowtide.store.feed import Feed
 from rowtide.store.keyed import KeyedTable, View
 from rowtide.store.scratch import Scratch, materialize, scratch_folder
-from rowtide.store.versions import VersionedTable
+from rowtide.store.versions import ConcurrentWriteError, VersionedTable
 from tests.shop_data import message, message_frame
 
 SCHEMA = "key int, value int"
@@ -54,6 +54,22 @@ def test_a_failed_write_is_never_seen(spark, table, write):
     assert content(table.read()) == [(1, 1), (2, 2)]
 
 
+def test_a_second_writer_is_refused_and_takes_nothing_from_the_first(spark, table):
+    rival = KeyedTable(spark, table.path, SCHEMA, ["key"])
+    table.merge(records(spark, (1, 1)))
+    with pytest.raises(ConcurrentWriteError):
+        rival.merge(records(spark, (9, 9)), version=1)
+
+    def overtaken(stored):
+        table.merge(records(spark, (2, 2)))
+        return stored
+
+    with pytest.raises(ConcurrentWriteError):
+        rival.rewrite(overtaken)
+    assert content(rival.read()) == [(1, 1), (2, 2)]
+    assert rival.superseded() == []
+
+
 def test_changes_since_a_version_leave_out_writes_that_changed_nothing(spark, table):
     table.replace(records(spark, (1, 5), (2, 5), (3, 5)))
     table.merge(records(spark, (1, 6), (2, 4)))

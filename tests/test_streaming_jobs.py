@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from rowtide import ORDERS, Field, Settings, Shop, TableSpec
 from rowtide.definitions import defined_jobs, sql_definition, with_shared_tables
 from rowtide.jobs import BATCH, STREAMING, jobs_in
+from rowtide.plans.messages import classify_messages
 from rowtide.sources.snapshots import ParquetSnapshots
 from rowtide.sources.topics import ParquetTopics
 from rowtide.store import keyed
@@ -49,6 +50,16 @@ def test_shuffled_batches_a_crash_and_compaction_change_nothing(spark, tmp_path,
         shop.write(folder, portions)
         assert_same(JOBS[name](spark, file_by_file(folder, store)), run_sql(folder, sql_definition(STREAMING, name)))
         forget_last_batch(store)
+    written = set(store.rglob("*"))
+    peeked = JOBS[name](spark, replace(file_by_file(folder, store), peek=True))
+    assert_same(peeked, run_sql(folder, sql_definition(STREAMING, name)))
+    assert set(store.rglob("*")) == written
+
+
+@pytest.mark.parametrize("name", ["load_then_replicate_all", "stream_order_documents", "stream_status_counts"])
+def test_a_peek_at_a_new_store_loads_nothing(spark, unruly, tmp_path, name):
+    assert JOBS[name](spark, Settings.for_folder(unruly, store=str(tmp_path), peek=True)).isEmpty()
+    assert not list(tmp_path.iterdir())
 
 
 def test_the_batch_report_accounts_for_every_delivery_once_across_a_restart(spark, tmp_path):
@@ -115,7 +126,7 @@ def test_a_service_picks_up_messages_as_they_arrive(spark, tmp_path):
     outbox = data.write(tmp_path / "outbox")
     shop = Shop(spark, replace(file_by_file(folder, tmp_path / "store"), drain=False, trigger_interval="1 second"))
     orders = shop.collection(ORDERS)
-    query = replication.start_replication(shop, orders, shop.stream(ORDERS))
+    query = replication.replication_flow(shop, orders, shop.stream(ORDERS)).start(shop.settings)
     try:
         for file in (outbox / "orders_topic.parquet").iterdir():
             (folder / "orders_topic.parquet" / file.name).hardlink_to(file)
@@ -154,11 +165,10 @@ def test_another_table_needs_only_a_declaration(spark, tmp_path):
     sent = [envelope("d", {"coupon_id": 1}), envelope("c", {"coupon_id": 3, "active": False, "share": 0.3})]
     topic = message_frame(spark, [message(offset, value) for offset, value in enumerate(sent)])
     topic.write.parquet(str(tmp_path / "coupons_topic.parquet"))
-    shop = Shop(spark, tmp_path)
-    collection = shop.collection(coupons)
-    shop.load_once(collection)
-    replication.replicate(shop, [collection])
-    assert sorted(collection.rows().drop("cdc_time").collect()) == [
+    settings = Settings.for_folder(tmp_path, tables=(coupons,))
+    classes = classify_messages(spark, settings).select("collection", "message_class", "_id")
+    assert sorted(classes.collect()) == [("coupons", "delete", 1), ("coupons", "upsert", 3)]
+    assert sorted(replication.replicate_tables(spark, settings).drop("collection", "cdc_time").collect()) == [
         (1, True, 1, 0.1, "deleted"),
         (2, True, 2, 0.2, None),
         (3, False, 3, 0.3, "inserted"),
