@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode
+from rowtide.operators.envelopes import LOG_ORDER, changes, decode
 from rowtide.operators.joins import union_all
 from rowtide.operators.replay import after_snapshot, live, live_rows, replay, table_columns
 from rowtide.settings import Settings, Setup
@@ -126,12 +126,9 @@ class Shop:
         return collection.rows()
 
     def _spread(self, messages: DataFrame, spec: TableSpec) -> DataFrame:
-        """Deals a small topic out to all cores. Any other is parsed where it is read, and never shuffled raw.
-
-        Copies of a message go to the same task, so dropping them later takes no second shuffle.
-        """
+        """Deals a small topic out to all cores. Any other is parsed where it is read, and never shuffled raw."""
         if self.settings.topics.is_small(self.spark, spec):
-            return messages.repartition(self.spark.sparkContext.defaultParallelism, *MESSAGE_ID)
+            return messages.repartition(self.spark.sparkContext.defaultParallelism)
         return messages
 
 

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.operators.envelopes import LOG_ORDER
+from rowtide.operators.envelopes import MESSAGE_ID
 from rowtide.operators.joins import having_keys, union_all
 from rowtide.store import files
 from rowtide.store.keyed import KeyedTable
 from rowtide.store.scratch import cached
+from rowtide.store.versions import WRITE_OPTIONS
 
 # A segment is closed once it has this many files.
 SEGMENT_FILES = 500
 
-_POSITION = "log_offset bigint, log_partition int, segment bigint"
+_POSITION = "log_partition int, log_offset bigint, segment bigint"
 
 
 class Feed:
@@ -27,6 +28,7 @@ class Feed:
     What is stored is the memory of what has been seen, so there is no watermark to drop late rows. Rows go to
     subfolders `segment=1`, `segment=2` and so on. A batch is checked against the open segment and against a narrow
     table of the positions in all closed ones, so the number of files that it opens does not grow with the feed.
+    Files are sorted by position, so of their rows it reads only those as far back as its oldest message.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -35,7 +37,7 @@ class Feed:
         self.schema = schema
         # Parquet readers pass over names that begin with an underscore.
         self.checkpoint = f"{path}/_checkpoint"
-        self._closed = KeyedTable(spark, f"{path}/_positions", _POSITION, LOG_ORDER)
+        self._closed = KeyedTable(spark, f"{path}/_positions", _POSITION, MESSAGE_ID)
 
     def append(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Stores the rows that the feed lacks, after passing them through `enrich`. A retry adds nothing twice."""
@@ -45,8 +47,8 @@ class Feed:
         segment = self._open_segment()
         with cached(rows):
             stored = union_all([self._closed.unmerged(), self._positions(segment)])
-            seen = having_keys(stored, rows.select(*LOG_ORDER))
-            fresh = rows.distinct().join(seen, list(LOG_ORDER), "left_anti").select(*rows.columns)
+            seen = having_keys(stored, rows.select(*MESSAGE_ID))
+            fresh = rows.distinct().join(seen, list(MESSAGE_ID), "left_anti").select(*rows.columns)
             self._write(enrich(fresh), segment)
 
     def read(self) -> DataFrame:
@@ -62,12 +64,12 @@ class Feed:
         return segment + 1
 
     def _positions(self, segment: int) -> DataFrame:
-        return self._scan(segment).select(*LOG_ORDER, F.lit(segment).cast("bigint").alias("segment"))
+        return self._scan(segment).select(*MESSAGE_ID, F.lit(segment).cast("bigint").alias("segment"))
 
     def _write(self, rows: DataFrame, segment: int) -> None:
         # Hadoop publishes all finished tasks of an attempt. A new number leaves out those of a writer that died.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + randbelow(2**31 - 1))
-        writer.mode("append").parquet(self._folder(segment))
+        options = {**WRITE_OPTIONS, "mapreduce.job.application.attempt.id": 1 + randbelow(2**31 - 1)}
+        rows.sortWithinPartitions(*MESSAGE_ID).write.options(**options).mode("append").parquet(self._folder(segment))
 
     def _scan(self, segment: int | str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*files.matching(self.spark, self._folder(segment)))

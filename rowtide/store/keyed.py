@@ -29,7 +29,7 @@ Adjustments = Callable[[DataFrame, Scratch], DataFrame]
 class KeyedTable(VersionedTable):
     """Every column but the `keys` is merged with `combine`, which must be commutative and associative.
 
-    Files are sorted by the first key, so that lookups skip the row groups outside their range.
+    Files are sorted by the leading keys, so that lookups skip the pages outside their range.
     """
 
     def __init__(
@@ -58,16 +58,9 @@ class KeyedTable(VersionedTable):
         return self._scan(self.parts())
 
     def lookup(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
-        """The records that agree with a row of `wanted` in some or all of the keys, as in `having_keys`."""
+        """The records that agree with a row of `wanted` as in `having_keys`, in columns that are fixed per key."""
         return self._combined(having_keys(self.unmerged(), wanted, condition))
 
-    def search(self, value: Column, wanted: DataFrame) -> DataFrame:
-        """The records whose `value` is now in the one column of `wanted`. Only keys that ever had it are merged."""
-        name = "_searched"
-        wanted = wanted.toDF(name)
-        candidates = having_keys(self.unmerged().withColumn(name, value), wanted).select(*self.keys)
-        return having_keys(self.lookup(candidates).withColumn(name, value), wanted).drop(name)
-
     def written_since(self, version: int) -> DataFrame:
         """One record per key that was written after `version`, from those writes alone."""
         return self._read(self._split(version)[1])
@@ -136,7 +129,7 @@ class KeyedTable(VersionedTable):
         return earlier, later
 
     def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> Part:
-        return super()._write(rows.sortWithinPartitions(self.keys[0]), kind, first, last)
+        return super()._write(rows.sortWithinPartitions(*self.keys[:2]), kind, first, last)
 
 
 class View(KeyedTable):

@@ -13,6 +13,12 @@ from rowtide.store import files
 # The pattern, below a table's folder, of the markers that Spark leaves in finished parts.
 COMPLETE_PARTS = "/{base,delta}-*/_SUCCESS"
 
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # A lookup reads whole pages, which by default hold ten times as many rows.
+    "parquet.page.row.count.limit": 2_000,
+}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote the same version of a table first. Nothing of this write is left, so it can be repeated."""
@@ -108,6 +114,6 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> Part:
         part = Part(kind, first, last, uuid4().hex[:12])
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(part))
+        rows.write.options(**WRITE_OPTIONS).parquet(self._folder(part))
         self._written.append(part)
         return part

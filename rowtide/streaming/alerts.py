@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR, floor_div
-from rowtide.operators.envelopes import LOG_ORDER, decode, upserts
+from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, decode, upserts
 from rowtide.operators.joins import union_all
 from rowtide.operators.sequences import KeyOrder
 from rowtide.settings import Setup
@@ -29,8 +29,8 @@ def stream_stockout_alerts(spark: SparkSession, setup: Setup) -> DataFrame:
     shop = Shop(spark, setup)
     home = f"{shop.store}/views/stockout_alerts"
     sent = upserts(decode(shop.stream(PRODUCTS), PRODUCTS.only("stock_quantity")))
-    records = sent.select("image.*", *LOG_ORDER, "log_ts").where(F.isnotnull("stock_quantity"))
-    readings = KeyedTable(spark, f"{home}/readings", records.schema, ["product_id", *LOG_ORDER])
+    records = sent.select(*MESSAGE_ID, "image.*", "log_ts").where(F.isnotnull("stock_quantity"))
+    readings = KeyedTable(spark, f"{home}/readings", records.schema, MESSAGE_ID)
     alerts = View(spark, f"{home}/alerts", _ALERT)
     message = F.struct(*LOG_ORDER, "log_ts")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import MINUTE, period_number
-from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode, decode_operation
+from rowtide.operators.envelopes import MESSAGE_ID, changes, decode, decode_operation
 from rowtide.operators.joins import sliced_join, union_all
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
@@ -34,8 +34,8 @@ def stream_order_change_bursts(spark: SparkSession, setup: Setup, gap_minutes: i
     shop = Shop(spark, setup)
     home = f"{shop.store}/views/order_bursts"
     sent = changes(decode(shop.stream(ORDERS), ORDERS.only("status")))
-    records = sent.select(*LOG_ORDER, F.struct("_id", "log_ts", "cdc_changed", "image.status").alias("change"))
-    seen = KeyedTable(spark, f"{home}/changes", records.schema, LOG_ORDER)
+    records = sent.select(*MESSAGE_ID, F.struct("_id", "log_ts", "cdc_changed", "image.status").alias("change"))
+    seen = KeyedTable(spark, f"{home}/changes", records.schema, MESSAGE_ID)
     bursts = View(spark, f"{home}/bursts", _BURST)
     gap = gap_minutes * MINUTE
 

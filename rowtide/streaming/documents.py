@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.documents import with_items
 from rowtide.operators.envelopes import changes, decode
-from rowtide.operators.joins import union_all
+from rowtide.operators.joins import having_keys, union_all
 from rowtide.operators.replay import CHANGE_COLUMNS, current_rows, live
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
@@ -93,23 +93,22 @@ class OrderDocuments:
         return max(source.records.version for source in self.sources)
 
     def _affected_rows(self, since: int, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The orders whose documents have changed, all their lines, and those lines' products.
-
-        A product affects documents only when its name changes, not with every sale that lowers its stock.
-        """
+        """The orders whose documents may have changed, all lines that they ever had, and those lines' products."""
         orders, lines, products = (source.records for source in self.sources)
-        order_of_line, product_of_line = F.col("last_image.image.order_id"), F.col("last_image.image.product_id")
-        renamed = scratch.write(
-            products.changes_since(since)
-            .groupBy("_id", "last_image.image.name")
-            .agg(F.sum("sign").alias("net"))
-            .where(F.col("net") != 0)
-            .select("_id")
-        )
-        touched_lines = union_all([lines.changes_since(since), lines.search(product_of_line, renamed)])
-        affected = scratch.write(
-            orders.changes_since(since).select("_id").union(touched_lines.select(order_of_line)).dropna().distinct()
-        )
-        their_lines = scratch.write(current_rows(lines.search(order_of_line, affected)))
+        links = lines.unmerged().select("_id", "last_image.image.order_id", "last_image.image.product_id")
+        reasons = [
+            orders.written_since(since).selectExpr("_id AS order_id"),
+            lines.changes_since(since).select("last_image.image.order_id"),
+            having_keys(links, scratch.write(_renamed(products.changes_since(since)))).select("order_id"),
+        ]
+        affected = scratch.write(union_all(reasons).dropna().distinct())
+        line_keys = scratch.write(having_keys(links, affected).select("_id"))
+        their_lines = scratch.write(current_rows(lines.lookup(line_keys)))
         their_products = products.lookup(their_lines.selectExpr("product_id AS _id"))
-        return current_rows(orders.lookup(affected)), their_lines, current_rows(their_products)
+        return current_rows(orders.lookup(affected.toDF("_id"))), their_lines, current_rows(their_products)
+
+
+def _renamed(product_changes: DataFrame) -> DataFrame:
+    """The products whose name is not what it was. A sale that only lowers the stock affects no document."""
+    names = product_changes.groupBy("_id", "last_image.image.name").agg(F.sum("sign").alias("net"))
+    return names.where("net != 0").selectExpr("_id AS product_id")

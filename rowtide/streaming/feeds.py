@@ -47,8 +47,11 @@ def stream_enrich_lines(spark: SparkSession, setup: Setup) -> DataFrame:
 
     def on_batch(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            sold = having_keys(catalogue, batch.select("product_id"))
-            feed.append(batch, lambda lines: sliced_join(lines, sold, ["product_id"], MESSAGE_ID).select(columns))
+            sales = batch.groupBy("product_id").count()
+            sold = having_keys(catalogue, sales.select("product_id"))
+            feed.append(
+                batch, lambda lines: sliced_join(lines, sold, ["product_id"], MESSAGE_ID, counts=sales).select(columns)
+            )
 
     run(shop, Flow(sent, on_batch, feed.checkpoint))
     return feed.read()

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.money import line_amount, or_zero, rounded_total
 from rowtide.functions.times import SECOND, period_start
-from rowtide.operators.envelopes import LOG_ORDER, OUTCOMES, changes, decode, decode_operation, outcome_of_message
+from rowtide.operators.envelopes import (
+    LOG_ORDER,
+    MESSAGE_ID,
+    OUTCOMES,
+    changes,
+    decode,
+    decode_operation,
+    outcome_of_message,
+)
 from rowtide.operators.replay import change_records, current_rows, is_deleted, live
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
@@ -85,9 +93,9 @@ def batch_op_counts(spark: SparkSession, setup: Setup, seconds: int = 10) -> Dat
     # The outcome is kept as its index, a fixed-width value, which lets Spark aggregate by hashing instead of sorting.
     outcome = F.array_position(F.lit(outcomes), outcome_of_message()).cast("tinyint").alias("outcome")
     records = per_collection(
-        lambda spec: decode(shop.stream(spec), spec.only()).select(*LOG_ORDER, "log_ts", outcome), TABLES
+        lambda spec: decode(shop.stream(spec), spec.only()).select(*MESSAGE_ID, "log_ts", outcome), TABLES
     )
-    messages = KeyedTable(spark, f"{home}/messages", records.schema, [*LOG_ORDER, "collection"])
+    messages = KeyedTable(spark, f"{home}/messages", records.schema, [*MESSAGE_ID, "collection"])
     totals = ", ".join(f"{name} bigint" for name in outcomes)
     counts = View(spark, f"{home}/totals", "window_start timestamp, collection string", totals)
 

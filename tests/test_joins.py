@@ -58,3 +58,16 @@ def test_having_keys_with_a_condition_on_further_columns(spark):
     wanted = spark.sql("VALUES (0, 5990), (4, 0), (4, 3000) AS wanted(key, since)")
     found = having_keys(skewed(spark), wanted, F.col("id") >= F.col("since"))
     assert_same(found, skewed(spark).where("key = 4 OR (key = 0 AND id >= 5990)"))
+
+
+def test_log_positions_are_looked_up_in_one_offset_range_per_partition(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    positions = session.range(3000).selectExpr("int(id % 3) AS log_partition", "id div 3 AS log_offset")
+    positions.write.parquet(str(tmp_path / "positions"))
+    wanted = session.sql("VALUES (0, 10L), (0, 12L), (2, 990L), (2, 1000L) AS wanted(log_partition, log_offset)")
+    found = having_keys(session.read.parquet(str(tmp_path / "positions")), wanted)
+    assert sorted(found.collect()) == [(0, 10), (0, 12), (2, 990)]
+    found.explain()
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    assert "LessThanOrEqual(log_offset,12)" in pushed and "GreaterThanOrEqual(log_offset,990)" in pushed

@@ -81,10 +81,11 @@ def test_changes_since_a_version_leave_out_writes_that_changed_nothing(spark, ta
         table.changes_since(1)
 
 
-def test_search_goes_by_the_present_value(spark, table):
+def test_what_was_written_since_a_version_is_not_merged_with_what_was_there(spark, table):
     table.replace(records(spark, (1, 5), (2, 5), (3, 1)))
-    table.merge(records(spark, (2, 6), (3, 5)))
-    assert content(table.search(F.col("value"), spark.sql("SELECT 5"))) == [(1, 5), (3, 5)]
+    table.merge(records(spark, (2, 4), (3, 5)))
+    table.merge(records(spark, (3, 6)))
+    assert content(table.written_since(1)) == [(2, 4), (3, 6)]
 
 
 def test_tidying_bounds_the_parts_and_spares_a_large_base(spark, table, monkeypatch):
