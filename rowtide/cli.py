@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 from rowtide.jobs import BATCH, STREAMING, Job, jobs_in
 from rowtide.settings import Settings, load_settings
 
+# A switch that is not given stays None, which leaves the choice to the settings file.
+_SWITCH = {"action": "store_const", "const": True}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     jobs = jobs_in(BATCH, STREAMING)
@@ -42,13 +45,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     source.add_argument("--config", help="TOML file with sources, store and credentials")
     source.add_argument("--data", help="folder with the snapshots and topics as Parquet")
     common.add_argument("--store", help="shared folder for collections, feeds and checkpoints")
-    common.add_argument(
-        "--from-store",
-        dest="read_from_store",
-        action="store_const",
-        const=True,
-        help="report on the stored collections, not on the topics",
-    )
+    common.add_argument("--from-store", dest="read_from_store", help="report on the stored collections", **_SWITCH)
+    common.add_argument("--from-decoded", dest="read_decoded", help="read the decoded log, not the topics", **_SWITCH)
     common.add_argument(
         "--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="text or JSON; repeatable"
     )
@@ -59,8 +57,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     streams = argparse.ArgumentParser(add_help=False)
     mode = streams.add_mutually_exclusive_group()
     mode.add_argument("--serve", dest="drain", action="store_const", const=False, help="keep streams running")
-    mode.add_argument("--drain", dest="drain", action="store_const", const=True, help="stop when all is read")
-    mode.add_argument("--peek", action="store_const", const=True, help="start no stream; return what is stored")
+    mode.add_argument("--drain", help="stop when all is read", **_SWITCH)
+    mode.add_argument("--peek", help="start no stream; return what is stored", **_SWITCH)
     streaming_jobs = jobs_in(STREAMING)
 
     parser = argparse.ArgumentParser(prog="rowtide", description="Change replication and read-side jobs on Spark.")
@@ -92,5 +90,5 @@ def _parameter(text: str) -> tuple[str, object]:
 
 def _settings(arguments: argparse.Namespace) -> Settings:
     settings = load_settings(arguments.config) if arguments.config else Settings.for_folder(arguments.data)
-    given = {name: getattr(arguments, name) for name in ("store", "drain", "peek", "read_from_store")}
+    given = {name: getattr(arguments, name) for name in ("store", "drain", "peek", "read_from_store", "read_decoded")}
     return replace(settings, **{name: value for name, value in given.items() if value is not None})

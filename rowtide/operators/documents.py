@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.joins import sliced_join
+from rowtide.operators.sequences import KeyOrder
 
 ITEM_FIELDS = ("order_detail_id", "product_id", "product_name", "unit_price", "quantity", "discount")
 
@@ -13,17 +14,37 @@ ITEM_FIELDS = ("order_detail_id", "product_id", "product_name", "unit_price", "q
 def with_items(orders: DataFrame, lines: DataFrame, products: DataFrame, *totals: Column) -> DataFrame:
     """Adds `items` to each order: its lines with their product's name, by rising id; empty if it has none.
 
-    An item has those of the `ITEM_FIELDS` that the lines bring. `totals` are further aggregates of an order's lines.
-    Only lines of the given orders are nested, so no array is built that is not itself a value of the result.
+    `totals` are further aggregates of an order's lines. Only lines of the given orders are nested, so no array is
+    built that is not itself a value of the result.
     """
-    names = products.select("product_id", F.col("name").alias("product_name"))
-    named = sliced_join(lines.where(F.isnotnull("order_id")), names, ["product_id"], ["order_detail_id"])
-    item = F.struct(*[name for name in ITEM_FIELDS if name in named.columns])
+    named = _named(lines, products)
     items = (
         # Lists do not shrink when tasks build them in part, so the plain rows are shuffled instead.
         named.repartition("order_id")
         .join(orders, "order_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(item)).alias("items"), *totals)
+        .agg(_items(named), *totals)
     )
     return orders.join(items, "order_id", "left").withColumn("items", F.coalesce("items", F.array()))
+
+
+def item_pages(lines: DataFrame, products: DataFrame, size: int) -> DataFrame:
+    """(order_id, page, pages, items): each order's items cut into pages of `size`, which are numbered from 1.
+
+    No task holds a whole order, so an order may have any number of lines.
+    """
+    named = _named(lines, products)
+    numbered = KeyOrder(["order_id"], ["order_detail_id"]).with_running_sum(named.withColumn("one", F.lit(1)), "one")
+    pages = {"page": F.expr(f"(running - 1) div {size} + 1"), "pages": F.expr(f"(total - 1) div {size} + 1")}
+    return numbered.withColumns(pages).groupBy("order_id", *pages).agg(_items(named))
+
+
+def _named(lines: DataFrame, products: DataFrame) -> DataFrame:
+    names = products.selectExpr("product_id", "name AS product_name")
+    return sliced_join(lines.where(F.isnotnull("order_id")), names, ["product_id"], ["order_detail_id"])
+
+
+def _items(lines: DataFrame) -> Column:
+    """Aggregates lines to an array by rising id. An item has those of the `ITEM_FIELDS` that the lines bring."""
+    item = F.struct(*[name for name in ITEM_FIELDS if name in lines.columns])
+    return F.sort_array(F.collect_list(item)).alias("items")

@@ -24,6 +24,7 @@ OUTCOMES = (*LABELS.values(), "skipped")
 
 LABEL = "CASE op " + " ".join(f"WHEN '{op}' THEN '{label}'" for op, label in LABELS.items()) + " END"
 IS_CHANGE = "message_class IN ('upsert', 'delete')"
+HAS_KEY = "message_class IN ('read', 'upsert', 'delete')"
 IS_REJECTED = "message_class IN ('corrupt', 'unrecognised', 'keyless')"
 SOURCE_SCHEMA = "source struct<ts_ms: string, lsn: string, txId: string>"
 
@@ -95,7 +96,7 @@ def decode_operation(messages: DataFrame, spec: TableSpec, op: str, *, with_sour
 
 def changes(decoded: DataFrame, *, with_reads: bool = False) -> DataFrame:
     """The decoded upserts and deletes, and on request the reads of rows that existed when capture began."""
-    return decoded.where(f"{IS_CHANGE} OR message_class = 'read'" if with_reads else IS_CHANGE)
+    return decoded.where(HAS_KEY if with_reads else IS_CHANGE)
 
 
 def upserts(decoded: DataFrame) -> DataFrame:

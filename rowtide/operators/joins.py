@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is cut into one slice per this many rows, and into MAX_SLICES at most.
-ROWS_PER_SLICE = 20_000
+ROWS_PER_SLICE = 5_000
 MAX_SLICES = 10_000
 
 # The list of sliced keys is broadcast, so its length is bounded. A key that misses the list has under

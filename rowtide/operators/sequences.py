@@ -29,7 +29,7 @@ class KeyOrder:
     A block spans 2 ** `block_bits` values of that integer.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str] = LOG_ORDER, block_bits: int = 15):
+    def __init__(self, keys: Sequence[str], order: Sequence[str] = LOG_ORDER, block_bits: int = 12):
         self.keys = list(keys)
         self.order = list(order)
         self.block_bits = block_bits
@@ -183,7 +183,8 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     This is how exact quantiles are found without holding a group's values in one task.
     """
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    return KeyOrder(keys, [value]).with_running_sum(counts, "count")
+    # Measured values lie much further apart than offsets, so their blocks are wider.
+    return KeyOrder(keys, [value], block_bits=20).with_running_sum(counts, "count")
 
 
 def value_at(value: str, position: str) -> Column:

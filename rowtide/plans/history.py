@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.money import or_zero, to_cents
 from rowtide.functions.times import MILLISECOND, elapsed, utc_date
-from rowtide.operators.envelopes import MESSAGE_ID, decode_operation, images, upserts
+from rowtide.operators.envelopes import MESSAGE_ID, images, upserts
 from rowtide.operators.joins import sliced_join, union_all
 from rowtide.operators.replay import first_in_log, last_in_log
 from rowtide.operators.sequences import KeyOrder, value_at, value_ranks
@@ -105,7 +105,7 @@ def line_price_at_sale(spark: SparkSession, setup: Setup) -> DataFrame:
     shop = Shop(spark, setup)
     moment = F.unix_millis("commit_time").alias("moment")
     sales = materialize(
-        decode_operation(shop.messages(LINES), LINES, "c", with_source=True)
+        shop.inserts(LINES, with_source=True)
         .groupBy(F.col("_id").alias("order_detail_id"))
         .agg(first_in_log("image.product_id", "commit_time", "image.unit_price").alias("first"))
         .select("order_detail_id", "first.*")

@@ -122,7 +122,7 @@ def compact_topic_archive(spark: SparkSession, setup: Setup) -> DataFrame:
     shop = Shop(spark, setup)
     raw = ("msg_key", "msg_value", "topic", "log_ts")
     kept = (
-        shop.changes(PRODUCTS.only())
+        changes(decode(shop.messages(PRODUCTS), PRODUCTS.only()))
         .groupBy("_id")
         .agg(
             last_in_log(*raw, where=~is_deleted()).alias("upsert"),
@@ -163,6 +163,6 @@ def _built(shop: Shop, spec: TableSpec, with_quarantine: bool = False) -> Collec
     collection = shop.collection(spec)
     if not collection.records.version:
         if with_quarantine:
-            shop.quarantine(spec).admit(shop.decoded(collection.spec.only()))
+            shop.quarantine(spec).admit(decode(shop.messages(spec), collection.spec.only()))
         collection.load(shop.snapshot(collection.spec), shop.changes(collection.spec))
     return collection

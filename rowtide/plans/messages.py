@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import MILLISECOND, MINUTE, elapsed, floor_div, instant, period_start
-from rowtide.operators.envelopes import MESSAGE_ID, encode
+from rowtide.operators.envelopes import HAS_KEY, MESSAGE_ID, decode, encode
 from rowtide.operators.joins import union_all
 from rowtide.operators.replay import first_in_log, last_in_log
 from rowtide.settings import Setup
@@ -21,7 +21,8 @@ from rowtide.tables import LINES, ORDERS, PRODUCTS, TABLES, TableSpec
 def decode_envelopes(spark: SparkSession, setup: Setup, table: str) -> DataFrame:
     """Turns each message of a table into a typed envelope. Tombstones and corrupt ones keep only their position."""
     shop = Shop(spark, setup)
-    decoded = shop.decoded(shop.table(table), with_source=True)
+    spec = shop.table(table)
+    decoded = decode(shop.messages(spec), spec, with_source=True)
     envelope = F.struct("before", "after", "op", "cdc_time", "commit_time", "lsn", "tx_id")
     readable = F.when(~F.col("message_class").isin("tombstone", "corrupt"), envelope)
     return decoded.select(*MESSAGE_ID, readable.alias("envelope")).distinct().select(*MESSAGE_ID, "envelope.*")
@@ -62,7 +63,7 @@ def snapshots_as_messages(
 def classify_messages(spark: SparkSession, setup: Setup) -> DataFrame:
     """Says for every message whether it can be applied, to which key, and if it cannot, why."""
     shop = Shop(spark, setup)
-    key = F.when(F.col("message_class").isin("read", "upsert", "delete"), F.col("_id")).alias("_id")
+    key = F.when(F.expr(HAS_KEY), F.col("_id")).alias("_id")
     return shop.per_table(lambda spec: shop.decoded(spec.only()).select(*MESSAGE_ID, "message_class", key)).distinct()
 
 

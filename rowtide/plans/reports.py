@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.contacts import known_phone
 from rowtide.functions.money import line_amount, or_zero, rounded_total
 from rowtide.functions.times import calendar_levels, utc_date, utc_month
-from rowtide.operators.documents import with_items
+from rowtide.operators.documents import item_pages, with_items
 from rowtide.operators.joins import union_all
 from rowtide.operators.totals import lines_of, with_line_totals
 from rowtide.settings import Setup
@@ -25,6 +25,18 @@ def order_documents(spark: SparkSession, setup: Setup) -> DataFrame:
     return shop.publish("order_documents", documents)
 
 
+def order_item_pages(spark: SparkSession, setup: Setup, items_per_page: int = 20) -> DataFrame:
+    """Stores each live order's lines in pages, for orders that outgrow one document or one screen.
+
+    Joined in turn, an order's pages give the items of its document. An order without lines has no page.
+    """
+    if items_per_page < 1:
+        raise ValueError(f"a page holds at least one item, not {items_per_page}")
+    shop = Shop(spark, setup)
+    pages = item_pages(shop.live(LINES), shop.current(PRODUCTS.only("name")), items_per_page)
+    return shop.publish("order_item_pages", pages.join(shop.live(ORDERS.only()), "order_id", "left_semi"))
+
+
 def order_totals(spark: SparkSession, setup: Setup) -> DataFrame:
     """What each live order is worth before and after discounts."""
     shop = Shop(spark, setup)

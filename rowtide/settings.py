@@ -27,6 +27,7 @@ class Settings:
     * `peek`: a streaming job starts no stream and writes nothing, but returns what is stored. That is how the result
       of a running service is read.
     * `read_from_store`: reports read the stored collections instead of replaying the topics over the snapshots.
+    * `read_decoded`: batch jobs read the decoded log that `decode_topics` keeps, instead of parsing the topics.
     * `tables`: the captured tables, which are loaded, replicated, audited and monitored together.
     * `extra_fields`: per table, the names and types of source columns to replicate besides the declared ones.
     """
@@ -39,6 +40,7 @@ class Settings:
     trigger_interval: str = "10 seconds"
     peek: bool = False
     read_from_store: bool = False
+    read_decoded: bool = False
     tables: tuple[TableSpec, ...] = TABLES
     extra_fields: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 

@@ -10,12 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelopes import LOG_ORDER, changes, decode
+from rowtide.operators.envelopes import LOG_ORDER, changes, decode, decode_operation
 from rowtide.operators.joins import union_all
 from rowtide.operators.replay import after_snapshot, live, live_rows, replay, table_columns
 from rowtide.settings import Settings, Setup
 from rowtide.sources.snapshots import conform
 from rowtide.store.collection import Collection
+from rowtide.store.decoded import DecodedLog
 from rowtide.store.quarantine import Quarantine
 from rowtide.store.scratch import scratch_folder
 from rowtide.store.versions import VersionedTable
@@ -60,7 +61,18 @@ class Shop:
         return self._spread(stream, spec) if self.settings.drain else stream
 
     def decoded(self, spec: TableSpec, *, with_source: bool = False) -> DataFrame:
-        return decode(self.messages(spec), spec, with_source=with_source)
+        """The topic's messages with the columns of a `DecodedLog`, read from that or parsed now. Some may repeat."""
+        if not self.settings.read_decoded:
+            return decode(self.messages(spec), spec, with_source=with_source)
+        log = self.decoded_log(spec)
+        if not log.exists():
+            raise FileNotFoundError(f"no decoded log is stored at {log.path}")
+        return log.read()
+
+    def inserts(self, spec: TableSpec, *, with_source: bool = False) -> DataFrame:
+        if self.settings.read_decoded:
+            return self.changes(spec).where("op = 'c'")
+        return decode_operation(self.messages(spec), spec, "c", with_source=with_source)
 
     def changes(self, spec: TableSpec, *, with_source: bool = False, with_reads: bool = False) -> DataFrame:
         return changes(self.decoded(spec, with_source=with_source), with_reads=with_reads)
@@ -88,9 +100,14 @@ class Shop:
 
     def collection(self, spec: TableSpec, folder: str = "collections", order: Sequence[str] = LOG_ORDER) -> Collection:
         """The table's stored collection, with any extra fields that the settings declare."""
-        extra = self.settings.extra_fields.get(spec.name, {})
-        wide = spec.widened(*[Field(name, sql_type) for name, sql_type in extra.items()])
-        return Collection(self.spark, f"{self.store}/{folder}/{spec.name}", wide, self.settings.mirror, order)
+        path = f"{self.store}/{folder}/{spec.name}"
+        return Collection(self.spark, path, self.with_extra_fields(spec), self.settings.mirror, order)
+
+    def with_extra_fields(self, spec: TableSpec) -> TableSpec:
+        return spec.widened(*[Field(*declared) for declared in self.settings.extra_fields.get(spec.name, {}).items()])
+
+    def decoded_log(self, spec: TableSpec) -> DecodedLog:
+        return DecodedLog(self.spark, f"{self.store}/decoded/{spec.name}", spec)
 
     def quarantine(self, spec: TableSpec) -> Quarantine:
         return Quarantine(self.spark, f"{self.store}/quarantine/{spec.name}")

@@ -41,7 +41,7 @@ class Feed:
 
     def append(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Stores the rows that the feed lacks, after passing them through `enrich`. A retry adds nothing twice."""
-        if not files.exists(self.spark, self._folder(1)):
+        if not self.exists():
             self._write(enrich(rows.distinct()), 1)
             return
         segment = self._open_segment()
@@ -51,6 +51,9 @@ class Feed:
             fresh = rows.distinct().join(seen, list(MESSAGE_ID), "left_anti").select(*rows.columns)
             self._write(enrich(fresh), segment)
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self._folder(1))
+
     def read(self) -> DataFrame:
         return self._scan("*")
 

@@ -82,6 +82,21 @@ def dead_letter_messages(spark: SparkSession, setup: Setup) -> DataFrame:
     return shop.per_table(lambda spec: shop.quarantine(spec).held())
 
 
+def decode_topics(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Parses every message once, as it arrives, into a typed log that batch jobs can read instead of the topics.
+
+    Returns the logs of all tables, in the columns that they share.
+    """
+    shop = Shop(spark, setup)
+
+    def decoding(spec: TableSpec) -> Flow:
+        log = shop.decoded_log(spec)
+        return Flow(decode(shop.stream(spec), spec, with_source=True), lambda batch, _: log.admit(batch), log.checkpoint)
+
+    run(shop, *[decoding(shop.with_extra_fields(spec)) for spec in shop.tables])
+    return shop.per_table(lambda spec: shop.decoded_log(spec).read().drop("msg_key", "image"))
+
+
 def stream_dedup_changes(spark: SparkSession, setup: Setup) -> DataFrame:
     """Turns the at-least-once order topic into a stored feed with each source change once.
 

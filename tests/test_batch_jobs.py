@@ -1,5 +1,6 @@
 """Every batch job that has an exact result, against its SQL definition."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -12,6 +13,7 @@ from rowtide.operators.envelopes import changes, decode
 from rowtide.plans import delivery, loading, maintenance, messages, reports, states
 from rowtide.sources.snapshots import ParquetSnapshots
 from rowtide.sources.topics import ParquetTopics
+from rowtide.streaming.feeds import decode_topics
 from tests.comparison import assert_same, assert_same_on_all, run_sql
 from tests.shop_data import ShopData, envelope, message, unruly_shop
 
@@ -26,6 +28,35 @@ def test_job_returns_what_its_definition_states(spark, sample, unruly, empty, na
     assert_same_on_all([sample, unruly, empty], partial(JOBS[name], spark), definition)
 
 
+@pytest.fixture(scope="module")
+def decoded_store(spark, unruly, tmp_path_factory) -> str:
+    store = str(tmp_path_factory.mktemp("decoded"))
+    decode_topics(spark, Settings(ParquetSnapshots(str(unruly)), ParquetTopics(str(unruly), files_per_batch=1), store))
+    return store
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "apply_orders_by_lsn",
+        "archive_line_changes",
+        "line_price_at_sale",
+        "order_version_history",
+        "products_as_of",
+        "reconcile_snapshots_with_topics",
+        "source_transactions",
+        "tombstone_audit",
+        "validate_change_constraints",
+        "orphan_order_details",
+    ],
+)
+def test_the_decoded_log_stands_in_for_the_topics(spark, unruly, empty, decoded_store, name):
+    settings = Settings(ParquetSnapshots(str(unruly)), ParquetTopics(str(empty)), decoded_store, read_decoded=True)
+    assert_same(JOBS[name](spark, settings), run_sql(unruly, sql_definition(BATCH, name)))
+    with pytest.raises(FileNotFoundError):
+        JOBS[name](spark, replace(settings, store=str(empty)))
+
+
 def test_a_first_load_replaces_what_was_there(spark, sample, unruly, tmp_path):
     maintenance.compact_collections(spark, Settings.for_folder(sample, store=str(tmp_path)))
     settings = Settings.for_folder(unruly, store=str(tmp_path))
