@@ -53,12 +53,12 @@ class Shop:
 
     def messages(self, spec: TableSpec) -> DataFrame:
         """The topic in enough tasks for the costly work of parsing it."""
-        return self._spread(self.topic(spec), spec)
+        return self.settings.topics.spread(self.topic(spec), spec)
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The topic as a stream, from its earliest message."""
         stream = self.settings.topics.stream(self.spark, spec)
-        return self._spread(stream, spec) if self.settings.drain else stream
+        return self.settings.topics.spread(stream, spec) if self.settings.drain else stream
 
     def decoded(self, spec: TableSpec, *, with_source: bool = False) -> DataFrame:
         """The topic's messages with the columns of a `DecodedLog`, read from that or parsed now. Some may repeat."""
@@ -142,12 +142,6 @@ class Shop:
             raise FileNotFoundError(f"no collection is stored at {collection.records.path}")
         return collection.rows()
 
-    def _spread(self, messages: DataFrame, spec: TableSpec) -> DataFrame:
-        """Deals a small topic out to all cores. Any other is parsed where it is read, and never shuffled raw."""
-        if self.settings.topics.is_small(self.spark, spec):
-            return messages.repartition(self.spark.sparkContext.defaultParallelism)
-        return messages
-
 
 def per_collection(rows_of: Callable[[TableSpec], DataFrame], tables: Sequence[TableSpec]) -> DataFrame:
     """The rows of several tables in one frame, whose first column `collection` names the table."""

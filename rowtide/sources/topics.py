@@ -18,8 +18,8 @@ MESSAGE_SCHEMA = (
 # A table's topic is named `<prefix>.<table>`.
 TOPIC_PREFIX = "ecommerce.public"
 
-# Spark scans an archive with fewer bytes and fewer files than this in a handful of tasks.
-SMALL_ARCHIVE_BYTES = 16 * 1024**2
+# Spark scans an archive with fewer bytes and fewer files than this in three tasks at most.
+SMALL_ARCHIVE_BYTES = 12 * 1024**2
 SMALL_ARCHIVE_FILES = 4
 
 
@@ -35,7 +35,7 @@ class ParquetTopics:
     bytes_per_batch: int = 256 * 1024**3
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self.path}/{spec.name}_topic.parquet")
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self._archive(spec))
 
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
@@ -48,10 +48,19 @@ class ParquetTopics:
         # The braces make the path a pattern; a plain path would have to be a folder.
         return reader.parquet(f"{self.path}/{{{spec.name}_topic.parquet}}")
 
-    def is_small(self, spark: SparkSession, spec: TableSpec) -> bool:
-        """Whether a scan would leave most cores idle, although compressed messages are a lot of text to parse."""
-        sizes = list(islice(files.file_sizes(spark, f"{self.path}/{spec.name}_topic.parquet"), SMALL_ARCHIVE_FILES))
-        return 0 < len(sizes) < SMALL_ARCHIVE_FILES and sum(sizes) < SMALL_ARCHIVE_BYTES
+    def spread(self, messages: DataFrame, spec: TableSpec) -> DataFrame:
+        """Deals a small archive's messages out to all cores for parsing. A larger one is parsed where it is read.
+
+        They go by their place in the file, which is even however often one message repeats and needs no sorting.
+        """
+        spark = messages.sparkSession
+        sizes = list(islice(files.file_sizes(spark, self._archive(spec)), SMALL_ARCHIVE_FILES))
+        if 0 < len(sizes) < SMALL_ARCHIVE_FILES and sum(sizes) < SMALL_ARCHIVE_BYTES:
+            return messages.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
+        return messages
+
+    def _archive(self, spec: TableSpec) -> str:
+        return f"{self.path}/{spec.name}_topic.parquet"
 
 
 @dataclass(frozen=True)
@@ -71,9 +80,9 @@ class KafkaTopics:
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         return self._load(spark.readStream.option("maxOffsetsPerTrigger", 500_000_000), spec)
 
-    def is_small(self, spark: SparkSession, spec: TableSpec) -> bool:
-        """Never: the source itself cuts offset ranges into as many tasks as it is asked for."""
-        return False
+    def spread(self, messages: DataFrame, spec: TableSpec) -> DataFrame:
+        """The messages as they are, since the source itself cuts offset ranges into tasks."""
+        return messages
 
     def _load(self, reader: DataFrameReader | DataStreamReader, spec: TableSpec) -> DataFrame:
         defaults = {
