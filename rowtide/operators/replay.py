@@ -6,6 +6,7 @@ idempotent, commutative and associative, so repeated deliveries, late messages a
 the outcome, and a busy key is reduced inside every task before anything is shuffled.
 
 Two positions are needed because a late upsert may be newer than the stored row but older than the stored delete.
+A *sticky* field, a long text that updates may leave out, has a third: `sent_<field>`, its latest real value.
 """
 
 from __future__ import annotations
@@ -24,26 +25,36 @@ LSN_ORDER = ("lsn", *LOG_ORDER)
 # The columns of a decoded change that replay needs.
 CHANGE_COLUMNS = ("_id", "op", *LOG_ORDER, "image", "cdc_changed", "cdc_time")
 
+# What an update carries in place of a long value that it left alone.
+UNSENT_VALUE = "__unavailable_value"
+
 _POSITION_TYPES = {"lsn": "bigint", "log_offset": "bigint", "log_partition": "int"}
 
 
-def record_schema(spec: TableSpec, order: Sequence[str] = LOG_ORDER) -> str:
+def record_schema(spec: TableSpec, order: Sequence[str] = LOG_ORDER, sticky: Sequence[str] = ()) -> str:
     position = ", ".join(f"{name} {_POSITION_TYPES[name]}" for name in order)
-    return (
-        f"_id {spec.field(spec.key).type}, "
-        f"last_image struct<{position}, image struct<{spec.schema}>>, "
-        f"last_change struct<{position}, cdc_changed string, cdc_time timestamp>"
-    )
+    columns = [
+        f"_id {spec.field(spec.key).type}",
+        f"last_image struct<{position}, image struct<{spec.schema}>>",
+        f"last_change struct<{position}, cdc_changed string, cdc_time timestamp>",
+        *[f"sent_{name} struct<{position}, {name} string>" for name in sticky],
+    ]
+    return ", ".join(columns)
 
 
-def change_records(changes: DataFrame, order: Sequence[str] = LOG_ORDER, **extra: Column) -> DataFrame:
+def change_records(changes: DataFrame, order: Sequence[str] = LOG_ORDER, sticky: Sequence[str] = ()) -> DataFrame:
     """One record per decoded change. A read leaves no label and no time, like a snapshot row."""
     position = ", ".join(order)
-    return changes.select(
+
+    def sent(name: str) -> str:
+        left_out = f"op = 'd' OR op != 'r' AND image.{name} <=> '{UNSENT_VALUE}'"
+        return f"IF({left_out}, NULL, struct({position}, image.{name})) AS sent_{name}"
+
+    return changes.selectExpr(
         "_id",
-        F.expr(f"IF(op = 'd', NULL, struct({position}, image)) AS last_image"),
-        F.expr(f"struct({position}, cdc_changed, IF(op = 'r', NULL, cdc_time) AS cdc_time) AS last_change"),
-        *[value.alias(name) for name, value in extra.items()],
+        f"IF(op = 'd', NULL, struct({position}, image)) AS last_image",
+        f"struct({position}, cdc_changed, IF(op = 'r', NULL, cdc_time) AS cdc_time) AS last_change",
+        *map(sent, sticky),
     )
 
 
@@ -72,11 +83,12 @@ def merge_records(records: DataFrame) -> DataFrame:
     return records.groupBy("_id").agg(*[F.max(name).alias(name) for name in records.columns if name != "_id"])
 
 
-def current_rows(records: DataFrame, *extra: Column | str) -> DataFrame:
+def current_rows(records: DataFrame, *extra: Column | str, sticky: Sequence[str] = ()) -> DataFrame:
     """Merged records as readers see them. A key that was only ever deleted has no row."""
-    return records.where("last_image IS NOT NULL").select(
-        "_id", "last_image.image.*", "last_change.cdc_changed", "last_change.cdc_time", *extra
-    )
+    declared = records.schema["last_image"].dataType["image"].dataType.names
+    fields = [f"sent_{name}.{name}" if name in sticky else f"last_image.image.{name}" for name in declared]
+    stamps = ["last_change.cdc_changed", "last_change.cdc_time"]
+    return records.where("last_image IS NOT NULL").select("_id", *fields, *stamps, *extra)
 
 
 def replay(changes: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.money import or_zero, to_cents
+from rowtide.functions.money import line_amount, or_zero, rounded_total, to_cents
 from rowtide.functions.times import MILLISECOND, elapsed, utc_date
-from rowtide.operators.envelopes import MESSAGE_ID, images, upserts
+from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, images, upserts
 from rowtide.operators.joins import sliced_join, union_all
 from rowtide.operators.replay import first_in_log, last_in_log
 from rowtide.operators.sequences import KeyOrder, value_at, value_ranks
@@ -17,24 +17,30 @@ from rowtide.store.scratch import materialize
 from rowtide.tables import LINES, ORDERS, PRODUCTS
 
 
-def order_version_history(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Stores every version of every order with its period of validity.
+def version_history(spark: SparkSession, setup: Setup, table: str) -> DataFrame:
+    """Stores every version of every row of a table with its period of validity.
 
     Reads, upserts and deletes each make a version; a delete repeats the fields of the version before it.
     """
     shop = Shop(spark, setup)
-    messages = shop.changes(ORDERS, with_reads=True).select(*MESSAGE_ID, "_id", "image", "cdc_changed", "cdc_time")
+    spec = shop.table(table)
+    messages = shop.changes(spec, with_reads=True).select(*MESSAGE_ID, "_id", "image", "cdc_changed", "cdc_time")
     versions = KeyOrder(["_id"]).versions(messages.distinct(), state="image", time="cdc_time")
     history = versions.select(
-        "image.order_id",
+        f"image.{spec.key}",
         F.col("version").cast("int"),
-        *[f"image.{name}" for name in ORDERS.attributes],
+        *[f"image.{name}" for name in spec.attributes],
         "cdc_changed",
         F.col("cdc_time").alias("valid_from"),
         F.col("next_time").alias("valid_to"),
         "is_latest",
     )
-    return shop.publish("order_versions", history)
+    return shop.publish(f"{table}_versions", history)
+
+
+def order_version_history(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Stores every version of every order with its period of validity, which the overwriting read model loses."""
+    return version_history(spark, setup, ORDERS.name)
 
 
 def order_field_changes(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -96,6 +102,29 @@ def daily_stock_movements(spark: SparkSession, setup: Setup) -> DataFrame:
     )
 
 
+def daily_revenue_bridge(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Explains day by day how the value of all live lines got from the snapshot's to the present one.
+
+    A change moves the value by its line's new amount minus the one before. That is `added` if it makes a line live,
+    `removed` if it deletes one, and else `amended`. Each figure is summed exactly and rounded on its own.
+    """
+    history = Shop(spark, setup).history(LINES.only("unit_price", "quantity", "discount")).select("*", "image.*")
+    worth = F.when(F.isnotnull("image"), or_zero(line_amount())).alias("worth")
+    states = history.select("_id", *LOG_ORDER, utc_date("log_ts").alias("log_date"), worth).distinct()
+    # Snapshot rows have no offset, and come before every message.
+    states = states.withColumn("log_offset", F.coalesce("log_offset", F.lit(-(2**63))))
+    movement = or_zero("worth") - or_zero("previous")
+    kind = F.when(F.isnull("worth"), "removed").when(F.isnull("previous"), "added").otherwise("amended")
+    sums = {name: F.sum(F.when(kind == name, movement)) for name in ("added", "amended", "removed")}
+    return (
+        KeyOrder(["_id"])
+        .with_previous(states, "worth")
+        .where(F.isnotnull("log_date"))
+        .groupBy("log_date")
+        .agg(*[rounded_total(total).alias(name) for name, total in (sums | {"net": F.sum(movement)}).items()])
+    )
+
+
 def line_price_at_sale(spark: SparkSession, setup: Setup) -> DataFrame:
     """Compares the price charged on each new order line with the list price in force when it was committed.
 

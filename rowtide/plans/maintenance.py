@@ -66,16 +66,16 @@ def purge_soft_deleted(spark: SparkSession, setup: Setup, deleted_before: str =
 
 
 def redrive_dead_letters(
-    spark: SparkSession, setup: Setup, unquote: Sequence[str] = ("price", "stock_quantity")
+    spark: SparkSession, setup: Setup, table: str = PRODUCTS.name, unquote: Sequence[str] = ("price", "stock_quantity")
 ) -> DataFrame:
-    """Repairs quarantined product messages where that is safe, and applies them at their original position.
+    """Repairs a table's quarantined messages where that is safe, and applies them at their original position.
 
     Wrapped envelopes are unwrapped and quoted digits in the `unquote` fields become numbers; whatever is still
-    unusable stays in quarantine. Returns the products, each with its number of repaired changes.
+    unusable stays in quarantine. Returns the rows, each with its number of repaired changes.
     """
     shop = Shop(spark, setup)
-    quarantine = shop.quarantine(PRODUCTS)
-    collection = _built(shop, PRODUCTS, with_quarantine=True)
+    quarantine = shop.quarantine(shop.table(table))
+    collection = _built(shop, shop.table(table), with_quarantine=True)
     held = quarantine.held().where(F.col("reason") != "keyless")
     mended = changes(decode(repair(held, collection.spec, unquote), collection.spec))
     repaired = materialize(mended.select(*CHANGE_COLUMNS))
@@ -114,15 +114,16 @@ def repair_lost_deletes(spark: SparkSession, setup: Setup) -> DataFrame:
     return _healed(shop, shop.tables, missed).selectExpr("collection", "_id", *MESSAGE_ID, "cdc_time AS deleted_at")
 
 
-def compact_topic_archive(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Stores the fewest raw product messages from which the collection can be rebuilt.
+def compact_topic_archive(spark: SparkSession, setup: Setup, table: str = PRODUCTS.name) -> DataFrame:
+    """Stores the fewest raw messages from which a table's collection can be rebuilt.
 
     These are each key's last upsert and, if that was followed by a delete or never came, its last delete.
     """
     shop = Shop(spark, setup)
+    spec = shop.table(table)
     raw = ("msg_key", "msg_value", "topic", "log_ts")
     kept = (
-        changes(decode(shop.messages(PRODUCTS), PRODUCTS.only()))
+        changes(decode(shop.messages(spec), spec.only()))
         .groupBy("_id")
         .agg(
             last_in_log(*raw, where=~is_deleted()).alias("upsert"),
@@ -130,7 +131,7 @@ def compact_topic_archive(spark: SparkSession, setup: Setup) -> DataFrame:
         )
         .selectExpr("inline(array_compact(array(upsert, IF(removal < upsert, NULL, removal))))")
     )
-    return shop.publish("products_topic_compacted", kept.select(*shop.topic(PRODUCTS).columns))
+    return shop.publish(f"{table}_topic_compacted", kept.select(*shop.topic(spec).columns))
 
 
 def superseded_folders(spark: SparkSession, setup: Setup) -> DataFrame:

@@ -13,6 +13,7 @@ from rowtide.operators.envelopes import LOG_ORDER
 from rowtide.operators.joins import union_all
 from rowtide.operators.replay import (
     LSN_ORDER,
+    UNSENT_VALUE,
     after_snapshot,
     change_records,
     current_rows,
@@ -29,9 +30,6 @@ from rowtide.shop import Shop
 from rowtide.store.scratch import materialize_measured
 from rowtide.tables import LINES, ORDERS, PRODUCTS, TableSpec
 
-# What an update carries in place of a long value that it left alone.
-UNSENT_VALUE = "__unavailable_value"
-
 
 def live_orders(spark: SparkSession, setup: Setup) -> DataFrame:
     """The orders that exist now, whatever their status: the current rows without the soft-deleted ones."""
@@ -45,24 +43,18 @@ def apply_orders_by_lsn(spark: SparkSession, setup: Setup) -> DataFrame:
 
 def fill_unsent_descriptions(spark: SparkSession, setup: Setup) -> DataFrame:
     """The current products, keeping the last real description where an update carried only a placeholder."""
-    history = Shop(spark, setup).history(PRODUCTS)
-    unsent = (F.col("op") != "r") & F.col("image.description").eqNullSafe(UNSENT_VALUE)
-    described = F.when(F.isnotnull("image") & ~unsent, F.struct(*LOG_ORDER, "image.description"))
-    records = merge_records(change_records(history, described=described))
+    sticky = ["description"]
+    records = merge_records(change_records(Shop(spark, setup).history(PRODUCTS), sticky=sticky))
     from_upsert = F.isnotnull("last_image.log_offset")
     carried_over = from_upsert & F.col("last_image.image.description").eqNullSafe(UNSENT_VALUE)
-    rows = current_rows(records, "described", carried_over.alias("carried_over"))
-    return rows.withColumn("description", F.col("described.description")).drop("described")
+    return current_rows(records, carried_over.alias("carried_over"), sticky=sticky)
 
 
-def products_as_of(
-    spark: SparkSession,
-    setup: Setup,
-    moments: Sequence[str] = ("2025-04-01", "2025-04-15", "2025-05-01", "2025-05-15"),
-) -> DataFrame:
-    """Restores the live catalogue as it stood just before each moment, going by the changes' capture times."""
+def rows_as_of(spark: SparkSession, setup: Setup, table: str, moments: Sequence[str]) -> DataFrame:
+    """Restores a table's live rows as they stood just before each moment, going by the changes' capture times."""
+    shop = Shop(spark, setup)
     times = [instant(moment) for moment in sorted(moments, key=parse_instant)]
-    states = states_before(Shop(spark, setup).history(PRODUCTS), "cdc_time", times)
+    states = states_before(shop.history(shop.table(table)), "cdc_time", times)
     return (
         states.select(F.posexplode("states").alias("index", "state"))
         .where(F.isnotnull("state"))
@@ -70,6 +62,15 @@ def products_as_of(
     )
 
 
+def products_as_of(
+    spark: SparkSession,
+    setup: Setup,
+    moments: Sequence[str] = ("2025-04-01", "2025-04-15", "2025-05-01", "2025-05-15"),
+) -> DataFrame:
+    """Restores the live catalogue as it stood just before each moment."""
+    return rows_as_of(spark, setup, PRODUCTS.name, moments)
+
+
 def order_net_changes(
     spark: SparkSession, setup: Setup, since: str = "2025-04-01", until: str = "2025-05-01"
 ) -> DataFrame:

@@ -98,10 +98,12 @@ class Shop:
             raise ValueError("a service needs a store, where restarts and readers find what it has written")
         return self.settings.store or scratch_folder(self.spark)
 
-    def collection(self, spec: TableSpec, folder: str = "collections", order: Sequence[str] = LOG_ORDER) -> Collection:
+    def collection(
+        self, spec: TableSpec, folder: str = "collections", order: Sequence[str] = LOG_ORDER, sticky: Sequence[str] = ()
+    ) -> Collection:
         """The table's stored collection, with any extra fields that the settings declare."""
         path = f"{self.store}/{folder}/{spec.name}"
-        return Collection(self.spark, path, self.with_extra_fields(spec), self.settings.mirror, order)
+        return Collection(self.spark, path, self.with_extra_fields(spec), self.settings.mirror, order, sticky)
 
     def with_extra_fields(self, spec: TableSpec) -> TableSpec:
         return spec.widened(*[Field(*declared) for declared in self.settings.extra_fields.get(spec.name, {}).items()])

@@ -27,6 +27,7 @@ class Collection:
     """Current rows keyed by `_id`, the primary key, kept by upserts and soft deletes.
 
     Changes may be applied in any order and any number of times: their positions, the columns in `order`, decide.
+    A `sticky` field keeps its last real value when an update carries only a placeholder for it.
     """
 
     def __init__(
@@ -36,10 +37,12 @@ class Collection:
         spec: TableSpec,
         mirror: MongoMirror | None = None,
         order: Sequence[str] = LOG_ORDER,
+        sticky: Sequence[str] = (),
     ):
         self.spec = spec
         self.order = order
-        self.records = KeyedTable(spark, path, record_schema(spec, order), ["_id"])
+        self.sticky = sticky
+        self.records = KeyedTable(spark, path, record_schema(spec, order, sticky), ["_id"])
         self.mirror = mirror
 
     @property
@@ -53,22 +56,22 @@ class Collection:
 
     def load(self, snapshot: DataFrame, changes: DataFrame | None = None) -> None:
         """Replaces the content by the snapshot's rows, without a shuffle, or by their state after `changes`."""
-        records = change_records(snapshot_as_reads(snapshot, self.spec), self.order)
+        records = self._records(snapshot_as_reads(snapshot, self.spec))
         if changes is not None:
-            records = merge_records(records.unionByName(change_records(changes, self.order)))
+            records = merge_records(records.unionByName(self._records(changes)))
         self.records.replace(records)
         self._mirror_all()
 
-    def apply(self, changes: DataFrame, version: int | None = None) -> None:
-        """Upserts and soft-deletes decoded changes."""
+    def apply(self, changes: DataFrame, version: int | None = None, *, from_stream: bool = False) -> None:
+        """Upserts and soft-deletes decoded changes. Only a batch `from_stream` can be trusted to come in log order."""
         before = self.records.version
-        self.records.merge(change_records(changes, self.order), version or before + 1)
+        self.records.merge(self._records(changes), version or before + 1)
         if self.mirror:
-            self._mirror_batch(self.records.written_since(before))
+            self._mirror_batch(self.records.written_since(before), from_stream)
 
     def rows(self, *extra: Column | str) -> DataFrame:
         """`_id`, the table's columns, `cdc_changed` and `cdc_time`; deleted rows too."""
-        return current_rows(self.records.read(), *extra)
+        return current_rows(self.records.read(), *extra, sticky=self.sticky)
 
     def is_loaded(self) -> bool:
         return self.records.origin > 0
@@ -84,18 +87,27 @@ class Collection:
         The key and the position of its delete stay behind, so that a late, older upsert cannot revive the row.
         """
         expired = is_deleted("last_change.cdc_changed") & (F.col("last_change.cdc_time") < deleted_before)
-        kept_image = F.when(expired, None).otherwise(F.col("last_image"))
-        self.records.rewrite(lambda records: records.withColumn("last_image", kept_image))
+        content = ["last_image", *[f"sent_{name}" for name in self.sticky]]
+        kept = {name: F.when(expired, None).otherwise(F.col(name)) for name in content}
+        self.records.rewrite(lambda records: records.withColumns(kept))
         self._mirror_all()
 
+    def _records(self, changes: DataFrame) -> DataFrame:
+        return change_records(changes, self.order, self.sticky)
+
     def _mirror_all(self) -> None:
         if self.mirror:
             self.mirror.replace(self.spec.name, self.rows())
 
-    def _mirror_batch(self, written: DataFrame) -> None:
+    def _mirror_batch(self, written: DataFrame, arrived_in_turn: bool) -> None:
         """A key with a new image has its document replaced. For any other only the label and time are set."""
-        effective = written if self.mirror.in_log_order else self._held_against_stored(written)
-        self.mirror.upsert(self.spec.name, current_rows(effective))
+        if self.sticky:
+            effective = self.records.lookup(written.select("_id"))
+        elif self.mirror.in_log_order and arrived_in_turn and self.order == LOG_ORDER:
+            effective = written
+        else:
+            effective = self._held_against_stored(written)
+        self.mirror.upsert(self.spec.name, current_rows(effective, sticky=self.sticky))
         stamps = effective.where("last_image IS NULL").select("_id", "last_change.cdc_changed", "last_change.cdc_time")
         self.mirror.update(self.spec.name, stamps)
 

@@ -14,7 +14,7 @@ class MongoMirror:
 
     It gets one write per key and batch, so the order of writes within a batch cannot matter. A batch is first held
     against the stored log positions, so that a late change never overwrites a newer document. Set `in_log_order`
-    to save that scan if each row's changes arrive in order, as they do from one partition of a live topic.
+    to save streams that scan if each row's changes arrive in order, as they do from one partition of a live topic.
     """
 
     uri: str = field(repr=False)

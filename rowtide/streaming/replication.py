@@ -31,15 +31,17 @@ class Options:
       floats.
     * `by_lsn`: changes take effect in the order of the database's own log instead of the topic's, so that an
       overtaken or re-sent one never wins.
+    * `keep_unsent`: a long text keeps its last real value when an update carries only a placeholder for it.
     * `apply_reads`: the topic's initial reads are applied like upserts, which makes a first load unnecessary.
     * `quarantine`: rejected messages are stored instead of just being passed over.
     * `report`: every micro-batch gets a row in the table's `BatchLog`.
 
-    The first two change what a collection stores, so with either the collections get a folder of their own.
+    The first three change what a collection stores, so with any of them the collections get a folder of their own.
     """
 
     lenient: bool = False
     by_lsn: bool = False
+    keep_unsent: bool = False
     apply_reads: bool = False
     quarantine: bool = False
     report: bool = False
@@ -63,7 +65,7 @@ def replication_flow(shop: Shop, collection: Collection, messages: DataFrame, op
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         started_at = datetime.now(timezone.utc)
         with cached(batch) if options.quarantine or options.report else nullcontext():
-            collection.apply(changes(batch, with_reads=options.apply_reads))
+            collection.apply(changes(batch, with_reads=options.apply_reads), from_stream=True)
             if options.quarantine:
                 shop.quarantine(spec).admit(batch)
             collection.records.tidy()
@@ -127,6 +129,11 @@ def replicate_products_lenient(spark: SparkSession, setup: Setup) -> DataFrame:
     return _replicated(Shop(spark, setup), PRODUCTS, Options(lenient=True))
 
 
+def replicate_products_keeping_unsent(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Loads the products once and keeps them current, never letting a placeholder overwrite a long description."""
+    return replicate_tables(spark, setup, [PRODUCTS.name], keep_unsent=True).drop("collection")
+
+
 def bootstrap_orders_from_topic(spark: SparkSession, setup: Setup) -> DataFrame:
     """Builds the orders collection without the source database, from the topic's initial reads and its changes."""
     return _replicated(Shop(spark, setup), ORDERS, Options(apply_reads=True))
@@ -152,12 +159,14 @@ def _replicated(shop: Shop, spec: TableSpec, options: Options) -> DataFrame:
 
 
 def _collection(shop: Shop, spec: TableSpec, options: Options) -> Collection:
-    folder, order = "collections", LOG_ORDER
+    folder, order, sticky = "collections", LOG_ORDER, []
     if options.lenient:
         folder, spec = f"lenient_{folder}", spec.with_float_decimals()
     if options.by_lsn:
         folder, order = f"{folder}_by_lsn", LSN_ORDER
-    return shop.collection(spec, folder, order)
+    if options.keep_unsent:
+        folder, sticky = f"{folder}_keeping_unsent", shop.with_extra_fields(spec).long_texts
+    return shop.collection(spec, folder, order, sticky)
 
 
 def _batch_log(shop: Shop, collection: Collection) -> BatchLog:

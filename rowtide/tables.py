@@ -68,6 +68,11 @@ class TableSpec:
         """The columns other than the primary key."""
         return [name for name in self.columns if name != self.key]
 
+    @property
+    def long_texts(self) -> list[str]:
+        """The text columns without a length limit, whose values the source may leave out of an update."""
+        return [field.name for field in self.fields if field.is_text and not field.max_length]
+
     @property
     def wire_fields(self) -> tuple[Field, ...]:
         """The fields that have to be parsed from an envelope."""

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -47,3 +48,25 @@ def unruly(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> Path:
     return empty_shop().write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Calls a check with the test's parameters. Small Spark jobs leave most cores idle, so the cases overlap.
+
+    The first case of a parametrised test runs all that were selected, and each case then reports its own outcome.
+    """
+
+    def run(check) -> None:
+        if request.node not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                outcomes.update({case: pool.submit(check, **case.callspec.params) for case in cases})
+        outcomes[request.node].result()
+
+    return run

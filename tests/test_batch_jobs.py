@@ -10,7 +10,8 @@ from rowtide import LINES, ORDERS, PRODUCTS, TABLES, Settings, Shop
 from rowtide.definitions import defined_jobs, sql_definition
 from rowtide.jobs import BATCH, STREAMING, jobs_in
 from rowtide.operators.envelopes import changes, decode
-from rowtide.plans import delivery, loading, maintenance, messages, reports, states
+from rowtide.operators.replay import live_rows
+from rowtide.plans import delivery, history, loading, maintenance, messages, reports, states
 from rowtide.sources.snapshots import ParquetSnapshots
 from rowtide.sources.topics import ParquetTopics
 from rowtide.streaming.feeds import decode_topics
@@ -22,10 +23,13 @@ DEFINED = defined_jobs(BATCH)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_returns_what_its_definition_states(spark, sample, unruly, empty, name):
-    definition = sql_definition(BATCH, name)
-    assert run_sql(unruly, definition).num_rows
-    assert_same_on_all([sample, unruly, empty], partial(JOBS[name], spark), definition)
+def test_job_returns_what_its_definition_states(spark, sample, unruly, empty, side_by_side, name):
+    def check(name):
+        definition = sql_definition(BATCH, name)
+        assert run_sql(unruly, definition).num_rows
+        assert_same_on_all([sample, unruly, empty], partial(JOBS[name], spark), definition)
+
+    side_by_side(check)
 
 
 @pytest.fixture(scope="module")
@@ -50,11 +54,15 @@ def decoded_store(spark, unruly, tmp_path_factory) -> str:
         "orphan_order_details",
     ],
 )
-def test_the_decoded_log_stands_in_for_the_topics(spark, unruly, empty, decoded_store, name):
+def test_the_decoded_log_stands_in_for_the_topics(spark, unruly, empty, decoded_store, side_by_side, name):
     settings = Settings(ParquetSnapshots(str(unruly)), ParquetTopics(str(empty)), decoded_store, read_decoded=True)
-    assert_same(JOBS[name](spark, settings), run_sql(unruly, sql_definition(BATCH, name)))
-    with pytest.raises(FileNotFoundError):
-        JOBS[name](spark, replace(settings, store=str(empty)))
+
+    def check(name):
+        assert_same(JOBS[name](spark, settings), run_sql(unruly, sql_definition(BATCH, name)))
+        with pytest.raises(FileNotFoundError):
+            JOBS[name](spark, replace(settings, store=str(empty)))
+
+    side_by_side(check)
 
 
 def test_a_first_load_replaces_what_was_there(spark, sample, unruly, tmp_path):
@@ -147,6 +155,16 @@ def test_envelopes_of_any_table_can_be_decoded(spark, unruly):
     )
 
 
+def test_the_latest_versions_of_any_table_are_its_replayed_rows(spark, unruly):
+    latest = history.version_history(spark, unruly, "order_details").where("is_latest AND NOT cdc_changed <=> 'deleted'")
+    assert_same(latest.select(*LINES.columns), live_rows(Shop(spark, unruly).changes(LINES, with_reads=True), LINES))
+
+
+def test_any_table_stands_as_its_snapshot_before_the_first_change(spark, unruly):
+    restored = states.rows_as_of(spark, unruly, "orders", ["2024-01-01"])
+    assert_same(restored.select(*ORDERS.columns), Shop(spark, unruly).snapshot(ORDERS))
+
+
 def test_a_key_that_ends_in_a_delete_and_its_tombstone_is_in_order(spark, tmp_path):
     endings = {1: "cd-", 2: "cd", 3: "cu-", 4: "-", 5: "cd-c", 6: "cd--"}
     log = [(key, op) for key, ops in endings.items() for op in ops]

@@ -115,12 +115,27 @@ def test_the_mirror_ends_up_with_the_rows_of_the_collection(spark, monkeypatch,
 def test_changes_in_log_order_are_mirrored_without_reading_the_collection(spark, monkeypatch, unruly, tmp_path):
     documents = {}
     mirror_into(monkeypatch, documents, [])
-    monkeypatch.delattr(KeyedTable, "unmerged")
     mirror = MongoMirror("mongodb://mongo.example.com", "shop", in_log_order=True)
     shop = Shop(spark, Settings.for_folder(unruly, store=str(tmp_path), mirror=mirror))
     orders = shop.collection(ORDERS)
     shop.load(orders)
     early, late = "log_offset < 1500000", "log_offset >= 1500000"
-    for portion in (early, early, late):
-        orders.apply(shop.changes(ORDERS).where(portion))
-        assert documents == stored_orders(spark, shop.settings)
+    with monkeypatch.context() as patched:
+        patched.delattr(KeyedTable, "unmerged")
+        for portion in (early, early, late):
+            orders.apply(shop.changes(ORDERS).where(portion), from_stream=True)
+            assert documents == stored_orders(spark, shop.settings)
+    # A repair or a scheduled merge may bring old changes, and is checked in any case.
+    orders.apply(shop.changes(ORDERS).where(early))
+    assert documents == stored_orders(spark, shop.settings)
+
+
+@pytest.mark.parametrize("option", ["keep_unsent", "by_lsn"])
+def test_the_mirror_follows_other_rules_of_replay(spark, monkeypatch, unruly, tmp_path, option):
+    documents = {}
+    mirror_into(monkeypatch, documents, [])
+    mirror = MongoMirror("mongodb://mongo.example.com", "shop", in_log_order=True)
+    topics = ParquetTopics(str(unruly), files_per_batch=1)
+    settings = Settings(ParquetSnapshots(str(unruly)), topics, str(tmp_path), mirror)
+    rows = replicate_tables(spark, settings, ["products"], **{option: True}).drop("collection")
+    assert documents == {row._id: row.asDict() for row in rows.collect()}

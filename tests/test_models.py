@@ -137,8 +137,8 @@ def test_segments_are_tight_clusters_of_exact_profiles(spark, folder, large):
 
 
 @pytest.mark.parametrize("job", [predict_order_cancellation, forecast_product_demand, recommend_products])
-def test_the_same_input_gives_the_same_result_however_it_is_partitioned(spark, sample, job):
+def test_the_same_input_gives_the_same_result_however_it_is_partitioned(spark, sample, side_by_side, job):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", 3)
     other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    assert_same(job(spark, sample), job(other, sample))
+    side_by_side(lambda job: assert_same(job(spark, sample), job(other, sample)))

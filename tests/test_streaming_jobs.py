@@ -38,22 +38,28 @@ def forget_last_batch(store: Path) -> None:
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_returns_what_its_definition_states(spark, sample, unruly, empty, name):
-    assert_same_on_all([sample, unruly, empty], partial(JOBS[name], spark), sql_definition(STREAMING, name))
+def test_job_returns_what_its_definition_states(spark, sample, unruly, empty, side_by_side, name):
+    def check(name):
+        assert_same_on_all([sample, unruly, empty], partial(JOBS[name], spark), sql_definition(STREAMING, name))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_shuffled_batches_a_crash_and_compaction_change_nothing(spark, tmp_path, monkeypatch, name):
+def test_shuffled_batches_a_crash_and_compaction_change_nothing(spark, tmp_path, monkeypatch, side_by_side, name):
     monkeypatch.setattr(keyed, "MAX_PARTS", 2)
-    shop, folder, store = unruly_shop(), tmp_path / "shop", tmp_path / "store"
-    for portions in (range(1), range(1, PORTIONS)):
-        shop.write(folder, portions)
-        assert_same(JOBS[name](spark, file_by_file(folder, store)), run_sql(folder, sql_definition(STREAMING, name)))
-        forget_last_batch(store)
-    written = set(store.rglob("*"))
-    peeked = JOBS[name](spark, replace(file_by_file(folder, store), peek=True))
-    assert_same(peeked, run_sql(folder, sql_definition(STREAMING, name)))
-    assert set(store.rglob("*")) == written
+
+    def check(name):
+        shop, folder, store = unruly_shop(), tmp_path / name / "shop", tmp_path / name / "store"
+        for portions in (range(1), range(1, PORTIONS)):
+            expected = run_sql(shop.write(folder, portions), sql_definition(STREAMING, name))
+            assert_same(JOBS[name](spark, file_by_file(folder, store)), expected)
+            forget_last_batch(store)
+        written = set(store.rglob("*"))
+        assert_same(JOBS[name](spark, replace(file_by_file(folder, store), peek=True)), expected)
+        assert set(store.rglob("*")) == written
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", ["load_then_replicate_all", "stream_order_documents", "stream_status_counts"])
