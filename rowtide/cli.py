@@ -22,7 +22,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = jobs_in(BATCH, STREAMING)
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job, parameters = jobs[arguments.job], dict(arguments.param)
+    job = jobs[arguments.job]
+    parameters = _with_lists(job, dict(arguments.param))
     try:
         settings = _settings(arguments)
         inspect.signature(job).bind(None, settings, **parameters)
@@ -88,6 +89,13 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _with_lists(job: Job, given: dict[str, object]) -> dict[str, object]:
+    """Lets a single value stand for a list of one, where the job expects a list."""
+    declared = inspect.signature(job).parameters.values()
+    lists = {parameter.name for parameter in declared if str(parameter.annotation).startswith("Sequence")}
+    return {name: [value] if name in lists and not isinstance(value, list) else value for name, value in given.items()}
+
+
 def _settings(arguments: argparse.Namespace) -> Settings:
     settings = load_settings(arguments.config) if arguments.config else Settings.for_folder(arguments.data)
     given = {name: getattr(arguments, name) for name in ("store", "drain", "peek", "read_from_store", "read_decoded")}

@@ -45,7 +45,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
         .withColumn("share", F.col("count") / basket_count)
     )
     sightings = sliced_join(members, items, ["item"], ["basket"], "inner", counts=items, busiest=most_baskets)
-    sightings = sightings.drop("count").selectExpr("*", "CAST(array() AS array<bigint>) AS prefix", "1D AS prefix_share")
+    sightings = sightings.selectExpr("*", "CAST(array() AS array<bigint>) AS prefix", "1D AS prefix_share")
     proposed = f"bit = 0 OR bit_count(in_large & (bit - 1)) >= {min_baskets - 1}"
     levels = []
     for _ in range(2, max_size + 1):

@@ -105,5 +105,5 @@ def _offset_ranges(wanted: DataFrame) -> tuple[int, Column]:
     A busy partition's offsets run far ahead of the others', so one range for all would cover most of its history.
     """
     partitions = wanted.groupBy("log_partition").agg(F.count("*"), F.min("log_offset"), F.max("log_offset")).collect()
-    ranges = [f"log_partition = {number} AND log_offset BETWEEN {low} AND {high}" for number, _, low, high in partitions]
+    ranges = [f"log_partition = {index} AND log_offset BETWEEN {low} AND {high}" for index, _, low, high in partitions]
     return sum(count for _, count, _, _ in partitions), F.expr(" OR ".join(ranges) or "false")

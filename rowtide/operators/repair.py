@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import evaluated_once, is_clean, let, parse_object
 from rowtide.operators.envelopes import LABEL, LOG_ORDER, SOURCE_SCHEMA, envelope_schema, message_key
-from rowtide.operators.replay import CHANGE_COLUMNS, is_deleted, last_in_log, snapshot_as_reads
+from rowtide.operators.replay import is_deleted, last_in_log, snapshot_as_reads
 from rowtide.tables import Field, TableSpec
 
 _DIGITS = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -63,14 +63,14 @@ def corrections(records: DataFrame, snapshot: DataFrame, spec: TableSpec, read_a
         .withColumn("op", F.when(F.isnull("image"), "d").when(shown.isNull(), "c").otherwise("u"))
         .withColumn("log_partition", F.expr("coalesce(log_partition + 1, 0)"))
         .withColumns({"cdc_changed": F.expr(LABEL), "cdc_time": read_at})
-        .select(*CHANGE_COLUMNS)
+        .drop("last_image")
     )
 
 
 def lost_deletes(records: DataFrame, messages: DataFrame, spec: TableSpec) -> DataFrame:
     """A delete for each live row of merged records whose last change a tombstone follows.
 
-    The delete takes the position and arrival time of the key's last tombstone. Only tombstones' keys are parsed.
+    The delete takes the position and arrival time of the key's last tombstone, and any lsn from the last change.
     """
     tombstones = (
         messages.where(F.isnull("msg_value"))
@@ -82,9 +82,10 @@ def lost_deletes(records: DataFrame, messages: DataFrame, spec: TableSpec) -> Da
         records.where(~is_deleted("last_change.cdc_changed"))
         .join(tombstones, "_id")
         .where(buried > changed)
-        .selectExpr("_id", "'d' AS op", "tombstone.*", f"CAST(NULL AS struct<{spec.schema}>) AS image")
-        .withColumns({"cdc_changed": F.expr(LABEL), "cdc_time": F.col("log_ts")})
-        .select(*CHANGE_COLUMNS)
+        .selectExpr("_id", "'d' AS op", f"CAST(NULL AS struct<{spec.schema}>) AS image", "last_change.*", "tombstone")
+        .withColumns({name: F.col(f"tombstone.{name}") for name in LOG_ORDER})
+        .withColumns({"cdc_changed": F.expr(LABEL), "cdc_time": F.col("tombstone.log_ts")})
+        .drop("tombstone")
     )
 
 

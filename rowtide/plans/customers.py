@@ -145,8 +145,8 @@ def _companion_candidates(purchases: DataFrame, buyers: DataFrame, most_buyers:
         .select("product_id", "companion", (F.col("together") / (F.col("count") + _PRIOR_BUYERS)).alias("score"))
         .where(F.col("score") >= _MIN_COMPANION_SHARE)
     )
-    suggested = sliced_join(purchases, companions, ["product_id"], ["phone"], "inner", counts=buyers, busiest=most_buyers)
-    return suggested.selectExpr("phone", "companion AS product_id", "score")
+    found = sliced_join(purchases, companions, ["product_id"], ["phone"], "inner", counts=buyers, busiest=most_buyers)
+    return found.selectExpr("phone", "companion AS product_id", "score")
 
 
 def _standardised_logs(rows: DataFrame, names: list[str]) -> Column:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.money import line_amount
 from rowtide.functions.times import instant, utc_date, utc_month
-from rowtide.operators.envelopes import MESSAGE_ID
+from rowtide.operators.envelopes import MESSAGE_ID, changes
 from rowtide.operators.joins import sliced_join
 from rowtide.operators.totals import lines_of
 from rowtide.settings import Setup
 from rowtide.shop import Shop, combined_rows
-from rowtide.tables import LINES, ORDERS, PRODUCTS, TableSpec
+from rowtide.store.collection import Collection
+from rowtide.tables import LINES, ORDERS, PRODUCTS
 
 
 def first_load(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -57,8 +58,7 @@ def merge_changes(
     """
     shop = Shop(spark, setup)
     collection = shop.collection(shop.table(table))
-    collection.apply(_changes_between(shop, collection.spec, since, until))
-    collection.records.tidy()
+    _merge_period(shop, collection, since, until)
     return collection.rows()
 
 
@@ -73,7 +73,7 @@ def merge_order_details_batches(
     collection = shop.collection(LINES)
     shop.load_once(collection)
     for since, until in pairwise([None, *cutoffs, None]):
-        collection.apply(_changes_between(shop, collection.spec, since, until))
+        _merge_period(shop, collection, since, until)
     return collection.rows("last_change.log_partition", "last_change.log_offset")
 
 
@@ -108,8 +108,11 @@ def archive_line_changes(
     return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
 
-def _changes_between(shop: Shop, spec: TableSpec, since: str | None, until: str | None) -> DataFrame:
-    changes = shop.changes(spec)
+def _merge_period(shop: Shop, collection: Collection, since: str | None, until: str | None) -> None:
+    messages = shop.messages(collection.spec)
     if since:
-        changes = changes.where(F.col("log_ts") >= instant(since))
-    return changes.where(F.col("log_ts") < instant(until)) if until else changes
+        messages = messages.where(F.col("log_ts") >= instant(since))
+    if until:
+        messages = messages.where(F.col("log_ts") < instant(until))
+    collection.apply(changes(collection.decode(messages)))
+    collection.records.tidy()

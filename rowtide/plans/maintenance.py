@@ -16,7 +16,7 @@ from rowtide.functions.times import instant
 from rowtide.operators.envelopes import MESSAGE_ID, changes, decode
 from rowtide.operators.joins import union_all
 from rowtide.operators.repair import corrections, lost_deletes, repair
-from rowtide.operators.replay import CHANGE_COLUMNS, is_deleted, last_in_log
+from rowtide.operators.replay import is_deleted, last_in_log
 from rowtide.settings import Setup
 from rowtide.shop import Shop, combined_rows
 from rowtide.sources.snapshots import SNAPSHOT_TIMES
@@ -77,8 +77,8 @@ def redrive_dead_letters(
     quarantine = shop.quarantine(shop.table(table))
     collection = _built(shop, shop.table(table), with_quarantine=True)
     held = quarantine.held().where(F.col("reason") != "keyless")
-    mended = changes(decode(repair(held, collection.spec, unquote), collection.spec))
-    repaired = materialize(mended.select(*CHANGE_COLUMNS))
+    mended = changes(collection.decode(repair(held, collection.spec, unquote)))
+    repaired = materialize(mended.select(*collection.change_columns))
     # In this order, a crash in between leaves the messages to be applied again, which does no harm.
     collection.apply(repaired)
     quarantine.release(repaired)
@@ -163,7 +163,8 @@ def _built(shop: Shop, spec: TableSpec, with_quarantine: bool = False) -> Collec
     """The table's stored collection. In a new store it is first built from the snapshot and the topic."""
     collection = shop.collection(spec)
     if not collection.records.version:
+        decoded = collection.decode(shop.messages(spec))
         if with_quarantine:
-            shop.quarantine(spec).admit(decode(shop.messages(spec), collection.spec.only()))
-        collection.load(shop.snapshot(collection.spec), shop.changes(collection.spec))
+            shop.quarantine(spec).admit(decoded)
+        collection.load(shop.snapshot(collection.spec), changes(decoded))
     return collection

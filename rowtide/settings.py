@@ -11,6 +11,7 @@ from pathlib import Path
 
 from rowtide.sources.snapshots import JdbcSnapshots, ParquetSnapshots
 from rowtide.sources.topics import KafkaTopics, ParquetTopics
+from rowtide.store.collection import Rules
 from rowtide.store.mirror import MongoMirror
 from rowtide.tables import TABLES, Field, TableSpec
 
@@ -22,6 +23,7 @@ class Settings:
     * `store`: the shared folder for collections, feeds, views and checkpoints. If it is None, every job starts
       afresh in a new folder below `spark.checkpoint.dir`.
     * `mirror`: a MongoDB database that gets every write to the collections too.
+    * `rules`: how changes are applied to the stored collections, by streams, merges and repairs alike.
     * `drain`: streams stop when they have read what was there at their start. Otherwise they run as services,
       with a micro-batch every `trigger_interval`.
     * `peek`: a streaming job starts no stream and writes nothing, but returns what is stored. That is how the result
@@ -36,6 +38,7 @@ class Settings:
     topics: ParquetTopics | KafkaTopics
     store: str | None = None
     mirror: MongoMirror | None = None
+    rules: Rules = Rules()
     drain: bool = True
     trigger_interval: str = "10 seconds"
     peek: bool = False
@@ -65,6 +68,7 @@ def load_settings(path: str | os.PathLike) -> Settings:
         snapshots=ParquetSnapshots(**snapshots) if "path" in snapshots else JdbcSnapshots(**snapshots),
         topics=ParquetTopics(**topics) if "path" in topics else KafkaTopics(**topics),
         mirror=MongoMirror(**mirror) if mirror else None,
+        rules=Rules(**values.pop("rules", {})),
         tables=TABLES + more_tables,
         **values,
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelopes import LOG_ORDER, changes, decode, decode_operation
+from rowtide.operators.envelopes import changes, decode, decode_operation
 from rowtide.operators.joins import union_all
 from rowtide.operators.replay import after_snapshot, live, live_rows, replay, table_columns
 from rowtide.settings import Settings, Setup
@@ -98,12 +99,11 @@ class Shop:
             raise ValueError("a service needs a store, where restarts and readers find what it has written")
         return self.settings.store or scratch_folder(self.spark)
 
-    def collection(
-        self, spec: TableSpec, folder: str = "collections", order: Sequence[str] = LOG_ORDER, sticky: Sequence[str] = ()
-    ) -> Collection:
-        """The table's stored collection, with any extra fields that the settings declare."""
-        path = f"{self.store}/{folder}/{spec.name}"
-        return Collection(self.spark, path, self.with_extra_fields(spec), self.settings.mirror, order, sticky)
+    def collection(self, spec: TableSpec, **other_rules: bool) -> Collection:
+        """The table's stored collection, with the extra fields of the settings and, unless overridden, their rules."""
+        rules = replace(self.settings.rules, **other_rules)
+        path = f"{self.store}/{rules.folder}/{spec.name}"
+        return Collection(self.spark, path, self.with_extra_fields(spec), self.settings.mirror, rules)
 
     def with_extra_fields(self, spec: TableSpec) -> TableSpec:
         return spec.widened(*[Field(*declared) for declared in self.settings.extra_fields.get(spec.name, {}).items()])
@@ -139,7 +139,8 @@ class Shop:
             return [future.result() for future in running]
 
     def _stored_rows(self, spec: TableSpec) -> DataFrame:
-        collection = Collection(self.spark, f"{self.store}/collections/{spec.name}", spec)
+        rules = self.settings.rules
+        collection = Collection(self.spark, f"{self.store}/{rules.folder}/{spec.name}", spec, rules=rules)
         if not collection.records.version:
             raise FileNotFoundError(f"no collection is stored at {collection.records.path}")
         return collection.rows()

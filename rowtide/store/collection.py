@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelopes import LOG_ORDER
+from rowtide.operators.envelopes import LOG_ORDER, decode
 from rowtide.operators.joins import having_keys
 from rowtide.operators.replay import (
+    CHANGE_COLUMNS,
+    LSN_ORDER,
     change_records,
     current_rows,
     is_deleted,
@@ -23,26 +25,42 @@ from rowtide.store.mirror import MongoMirror
 from rowtide.tables import TableSpec
 
 
+@dataclass(frozen=True)
+class Rules:
+    """Departures from the ordinary replay. Each changes what a collection stores.
+
+    * `lenient`: a badly typed field becomes null instead of rejecting its message, and decimals are kept as 32-bit
+      floats.
+    * `by_lsn`: changes take effect in the order of the database's own log instead of the topic's, so that an
+      overtaken or re-sent one never wins.
+    * `keep_unsent`: a long text keeps its last real value when an update carries only a placeholder for it.
+    """
+
+    lenient: bool = False
+    by_lsn: bool = False
+    keep_unsent: bool = False
+
+    @property
+    def folder(self) -> str:
+        """Where in the store such collections lie. Records made by different rules must never meet."""
+        return "_".join(["collections", *[name for name, chosen in asdict(self).items() if chosen]])
+
+
 class Collection:
     """Current rows keyed by `_id`, the primary key, kept by upserts and soft deletes.
 
     Changes may be applied in any order and any number of times: their positions, the columns in `order`, decide.
-    A `sticky` field keeps its last real value when an update carries only a placeholder for it.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        spec: TableSpec,
-        mirror: MongoMirror | None = None,
-        order: Sequence[str] = LOG_ORDER,
-        sticky: Sequence[str] = (),
+        self, spark: SparkSession, path: str, spec: TableSpec, mirror: MongoMirror | None = None, rules: Rules = Rules()
     ):
-        self.spec = spec
-        self.order = order
-        self.sticky = sticky
-        self.records = KeyedTable(spark, path, record_schema(spec, order, sticky), ["_id"])
+        self.rules = rules
+        self.spec = spec.with_float_decimals() if rules.lenient else spec
+        self.order = LSN_ORDER if rules.by_lsn else LOG_ORDER
+        self.sticky = spec.long_texts if rules.keep_unsent else []
+        self.change_columns = (*CHANGE_COLUMNS, "lsn") if rules.by_lsn else CHANGE_COLUMNS
+        self.records = KeyedTable(spark, path, record_schema(self.spec, self.order, self.sticky), ["_id"])
         self.mirror = mirror
 
     @property
@@ -54,6 +72,10 @@ class Collection:
         """
         return f"{self.records.path}/checkpoint-{self.records.origin}"
 
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """Decodes raw messages by this collection's rules, so that their changes have its `change_columns`."""
+        return decode(messages, self.spec, lenient=self.rules.lenient, with_source=self.rules.by_lsn)
+
     def load(self, snapshot: DataFrame, changes: DataFrame | None = None) -> None:
         """Replaces the content by the snapshot's rows, without a shuffle, or by their state after `changes`."""
         records = self._records(snapshot_as_reads(snapshot, self.spec))
@@ -99,11 +121,11 @@ class Collection:
         if self.mirror:
             self.mirror.replace(self.spec.name, self.rows())
 
-    def _mirror_batch(self, written: DataFrame, arrived_in_turn: bool) -> None:
+    def _mirror_batch(self, written: DataFrame, from_stream: bool) -> None:
         """A key with a new image has its document replaced. For any other only the label and time are set."""
         if self.sticky:
             effective = self.records.lookup(written.select("_id"))
-        elif self.mirror.in_log_order and arrived_in_turn and self.order == LOG_ORDER:
+        elif self.mirror.in_log_order and from_stream and not self.rules.by_lsn:
             effective = written
         else:
             effective = self._held_against_stored(written)

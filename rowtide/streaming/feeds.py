@@ -91,7 +91,8 @@ def decode_topics(spark: SparkSession, setup: Setup) -> DataFrame:
 
     def decoding(spec: TableSpec) -> Flow:
         log = shop.decoded_log(spec)
-        return Flow(decode(shop.stream(spec), spec, with_source=True), lambda batch, _: log.admit(batch), log.checkpoint)
+        decoded = decode(shop.stream(spec), spec, with_source=True)
+        return Flow(decoded, lambda batch, _: log.admit(batch), log.checkpoint)
 
     run(shop, *[decoding(shop.with_extra_fields(spec)) for spec in shop.tables])
     return shop.per_table(lambda spec: shop.decoded_log(spec).read().drop("msg_key", "image"))

@@ -10,8 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.operators.envelopes import IS_REJECTED, LOG_ORDER, changes, decode
-from rowtide.operators.replay import CHANGE_COLUMNS, LSN_ORDER
+from rowtide.operators.envelopes import IS_REJECTED, changes
 from rowtide.settings import Setup
 from rowtide.shop import Shop, combined_rows
 from rowtide.store.collection import Collection
@@ -25,23 +24,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Options:
-    """How a topic is applied to its collection.
+    """What a stream does besides applying changes.
 
-    * `lenient`: a badly typed field becomes null instead of rejecting its message, and decimals are kept as 32-bit
-      floats.
-    * `by_lsn`: changes take effect in the order of the database's own log instead of the topic's, so that an
-      overtaken or re-sent one never wins.
-    * `keep_unsent`: a long text keeps its last real value when an update carries only a placeholder for it.
     * `apply_reads`: the topic's initial reads are applied like upserts, which makes a first load unnecessary.
     * `quarantine`: rejected messages are stored instead of just being passed over.
     * `report`: every micro-batch gets a row in the table's `BatchLog`.
-
-    The first three change what a collection stores, so with any of them the collections get a folder of their own.
     """
 
-    lenient: bool = False
-    by_lsn: bool = False
-    keep_unsent: bool = False
     apply_reads: bool = False
     quarantine: bool = False
     report: bool = False
@@ -54,13 +43,11 @@ def replication_flow(shop: Shop, collection: Collection, messages: DataFrame, op
     """
     spec = collection.spec
     batch_log = _batch_log(shop, collection) if options.report else None
-    needed = [*CHANGE_COLUMNS, "message_class"]
-    if options.by_lsn:
-        needed += ["lsn"]
+    needed = [*collection.change_columns, "message_class"]
     if options.quarantine:
         # The batch is cached, so only rejected messages keep their bytes.
         needed += ["log_ts", *[f"IF({IS_REJECTED}, {raw}, NULL) AS {raw}" for raw in ("msg_key", "msg_value")]]
-    decoded = decode(messages, spec, lenient=options.lenient, with_source=options.by_lsn).selectExpr(*needed)
+    decoded = collection.decode(messages).selectExpr(*needed)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         started_at = datetime.now(timezone.utc)
@@ -84,9 +71,16 @@ def replicate(shop: Shop, collections: Sequence[Collection], options: Options =
 
 
 def replicate_tables(
-    spark: SparkSession, setup: Setup, tables: Sequence[str] = (), load: str = "once", **options: bool
+    spark: SparkSession,
+    setup: Setup,
+    tables: Sequence[str] = (),
+    load: str = "once",
+    apply_reads: bool = False,
+    quarantine: bool = False,
+    report: bool = False,
+    **rules: bool,
 ) -> DataFrame:
-    """Replicates the named tables, or else all, in one application, with any of the `Options`.
+    """Replicates the named tables, or else all, in one application, with any `Options` and `Rules`.
 
     `load` says when a collection is first filled from its snapshot: `never`; `once`, so that a restart resumes
     the streams; or `again`, which rebuilds it and replays its topic from the earliest message.
@@ -95,12 +89,11 @@ def replicate_tables(
     loaders = {"never": None, "once": shop.load_once, "again": shop.load}
     if load not in loaders:
         raise ValueError(f"load must be one of {', '.join(loaders)}, not {load!r}")
-    chosen = Options(**options)
     specs = [shop.table(name) for name in tables] or shop.tables
-    collections = [_collection(shop, spec, chosen) for spec in specs]
+    collections = [shop.collection(spec, **rules) for spec in specs]
     if loaders[load] and not shop.settings.peek:
         shop.side_by_side(loaders[load], collections)
-    replicate(shop, collections, chosen)
+    replicate(shop, collections, Options(apply_reads, quarantine, report))
     return combined_rows(collections)
 
 
@@ -111,37 +104,37 @@ def load_then_replicate_all(spark: SparkSession, setup: Setup) -> DataFrame:
 
 def replicate_orders(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keeps the orders collection current from its topic."""
-    return _replicated(Shop(spark, setup), ORDERS, Options())
+    return _replicated(spark, setup, ORDERS)
 
 
 def replicate_products(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keeps the products collection current from its topic. A best seller costs one record per batch."""
-    return _replicated(Shop(spark, setup), PRODUCTS, Options())
+    return _replicated(spark, setup, PRODUCTS)
 
 
 def replicate_order_details(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keeps the collection of order lines current from its topic, where cascaded deletes arrive as well."""
-    return _replicated(Shop(spark, setup), LINES, Options())
+    return _replicated(spark, setup, LINES)
 
 
 def replicate_products_lenient(spark: SparkSession, setup: Setup) -> DataFrame:
     """Replicates products in compatibility mode: badly typed fields become null, and prices are 32-bit floats."""
-    return _replicated(Shop(spark, setup), PRODUCTS, Options(lenient=True))
+    return _replicated(spark, setup, PRODUCTS, lenient=True)
 
 
 def replicate_products_keeping_unsent(spark: SparkSession, setup: Setup) -> DataFrame:
     """Loads the products once and keeps them current, never letting a placeholder overwrite a long description."""
-    return replicate_tables(spark, setup, [PRODUCTS.name], keep_unsent=True).drop("collection")
+    return _replicated(spark, setup, PRODUCTS, load="once", keep_unsent=True)
 
 
 def bootstrap_orders_from_topic(spark: SparkSession, setup: Setup) -> DataFrame:
     """Builds the orders collection without the source database, from the topic's initial reads and its changes."""
-    return _replicated(Shop(spark, setup), ORDERS, Options(apply_reads=True))
+    return _replicated(spark, setup, ORDERS, apply_reads=True)
 
 
 def replicate_orders_by_lsn(spark: SparkSession, setup: Setup) -> DataFrame:
     """Loads the orders once and keeps them current in the database's own order, whatever order the topic has."""
-    return replicate_tables(spark, setup, [ORDERS.name], by_lsn=True).drop("collection")
+    return _replicated(spark, setup, ORDERS, load="once", by_lsn=True)
 
 
 def stream_batch_report(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -152,21 +145,8 @@ def stream_batch_report(spark: SparkSession, setup: Setup) -> DataFrame:
     return shop.per_table(lambda spec: _batch_log(shop, collections[spec]).read())
 
 
-def _replicated(shop: Shop, spec: TableSpec, options: Options) -> DataFrame:
-    collection = _collection(shop, spec, options)
-    replicate(shop, [collection], options)
-    return collection.rows()
-
-
-def _collection(shop: Shop, spec: TableSpec, options: Options) -> Collection:
-    folder, order, sticky = "collections", LOG_ORDER, []
-    if options.lenient:
-        folder, spec = f"lenient_{folder}", spec.with_float_decimals()
-    if options.by_lsn:
-        folder, order = f"{folder}_by_lsn", LSN_ORDER
-    if options.keep_unsent:
-        folder, sticky = f"{folder}_keeping_unsent", shop.with_extra_fields(spec).long_texts
-    return shop.collection(spec, folder, order, sticky)
+def _replicated(spark: SparkSession, setup: Setup, spec: TableSpec, load: str = "never", **options: bool) -> DataFrame:
+    return replicate_tables(spark, setup, [spec.name], load, **options).drop("collection")
 
 
 def _batch_log(shop: Shop, collection: Collection) -> BatchLog:

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide import LINES, ORDERS, PRODUCTS, TABLES, Settings, Shop
+from rowtide import LINES, ORDERS, PRODUCTS, TABLES, Rules, Settings, Shop
 from rowtide.definitions import defined_jobs, sql_definition
 from rowtide.jobs import BATCH, STREAMING, jobs_in
 from rowtide.operators.envelopes import changes, decode
@@ -120,11 +120,25 @@ def test_a_redrive_keeps_the_unusable_messages_and_can_be_repeated(spark, unruly
     assert held and released and held + released == rejected.count("products")
 
 
+@pytest.mark.parametrize("rules", [Rules(), Rules(lenient=True, by_lsn=True, keep_unsent=True)])
 @pytest.mark.parametrize("job", [maintenance.resync_from_snapshot, maintenance.repair_lost_deletes])
-def test_what_was_healed_is_stored_and_not_found_again(spark, unruly, tmp_path, job):
-    settings = Settings.for_folder(unruly, store=str(tmp_path))
-    assert not job(spark, settings).isEmpty()
-    assert job(spark, settings).isEmpty()
+def test_what_was_healed_is_stored_and_not_found_again(spark, unruly, tmp_path, side_by_side, job, rules):
+    def check(job, rules):
+        settings = Settings.for_folder(unruly, store=str(tmp_path / job.__name__), rules=rules)
+        assert not job(spark, settings).isEmpty()
+        assert job(spark, settings).isEmpty()
+
+    side_by_side(check)
+
+
+def test_the_rules_of_the_settings_hold_for_merges_upkeep_and_reports(spark, unruly, tmp_path):
+    settings = Settings.for_folder(unruly, store=str(tmp_path), rules=Rules(by_lsn=True), tables=(ORDERS,))
+    loading.first_load(spark, settings)
+    loading.merge_changes(spark, settings, "orders")
+    by_lsn = sql_definition(STREAMING, "replicate_orders_by_lsn")
+    assert_same(maintenance.compact_collections(spark, settings), run_sql(unruly, by_lsn))
+    live = f"SELECT * EXCLUDE (_id) FROM ({by_lsn}) WHERE cdc_changed IS DISTINCT FROM 'deleted'"
+    assert_same(states.live_orders(spark, replace(settings, read_from_store=True)), run_sql(unruly, live))
 
 
 def test_a_compacted_topic_replays_to_the_same_rows_and_shrinks_no_further(spark, unruly, tmp_path):
@@ -156,7 +170,7 @@ def test_envelopes_of_any_table_can_be_decoded(spark, unruly):
 
 
 def test_the_latest_versions_of_any_table_are_its_replayed_rows(spark, unruly):
-    latest = history.version_history(spark, unruly, "order_details").where("is_latest AND NOT cdc_changed <=> 'deleted'")
+    latest = history.version_history(spark, unruly, LINES.name).where("is_latest AND NOT cdc_changed <=> 'deleted'")
     assert_same(latest.select(*LINES.columns), live_rows(Shop(spark, unruly).changes(LINES, with_reads=True), LINES))
 
 

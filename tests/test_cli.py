@@ -34,10 +34,11 @@ def test_a_missing_environment_variable_is_named(monkeypatch):
         load_settings(ROOT / "shop.example.toml")
 
 
-def test_a_job_runs_from_a_settings_file_with_parameters(spark, unruly, tmp_path):
+@pytest.mark.parametrize("tables", ['["orders"]', "orders"])
+def test_a_job_runs_from_a_settings_file_with_parameters(spark, unruly, tmp_path, tables):
     config, output = tmp_path / "shop.toml", str(tmp_path / "result")
     config.write_text(f"store = '{tmp_path}'\ndrain = false\nsnapshots.path = '{unruly}'\ntopics.path = '{unruly}'\n")
-    parameters = ["--param", 'tables=["orders"]', "--param", "load=never", "--param", "apply_reads=true"]
+    parameters = ["--param", f"tables={tables}", "--param", "load=never", "--param", "apply_reads=true"]
     main(["replicate_tables", "--config", str(config), "--drain", "--output", output, *parameters])
     expected = run_sql(unruly, sql_definition(STREAMING, "bootstrap_orders_from_topic"))
     assert_same(spark.read.parquet(output).drop("collection"), expected)
