@@ -136,7 +136,7 @@ def test_the_rules_of_the_settings_hold_for_merges_upkeep_and_reports(spark, unr
     loading.first_load(spark, settings)
     loading.merge_changes(spark, settings, "orders")
     by_lsn = sql_definition(STREAMING, "replicate_orders_by_lsn")
-    assert_same(maintenance.compact_collections(spark, settings), run_sql(unruly, by_lsn))
+    assert_same(maintenance.compact_collections(spark, settings).drop("collection"), run_sql(unruly, by_lsn))
     live = f"SELECT * EXCLUDE (_id) FROM ({by_lsn}) WHERE cdc_changed IS DISTINCT FROM 'deleted'"
     assert_same(states.live_orders(spark, replace(settings, read_from_store=True)), run_sql(unruly, live))
 
