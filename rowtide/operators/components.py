@@ -9,13 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.joins import sliced_join
-from rowtide.store.scratch import materialize, materialize_counts, materialize_measured
+from rowtide.store.scratch import materialize_counts, materialize_measured
 
-# Once contraction has left no more edges than this, one task finishes them instead of a dozen tiny passes.
-REMAINDER_EDGES = 100_000
 
-
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for each node of the undirected edges (a, b). A component is named by one of its nodes.
 
     In each pass every node joins the neighbour, or itself, that hashes lowest. That shrinks any graph by a
@@ -28,9 +25,9 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
         # A leader is joined by its neighbours and itself at most.
         passes.append((leaders.drop("count"), most_edges + 1))
         edges, left = materialize_measured(_contracted(edges, leaders, most_edges), edges=F.count("*"))
-        if left["edges"] <= remainder_edges:
+        if not left["edges"]:
             break
-    components = materialize(_finished(edges)) if left["edges"] else passes.pop()[0]
+    components, _ = passes.pop()
     for leaders, most_followers in reversed(passes):
         later = components.toDF("component", "final")
         components = sliced_join(leaders, later, ["component"], ["node"], busiest=most_followers).select(
@@ -57,30 +54,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame, most_edges: int) -> DataFr
         edges = sliced_join(edges, of_end.drop("count"), [end], [other_end], "inner", counts=of_end, busiest=most_edges)
     apart = edges.where("leader_a != leader_b")
     return apart.selectExpr("LEAST(leader_a, leader_b) AS a", "GREATEST(leader_a, leader_b) AS b").distinct()
-
-
-def _finished(edges: DataFrame) -> DataFrame:
-    """Union-find over a remainder whose size the caller has checked."""
-
-    def union_find(batches):
-        import pyarrow
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        node_type = None
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                lower, higher = sorted((root(a), root(b)))
-                parent[higher] = lower
-        nodes = list(parent)
-        columns = [pyarrow.array(values, node_type) for values in (nodes, [root(node) for node in nodes])]
-        yield pyarrow.record_batch(columns, names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "component").schema)

@@ -56,6 +56,21 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """For one `with` block, Spark frees a query's shuffle files as soon as it has written its result.
+
+    Otherwise they stay until the next garbage collection, and a job of many steps needs disk for all at once.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class Scratch:
     """Written tables that last for one `with` block, so that a long-running stream does not pile them up."""
 

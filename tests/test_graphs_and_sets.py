@@ -9,12 +9,11 @@ from rowtide.operators.components import connected_components
 from rowtide.operators.itemsets import frequent_sets
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 40])
-def test_components_of_a_long_chain_a_star_and_loops(spark, remainder_edges):
+def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain, star, ring = list(range(300)), list(range(1000, 1200)), [2000, 2001, 2002]
     edges = [*pairwise(chain), *[(star[-1], node) for node in star], *pairwise(ring * 2), (3000, 3000)]
     graph, found = spark.createDataFrame(edges, "a int, b int"), defaultdict(list)
-    for node, component in connected_components(graph, remainder_edges).collect():
+    for node, component in connected_components(graph).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == [chain, star, ring, [3000]]
     assert all(component in nodes for component, nodes in found.items())
