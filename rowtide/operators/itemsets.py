@@ -8,49 +8,52 @@ A *sighting* is a set in a basket that contains it. The set is its sorted `prefi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.money import or_zero
 from rowtide.operators.joins import sliced_join, union_all
 from rowtide.store.scratch import materialize, materialize_counts
 
 # Each row of a basket meets many others when sets are grown, so baskets are cut into much smaller slices.
 _ROWS_PER_BASKET_SLICE = 500
 
-# Each set knows which of this many largest baskets contain it, from the bits of one bigint.
-LARGE_BASKETS = 63
+# For a basket with more items than this, looking sets up in it is cheaper than listing them.
+LARGE_BASKET_ITEMS = 32
 
 
-def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+def frequent_sets(
+    members: DataFrame, min_baskets: int, max_size: int, large_basket_items: int = LARGE_BASKET_ITEMS
+) -> DataFrame:
     """(items, baskets, lift) for each set of 2 to `max_size` items that lies in `min_baskets` baskets or more.
 
     `members` has the bigint columns (basket, item). Three exact rules keep the search small:
 
     * a set is grown only from two frequent sets that differ in their last item, and only in baskets with both;
-    * the largest baskets are counted from a bit mask and not enumerated. A set that no smaller basket proposes
-      must lie in `min_baskets` - 1 larger ones, so a large basket proposes only the items for which that holds;
+    * each item is *withheld* from the `min_baskets` - 1 largest of its large baskets. The smallest basket of a
+      frequent set is never among those, so it proposes the set, which is then looked up in the withheld ones;
     * the work on any basket that still has many items, and on any very frequent set, is sliced over many tasks.
     """
     members = materialize(members.distinct())
-    sizes = members.groupBy("basket").count()
+    sizes, largest_basket = materialize_counts(members.groupBy("basket").count())
     basket_count = sizes.count()
-    large = dict(sizes.orderBy(F.desc("count"), "basket").take(LARGE_BASKETS))
-    # `bit` is 1 for the largest basket, 2 for the next, 4 for the third and so on, and 0 for an ordinary one.
-    members = members.withColumn("place", F.array_position(F.lit(list(large)).cast("array<bigint>"), F.col("basket")))
-    members = members.selectExpr("basket", "item", "IF(place = 0, 0L, shiftleft(1L, int(place) - 1)) AS bit")
+    large = sizes.where(F.col("count") > large_basket_items)
+    in_large = sliced_join(members, large, ["basket"], ["item"], "inner", counts=sizes, busiest=largest_basket)
+    in_large = materialize(in_large)
     items, most_baskets = materialize_counts(
         members.groupBy("item")
-        .agg(F.count("*").alias("count"), F.bit_or("bit").alias("in_large"))
+        .count()
         .where(F.col("count") >= min_baskets)
-        .withColumn("share", F.col("count") / basket_count)
+        .join(_withheld(in_large, min_baskets - 1), "item", "left")
+        .withColumns({"share": F.col("count") / basket_count, "withheld": F.coalesce("withheld", F.array())})
     )
     sightings = sliced_join(members, items, ["item"], ["basket"], "inner", counts=items, busiest=most_baskets)
+    sightings = sightings.where("NOT array_contains(withheld, basket)")
     sightings = sightings.selectExpr("*", "CAST(array() AS array<bigint>) AS prefix", "1D AS prefix_share")
-    proposed = f"bit = 0 OR bit_count(in_large & (bit - 1)) >= {min_baskets - 1}"
     levels = []
     for _ in range(2, max_size + 1):
-        grown = _grown(materialize(sightings.where(proposed)), largest_basket=max(large.values(), default=0))
-        frequent, most_baskets = materialize_counts(_counted(grown).where(F.col("count") >= min_baskets))
+        grown = _grown(materialize(sightings), largest_basket)
+        frequent, most_baskets = materialize_counts(_frequent(grown, in_large, min_baskets))
         levels.append(frequent)
         if not most_baskets:
             break
@@ -64,10 +67,17 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     )
 
 
+def _withheld(in_large: DataFrame, per_item: int) -> DataFrame:
+    """Each item with its largest baskets. Spark keeps only each task's best of an item before it shuffles them."""
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "basket"))
+    largest = in_large.withColumn("place", place).where(F.col("place") <= per_item)
+    return largest.groupBy("item").agg(F.collect_list("basket").alias("withheld"))
+
+
 def _grown(sightings: DataFrame, largest_basket: int) -> DataFrame:
     """The sightings of the sets with one more item."""
     extensions = sightings.selectExpr(
-        "basket", "prefix", "item AS next_item", "in_large AS next_in_large", "share AS next_share"
+        "basket", "prefix", "item AS next_item", "withheld AS next_withheld", "share AS next_share"
     )
     paired = sliced_join(
         sightings,
@@ -81,18 +91,33 @@ def _grown(sightings: DataFrame, largest_basket: int) -> DataFrame:
     )
     return paired.selectExpr(
         "basket",
-        "bit",
         "array_append(prefix, item) AS prefix",
         "next_item AS item",
-        "in_large & next_in_large AS in_large",
+        "array_union(withheld, next_withheld) AS withheld",
         "next_share AS share",
         "prefix_share * share AS prefix_share",
     )
 
 
-def _counted(sightings: DataFrame) -> DataFrame:
-    """Each set with its `count`: the ordinary baskets that it was seen in, and the large ones in its mask."""
-    return sightings.groupBy("prefix", "item").agg(
-        F.expr("count_if(bit = 0) + bit_count(max(in_large)) AS count"),
+def _frequent(sightings: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent sets with their `count`: the baskets they were seen in, and the withheld ones that hold them."""
+    proposed = sightings.groupBy("prefix", "item").agg(
+        F.count("*").alias("seen"),
+        F.max("withheld").alias("withheld"),
         F.expr("max(prefix_share * share) AS share_if_independent"),
     )
+    proposed = materialize(proposed.where(F.col("seen") + F.size("withheld") >= min_baskets))
+    questions = proposed.selectExpr("prefix", "item", "explode(withheld) AS basket")
+    questions = questions.selectExpr("*", "explode(array_append(prefix, item)) AS member")
+    contents = in_large.selectExpr("basket", "item AS member")
+    unseen = (
+        sliced_join(questions, contents, ["basket", "member"], ["prefix", "item"], "left_semi")
+        .groupBy("prefix", "item", "basket")
+        .count()
+        .where("count = size(prefix) + 1")
+        .groupBy("prefix", "item")
+        .agg(F.count("*").alias("unseen"))
+    )
+    count = (F.col("seen") + or_zero("unseen")).alias("count")
+    counted = proposed.join(unseen, ["prefix", "item"], "left").select("prefix", "item", count, "share_if_independent")
+    return counted.where(F.col("count") >= min_baskets)

@@ -53,13 +53,12 @@ class Shop:
         return self.settings.topics.read(self.spark, spec)
 
     def messages(self, spec: TableSpec) -> DataFrame:
-        """The topic in enough tasks for the costly work of parsing it."""
-        return self.settings.topics.spread(self.topic(spec), spec)
+        """The topic, ready for the costly work of parsing it."""
+        return self.settings.topics.spread(self.topic(spec))
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The topic as a stream, from its earliest message."""
-        stream = self.settings.topics.stream(self.spark, spec)
-        return self.settings.topics.spread(stream, spec) if self.settings.drain else stream
+        return self.settings.topics.spread(self.settings.topics.stream(self.spark, spec))
 
     def decoded(self, spec: TableSpec, *, with_source: bool = False) -> DataFrame:
         """The topic's messages with the columns of a `DecodedLog`, read from that or parsed now. Some may repeat."""

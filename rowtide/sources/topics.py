@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from rowtide.store import files
 from rowtide.tables import TableSpec
 
 MESSAGE_SCHEMA = (
@@ -18,24 +16,23 @@ MESSAGE_SCHEMA = (
 # A table's topic is named `<prefix>.<table>`.
 TOPIC_PREFIX = "ecommerce.public"
 
-# Spark scans an archive with fewer bytes and fewer files than this in three tasks at most.
-SMALL_ARCHIVE_BYTES = 12 * 1024**2
-SMALL_ARCHIVE_FILES = 4
-
 
 @dataclass(frozen=True)
 class ParquetTopics:
     """Archived topics: `<path>/<table>_topic.parquet`, each a file or a folder that new files may arrive in.
 
-    A micro-batch takes `files_per_batch` files if that is set, and else about `bytes_per_batch`.
+    A micro-batch takes `files_per_batch` files if that is set, and else about `bytes_per_batch`. Messages are
+    parsed where they are read, unless `parse_tasks` asks for a shuffle to that many tasks first. That pays for an
+    archive with fewer row groups than there are cores.
     """
 
     path: str
     files_per_batch: int | None = None
     bytes_per_batch: int = 256 * 1024**3
+    parse_tasks: int | None = None
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self._archive(spec))
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self.path}/{spec.name}_topic.parquet")
 
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
@@ -48,19 +45,9 @@ class ParquetTopics:
         # The braces make the path a pattern; a plain path would have to be a folder.
         return reader.parquet(f"{self.path}/{{{spec.name}_topic.parquet}}")
 
-    def spread(self, messages: DataFrame, spec: TableSpec) -> DataFrame:
-        """Deals a small archive's messages out to all cores for parsing. A larger one is parsed where it is read.
-
-        They go by their place in the file, which is even however often one message repeats and needs no sorting.
-        """
-        spark = messages.sparkSession
-        sizes = list(islice(files.file_sizes(spark, self._archive(spec)), SMALL_ARCHIVE_FILES))
-        if 0 < len(sizes) < SMALL_ARCHIVE_FILES and sum(sizes) < SMALL_ARCHIVE_BYTES:
-            return messages.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
-        return messages
-
-    def _archive(self, spec: TableSpec) -> str:
-        return f"{self.path}/{spec.name}_topic.parquet"
+    def spread(self, messages: DataFrame) -> DataFrame:
+        """Deals messages out by their place in the file, which is even however often one of them repeats."""
+        return messages.repartition(self.parse_tasks, "_metadata.row_index") if self.parse_tasks else messages
 
 
 @dataclass(frozen=True)
@@ -80,7 +67,7 @@ class KafkaTopics:
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         return self._load(spark.readStream.option("maxOffsetsPerTrigger", 500_000_000), spec)
 
-    def spread(self, messages: DataFrame, spec: TableSpec) -> DataFrame:
+    def spread(self, messages: DataFrame) -> DataFrame:
         """The messages as they are, since the source itself cuts offset ranges into tasks."""
         return messages
 

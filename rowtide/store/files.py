@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 
@@ -28,15 +26,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
-def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The size of each file at or below a path. The folder is listed only as far as the sizes are asked for."""
-    file_system, located = _open(spark, path)
-    if file_system.exists(located):
-        listing = file_system.listFiles(located, True)
-        while listing.hasNext():
-            yield listing.next().getLen()
-
-
 def remove(spark: SparkSession, path: str) -> None:
     file_system, located = _open(spark, path)
     file_system.delete(located, True)

@@ -24,14 +24,13 @@ def members_of(spark, baskets):
     return spark.createDataFrame(members, "basket long, item long")
 
 
-@pytest.mark.parametrize("min_baskets, large_baskets", [(1, 5), (3, 0), (3, 12), (3, 63)])
-def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, min_baskets, large_baskets):
-    monkeypatch.setattr("rowtide.operators.itemsets.LARGE_BASKETS", large_baskets)
+@pytest.mark.parametrize("min_baskets, large_basket_items", [(1, 4), (3, 0), (3, 4), (3, 32)])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, min_baskets, large_basket_items):
     dice = Random(5)
     baskets = [dice.choices(range(14), k=dice.choice([1, 2, 3, 5, 8])) for _ in range(60)] + [list(range(12))]
     counts = Counter(s for items in baskets for size in (1, 2, 3, 4) for s in combinations(sorted(set(items)), size))
     expected = {items: count for items, count in counts.items() if len(items) > 1 and count >= min_baskets}
-    found = frequent_sets(members_of(spark, baskets), min_baskets, max_size=4).collect()
+    found = frequent_sets(members_of(spark, baskets), min_baskets, 4, large_basket_items).collect()
     assert sorted((tuple(row["items"]), row.baskets) for row in found) == sorted(expected.items())
     for items, count, lift in found:
         assert lift == pytest.approx(count / len(baskets) / prod(counts[item,] / len(baskets) for item in items))
@@ -46,9 +45,9 @@ def test_giant_baskets_count_in_full_without_being_enumerated(spark):
 
 def test_many_giant_baskets_yield_only_what_three_of_them_share(spark):
     # Neighbouring giants overlap by half, and each item is sold once more alone, so that all items are frequent.
-    giants = [[item % 50_000 for item in range(start, start + 20_000)] for start in range(0, 50_000, 10_000)]
-    for giant in giants[2:]:
-        giant += [-1, -2]
-    baskets = giants + [[item] for item in range(50_000)]
-    found = frequent_sets(members_of(spark, baskets), min_baskets=3, max_size=4).select("items", "baskets")
+    # Pairing the items of all 80 giants would make 1.4 billion rows.
+    items = spark.range(240_000)
+    members = items.selectExpr("stack(3, id div 3000, (id div 3000 + 1) % 80, -1 - id) AS basket", "id AS item")
+    shared = spark.range(70, 80, 4).selectExpr("id AS basket", "explode(array(-1L, -2L)) AS item")
+    found = frequent_sets(members.union(shared), min_baskets=3, max_size=4).select("items", "baskets")
     assert found.collect() == [([-2, -1], 3)]

@@ -2,12 +2,15 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from rowtide import ORDERS, PRODUCTS, Settings, Shop
 from rowtide.jobs import BATCH, jobs_in
 from rowtide.plans import maintenance, reports, states
+from rowtide.sources.topics import ParquetTopics
+from tests.comparison import assert_same
 
 JOBS = jobs_in(BATCH)
 
@@ -21,11 +24,6 @@ def cluster(spark):
     return session
 
 
-@pytest.fixture(autouse=True)
-def large_topics(monkeypatch):
-    monkeypatch.setattr("rowtide.sources.topics.SMALL_ARCHIVE_BYTES", 0)
-
-
 def executed(frame, capsys) -> str:
     frame.collect()
     frame.explain()
@@ -60,6 +58,12 @@ def test_replay_is_one_shuffle_after_each_task_has_reduced_its_keys(cluster, unr
     assert "partial_max" in plan.partition("Exchange")[2]
 
 
+def test_parsing_is_spread_only_on_request(cluster, unruly, capsys):
+    spread = replace(Settings.for_folder(unruly), topics=ParquetTopics(str(unruly), parse_tasks=5))
+    assert shuffles(executed(states.live_orders(cluster, spread), capsys)) == 2
+    assert_same(states.live_orders(cluster, spread), states.live_orders(cluster, unruly))
+
+
 def test_replayed_orders_are_not_shuffled_again_to_meet_their_lines(cluster, unruly, capsys):
     assert shuffles(executed(reports.order_totals(cluster, unruly), capsys)) == 3
 
