@@ -45,6 +45,15 @@ class KeyOrder:
             .drop(*_HELPERS)
         )
 
+    def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
+        """`with_previous`, which also adds `following`: the `value` of the key's row after, null for its last."""
+        sides = {"previous": ("_opens", F.lag(value)), "following": ("_closes", F.lead(value))}
+        return (
+            self._in_blocks(rows, **{name: neighbour.over(self._inside) for name, (_, neighbour) in sides.items()})
+            .withColumns({name: self._across(*side, name) for name, side in sides.items()})
+            .drop(*_HELPERS)
+        )
+
     def with_running_sum(self, rows: DataFrame, value: str) -> DataFrame:
         """Adds `running`, the sum of `value` up to and including the row, and `total`, its sum over the key."""
         whole_lane = self._edges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -20,6 +20,12 @@ _ANOMALY = """
          WHEN op = 'd' AND previous = 'd' THEN 'double_delete'
     END
 """
+_LONE_PARTNER = """
+    CASE WHEN message_class = 'tombstone' AND (previous IS NULL OR previous IN ('read', 'upsert')) THEN 'lost_delete'
+         WHEN message_class = 'delete' AND NOT following <=> 'tombstone' AND NOT following <=> 'delete'
+         THEN 'lost_tombstone'
+    END
+"""
 
 
 def change_sequence_anomalies(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -83,11 +89,11 @@ def overtaken_rows(spark: SparkSession, setup: Setup) -> DataFrame:
 
 
 def tombstone_audit(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Finds the keys whose topic does not end in a delete and its tombstone, although it ends in one of the two.
+    """Finds every delete and tombstone that lacks its partner, anywhere in a key's history.
 
     `lost_delete`: a tombstone follows no delete, so the read model may show a row that the source has dropped.
-    `lost_tombstone`: none follows the delete, so the broker's compaction will never forget the key. The position
-    is that of the message that stands alone.
+    `lost_tombstone`: none follows a delete, so the broker's compaction may never forget the key. The position is
+    that of the message that stands alone. Several deletes or tombstones in a row count as one that was sent again.
     """
     shop = Shop(spark, setup)
     is_tombstone = F.col("message_class") == "tombstone"
@@ -97,18 +103,11 @@ def tombstone_audit(spark: SparkSession, setup: Setup) -> DataFrame:
         usable = shop.decoded(spec.only()).where("message_class IN ('tombstone', 'read', 'upsert', 'delete')")
         return usable.select(key.alias("_id"), *LOG_ORDER, "message_class")
 
-    ends_in_tombstone = F.col("last.message_class") == "tombstone"
     return (
-        shop.per_table(keyed)
-        .where(F.isnotnull("_id"))
-        .groupBy("_id", "collection")
-        .agg(
-            last_in_log("message_class").alias("last"),
-            last_in_log("message_class", where=~is_tombstone).alias("last_with_value"),
-        )
-        .where(ends_in_tombstone != F.col("last_with_value.message_class").eqNullSafe("delete"))
-        .withColumn("problem", F.when(ends_in_tombstone, "lost_delete").otherwise("lost_tombstone"))
-        .select("collection", "_id", "problem", "last.log_partition", "last.log_offset")
+        KeyOrder(["_id", "collection"])
+        .with_neighbours(shop.per_table(keyed).where(F.isnotnull("_id")).distinct(), "message_class")
+        .selectExpr("collection", "_id", f"{_LONE_PARTNER} AS problem", *MESSAGE_ID)
+        .where(F.isnotnull("problem"))
     )
 
 

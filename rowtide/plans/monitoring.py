@@ -14,6 +14,7 @@ from rowtide.operators.envelopes import MESSAGE_ID
 from rowtide.operators.sequences import value_at, value_ranks
 from rowtide.settings import Setup
 from rowtide.shop import Shop
+from rowtide.store.scratch import materialize
 
 # 2 ** 14 registers give a distinct count with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -61,30 +62,40 @@ def topic_partition_progress(spark: SparkSession, setup: Setup) -> DataFrame:
 def topic_silences(spark: SparkSession, setup: Setup, minutes: int = 30) -> DataFrame:
     """Finds the stretches of more than `minutes` in which a topic got no message, such as outages of the capture.
 
+    The clock is the newest message of all topics. A silence that still lasts by that clock has a null `resumed_at`.
     No such stretch fits into one period of that length, so only each period's first and last arrival are compared.
     """
     shop = Shop(spark, setup)
     limit = minutes * MINUTE
-    in_turn = Window.partitionBy("collection").orderBy("resumed_at")
-    return (
+    periods = materialize(
         shop.per_table(lambda spec: shop.topic(spec).select("log_ts"))
         .groupBy("collection", period_start("log_ts", limit))
-        .agg(F.min("log_ts").alias("resumed_at"), F.max("log_ts").alias("last_at"))
-        .select("collection", F.lag("last_at").over(in_turn).alias("silent_since"), "resumed_at")
-        .where(F.unix_micros("resumed_at") - F.unix_micros("silent_since") > limit)
-        .withColumn("seconds", elapsed("silent_since", "resumed_at", SECOND))
+        .agg(F.min("log_ts").alias("first_at"), F.max("log_ts").alias("silent_since"))
+        .select("collection", "first_at", "silent_since")
+    )
+    resumed_at = F.lead("first_at").over(Window.partitionBy("collection").orderBy("first_at"))
+    until = F.coalesce("resumed_at", periods.agg(F.max("silent_since")).scalar())
+    return (
+        periods.select("collection", "silent_since", resumed_at.alias("resumed_at"))
+        .where(F.unix_micros(until) - F.unix_micros("silent_since") > limit)
+        .withColumn("seconds", elapsed("silent_since", until, SECOND))
     )
 
 
 def approx_changed_keys(spark: SparkSession, setup: Setup) -> DataFrame:
     """Estimates how many different rows change per day, month and overall, to size merges and compaction.
 
-    One HyperLogLog sketch is built per day; months and the total are unions of those.
+    One HyperLogLog sketch is built per day; months and the total are unions of those. The changes are counted
+    exactly, from bitmaps of their offsets. Both ignore repeats, so only summaries are shuffled.
     """
+    shop = Shop(spark, setup)
+    offsets = F.bitmap_construct_agg(F.bitmap_bit_position("log_offset"))
     return (
-        _distinct_changes(Shop(spark, setup), "_id", utc_date("log_ts").alias("day"))
+        shop.per_table(lambda spec: shop.changes(spec.only()).select(*MESSAGE_ID, "_id", "log_ts"))
+        .groupBy("collection", utc_date("log_ts").alias("day"), "log_partition", F.bitmap_bucket_number("log_offset"))
+        .agg(F.bitmap_count(offsets).alias("changes"), F.hll_sketch_agg("_id", _HLL_BITS).alias("keys"))
         .groupBy("collection", "day")
-        .agg(F.count("*").alias("changes"), F.hll_sketch_agg("_id", _HLL_BITS).alias("keys"))
+        .agg(F.sum("changes").alias("changes"), F.hll_union_agg("keys").alias("keys"))
         .select("*", calendar_levels("day"))
         .groupBy("collection", "level", "period_start")
         .agg(F.sum("changes").alias("changes"), F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("approx_keys"))

@@ -3,14 +3,15 @@ WITH keyed AS (
            CASE WHEN message_class = 'tombstone' THEN named_key ELSE _id END AS _id
     FROM messages WHERE message_class IN ('tombstone', 'read', 'upsert', 'delete')
 ),
-endings AS (
-    SELECT *, last_value(nullif(message_class, 'tombstone') IGNORE NULLS) OVER by_key AS last_with_value
+neighbours AS (
+    SELECT *, lag(message_class, 1, 'none') OVER by_key AS class_before,
+           lead(message_class, 1, 'none') OVER by_key AS class_after
     FROM keyed WHERE _id IS NOT NULL
     WINDOW by_key AS (PARTITION BY collection, _id ORDER BY seq)
-    QUALIFY lead(seq) OVER by_key IS NULL
 )
 SELECT collection, _id,
        CASE message_class WHEN 'delete' THEN 'lost_tombstone' ELSE 'lost_delete' END AS problem,
        log_partition, log_offset
-FROM endings
-WHERE message_class = 'delete' OR (message_class = 'tombstone' AND last_with_value IS DISTINCT FROM 'delete')
+FROM neighbours
+WHERE CASE message_class WHEN 'delete' THEN class_after WHEN 'tombstone' THEN class_before END
+      NOT IN ('delete', 'tombstone')

@@ -1,6 +1,7 @@
 """Every batch job that has an exact result, against its SQL definition."""
 
 from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -11,7 +12,7 @@ from rowtide.definitions import defined_jobs, sql_definition
 from rowtide.jobs import BATCH, STREAMING, jobs_in
 from rowtide.operators.envelopes import changes, decode
 from rowtide.operators.replay import live_rows
-from rowtide.plans import delivery, history, loading, maintenance, messages, reports, states
+from rowtide.plans import delivery, history, loading, maintenance, messages, monitoring, reports, states
 from rowtide.sources.snapshots import ParquetSnapshots
 from rowtide.sources.topics import ParquetTopics
 from rowtide.streaming.feeds import decode_topics
@@ -179,15 +180,26 @@ def test_any_table_stands_as_its_snapshot_before_the_first_change(spark, unruly)
     assert_same(restored.select(*ORDERS.columns), Shop(spark, unruly).snapshot(ORDERS))
 
 
-def test_a_key_that_ends_in_a_delete_and_its_tombstone_is_in_order(spark, tmp_path):
-    endings = {1: "cd-", 2: "cd", 3: "cu-", 4: "-", 5: "cd-c", 6: "cd--"}
-    log = [(key, op) for key, ops in endings.items() for op in ops]
+def test_lone_deletes_and_tombstones_are_found_anywhere_in_a_history(spark, tmp_path):
+    histories = {1: "cd-", 2: "cd", 3: "cu-", 4: "-", 5: "cd-c", 6: "cdd--", 7: "c-c", 8: "cdc", 9: "c--cdc"}
+    log = [(key, op) for key, ops in histories.items() for op in ops]
     topic = [
         message(offset, None if op == "-" else envelope(op, {"order_id": key}), key={"order_id": key})
         for offset, (key, op) in enumerate(log)
     ]
     found = delivery.tombstone_audit(spark, ShopData(topics={ORDERS: topic}).write(tmp_path))
-    assert dict(found.select("_id", "problem").collect()) == {2: "lost_tombstone", 3: "lost_delete", 4: "lost_delete"}
+    expected = [(key, "lost_delete") for key in (3, 4, 7, 9)] + [(key, "lost_tombstone") for key in (2, 8, 9)]
+    assert sorted(found.select("_id", "problem").collect()) == sorted(expected)
+
+
+def test_a_topic_that_stopped_while_the_others_went_on_is_still_silent(spark, tmp_path):
+    def topic(*minutes):
+        return [message(minute, None, at=datetime(2025, 4, 2) + timedelta(minutes=minute)) for minute in minutes]
+
+    topics = {ORDERS: topic(0, 10), PRODUCTS: topic(0, 31, 60), LINES: topic(0, 30)}
+    found = monitoring.topic_silences(spark, ShopData(topics=topics).write(tmp_path))
+    silences = found.select("collection", F.isnull("resumed_at"), "seconds").collect()
+    assert sorted(silences) == [("orders", True, 50 * 60), ("products", False, 31 * 60)]
 
 
 def test_a_net_difference_runs_forwards_in_time(spark, empty):
