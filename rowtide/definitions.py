@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect.
 
 They are written for clarity, not scale, and share no code with the Spark jobs; the tests compare the two. Each
-expects views named `<table>_snapshot` and `<table>_topic`.
+expects views named `<table>_snapshot`, `<table>_later_snapshot` and `<table>_topic`.
 """
 
 from __future__ import annotations

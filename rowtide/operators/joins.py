@@ -16,9 +16,6 @@ MAX_SLICES = 10_000
 # 1 / MAX_SLICED_KEYS of the rows, and is joined whole.
 MAX_SLICED_KEYS = 10_000
 
-# `having_keys` broadcasts its keys only if it has counted no more than this.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def sliced_join(
     rows: DataFrame,
@@ -57,27 +54,6 @@ def sliced_join(
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop("_slice", *renamed.values())
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
-    """The `rows` that agree with a row of `wanted` in the columns that both have, null equalling null.
-
-    Meant for fetching a batch's keys from a large stored table. The keys begin with an integer or with a log
-    position, whose range is pushed into the scan, and few keys are broadcast so that the table is not shuffled.
-    A `condition` narrows the match and may use the other columns of `wanted`.
-    """
-    keys = {name: f"_wanted_{name}" for name in wanted.columns if name in rows.columns}
-    lead = next(iter(keys))
-    count, in_range = _offset_ranges(wanted) if lead == "log_partition" else _key_range(wanted, lead)
-    if not count:
-        return rows.limit(0)
-    distinct = wanted.distinct().withColumnsRenamed(keys)
-    matches = F.expr(" AND ".join(f"{name} <=> {other_name}" for name, other_name in keys.items()))
-    if condition is not None:
-        matches &= condition
-    if count <= MAX_BROADCAST_KEYS:
-        distinct = F.broadcast(distinct)
-    return rows.where(in_range).join(distinct, matches, "left_semi")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
@@ -91,19 +67,3 @@ def _busy_keys(counts: DataFrame, keys: list[str], rows_per_slice: int) -> DataF
         .limit(MAX_SLICED_KEYS)
         .selectExpr(*keys, f"CAST(LEAST(CEIL(count / {rows_per_slice}), {MAX_SLICES}) AS int) AS _slices")
     )
-
-
-def _key_range(wanted: DataFrame, key: str) -> tuple[int, Column]:
-    """The number of wanted rows, and a filter on `key` that they all pass."""
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(key), F.max(key)).first()
-    return count, F.col(key).between(lowest, highest) | F.isnull(key)
-
-
-def _offset_ranges(wanted: DataFrame) -> tuple[int, Column]:
-    """`_key_range` for log positions, with a range for each of the topic's partitions.
-
-    A busy partition's offsets run far ahead of the others', so one range for all would cover most of its history.
-    """
-    partitions = wanted.groupBy("log_partition").agg(F.count("*"), F.min("log_offset"), F.max("log_offset")).collect()
-    ranges = [f"log_partition = {index} AND log_offset BETWEEN {low} AND {high}" for index, _, low, high in partitions]
-    return sum(count for _, count, _, _ in partitions), F.expr(" OR ".join(ranges) or "false")

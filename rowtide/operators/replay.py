@@ -84,11 +84,11 @@ def merge_records(records: DataFrame) -> DataFrame:
 
 
 def current_rows(records: DataFrame, *extra: Column | str, sticky: Sequence[str] = ()) -> DataFrame:
-    """Merged records as readers see them. A key that was only ever deleted has no row."""
+    """Merged records as readers see them. A key that was only ever deleted, or was purged, has no row."""
     declared = records.schema["last_image"].dataType["image"].dataType.names
     fields = [f"sent_{name}.{name}" if name in sticky else f"last_image.image.{name}" for name in declared]
     stamps = ["last_change.cdc_changed", "last_change.cdc_time"]
-    return records.where("last_image IS NOT NULL").select("_id", *fields, *stamps, *extra)
+    return records.where("last_image.image IS NOT NULL").select("_id", *fields, *stamps, *extra)
 
 
 def replay(changes: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:

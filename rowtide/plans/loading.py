@@ -115,4 +115,4 @@ def _merge_period(shop: Shop, collection: Collection, since: str | None, until:
     if until:
         messages = messages.where(F.col("log_ts") < instant(until))
     collection.apply(changes(collection.decode(messages)))
-    collection.records.tidy()
+    collection.records.tidy(shop.retention)

@@ -6,6 +6,7 @@ A collection has one writer at a time, so stop its stream while one of these job
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,44 +20,52 @@ from rowtide.operators.repair import corrections, lost_deletes, repair
 from rowtide.operators.replay import is_deleted, last_in_log
 from rowtide.settings import Setup
 from rowtide.shop import Shop, combined_rows
-from rowtide.sources.snapshots import SNAPSHOT_TIMES
+from rowtide.sources.snapshots import JdbcSnapshots, ParquetSnapshots, conform
 from rowtide.store import files
 from rowtide.store.collection import Collection
-from rowtide.store.scratch import materialize
+from rowtide.store.scratch import Scratch, materialize
 from rowtide.store.versions import COMPLETE_PARTS, VersionedTable
 from rowtide.tables import PRODUCTS, TableSpec
 
 # How many folders below the store its versioned tables lie.
 _TABLE_DEPTHS = (2, 3, 4)
 
+# The fields that some producers send in quotes.
+_QUOTED_NUMBERS = ("price", "stock_quantity")
+
 
 def compact_collections(spark: SparkSession, setup: Setup) -> DataFrame:
     """Folds each collection's stored changes into a base with one record per key, which reads without a shuffle.
 
-    The base keeps log positions, so changes that turn up later still take their right place.
+    The base keeps log positions, so changes that turn up later still take their right place. A new store first
+    gets the snapshot and the topic's changes, as a load and a merge would leave them.
     """
     shop = Shop(spark, setup)
 
     def compacted(spec: TableSpec) -> Collection:
-        collection = _built(shop, spec)
+        collection = shop.collection(spec)
+        if not collection.records.version:
+            shop.load(collection)
+            collection.apply(changes(collection.decode(shop.messages(spec))))
         collection.records.compact()
         return collection
 
     return combined_rows(shop.side_by_side(compacted, shop.tables))
 
 
-def purge_soft_deleted(spark: SparkSession, setup: Setup, deleted_before: str = "2025-05-01") -> DataFrame:
+def purge_soft_deleted(spark: SparkSession, setup: Setup, deleted_before: str) -> DataFrame:
     """Removes the rows that were soft-deleted before a time, and reports for every deleted row whether it went.
 
-    Files of earlier runs that still hold such rows are no longer read, and `superseded_folders` lists them.
+    A purged row stays away when its old changes are delivered again. Files of earlier runs that still hold such
+    rows are no longer read, and `superseded_folders` lists them.
     """
     shop = Shop(spark, setup)
 
     def purged(spec: TableSpec) -> DataFrame:
-        collection = _built(shop, spec)
+        collection = shop.built(spec)
         before = materialize(collection.rows().where(is_deleted()).selectExpr("_id", "cdc_time AS deleted_at"))
         collection.purge(instant(deleted_before))
-        collection.records.release()
+        collection.records.release(timedelta(0))
         after = collection.rows().where(is_deleted()).select("_id", F.lit(True).alias("kept"))
         return before.join(after, "_id", "left").select(
             F.lit(spec.name).alias("collection"), "_id", "deleted_at", F.isnull("kept").alias("purged")
@@ -66,37 +75,64 @@ def purge_soft_deleted(spark: SparkSession, setup: Setup, deleted_before: str =
 
 
 def redrive_dead_letters(
-    spark: SparkSession, setup: Setup, table: str = PRODUCTS.name, unquote: Sequence[str] = ("price", "stock_quantity")
+    spark: SparkSession, setup: Setup, table: str = PRODUCTS.name, unquote: Sequence[str] = _QUOTED_NUMBERS
 ) -> DataFrame:
-    """Repairs a table's quarantined messages where that is safe, and applies them at their original position.
+    """Repairs a topic's rejected messages where that is safe, and applies them at their original position.
 
     Wrapped envelopes are unwrapped and quoted digits in the `unquote` fields become numbers; whatever is still
     unusable stays in quarantine. Returns the rows, each with its number of repaired changes.
     """
     shop = Shop(spark, setup)
-    quarantine = shop.quarantine(shop.table(table))
-    collection = _built(shop, shop.table(table), with_quarantine=True)
-    held = quarantine.held().where(F.col("reason") != "keyless")
-    mended = changes(collection.decode(repair(held, collection.spec, unquote)))
-    repaired = materialize(mended.select(*collection.change_columns))
-    # In this order, a crash in between leaves the messages to be applied again, which does no harm.
-    collection.apply(repaired)
-    quarantine.release(repaired)
-    counts = quarantine.released().groupBy("_id").agg(F.count("*").alias("repaired_changes"))
+    collection = shop.built(shop.table(table))
+    _redrive(shop, collection, unquote)
+    counts = shop.quarantine(collection.spec).released().groupBy("_id").agg(F.count("*").alias("repaired_changes"))
     return collection.rows().join(counts, "_id", "left").withColumn("repaired_changes", or_zero("repaired_changes"))
 
 
-def resync_from_snapshot(spark: SparkSession, setup: Setup, read_at: Mapping[str, str] = SNAPSHOT_TIMES) -> DataFrame:
+def maintain_store(
+    spark: SparkSession,
+    setup: Setup,
+    deleted_before: str,
+    redrive: Sequence[str] = (PRODUCTS.name,),
+    unquote: Sequence[str] = _QUOTED_NUMBERS,
+) -> DataFrame:
+    """The routine upkeep of a store in one run: redrives the named tables, then purges and compacts all of them.
+
+    Reads that began earlier still complete, and the streams go on from their checkpoints. Returns the rows.
+    """
+    shop = Shop(spark, setup)
+    redriven = [shop.table(name) for name in redrive]
+
+    def maintained(spec: TableSpec) -> Collection:
+        collection = shop.built(spec)
+        if spec in redriven:
+            _redrive(shop, collection, unquote)
+        # A purge writes a new base with one record per key, so it is a compaction as well.
+        collection.purge(instant(deleted_before))
+        return collection
+
+    return combined_rows(shop.side_by_side(maintained, shop.tables))
+
+
+def resync_from_snapshot(
+    spark: SparkSession,
+    setup: Setup,
+    read_at: Mapping[str, str],
+    snapshots: ParquetSnapshots | JdbcSnapshots | None = None,
+) -> DataFrame:
     """Heals the rows that lost changes have left wrong, from snapshots read at the given times, without a rebuild.
 
     Only rows that differ are written, and none that has changed since its snapshot was read or at an unknown time.
-    The streams keep their checkpoints. Returns each corrected key with the label that it got.
+    The streams keep their checkpoints. `snapshots` defaults to those of the settings; for a live database, give
+    the time at which the job starts. Returns each corrected key with the label that it got.
     """
     shop = Shop(spark, setup)
+    source = snapshots or shop.settings.snapshots
 
     def missed(collection: Collection) -> DataFrame:
         spec = collection.spec
-        return corrections(collection.records.read(), shop.snapshot(spec), spec, instant(read_at[spec.name]))
+        snapshot = conform(source.read(spark, spec), spec)
+        return corrections(collection.records.read(), snapshot, spec, instant(read_at[spec.name]))
 
     return _healed(shop, [shop.table(name) for name in read_at], missed).select("collection", "_id", "cdc_changed")
 
@@ -151,7 +187,7 @@ def _healed(shop: Shop, tables: Sequence[TableSpec], missed: Callable[[Collectio
     """Applies to each table's collection the changes that it has `missed`, and returns them without their images."""
 
     def applied(spec: TableSpec) -> DataFrame:
-        collection = _built(shop, spec)
+        collection = shop.built(spec)
         found = materialize(missed(collection))
         collection.apply(found)
         return found.drop("image").withColumn("collection", F.lit(spec.name))
@@ -159,12 +195,14 @@ def _healed(shop: Shop, tables: Sequence[TableSpec], missed: Callable[[Collectio
     return union_all(shop.side_by_side(applied, tables))
 
 
-def _built(shop: Shop, spec: TableSpec, with_quarantine: bool = False) -> Collection:
-    """The table's stored collection. In a new store it is first built from the snapshot and the topic."""
-    collection = shop.collection(spec)
-    if not collection.records.version:
-        decoded = collection.decode(shop.messages(spec))
-        if with_quarantine:
-            shop.quarantine(spec).admit(decoded)
-        collection.load(shop.snapshot(collection.spec), changes(decoded))
-    return collection
+def _redrive(shop: Shop, collection: Collection, unquote: Sequence[str]) -> None:
+    quarantine = shop.quarantine(collection.spec)
+    # Replication may have run without a quarantine, for some of the time or all of it.
+    quarantine.admit(collection.decode(shop.messages(collection.spec)))
+    held = quarantine.held().where(F.col("reason") != "keyless")
+    mended = changes(collection.decode(repair(held, collection.spec, unquote)))
+    with Scratch(shop.spark) as scratch:
+        repaired = scratch.write(mended.select(*collection.change_columns))
+        # In this order, a crash in between leaves the messages to be applied again, which does no harm.
+        collection.apply(repaired)
+        quarantine.release(repaired)

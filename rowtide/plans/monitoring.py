@@ -90,10 +90,11 @@ def approx_changed_keys(spark: SparkSession, setup: Setup) -> DataFrame:
     """
     shop = Shop(spark, setup)
     offsets = F.bitmap_construct_agg(F.bitmap_bit_position("log_offset"))
+    keys = F.hll_sketch_agg(F.col("_id").cast("bigint"), _HLL_BITS)
     return (
         shop.per_table(lambda spec: shop.changes(spec.only()).select(*MESSAGE_ID, "_id", "log_ts"))
         .groupBy("collection", utc_date("log_ts").alias("day"), "log_partition", F.bitmap_bucket_number("log_offset"))
-        .agg(F.bitmap_count(offsets).alias("changes"), F.hll_sketch_agg("_id", _HLL_BITS).alias("keys"))
+        .agg(F.bitmap_count(offsets).alias("changes"), keys.alias("keys"))
         .groupBy("collection", "day")
         .agg(F.sum("changes").alias("changes"), F.hll_union_agg("keys").alias("keys"))
         .select("*", calendar_levels("day"))

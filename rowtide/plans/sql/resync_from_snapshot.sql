@@ -8,16 +8,13 @@ WITH stored AS (
     QUALIFY seq = max(seq) OVER (PARTITION BY collection, _id)
 ),
 snapshots AS (
-    SELECT 'orders' AS collection, order_id AS _id, to_json(s) AS source_row FROM orders_snapshot s
-    UNION ALL SELECT 'products', product_id, to_json(s) FROM products_snapshot s
-    UNION ALL SELECT 'order_details', order_detail_id, to_json(s) FROM order_details_snapshot s
-),
-snapshot_times(collection, read_at) AS (
-    VALUES ('orders', TIMESTAMP '2025-03-15 09:00'), ('products', TIMESTAMP '2025-03-15 12:00'),
-           ('order_details', TIMESTAMP '2025-03-15 15:00')
+    SELECT 'orders' AS collection, order_id AS _id, to_json(s) AS source_row FROM orders_later_snapshot s
+    UNION ALL SELECT 'products', product_id, to_json(s) FROM products_later_snapshot s
+    UNION ALL SELECT 'order_details', order_detail_id, to_json(s) FROM order_details_later_snapshot s
 )
 SELECT collection, _id,
        CASE WHEN source_row IS NULL THEN 'deleted' WHEN stored_row IS NULL THEN 'inserted'
             ELSE 'updated' END AS cdc_changed
-FROM stored FULL JOIN snapshots USING (collection, _id) JOIN snapshot_times USING (collection)
-WHERE (stored.cdc_changed IS NULL OR cdc_time < read_at) AND stored_row::VARCHAR IS DISTINCT FROM source_row::VARCHAR
+FROM stored FULL JOIN snapshots USING (collection, _id)
+WHERE (stored.cdc_changed IS NULL OR cdc_time < TIMESTAMP '2025-06-01')
+  AND stored_row::VARCHAR IS DISTINCT FROM source_row::VARCHAR

@@ -13,6 +13,7 @@ from rowtide.sources.snapshots import JdbcSnapshots, ParquetSnapshots
 from rowtide.sources.topics import KafkaTopics, ParquetTopics
 from rowtide.store.collection import Rules
 from rowtide.store.mirror import MongoMirror
+from rowtide.store.versions import RETENTION_HOURS
 from rowtide.tables import TABLES, Field, TableSpec
 
 
@@ -23,9 +24,10 @@ class Settings:
     * `store`: the shared folder for collections, feeds, views and checkpoints. If it is None, every job starts
       afresh in a new folder below `spark.checkpoint.dir`.
     * `mirror`: a MongoDB database that gets every write to the collections too.
-    * `rules`: how changes are applied to the stored collections, by streams, merges and repairs alike.
+    * `rules`: how changes are applied to the stored collections and views, by streams, merges and repairs alike.
     * `drain`: streams stop when they have read what was there at their start. Otherwise they run as services,
       with a micro-batch every `trigger_interval`.
+    * `retention_hours`: how long a stream keeps files that it has superseded, and so how long a read may take.
     * `peek`: a streaming job starts no stream and writes nothing, but returns what is stored. That is how the result
       of a running service is read.
     * `read_from_store`: reports read the stored collections instead of replaying the topics over the snapshots.
@@ -41,6 +43,7 @@ class Settings:
     rules: Rules = Rules()
     drain: bool = True
     trigger_interval: str = "10 seconds"
+    retention_hours: float = RETENTION_HOURS
     peek: bool = False
     read_from_store: bool = False
     read_decoded: bool = False
@@ -59,9 +62,14 @@ Setup = Settings | str | os.PathLike
 
 def load_settings(path: str | os.PathLike) -> Settings:
     """Reads settings from a TOML file, in which `${NAME}` stands for an environment variable."""
-    values = _expanded(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    return settings_from(_expanded(tomllib.loads(Path(path).read_text(encoding="utf-8"))))
+
+
+def settings_from(configuration: Mapping) -> Settings:
+    """Settings from plain values that are laid out like the TOML file."""
+    values = dict(configuration)
     if not values.keys() >= {"snapshots", "topics"}:
-        raise ValueError(f"{path} needs the sections [snapshots] and [topics]")
+        raise ValueError("the settings need the sections [snapshots] and [topics]")
     snapshots, topics, mirror = values.pop("snapshots"), values.pop("topics"), values.pop("mirror", None)
     more_tables = tuple(_table(name, **declared) for name, declared in values.pop("tables", {}).items())
     return Settings(
@@ -74,10 +82,10 @@ def load_settings(path: str | os.PathLike) -> Settings:
     )
 
 
-def _table(name: str, key: str, fields: Mapping[str, str]) -> TableSpec:
+def _table(name: str, key: str, fields: Mapping[str, str], source: str | None = None) -> TableSpec:
     if any(spec.name == name for spec in TABLES):
         raise ValueError(f"{name} is declared already; add columns to it under [extra_fields.{name}]")
-    return TableSpec(name, key, tuple(Field(*declared) for declared in fields.items()))
+    return TableSpec(name, key, tuple(Field(*declared) for declared in fields.items()), source=source)
 
 
 def _expanded(value):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
@@ -16,9 +17,11 @@ from rowtide.operators.joins import union_all
 from rowtide.operators.replay import after_snapshot, live, live_rows, replay, table_columns
 from rowtide.settings import Settings, Setup
 from rowtide.sources.snapshots import conform
+from rowtide.sources.topics import MESSAGE_SCHEMA
 from rowtide.store.collection import Collection
 from rowtide.store.decoded import DecodedLog
 from rowtide.store.quarantine import Quarantine
+from rowtide.store.raw import RawMessages
 from rowtide.store.scratch import scratch_folder
 from rowtide.store.versions import VersionedTable
 from rowtide.tables import Field, TableSpec
@@ -34,6 +37,7 @@ class Shop:
         self.spark = spark
         self.settings = setup if isinstance(setup, Settings) else Settings.for_folder(setup)
         self.tables = self.settings.tables
+        self.retention = timedelta(hours=self.settings.retention_hours)
 
     def table(self, name: str) -> TableSpec:
         known = {spec.name: spec for spec in self.tables}
@@ -83,11 +87,13 @@ class Shop:
 
     def current(self, spec: TableSpec) -> DataFrame:
         """The table's columns, `cdc_changed` and `cdc_time` after all changes; deleted rows too."""
+        spec = self._as_reported(spec)
         rows = self._stored_rows(spec) if self.settings.read_from_store else replay(self.history(spec))
         return table_columns(rows, spec, "cdc_changed", "cdc_time")
 
     def live(self, spec: TableSpec) -> DataFrame:
         """The table's columns for the current rows that are not deleted."""
+        spec = self._as_reported(spec)
         if self.settings.read_from_store:
             return table_columns(live(self._stored_rows(spec)), spec)
         return live_rows(self.history(spec), spec)
@@ -101,9 +107,24 @@ class Shop:
     def collection(self, spec: TableSpec, **other_rules: bool) -> Collection:
         """The table's stored collection, with the extra fields of the settings and, unless overridden, their rules."""
         rules = replace(self.settings.rules, **other_rules)
-        path = f"{self.store}/{rules.folder}/{spec.name}"
+        path = f"{self.store}/{rules.folder('collections')}/{spec.name}"
         return Collection(self.spark, path, self.with_extra_fields(spec), self.settings.mirror, rules)
 
+    def built(self, spec: TableSpec) -> Collection:
+        """The table's stored collection. In a new store it is first built from the snapshot and the topic."""
+        collection = self.collection(spec)
+        if not collection.records.version:
+            collection.load(self.snapshot(collection.spec), changes(collection.decode(self.messages(spec))))
+        return collection
+
+    def view_folder(self, name: str) -> str:
+        """The folder of a view of current rows, which follows the rules of the settings as the collections do."""
+        return f"{self.store}/{self.settings.rules.folder('views')}/{name}"
+
+    def replica(self, spec: TableSpec, view_folder: str) -> Collection:
+        """A view's own narrow copy of a table, laid out for lookups by key."""
+        return Collection(self.spark, f"{view_folder}/{spec.name}", spec, rules=self.settings.rules, clustered=True)
+
     def with_extra_fields(self, spec: TableSpec) -> TableSpec:
         return spec.widened(*[Field(*declared) for declared in self.settings.extra_fields.get(spec.name, {}).items()])
 
@@ -111,7 +132,10 @@ class Shop:
         return DecodedLog(self.spark, f"{self.store}/decoded/{spec.name}", spec)
 
     def quarantine(self, spec: TableSpec) -> Quarantine:
-        return Quarantine(self.spark, f"{self.store}/quarantine/{spec.name}")
+        return Quarantine(self.spark, f"{self.store}/quarantine/{spec.name}", self.retention)
+
+    def archive(self, spec: TableSpec) -> RawMessages:
+        return RawMessages(self.spark, f"{self.store}/raw/{spec.name}", MESSAGE_SCHEMA)
 
     def load(self, collection: Collection) -> None:
         collection.load(self.snapshot(collection.spec))
@@ -137,9 +161,13 @@ class Shop:
             running = [pool.submit(inheritable_thread_target(self.spark)(work), item) for item in items]
             return [future.result() for future in running]
 
+    def _as_reported(self, spec: TableSpec) -> TableSpec:
+        """A job that asks for a whole table gets its extra fields too."""
+        return self.with_extra_fields(spec) if spec in self.tables else spec
+
     def _stored_rows(self, spec: TableSpec) -> DataFrame:
         rules = self.settings.rules
-        collection = Collection(self.spark, f"{self.store}/{rules.folder}/{spec.name}", spec, rules=rules)
+        collection = Collection(self.spark, self.collection(self.table(spec.name)).records.path, spec, rules=rules)
         if not collection.records.version:
             raise FileNotFoundError(f"no collection is stored at {collection.records.path}")
         return collection.rows()

@@ -20,12 +20,13 @@ SNAPSHOT_TIMES = MappingProxyType(
 
 @dataclass(frozen=True)
 class ParquetSnapshots:
-    """Exported tables: `<path>/<table>_snapshot.parquet`, each a file or a folder of files."""
+    """Exported tables: `<path>/<table>_<suffix>.parquet`, each a file or a folder of files."""
 
     path: str
+    suffix: str = "snapshot"
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/{spec.name}_snapshot.parquet")
+        return spark.read.parquet(f"{self.path}/{spec.source_name}_{self.suffix}.parquet")
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class JdbcSnapshots:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        table = f"{self.schema}.{spec.name}"
+        table = f"{self.schema}.{spec.source_name}"
         bounds = f"SELECT MIN({spec.key}) AS lowest, MAX({spec.key}) AS highest FROM {table}"
         lowest, highest = self._load(spark, query=bounds).first()
         if lowest is None:

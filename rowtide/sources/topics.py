@@ -32,7 +32,7 @@ class ParquetTopics:
     parse_tasks: int | None = None
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self.path}/{spec.name}_topic.parquet")
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self.path}/{spec.source_name}_topic.parquet")
 
     def stream(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
@@ -43,7 +43,7 @@ class ParquetTopics:
         # A backfilled file may carry an old modification time, and by default Spark would pass it over.
         reader = reader.option("maxFileAge", "36500d")
         # The braces make the path a pattern; a plain path would have to be a folder.
-        return reader.parquet(f"{self.path}/{{{spec.name}_topic.parquet}}")
+        return reader.parquet(f"{self.path}/{{{spec.source_name}_topic.parquet}}")
 
     def spread(self, messages: DataFrame) -> DataFrame:
         """Deals messages out by their place in the file, which is even however often one of them repeats."""
@@ -74,7 +74,7 @@ class KafkaTopics:
     def _load(self, reader: DataFrameReader | DataStreamReader, spec: TableSpec) -> DataFrame:
         defaults = {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": f"{self.prefix}.{spec.name}",
+            "subscribe": f"{self.prefix}.{spec.source_name}",
             "startingOffsets": "earliest",
             # A busy key fills one topic partition; this cuts its offset range into many tasks.
             "maxRecordsPerPartition": 500_000,

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.envelopes import LOG_ORDER, decode
-from rowtide.operators.joins import having_keys
+from rowtide.operators.lookups import having_keys
 from rowtide.operators.replay import (
     CHANGE_COLUMNS,
     LSN_ORDER,
@@ -40,10 +41,9 @@ class Rules:
     by_lsn: bool = False
     keep_unsent: bool = False
 
-    @property
-    def folder(self) -> str:
-        """Where in the store such collections lie. Records made by different rules must never meet."""
-        return "_".join(["collections", *[name for name, chosen in asdict(self).items() if chosen]])
+    def folder(self, kind: str) -> str:
+        """Where in the store such collections or views lie. Records made by different rules must never meet."""
+        return "_".join([kind, *[name for name, chosen in asdict(self).items() if chosen]])
 
 
 class Collection:
@@ -53,15 +53,24 @@ class Collection:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, mirror: MongoMirror | None = None, rules: Rules = Rules()
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        mirror: MongoMirror | None = None,
+        rules: Rules = Rules(),
+        *,
+        clustered: bool = False,
     ):
         self.rules = rules
         self.spec = spec.with_float_decimals() if rules.lenient else spec
         self.order = LSN_ORDER if rules.by_lsn else LOG_ORDER
         self.sticky = spec.long_texts if rules.keep_unsent else []
         self.change_columns = (*CHANGE_COLUMNS, "lsn") if rules.by_lsn else CHANGE_COLUMNS
-        self.records = KeyedTable(spark, path, record_schema(self.spec, self.order, self.sticky), ["_id"])
+        schema = record_schema(self.spec, self.order, self.sticky)
+        self.records = KeyedTable(spark, path, schema, ["_id"], clustered=clustered or mirror is not None)
         self.mirror = mirror
+        self._removal_marker = f"{path}/_ROWS_REMOVED"
 
     @property
     def checkpoint(self) -> str:
@@ -76,18 +85,21 @@ class Collection:
         """Decodes raw messages by this collection's rules, so that their changes have its `change_columns`."""
         return decode(messages, self.spec, lenient=self.rules.lenient, with_source=self.rules.by_lsn)
 
+    def as_records(self, changes: DataFrame) -> DataFrame:
+        return change_records(changes, self.order, self.sticky)
+
     def load(self, snapshot: DataFrame, changes: DataFrame | None = None) -> None:
         """Replaces the content by the snapshot's rows, without a shuffle, or by their state after `changes`."""
-        records = self._records(snapshot_as_reads(snapshot, self.spec))
+        records = self.as_records(snapshot_as_reads(snapshot, self.spec))
         if changes is not None:
-            records = merge_records(records.unionByName(self._records(changes)))
+            records = merge_records(records.unionByName(self.as_records(changes)))
         self.records.replace(records)
         self._mirror_all()
 
     def apply(self, changes: DataFrame, version: int | None = None, *, from_stream: bool = False) -> None:
         """Upserts and soft-deletes decoded changes. Only a batch `from_stream` can be trusted to come in log order."""
         before = self.records.version
-        self.records.merge(self._records(changes), version or before + 1)
+        self.records.merge(self.as_records(changes), version or before + 1)
         if self.mirror:
             self._mirror_batch(self.records.written_since(before), from_stream)
 
@@ -104,18 +116,31 @@ class Collection:
             self._mirror_all()
 
     def purge(self, deleted_before: Column) -> None:
-        """Removes the rows that were soft-deleted before a time.
+        """Removes the rows that were soft-deleted before a time. Only an upsert after the delete brings one back."""
+        expired = is_deleted("last_change.cdc_changed") & (F.col("last_change.cdc_time") < deleted_before)
+        self._remove(lambda records: records.withColumn("due", expired & F.isnotnull("last_image.image")))
+
+    def erase(self, keys: DataFrame) -> None:
+        """Removes the rows with these distinct values of `_id`, live ones too. Only a newer upsert brings one back."""
+        self._remove(lambda records: records.join(keys.withColumn("due", F.lit(True)), "_id", "left"))
+
+    def _remove(self, marked: Callable[[DataFrame], DataFrame]) -> None:
+        """Empties the records that are `marked` as due.
 
-        The key and the position of its delete stay behind, so that a late, older upsert cannot revive the row.
+        Their empty content is placed right behind their last change, so it outranks all that is delivered again.
         """
-        expired = is_deleted("last_change.cdc_changed") & (F.col("last_change.cdc_time") < deleted_before)
-        content = ["last_image", *[f"sent_{name}" for name in self.sticky]]
-        kept = {name: F.when(expired, None).otherwise(F.col(name)) for name in content}
-        self.records.rewrite(lambda records: records.withColumns(kept))
-        self._mirror_all()
+        behind = {name: F.col(f"last_change.{name}") for name in self.order}
+        behind["log_partition"] = F.coalesce(behind["log_partition"] + 1, F.lit(0))
 
-    def _records(self, changes: DataFrame) -> DataFrame:
-        return change_records(changes, self.order, self.sticky)
+        def emptied(column: str, content: str) -> Column:
+            empty = F.struct(*[value.alias(name) for name, value in behind.items()], F.lit(None).alias(content))
+            return F.when(F.col("due"), empty).otherwise(F.col(column))
+
+        contents = {"last_image": "image"} | {f"sent_{name}": name for name in self.sticky}
+        kept = {column: emptied(column, content) for column, content in contents.items()}
+        files.touch(self.records.spark, self._removal_marker)
+        self.records.rewrite(lambda records: marked(records).withColumns(kept).drop("due"))
+        self._mirror_all()
 
     def _mirror_all(self) -> None:
         if self.mirror:
@@ -125,7 +150,7 @@ class Collection:
         """A key with a new image has its document replaced. For any other only the label and time are set."""
         if self.sticky:
             effective = self.records.lookup(written.select("_id"))
-        elif self.mirror.in_log_order and from_stream and not self.rules.by_lsn:
+        elif from_stream and self._stream_outranks_stored():
             effective = written
         else:
             effective = self._held_against_stored(written)
@@ -133,6 +158,11 @@ class Collection:
         stamps = effective.where("last_image IS NULL").select("_id", "last_change.cdc_changed", "last_change.cdc_time")
         self.mirror.update(self.spec.name, stamps)
 
+    def _stream_outranks_stored(self) -> bool:
+        """Whether a stream's batch can go to the mirror unchecked. After a removal, a repeated batch would undo it."""
+        in_order = self.mirror.in_log_order and not self.rules.by_lsn
+        return in_order and not files.exists(self.records.spark, self._removal_marker)
+
     def _held_against_stored(self, written: DataFrame) -> DataFrame:
         """Records that were just written, without outranked images and with each key's true last change.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.operators.envelopes import MESSAGE_ID
-from rowtide.operators.joins import having_keys, union_all
+from rowtide.operators.joins import union_all
+from rowtide.operators.lookups import having_keys
 from rowtide.store import files
 from rowtide.store.keyed import KeyedTable
 from rowtide.store.scratch import cached
-from rowtide.store.versions import WRITE_OPTIONS
+from rowtide.store.versions import LOOKUP_OPTIONS
 
 # A segment is closed once it has this many files.
-SEGMENT_FILES = 500
+SEGMENT_FILES = 64
 
 _POSITION = "log_partition int, log_offset bigint, segment bigint"
 
@@ -28,7 +30,7 @@ class Feed:
     What is stored is the memory of what has been seen, so there is no watermark to drop late rows. Rows go to
     subfolders `segment=1`, `segment=2` and so on. A batch is checked against the open segment and against a narrow
     table of the positions in all closed ones, so the number of files that it opens does not grow with the feed.
-    Files are sorted by position, so of their rows it reads only those as far back as its oldest message.
+    Files are sorted by position, so of their rows it reads only the pages around its own messages.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -37,7 +39,7 @@ class Feed:
         self.schema = schema
         # Parquet readers pass over names that begin with an underscore.
         self.checkpoint = f"{path}/_checkpoint"
-        self._closed = KeyedTable(spark, f"{path}/_positions", _POSITION, MESSAGE_ID)
+        self._closed = KeyedTable(spark, f"{path}/_positions", _POSITION, MESSAGE_ID, clustered=True)
 
     def append(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Stores the rows that the feed lacks, after passing them through `enrich`. A retry adds nothing twice."""
@@ -63,7 +65,7 @@ class Feed:
         if len(files.matching(self.spark, f"{self._folder(segment)}/*.parquet")) < SEGMENT_FILES:
             return segment
         self._closed.merge(self._positions(segment), version=segment)
-        self._closed.tidy()
+        self._closed.tidy(retention=timedelta(0))
         return segment + 1
 
     def _positions(self, segment: int) -> DataFrame:
@@ -71,8 +73,9 @@ class Feed:
 
     def _write(self, rows: DataFrame, segment: int) -> None:
         # Hadoop publishes all finished tasks of an attempt. A new number leaves out those of a writer that died.
-        options = {**WRITE_OPTIONS, "mapreduce.job.application.attempt.id": 1 + randbelow(2**31 - 1)}
-        rows.sortWithinPartitions(*MESSAGE_ID).write.options(**options).mode("append").parquet(self._folder(segment))
+        options = {**LOOKUP_OPTIONS, "mapreduce.job.application.attempt.id": 1 + randbelow(2**31 - 1)}
+        ordered = rows.repartitionByRange(*MESSAGE_ID).sortWithinPartitions(*MESSAGE_ID)
+        ordered.write.options(**options).mode("append").parquet(self._folder(segment))
 
     def _scan(self, segment: int | str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*files.matching(self.spark, self._folder(segment)))

@@ -21,6 +21,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, from a single listing; none if the folder does not exist."""
+    file_system, located = _open(spark, folder)
+    if not file_system.exists(located):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
+    # One string for all, since each element of a Java array would take a call of its own.
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listed.splitlines()]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Makes an empty file, unless there is one."""
+    file_system, located = _open(spark, path)
+    file_system.createNewFile(located)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, located = _open(spark, path)
     return file_system.getContentSummary(located).getLength()

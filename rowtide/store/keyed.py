@@ -6,7 +6,8 @@ table. Records of one key are combined by an aggregate when the table is read or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
@@ -14,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.operators.joins import having_keys
+from rowtide.operators.lookups import Bounds, having_keys
 from rowtide.store import files
 from rowtide.store.scratch import Scratch
-from rowtide.store.versions import Part, VersionedTable
+from rowtide.store.versions import LOOKUP_OPTIONS, RETENTION, Part, VersionedTable
 
 # `tidy` folds the newest parts together once a table has more than this many.
 MAX_PARTS = 16
@@ -29,7 +30,9 @@ Adjustments = Callable[[DataFrame, Scratch], DataFrame]
 class KeyedTable(VersionedTable):
     """Every column but the `keys` is merged with `combine`, which must be commutative and associative.
 
-    Files are sorted by the leading keys, so that lookups skip the pages outside their range.
+    Files are sorted by the leading keys, so that lookups skip the pages outside their ranges. In a `clustered` table
+    the files of a part do not overlap either, so a key costs one page per part however large the table is. That
+    takes a further shuffle per write, which pays for any table that batches look things up in.
     """
 
     def __init__(
@@ -39,11 +42,16 @@ class KeyedTable(VersionedTable):
         schema: StructType | str,
         keys: Sequence[str],
         combine: Callable[[Column], Column] = F.max,
+        *,
+        clustered: bool = False,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in keys]
         self.combine = combine
+        self.clustered = clustered
+        if clustered:
+            self._options = LOOKUP_OPTIONS
 
     def merge(self, records: DataFrame, version: int | None = None) -> None:
         """Adds records as the next version, or as `version` to stay in step with another table."""
@@ -57,9 +65,11 @@ class KeyedTable(VersionedTable):
         """The records as they were written, without a shuffle. A key may come once per part."""
         return self._scan(self.parts())
 
-    def lookup(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
+    def lookup(
+        self, wanted: DataFrame, condition: Column | None = None, bounds: Mapping[str, Bounds] | None = None
+    ) -> DataFrame:
         """The records that agree with a row of `wanted` as in `having_keys`, in columns that are fixed per key."""
-        return self._combined(having_keys(self.unmerged(), wanted, condition))
+        return self._combined(having_keys(self.unmerged(), wanted, condition, bounds))
 
     def written_since(self, version: int) -> DataFrame:
         """One record per key that was written after `version`, from those writes alone."""
@@ -95,16 +105,15 @@ class KeyedTable(VersionedTable):
         version = self.version + 1
         self._advance(change(self.read()), "base", self.origin, version)
 
-    def tidy(self) -> None:
+    def tidy(self, retention: timedelta = RETENTION) -> None:
         """Keeps the number of parts low for a stream that calls this after each batch.
 
         An older part is rewritten only when the newer ones have reached half its size, so a record is copied a
-        logarithmic number of times. What one call supersedes is removed by the next, which gives readers time.
+        logarithmic number of times. Superseded parts stay for the `retention` time, so that readers can finish.
         """
         parts = self.parts()
         if len(parts) <= MAX_PARTS:
             return
-        self.release()
         sizes = [files.size_in_bytes(self.spark, self._folder(part)) for part in parts]
         start = len(parts) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
@@ -113,6 +122,7 @@ class KeyedTable(VersionedTable):
             self.compact()
         else:
             self._write(self._read(parts[start:]), "delta", parts[start].first, parts[-1].last)
+        self.release(retention)
 
     def _combined(self, records: DataFrame) -> DataFrame:
         return records.groupBy(*self.keys).agg(*[self.combine(F.col(name)).alias(name) for name in self.values])
@@ -129,6 +139,8 @@ class KeyedTable(VersionedTable):
         return earlier, later
 
     def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> Part:
+        if self.clustered:
+            rows = rows.repartitionByRange(*self.keys)
         return super()._write(rows.sortWithinPartitions(*self.keys[:2]), kind, first, last)
 
 
@@ -139,11 +151,11 @@ class View(KeyedTable):
     signed in the same way. All are summed per key; a key whose sums cancel out is gone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, totals: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: str, totals: str | None = None, *, clustered: bool = False):
         schema = ", ".join(filter(None, [keys, "weight bigint", totals]))
-        super().__init__(spark, path, schema, StructType.fromDDL(keys).names, F.sum)
+        super().__init__(spark, path, schema, StructType.fromDDL(keys).names, F.sum, clustered=clustered)
 
-    def follow(self, state: KeyedTable, adjustments: Adjustments) -> None:
+    def follow(self, state: KeyedTable, adjustments: Adjustments, retention: timedelta = RETENTION) -> None:
         """Catches up with `state` by merging the `adjustments` that its changes call for.
 
         The view's version is the version of `state` that it reflects. So a crash between the two writes is
@@ -153,8 +165,8 @@ class View(KeyedTable):
         if reflected < latest:
             with Scratch(self.spark) as scratch:
                 self.merge(adjustments(state.changes_since(reflected), scratch), version=latest)
-            state.tidy()
-            self.tidy()
+            state.tidy(retention)
+            self.tidy(retention)
 
     def _combined(self, records: DataFrame) -> DataFrame:
         return super()._combined(records).where(reduce(or_, [F.col(name) != 0 for name in self.values]))

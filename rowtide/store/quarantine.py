@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.envelopes import MESSAGE_ID, rejected
 from rowtide.store.feed import Feed
+from rowtide.store.raw import RawMessages
+from rowtide.store.versions import RETENTION
 
 _POSITION = "log_partition int, log_offset bigint"
 _CONTENT = "log_ts timestamp, reason string, msg_key binary, msg_value binary"
 
 
 class Quarantine:
-    """Two append-only feeds: what was rejected, and which of that has since been repaired and applied."""
+    """What was rejected, and which of that has since been repaired and applied."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._rejected = Feed(spark, f"{path}/rejected", f"{_POSITION}, {_CONTENT}")
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = RETENTION):
+        self.messages = RawMessages(spark, f"{path}/messages", f"{_POSITION}, {_CONTENT}")
         self._released = Feed(spark, f"{path}/released", f"{_POSITION}, _id bigint")
-        self.checkpoint = self._rejected.checkpoint
+        self.checkpoint = f"{path}/checkpoint"
+        self._retention = retention
 
     def admit(self, decoded: DataFrame) -> None:
         """Stores the rejected ones among decoded messages."""
         columns = [*MESSAGE_ID, "log_ts", "message_class AS reason", "msg_key", "msg_value"]
-        self._rejected.append(rejected(decoded).selectExpr(*columns))
+        self.messages.admit(rejected(decoded).selectExpr(*columns))
+        self.messages.table.tidy(self._retention)
 
     def release(self, repaired: DataFrame) -> None:
         """Notes that these decoded messages have been applied after all."""
@@ -34,4 +40,4 @@ class Quarantine:
 
     def held(self) -> DataFrame:
         """The messages that are still unusable."""
-        return self._rejected.read().join(self.released(), list(MESSAGE_ID), "left_anti")
+        return self.messages.read().drop("erased").join(self.released(), list(MESSAGE_ID), "left_anti")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from datetime import timedelta
+from time import monotonic
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +16,15 @@ from rowtide.store import files
 # The pattern, below a table's folder, of the markers that Spark leaves in finished parts.
 COMPLETE_PARTS = "/{base,delta}-*/_SUCCESS"
 
-WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-    # A lookup reads whole pages, which by default hold ten times as many rows.
-    "parquet.page.row.count.limit": 2_000,
-}
+# How long a superseded part is kept for the readers that opened it, unless the settings say otherwise.
+RETENTION_HOURS = 6
+RETENTION = timedelta(hours=RETENTION_HOURS)
+
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# A lookup reads whole pages, which by default hold forty times as many rows.
+LOOKUP_OPTIONS = WRITE_OPTIONS | {"parquet.page.row.count.limit": 500}
+
+_PART_NAME = re.compile(r"(base|delta)-\d+-\d+-\w+")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -53,12 +60,14 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._written: list[Part] = []
+        self._options = WRITE_OPTIONS
+        # The parts that this object wrote, each with the time at which it was first seen superseded.
+        self._written: dict[Part, float | None] = {}
 
     @property
     def version(self) -> int:
         """Rises with every write; 0 for a table that was never written."""
-        return max((part.last for part in self._complete_parts()), default=0)
+        return max((part.last for part in self.parts()), default=0)
 
     @property
     def origin(self) -> int:
@@ -69,8 +78,9 @@ class VersionedTable:
     def parts(self) -> list[Part]:
         """The parts that make up the table now, oldest first."""
         in_use: list[Part] = []
-        for part in sorted(self._complete_parts(), key=lambda part: (-part.last, part.first, part.attempt)):
-            if not in_use or (in_use[0].kind != "base" and part.last < in_use[0].first):
+        for part in sorted(self._listed_parts(), key=lambda part: (-part.last, part.first, part.attempt)):
+            fits = not in_use or (in_use[0].kind != "base" and part.last < in_use[0].first)
+            if fits and self._is_complete(part):
                 in_use.insert(0, part)
         return in_use
 
@@ -84,22 +94,29 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open."""
-        return sorted(self._folder(part) for part in set(self._complete_parts()) - set(self.parts()))
-
-    def release(self) -> None:
-        """Removes the superseded folders that this object wrote. Those of other runs are left to the operator."""
-        in_use = self.parts()
-        for part in self._written:
-            if part not in in_use:
+        unused = set(self._listed_parts()) - set(self.parts())
+        return sorted(self._folder(part) for part in unused if self._is_complete(part))
+
+    def release(self, retention: timedelta = RETENTION) -> None:
+        """Removes the folders that this object wrote and has seen superseded for as long as `retention`.
+
+        Those of other runs are left to the operator.
+        """
+        in_use, now = self.parts(), monotonic()
+        for part in self._written.keys() - in_use:
+            since = self._written[part] = self._written[part] or now
+            if now - since >= retention.total_seconds():
                 files.remove(self.spark, self._folder(part))
-        self._written = [part for part in self._written if part in in_use]
+                del self._written[part]
 
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{part.name}"
 
-    def _complete_parts(self) -> list[Part]:
-        markers = files.matching(self.spark, self.path + COMPLETE_PARTS)
-        return [Part.named(marker.split("/")[-2]) for marker in markers]
+    def _listed_parts(self) -> list[Part]:
+        return [Part.named(name) for name in files.names_in(self.spark, self.path) if _PART_NAME.fullmatch(name)]
+
+    def _is_complete(self, part: Part) -> bool:
+        return part in self._written or files.exists(self.spark, f"{self._folder(part)}/_SUCCESS")
 
     def _scan(self, parts: list[Part]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*[self._folder(part) for part in parts])
@@ -108,12 +125,13 @@ class VersionedTable:
     def _advance(self, rows: DataFrame, kind: str, first: int, last: int) -> None:
         """Writes the new version `last`, and takes it back if somebody else has written that version too."""
         own = self._write(rows, kind, first, last)
-        if any(part != own and part.first <= last <= part.last for part in self._complete_parts()):
+        rivals = [part for part in self._listed_parts() if part != own and part.first <= last <= part.last]
+        if any(map(self._is_complete, rivals)):
             files.remove(self.spark, self._folder(own))
             raise ConcurrentWriteError(f"another job has written version {last} of {self.path}")
 
     def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> Part:
         part = Part(kind, first, last, uuid4().hex[:12])
-        rows.write.options(**WRITE_OPTIONS).parquet(self._folder(part))
-        self._written.append(part)
+        rows.write.options(**self._options).parquet(self._folder(part))
+        self._written[part] = None
         return part

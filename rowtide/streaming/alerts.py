@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR, floor_div
 from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, decode, upserts
-from rowtide.operators.joins import union_all
+from rowtide.operators.joins import sliced_join, union_all
 from rowtide.operators.sequences import KeyOrder
 from rowtide.settings import Setup
 from rowtide.shop import Shop
@@ -17,31 +17,39 @@ from rowtide.streaming.runner import keep, maintain
 from rowtide.tables import ORDERS, PRODUCTS
 
 _MESSAGE = "struct<log_offset bigint, log_partition int, log_ts timestamp>"
-_ALERT = f"product_id bigint, opened {_MESSAGE}, closed {_MESSAGE}, lowest_stock int"
+# `last_offset` is that of `closed`, or the greatest there can be. Scans can skip by it, as it is never null.
+_ALERT = f"product_id bigint, last_offset bigint, opened {_MESSAGE}, closed {_MESSAGE}, lowest_stock int"
+_OPEN_END = 2**63 - 1
+
+# A product's new readings form one span as long as they lie in adjacent blocks of this many offsets.
+_BLOCK_OFFSETS = 4096
+_READING = f"struct({', '.join(LOG_ORDER)}, log_ts)"
+_INSIDE = f"{_READING} >= since AND (until IS NULL OR {_READING} <= until)"
+_OVERLAPS = "(until IS NULL OR opened <= until) AND (closed IS NULL OR closed > since)"
 
 
 def stream_stockout_alerts(spark: SparkSession, setup: Setup) -> DataFrame:
     """Raises an alert when a product's stock falls to 0 or less, and closes it when stock returns.
 
-    A late reading may split, move or close stored alerts. So each batch works a product's alerts out again from
-    its earliest new reading on, or from the start of the alert that this reading falls into.
+    A late reading may split, move or close stored alerts, but only those that it falls into or directly precedes.
+    So each batch works just those out again, and the rest of even a best seller's history is not read.
     """
     shop = Shop(spark, setup)
-    home = f"{shop.store}/views/stockout_alerts"
+    home = f"{shop.store}/views/stockouts"
     sent = upserts(decode(shop.stream(PRODUCTS), PRODUCTS.only("stock_quantity")))
     records = sent.select(*MESSAGE_ID, "image.*", "log_ts").where(F.isnotnull("stock_quantity"))
-    readings = KeyedTable(spark, f"{home}/readings", records.schema, MESSAGE_ID)
-    alerts = View(spark, f"{home}/alerts", _ALERT)
-    message = F.struct(*LOG_ORDER, "log_ts")
+    readings = KeyedTable(spark, f"{home}/readings", records.schema, ["product_id", *LOG_ORDER], clustered=True)
+    alerts = View(spark, f"{home}/alerts", _ALERT, clustered=True)
 
     def adjustments(new: DataFrame, scratch: Scratch) -> DataFrame:
         if not alerts.version:
             return _stockouts(new).withColumn("weight", F.lit(1))
-        earliest = scratch.write(new.groupBy("product_id").agg(F.min(message).alias("start")))
-        outdated = scratch.write(alerts.lookup(earliest, F.expr("closed IS NULL OR closed > start")))
-        starts = union_all([earliest, outdated.selectExpr("product_id", "opened AS start")])
-        restart = starts.groupBy("product_id").agg(F.min("start").alias("start"))
-        return replacing(outdated, _stockouts(readings.lookup(restart, message >= F.col("start"))))
+        spans = _spans(new, readings, scratch)
+        bounds = {"last_offset": ("since.log_offset", "NULL"), "opened.log_offset": ("NULL", "until.log_offset")}
+        outdated = scratch.write(alerts.lookup(spans, F.expr(_OVERLAPS), bounds))
+        bounds = {"log_offset": ("since.log_offset", "until.log_offset")}
+        affected = readings.lookup(scratch.write(_widened(spans, outdated)), F.expr(_INSIDE), bounds)
+        return replacing(outdated, _stockouts(affected))
 
     return maintain(shop, records, readings, alerts, adjustments).selectExpr(
         "product_id",
@@ -75,12 +83,53 @@ def stream_stalled_orders(spark: SparkSession, setup: Setup, idle_hours: int = 7
     )
 
 
+def _spans(new: DataFrame, readings: KeyedTable, scratch: Scratch) -> DataFrame:
+    """(product_id, since, until, has_out): stretches of the log that hold the new readings.
+
+    One that ends without stock is drawn out to the product's next reading; `until` is null if there is none. That
+    reading is sought nearby first, where a busy product has it, and only then in all the rest of the log.
+    """
+    summary = [F.min("since").alias("since"), F.max("end").alias("end"), F.max("has_out").alias("has_out")]
+    span = F.col("block") - F.row_number().over(Window.partitionBy("product_id").orderBy("block"))
+    spans = scratch.write(
+        new.selectExpr("product_id", "log_offset", f"{_READING} AS since", "stock_quantity <= 0 AS has_out")
+        .withColumn("end", F.expr("struct(since AS last, has_out AS out)"))
+        .groupBy("product_id", floor_div(F.col("log_offset"), _BLOCK_OFFSETS).alias("block"))
+        .agg(*summary)
+        .withColumn("span", span)
+        .groupBy("product_id", "span")
+        .agg(*summary)
+        .selectExpr("product_id", "since", "end.last", "IF(end.out, NULL, end.last) AS until", "has_out")
+    )
+    for reach in (f"try_add(last.log_offset, {_BLOCK_OFFSETS})", "NULL"):
+        open_ended = spans.where("until IS NULL").select("product_id", "last", F.expr(f"bigint({reach}) AS reach"))
+        follows = F.expr(f"{_READING} > last AND (reach IS NULL OR log_offset <= reach)")
+        later = readings.lookup(open_ended, follows, {"log_offset": ("last.log_offset", "reach")})
+        pairs = sliced_join(later, open_ended, ["product_id"], LOG_ORDER, "inner", condition=follows)
+        found = pairs.groupBy("last").agg(F.expr(f"min({_READING}) AS next"))
+        spans = spans.join(found, "last", "left").withColumn("until", F.coalesce("until", "next"))
+        spans = scratch.write(spans.select("product_id", "since", "last", "until", "has_out"))
+    return spans.drop("last")
+
+
+def _widened(spans: DataFrame, outdated: DataFrame) -> DataFrame:
+    """(product_id, since, until): what to read again for each span, so that the alerts it touches are whole."""
+    touched = sliced_join(outdated, spans, ["product_id"], ["opened"], "inner", condition=F.expr(_OVERLAPS))
+    stretches = [
+        spans.where("has_out").selectExpr("product_id", "since AS span", "since", "until"),
+        touched.selectExpr("product_id", "since AS span", "opened AS since", "closed AS until"),
+    ]
+    until = F.expr("IF(every(until IS NOT NULL), max(until), NULL) AS until")
+    return union_all(stretches).groupBy("product_id", "span").agg(F.min("since").alias("since"), until).drop("span")
+
+
 def _stockouts(readings: DataFrame) -> DataFrame:
     """One alert per longest run of readings without stock."""
     flagged = readings.selectExpr("product_id", *LOG_ORDER, "log_ts", "stock_quantity", "stock_quantity <= 0 AS out")
     runs = KeyOrder(["product_id"]).runs(flagged, "out", keep=["log_ts"], least=["stock_quantity"])
     return runs.where("out").select(
         "product_id",
+        F.coalesce("following.log_offset", F.lit(_OPEN_END)).alias("last_offset"),
         F.col("first").dropFields("out").alias("opened"),
         F.col("following").dropFields("out").alias("closed"),
         F.col("stock_quantity").alias("lowest_stock"),

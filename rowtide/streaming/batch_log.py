@@ -1,41 +1,64 @@
-"""A stored log with one row per micro-batch of a table's replication."""
+"""What each micro-batch of a table's replication did: as a line in the application's log, and as a stored row."""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.money import or_zero
-from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, OUTCOMES, changes, outcome_of_message
+from rowtide.operators.envelopes import LABELS, LOG_ORDER, MESSAGE_ID, OUTCOMES, changes, outcome_of_message
+from rowtide.operators.replay import current_rows, is_deleted, live
 from rowtide.store.keyed import KeyedTable
 
+log = logging.getLogger(__name__)
+
 PREVIEW_ROWS = 5
 
+_PREVIEW_CHARS = 300
 _COUNTS = ("deliveries", "messages", *OUTCOMES)
 _SCHEMA = f"""
     batch_id bigint,
     entry struct<
         started_at timestamp, duration_ms bigint,
         offsets array<struct<log_partition int, first_offset bigint, last_offset bigint>>,
-        {", ".join(f"{name} bigint" for name in _COUNTS)}, preview array<string>>
+        {", ".join(f"{name} bigint" for name in _COUNTS)}, preview array<string>, deleted_keys array<bigint>>
 """
 
 
+def log_batch(collection: str, batch_id: int, written: DataFrame, duration: timedelta) -> None:
+    """Logs a batch's counts of keys, and a few of its rows and deleted keys, from the records that it has written."""
+    counts = dict(written.groupBy("last_change.cdc_changed").count().collect())
+    rows = live(current_rows(written)).select(F.to_json(F.struct("*"), {"timeZone": "UTC"})).take(PREVIEW_ROWS)
+    deleted = written.where(is_deleted("last_change.cdc_changed")).select("_id").take(PREVIEW_ROWS)
+    log.info(
+        "%s: batch %d applied in %.1f s: %s; deleted keys such as %s; rows such as%s",
+        collection,
+        batch_id,
+        duration.total_seconds(),
+        ", ".join(f"{counts.get(label, 0)} {label}" for label in LABELS.values()),
+        [key for (key,) in deleted],
+        "".join(f"\n  {text[:_PREVIEW_CHARS]}" for (text,) in rows),
+    )
+
+
 class BatchLog:
-    """Each batch's offsets per partition, its counts, how long it took, and its first few changes as JSON.
+    """Each batch's offsets per partition, its counts, its duration, and its first few changes and deleted keys.
 
     `deliveries` counts the batch's rows and `messages` the distinct ones, which the other counts add up to.
     Of a batch that was retried, the last attempt is shown.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta):
         self._entries = KeyedTable(spark, path, _SCHEMA, ["batch_id"])
+        self._retention = retention
 
     def record(self, batch_id: int, decoded: DataFrame, started_at: datetime, duration: timedelta) -> None:
         as_json = F.to_json(F.struct("_id", "cdc_changed", "cdc_time", "image"), {"timeZone": "UTC"})
         preview = [text for (text,) in changes(decoded).orderBy(*LOG_ORDER).select(as_json).take(PREVIEW_ROWS)]
+        deleted = changes(decoded).where(is_deleted()).select("_id").distinct().orderBy("_id").take(PREVIEW_ROWS)
         per_partition = (
             decoded.groupBy(*MESSAGE_ID, outcome_of_message().alias("outcome"))
             .count()
@@ -54,9 +77,10 @@ class BatchLog:
             F.sort_array(F.collect_list(F.struct("log_partition", "first_offset", "last_offset"))).alias("offsets"),
             *[or_zero(F.sum(name)).alias(name) for name in _COUNTS],
             F.lit(preview).cast("array<string>").alias("preview"),
+            F.lit([key for (key,) in deleted]).cast("array<bigint>").alias("deleted_keys"),
         )
         self._entries.merge(per_partition.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), entry.alias("entry")))
-        self._entries.tidy()
+        self._entries.tidy(self._retention)
 
     def read(self) -> DataFrame:
         return self._entries.read().select("batch_id", "entry.*")

@@ -35,8 +35,8 @@ def stream_order_change_bursts(spark: SparkSession, setup: Setup, gap_minutes: i
     home = f"{shop.store}/views/order_bursts"
     sent = changes(decode(shop.stream(ORDERS), ORDERS.only("status")))
     records = sent.select(*MESSAGE_ID, F.struct("_id", "log_ts", "cdc_changed", "image.status").alias("change"))
-    seen = KeyedTable(spark, f"{home}/changes", records.schema, MESSAGE_ID)
-    bursts = View(spark, f"{home}/bursts", _BURST)
+    seen = KeyedTable(spark, f"{home}/changes", records.schema, MESSAGE_ID, clustered=True)
+    bursts = View(spark, f"{home}/bursts", _BURST, clustered=True)
     gap = gap_minutes * MINUTE
 
     def adjustments(new: DataFrame, scratch: Scratch) -> DataFrame:
@@ -73,8 +73,9 @@ def stream_match_lines_to_orders(spark: SparkSession, setup: Setup, within_minut
         return sent.select("image.*", period_number("log_ts", reach).alias("period"), *MESSAGE_ID, "log_ts")
 
     records = per_collection(inserted, [ORDERS.only("customer_name"), LINES.only("order_id")])
-    seen = KeyedTable(spark, f"{home}/inserts", records.schema, ["order_id", "period", "collection", *MESSAGE_ID])
-    matches = View(spark, f"{home}/matches", _MATCH)
+    keys = ["order_id", "period", "collection", *MESSAGE_ID]
+    seen = KeyedTable(spark, f"{home}/inserts", records.schema, keys, clustered=True)
+    matches = View(spark, f"{home}/matches", _MATCH, clustered=True)
     is_order = F.col("collection") == ORDERS.name
 
     def adjustments(new: DataFrame, scratch: Scratch) -> DataFrame:

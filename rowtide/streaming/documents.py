@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.documents import with_items
-from rowtide.operators.envelopes import changes, decode
-from rowtide.operators.joins import having_keys, union_all
-from rowtide.operators.replay import CHANGE_COLUMNS, current_rows, live
+from rowtide.operators.envelopes import changes
+from rowtide.operators.joins import union_all
+from rowtide.operators.lookups import having_keys
+from rowtide.operators.replay import current_rows, live
 from rowtide.settings import Setup
 from rowtide.shop import Shop, per_collection
 from rowtide.store.collection import Collection
@@ -35,10 +36,12 @@ def stream_order_documents(spark: SparkSession, setup: Setup) -> DataFrame:
     documents that it affects.
     """
     shop = Shop(spark, setup)
-    documents = OrderDocuments(shop, f"{shop.store}/views/order_documents")
+    documents = OrderDocuments(shop, shop.view_folder("order_documents"))
 
     def tagged(spec: TableSpec) -> DataFrame:
-        return changes(decode(shop.stream(spec), spec)).select(*CHANGE_COLUMNS).withColumnRenamed("image", spec.name)
+        source = documents.sources[_SPECS.index(spec)]
+        sent = changes(source.decode(shop.stream(spec)))
+        return sent.select(*source.change_columns).withColumnRenamed("image", spec.name)
 
     checkpoint = f"{documents.table.path}/checkpoint"
     run(shop, Flow(per_collection(tagged, _SPECS), lambda batch, _: documents.apply(batch), checkpoint))
@@ -51,14 +54,17 @@ def stream_order_documents(spark: SparkSession, setup: Setup) -> DataFrame:
 class OrderDocuments:
     """The stored documents, and narrow copies of the three tables from which single ones are rebuilt.
 
-    All four share one sequence of versions. The documents' version says which state of the tables they show, so
-    work that a crash interrupted is caught up with by the next `refresh`.
+    Two link tables lead from an order to the lines that it ever had, and from a product to the orders that it was
+    ever in. All tables share one sequence of versions. The documents' version says which state of the tables they
+    show, so work that a crash interrupted is caught up with by the next `refresh`.
     """
 
     def __init__(self, shop: Shop, home: str):
         self.shop = shop
         self.table = KeyedTable(shop.spark, f"{home}/documents", _DOCUMENT, ["_id"])
-        self.sources = [Collection(shop.spark, f"{home}/{spec.name}", spec) for spec in _SPECS]
+        self.sources = [shop.replica(spec, home) for spec in _SPECS]
+        self._lines_by_order = _Links(shop.spark, f"{home}/lines_by_order", "order_id", "order_detail_id")
+        self._orders_by_product = _Links(shop.spark, f"{home}/orders_by_product", "product_id", "order_id")
         shop.side_by_side(shop.load_once, self.sources)
 
     def apply(self, batch: DataFrame) -> None:
@@ -77,6 +83,8 @@ class OrderDocuments:
         shown, latest = self.table.version, self._latest()
         if shown == latest:
             return
+        links = [self._lines_by_order, self._orders_by_product]
+        self.shop.side_by_side(lambda table: table.follow(self.sources[_SPECS.index(LINES)].records), links)
         with Scratch(self.shop.spark) as scratch:
             if shown:
                 orders, lines, products = self._affected_rows(shown, scratch)
@@ -86,8 +94,8 @@ class OrderDocuments:
             document = F.struct(version, "customer_name", "status", "cdc_changed", "items")
             nested = with_items(orders, live(lines), products)
             self.table.merge(nested.select(F.col("order_id").alias("_id"), document.alias("document")), latest)
-        for table in (self.table, *[source.records for source in self.sources]):
-            table.tidy()
+        for table in (self.table, *links, *[source.records for source in self.sources]):
+            table.tidy(self.shop.retention)
 
     def _latest(self) -> int:
         return max(source.records.version for source in self.sources)
@@ -95,19 +103,34 @@ class OrderDocuments:
     def _affected_rows(self, since: int, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The orders whose documents may have changed, all lines that they ever had, and those lines' products."""
         orders, lines, products = (source.records for source in self.sources)
-        links = lines.unmerged().select("_id", "last_image.image.order_id", "last_image.image.product_id")
+        renamed = scratch.write(_renamed(products.changes_since(since)))
         reasons = [
             orders.written_since(since).selectExpr("_id AS order_id"),
             lines.changes_since(since).select("last_image.image.order_id"),
-            having_keys(links, scratch.write(_renamed(products.changes_since(since)))).select("order_id"),
+            having_keys(self._orders_by_product.unmerged(), renamed).select("order_id"),
         ]
         affected = scratch.write(union_all(reasons).dropna().distinct())
-        line_keys = scratch.write(having_keys(links, affected).select("_id"))
+        linked = having_keys(self._lines_by_order.unmerged(), affected)
+        line_keys = scratch.write(linked.selectExpr("order_detail_id AS _id"))
         their_lines = scratch.write(current_rows(lines.lookup(line_keys)))
         their_products = products.lookup(their_lines.selectExpr("product_id AS _id"))
         return current_rows(orders.lookup(affected.toDF("_id"))), their_lines, current_rows(their_products)
 
 
+class _Links(KeyedTable):
+    """The pairs of values that two fields of a line have had, sorted by the first."""
+
+    def __init__(self, spark: SparkSession, path: str, *fields: str):
+        schema = ", ".join(f"{name} bigint" for name in (*fields, "version"))
+        super().__init__(spark, path, schema, fields, clustered=True)
+
+    def follow(self, lines: KeyedTable) -> None:
+        linked, latest = self.version, lines.version
+        if linked < latest:
+            pairs = lines.written_since(linked).select(*[f"last_image.image.{name}" for name in self.keys])
+            self.merge(pairs.dropna().withColumn("version", F.lit(latest).cast("bigint")), latest)
+
+
 def _renamed(product_changes: DataFrame) -> DataFrame:
     """The products whose name is not what it was. A sale that only lowers the stock affects no document."""
     names = product_changes.groupBy("_id", "last_image.image.name").agg(F.sum("sign").alias("net"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.money import line_amount
 from rowtide.operators.envelopes import LOG_ORDER, MESSAGE_ID, changes, decode, decode_operation, rejected, upserts
-from rowtide.operators.joins import having_keys, sliced_join
+from rowtide.operators.joins import sliced_join
+from rowtide.operators.lookups import having_keys
 from rowtide.settings import Setup
 from rowtide.shop import Shop
 from rowtide.store.feed import Feed
@@ -17,6 +18,7 @@ from rowtide.streaming.runner import Flow, keep, run
 from rowtide.tables import LINES, ORDERS, PRODUCTS, TableSpec
 
 _STAMPS = ("cdc_changed", "cdc_time")
+_CATALOGUE = "product_id bigint, product_name string, list_price decimal(10,2)"
 
 
 def upsert_feed(spark: SparkSession, setup: Setup, table: str) -> DataFrame:
@@ -36,14 +38,18 @@ def order_upsert_feed(spark: SparkSession, setup: Setup) -> DataFrame:
 def stream_enrich_lines(spark: SparkSession, setup: Setup) -> DataFrame:
     """Publishes every line upsert with its amount and with the name and list price from the catalogue snapshot.
 
-    A batch fetches only its own products, so the catalogue is neither broadcast nor shuffled for a few lines.
+    The catalogue is copied to the store on the first run, and stays as it was then. A batch fetches only its own
+    products from that copy, so the catalogue is neither broadcast nor shuffled for a few lines.
     """
     shop = Shop(spark, setup)
-    catalogue = shop.snapshot(PRODUCTS).selectExpr("product_id", "name AS product_name", "price AS list_price")
-    sent = _flat_upserts(shop, LINES)
+    home = f"{shop.store}/feeds/enriched_lines"
+    stored = KeyedTable(spark, f"{home}/_catalogue", _CATALOGUE, ["product_id"], clustered=True)
+    if not (stored.version or shop.settings.peek):
+        stored.replace(shop.snapshot(PRODUCTS.only("name", "price")).toDF(*stored.schema.names))
+    catalogue, sent = stored.read(), _flat_upserts(shop, LINES)
     amount = line_amount().alias("amount")
     columns = [*MESSAGE_ID, *LINES.columns, "product_name", "list_price", amount, *_STAMPS]
-    feed = Feed(spark, f"{shop.store}/feeds/enriched_lines", sent.join(catalogue, "product_id").select(columns).schema)
+    feed = Feed(spark, home, sent.join(catalogue, "product_id").select(columns).schema)
 
     def on_batch(batch: DataFrame, _: int) -> None:
         with cached(batch):

@@ -15,7 +15,7 @@ from rowtide.settings import Setup
 from rowtide.shop import Shop, combined_rows
 from rowtide.store.collection import Collection
 from rowtide.store.scratch import cached
-from rowtide.streaming.batch_log import BatchLog
+from rowtide.streaming.batch_log import BatchLog, log_batch
 from rowtide.streaming.runner import Flow, run
 from rowtide.tables import LINES, ORDERS, PRODUCTS, TableSpec
 
@@ -50,16 +50,17 @@ def replication_flow(shop: Shop, collection: Collection, messages: DataFrame, op
     decoded = collection.decode(messages).selectExpr(*needed)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        started_at = datetime.now(timezone.utc)
+        started_at, before = datetime.now(timezone.utc), collection.records.version
         with cached(batch) if options.quarantine or options.report else nullcontext():
             collection.apply(changes(batch, with_reads=options.apply_reads), from_stream=True)
             if options.quarantine:
                 shop.quarantine(spec).admit(batch)
-            collection.records.tidy()
             duration = datetime.now(timezone.utc) - started_at
-            log.info("%s: batch %d applied in %.1f s", spec.name, batch_id, duration.total_seconds())
             if batch_log:
                 batch_log.record(batch_id, batch, started_at, duration)
+        if log.isEnabledFor(logging.INFO):
+            log_batch(spec.name, batch_id, collection.records.written_since(before), duration)
+        collection.records.tidy(shop.retention)
 
     return Flow(decoded, on_batch, collection.checkpoint)
 
@@ -151,4 +152,4 @@ def _replicated(spark: SparkSession, setup: Setup, spec: TableSpec, load: str =
 
 def _batch_log(shop: Shop, collection: Collection) -> BatchLog:
     """Batches are numbered per checkpoint, so the log lies next to it."""
-    return BatchLog(shop.spark, f"{collection.checkpoint}-batches")
+    return BatchLog(shop.spark, f"{collection.checkpoint}-batches", shop.retention)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -52,21 +53,38 @@ def keep(shop: Shop, records: DataFrame, table: KeyedTable) -> DataFrame:
 
     def on_batch(batch: DataFrame, _: int) -> None:
         table.merge(batch)
-        table.tidy()
+        table.tidy(shop.retention)
 
     run(shop, Flow(records, on_batch, f"{table.path}/checkpoint"))
     return table.read()
 
 
-def maintain(shop: Shop, records: DataFrame, state: KeyedTable, view: View, adjustments: Adjustments) -> DataFrame:
-    """Merges a stream of records into `state`, lets `view` follow with each batch, and returns the view's rows."""
+@dataclass(frozen=True)
+class Upkeep:
+    """A stream of records, the `state` that they are merged into, and the view that follows that state."""
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        state.merge(batch)
-        view.follow(state, adjustments)
+    records: DataFrame
+    state: KeyedTable
+    view: View
+    adjustments: Adjustments
+
+    def flow(self, retention: timedelta) -> Flow:
+        def on_batch(batch: DataFrame, _: int) -> None:
+            self.state.merge(batch)
+            self.view.follow(self.state, self.adjustments, retention)
+
+        return Flow(self.records, on_batch, f"{self.state.path}/checkpoint")
 
-    run(shop, Flow(records, on_batch, f"{state.path}/checkpoint"))
+
+def maintain_all(shop: Shop, upkeeps: Collection[Upkeep]) -> None:
+    run(shop, *[upkeep.flow(shop.retention) for upkeep in upkeeps])
     if not shop.settings.peek:
-        # The state may hold a snapshot even though no batch came.
-        view.follow(state, adjustments)
+        # A state may hold a snapshot even though no batch came.
+        for upkeep in upkeeps:
+            upkeep.view.follow(upkeep.state, upkeep.adjustments, shop.retention)
+
+
+def maintain(shop: Shop, records: DataFrame, state: KeyedTable, view: View, adjustments: Adjustments) -> DataFrame:
+    """Merges a stream of records into `state`, lets `view` follow with each batch, and returns the view's rows."""
+    maintain_all(shop, [Upkeep(records, state, view, adjustments)])
     return view.read()

@@ -20,14 +20,13 @@ from rowtide.operators.envelopes import (
     decode_operation,
     outcome_of_message,
 )
-from rowtide.operators.replay import change_records, current_rows, is_deleted, live
+from rowtide.operators.replay import current_rows, is_deleted, live
 from rowtide.settings import Setup
-from rowtide.shop import Shop, per_collection
-from rowtide.store.collection import Collection
+from rowtide.shop import Shop
 from rowtide.store.keyed import KeyedTable, View
 from rowtide.store.scratch import Scratch
-from rowtide.streaming.runner import maintain
-from rowtide.tables import LINES, ORDERS, TABLES, TableSpec
+from rowtide.streaming.runner import Upkeep, maintain, maintain_all
+from rowtide.tables import LINES, ORDERS, TableSpec
 
 _SALES = "units bigint, amount decimal(38,4)"
 
@@ -35,7 +34,7 @@ _SALES = "units bigint, amount decimal(38,4)"
 def stream_product_sales(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keeps the number of live lines, their units and their revenue per product, starting from the snapshot."""
     shop = Shop(spark, setup)
-    home = f"{shop.store}/views/product_sales"
+    home = shop.view_folder("product_sales")
     sales = View(spark, f"{home}/totals", "product_id bigint", _SALES)
     records, lines = _replica(shop, LINES.only("product_id", "unit_price", "quantity", "discount"), home)
 
@@ -48,7 +47,7 @@ def stream_product_sales(spark: SparkSession, setup: Setup) -> DataFrame:
 def stream_status_counts(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keeps the number of live and of deleted orders per status, starting from the snapshot."""
     shop = Shop(spark, setup)
-    home = f"{shop.store}/views/status_counts"
+    home = shop.view_folder("status_counts")
     counts = View(spark, f"{home}/totals", "status string", "live_count bigint, deleted_count bigint")
     records, orders = _replica(shop, ORDERS.only("status"), home)
 
@@ -75,7 +74,7 @@ def stream_sliding_order_intake(
     spec = LINES.only("unit_price", "quantity", "discount")
     placed = decode_operation(shop.stream(spec), spec, "c", with_source=True)
     records = placed.select("_id", F.struct(*LOG_ORDER, "commit_time", "image").alias("first"))
-    first_inserts = KeyedTable(spark, f"{home}/first_inserts", records.schema, ["_id"], F.min)
+    first_inserts = KeyedTable(spark, f"{home}/first_inserts", records.schema, ["_id"], F.min, clustered=True)
     intake = View(spark, f"{home}/totals", "window_start timestamp", _SALES)
 
     def adjustments(changed: DataFrame, _: Scratch) -> DataFrame:
@@ -88,33 +87,35 @@ def stream_sliding_order_intake(
 def batch_op_counts(spark: SparkSession, setup: Setup, seconds: int = 10) -> DataFrame:
     """Keeps counts of inserts, updates, deletes and skipped messages per table and short window of arrival time."""
     shop = Shop(spark, setup)
-    home = f"{shop.store}/views/operation_counts"
     outcomes = list(OUTCOMES)
     # The outcome is kept as its index, a fixed-width value, which lets Spark aggregate by hashing instead of sorting.
     outcome = F.array_position(F.lit(outcomes), outcome_of_message()).cast("tinyint").alias("outcome")
-    records = per_collection(
-        lambda spec: decode(shop.stream(spec), spec.only()).select(*MESSAGE_ID, "log_ts", outcome), TABLES
-    )
-    messages = KeyedTable(spark, f"{home}/messages", records.schema, [*MESSAGE_ID, "collection"])
     totals = ", ".join(f"{name} bigint" for name in outcomes)
-    counts = View(spark, f"{home}/totals", "window_start timestamp, collection string", totals)
 
     def adjustments(new: DataFrame, _: Scratch) -> DataFrame:
         return new.select(
             period_start("log_ts", seconds * SECOND).alias("window_start"),
-            "collection",
             F.col("sign").alias("weight"),
             *[_signed_count(F.col("outcome") == index).alias(name) for index, name in enumerate(outcomes, start=1)],
         )
 
-    return maintain(shop, records, messages, counts, adjustments).select("collection", "window_start", *outcomes)
+    # Each table has its own stream and checkpoint, so that a table can be added between two runs.
+    upkeeps = {}
+    for spec in shop.tables:
+        home = f"{shop.store}/views/{spec.name}_operation_counts"
+        records = decode(shop.stream(spec), spec.only()).select(*MESSAGE_ID, "log_ts", outcome)
+        messages = KeyedTable(spark, f"{home}/messages", records.schema, MESSAGE_ID, clustered=True)
+        counts = View(spark, f"{home}/totals", "window_start timestamp", totals)
+        upkeeps[spec] = Upkeep(records, messages, counts, adjustments)
+    maintain_all(shop, upkeeps.values())
+    return shop.per_table(lambda spec: upkeeps[spec].view.read().drop("weight"))
 
 
 def _replica(shop: Shop, spec: TableSpec, home: str) -> tuple[DataFrame, KeyedTable]:
     """A table's stream of change records, and a view's own narrow copy of the table to merge them into."""
-    collection = Collection(shop.spark, f"{home}/{spec.name}", spec)
-    shop.load_once(collection)
-    return change_records(changes(decode(shop.stream(spec), spec))), collection.records
+    replica = shop.replica(spec, home)
+    shop.load_once(replica)
+    return replica.as_records(changes(replica.decode(shop.stream(spec)))), replica.records
 
 
 def _signed_count(condition: Column) -> Column:

@@ -6,7 +6,7 @@ import re
 from dataclasses import dataclass, replace
 
 # The Spark SQL types that envelopes can be decoded to.
-_TYPES = re.compile(r"string|boolean|int|bigint|float|double|timestamp|decimal\(\d+, ?\d+\)")
+_TYPES = re.compile(r"string|boolean|smallint|int|bigint|float|double|timestamp|decimal\(\d+, ?\d+\)")
 
 
 @dataclass(frozen=True)
@@ -45,20 +45,25 @@ class TableSpec:
     """A captured table: its name, its primary key, which is one integer field, and its declared fields.
 
     `checked_only` are declared fields that a job has no use for, but whose values still decide whether a
-    message is corrupt.
+    message is corrupt. `source` names the source table whose snapshot and topic feed it, if that is not `name`.
     """
 
     name: str
     key: str
     fields: tuple[Field, ...]
     checked_only: tuple[Field, ...] = ()
+    source: str | None = None
 
     def __post_init__(self):
         if len({name.lower() for name in self.columns}) < len(self.columns):
             raise ValueError(f"{self.name} declares a field twice: {', '.join(self.columns)}")
-        if self.key not in self.columns or self.field(self.key).type not in ("int", "bigint"):
+        if self.key not in self.columns or self.field(self.key).type not in ("smallint", "int", "bigint"):
             raise ValueError(f"the key of {self.name}, {self.key}, must be one of its integer fields")
 
+    @property
+    def source_name(self) -> str:
+        return self.source or self.name
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

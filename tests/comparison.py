@@ -19,7 +19,7 @@ from rowtide import TABLES
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the snapshots and topics in a folder."""
     with duckdb.connect() as connection:
-        for name in (f"{spec.name}_{kind}" for spec in TABLES for kind in ("snapshot", "topic")):
+        for name in (f"{spec.name}_{kind}" for spec in TABLES for kind in ("snapshot", "later_snapshot", "topic")):
             path = Path(folder) / f"{name}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()

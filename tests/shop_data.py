@@ -83,6 +83,7 @@ class ShopData:
             schema = pa.schema({declared.name: _ARROW_TYPES[declared.type] for declared in spec.fields})
             rows = pa.Table.from_pylist(self.snapshots.get(spec, []), schema)
             pq.write_table(rows, folder / f"{spec.name}_snapshot.parquet")
+            pq.write_table(rows[len(rows) // 4 :], folder / f"{spec.name}_later_snapshot.parquet")
         return folder
 
 

@@ -13,14 +13,15 @@ from rowtide.jobs import BATCH, STREAMING, jobs_in
 from rowtide.operators.envelopes import changes, decode
 from rowtide.operators.replay import live_rows
 from rowtide.plans import delivery, history, loading, maintenance, messages, monitoring, reports, states
-from rowtide.sources.snapshots import ParquetSnapshots
+from rowtide.sources.snapshots import SNAPSHOT_TIMES, ParquetSnapshots
 from rowtide.sources.topics import ParquetTopics
 from rowtide.streaming.feeds import decode_topics
 from tests.comparison import assert_same, assert_same_on_all, run_sql
 from tests.shop_data import ShopData, envelope, message, unruly_shop
 
 JOBS = jobs_in(BATCH)
-DEFINED = defined_jobs(BATCH)
+# The two jobs that have no default date are compared with their definitions in `test_upkeep`.
+DEFINED = [name for name in defined_jobs(BATCH) if name not in ("purge_soft_deleted", "resync_from_snapshot")]
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -67,7 +68,8 @@ def test_the_decoded_log_stands_in_for_the_topics(spark, unruly, empty, decoded_
 
 
 def test_a_first_load_replaces_what_was_there(spark, sample, unruly, tmp_path):
-    maintenance.compact_collections(spark, Settings.for_folder(sample, store=str(tmp_path)))
+    for spec in TABLES:
+        Shop(spark, Settings.for_folder(sample, store=str(tmp_path))).built(spec)
     settings = Settings.for_folder(unruly, store=str(tmp_path))
     assert_same(loading.first_load(spark, settings), run_sql(unruly, sql_definition(BATCH, "first_load")))
     assert maintenance.superseded_folders(spark, settings).count() == 3
@@ -106,9 +108,9 @@ def test_nothing_is_replayed_while_one_topic_is_silent(spark, tmp_path):
 
 def test_a_second_purge_removes_nothing(spark, unruly, tmp_path):
     settings = Settings.for_folder(unruly, store=str(tmp_path))
-    stayed = maintenance.purge_soft_deleted(spark, settings).where("NOT purged").toArrow()
+    stayed = maintenance.purge_soft_deleted(spark, settings, "2025-05-01").where("NOT purged").toArrow()
     assert maintenance.superseded_folders(spark, settings).isEmpty()
-    assert_same(maintenance.purge_soft_deleted(spark, settings), stayed)
+    assert_same(maintenance.purge_soft_deleted(spark, settings, "2025-05-01"), stayed)
 
 
 def test_a_redrive_keeps_the_unusable_messages_and_can_be_repeated(spark, unruly, tmp_path):
@@ -126,8 +128,9 @@ def test_a_redrive_keeps_the_unusable_messages_and_can_be_repeated(spark, unruly
 def test_what_was_healed_is_stored_and_not_found_again(spark, unruly, tmp_path, side_by_side, job, rules):
     def check(job, rules):
         settings = Settings.for_folder(unruly, store=str(tmp_path / job.__name__), rules=rules)
-        assert not job(spark, settings).isEmpty()
-        assert job(spark, settings).isEmpty()
+        times = [SNAPSHOT_TIMES] if job is maintenance.resync_from_snapshot else []
+        assert not job(spark, settings, *times).isEmpty()
+        assert job(spark, settings, *times).isEmpty()
 
     side_by_side(check)
 

@@ -22,7 +22,7 @@ def test_the_example_settings_take_credentials_from_the_environment_and_do_not_p
     for name, value in SECRETS.items():
         monkeypatch.setenv(name, value)
     settings = load_settings(ROOT / "shop.example.toml")
-    assert settings.snapshots.options == {"user": "reader", "password": 'made"up'}
+    assert settings.snapshots.options == {"driver": "org.postgresql.Driver", "user": "reader", "password": 'made"up'}
     assert (settings.mirror.uri, settings.drain) == (SECRETS["SHOP_MONGO_URI"], False)
     assert [spec.name for spec in settings.tables] == ["orders", "products", "order_details", "coupons"]
     assert not any(value in repr(settings) for value in SECRETS.values())
@@ -57,6 +57,8 @@ def test_the_help_and_the_readme_list_every_job(capsys):
     [
         (["top_products_per_month", "--data", "shop", "--param", "place=1"], "'place'"),
         (["purge_soft_deleted", "--data", "shop", "--peek"], "--peek"),
+        (["purge_soft_deleted", "--data", "shop"], "'deleted_before'"),
+        (["resync_from_snapshot", "--data", "shop"], "'read_at'"),
         (["merge_changes", "--data", "shop"], "'table'"),
         (["first_load", "--config", str(ROOT / "pyproject.toml")], "[snapshots]"),
     ],

@@ -71,8 +71,10 @@ def test_purging_removes_old_deleted_rows_and_a_late_upsert_cannot_revive_them(s
     for _ in range(2):
         collection.purge(F.timestamp_millis(F.lit(10)))
         assert state(collection) == {2: ("2", "deleted", 10), 3: ("7", "inserted", 7)}
-    apply(spark, collection, [(4, "u", 1)])
-    assert state(collection)[1] == ("4", "deleted", 5)
+    apply(spark, collection, [*deleted_long_ago, (4, "u", 1), (8, "d", 1)])
+    assert 1 not in state(collection)
+    apply(spark, collection, [(11, "c", 1)])
+    assert state(collection)[1] == ("11", "inserted", 11)
 
 
 def resync(spark, collection, keys, read_at):

@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from rowtide import LINES, ORDERS, Field, Settings, Shop
+from rowtide import LINES, ORDERS, Field, Rules, Settings, Shop
 from rowtide.definitions import sql_definition
 from rowtide.jobs import BATCH, STREAMING
+from rowtide.plans.maintenance import purge_soft_deleted
 from rowtide.plans.states import live_orders
 from rowtide.sources.snapshots import JdbcSnapshots, ParquetSnapshots, conform
 from rowtide.sources.topics import KafkaTopics, ParquetTopics
@@ -139,3 +140,15 @@ def test_the_mirror_follows_other_rules_of_replay(spark, monkeypatch, unruly, tm
     settings = Settings(ParquetSnapshots(str(unruly)), topics, str(tmp_path), mirror)
     rows = replicate_tables(spark, settings, ["products"], **{option: True}).drop("collection")
     assert documents == {row._id: row.asDict() for row in rows.collect()}
+
+
+@pytest.mark.parametrize("rules", [Rules(), Rules(by_lsn=True, keep_unsent=True)])
+def test_a_replay_brings_no_purged_row_back_into_the_mirror(spark, monkeypatch, sample, tmp_path, rules):
+    documents = {}
+    mirror_into(monkeypatch, documents, [])
+    mirror = MongoMirror("mongodb://mongo.example.com", "shop", in_log_order=True)
+    options = {"mirror": mirror, "rules": rules, "tables": (ORDERS,), "extra_fields": {"orders": {"channel": "string"}}}
+    settings = Settings.for_folder(sample, store=str(tmp_path), **options)
+    purged = {row._id for row in purge_soft_deleted(spark, settings, "2025-06-01").where("purged").collect()}
+    replicate_tables(spark, settings)
+    assert purged and purged.isdisjoint(documents) and documents == stored_orders(spark, settings)

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators import joins
-from rowtide.operators.joins import having_keys, sliced_join
+from rowtide.operators import joins, lookups
+from rowtide.operators.joins import sliced_join
+from rowtide.operators.lookups import having_keys
 from tests.comparison import assert_same
 
 
@@ -48,7 +49,7 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark):
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 @pytest.mark.parametrize("keys", [[], [None], [0, 0, 499], [4, None, 9999]])
 def test_having_keys(spark, monkeypatch, broadcast_limit, keys):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", broadcast_limit)
     wanted = spark.range(1).select(F.explode(F.lit(keys).cast("array<bigint>")).alias("key"))
     found = having_keys(skewed(spark), wanted).collect()
     assert sorted(row.id for row in found) == [row.id for row in skewed(spark).collect() if row.key in keys]
@@ -60,7 +61,14 @@ def test_having_keys_with_a_condition_on_further_columns(spark):
     assert_same(found, skewed(spark).where("key = 4 OR (key = 0 AND id >= 5990)"))
 
 
-def test_log_positions_are_looked_up_in_one_offset_range_per_partition(spark, tmp_path, capsys):
+def test_more_scattered_keys_than_ranges_are_all_found(spark):
+    rows = spark.range(-300, 300).selectExpr("id * id * id * 1000 AS key", "nullif(id % 7, 0) AS part")
+    rows = rows.union(spark.sql(f"VALUES ({-(2**63)}, 1L), ({2**63 - 1}, 1L), (NULL, 1L)"))
+    wanted = rows.where("part IS NULL OR part < 3")
+    assert_same(having_keys(rows, wanted), wanted)
+
+
+def test_log_positions_are_looked_up_in_their_own_offset_ranges(spark, tmp_path, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
     positions = session.range(3000).selectExpr("int(id % 3) AS log_partition", "id div 3 AS log_offset")

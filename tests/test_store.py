@@ -1,5 +1,6 @@
 """Stored tables, views and feeds under retries, failures and compaction."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -93,20 +94,31 @@ def test_tidying_bounds_the_parts_and_spares_a_large_base(spark, table, monkeypa
     base = table.parts()[0]
     for version in range(1, 8):
         table.merge(records(spark, (version % 3, version)))
-        table.tidy()
+        table.tidy(retention=timedelta(0))
         assert len(table.parts()) <= 3
     assert table.parts()[0] == base
     assert content(table.read().where("value > 0")) == [(0, 6), (1, 7), (2, 5)]
     assert len(table.superseded()) <= 3
 
 
+def test_a_read_outlives_forty_batches_and_its_files_go_after_the_retention_time(spark, table):
+    table.merge(records(spark, (0, 0)))
+    reader = table.read()
+    for version in range(1, 41):
+        table.merge(records(spark, (version, version)))
+        table.tidy()
+    assert content(reader) == [(0, 0)] and len(table.superseded()) > 30
+    table.release(timedelta(microseconds=1))
+    assert table.superseded() == [] and table.read().count() == 41
+
+
 def test_only_folders_of_the_same_run_are_removed(spark, table):
     table.replace(records(spark, (1, 1)))
     (inherited,) = table.parts()
     next_run = VersionedTable(spark, table.path, SCHEMA)
     next_run.replace(records(spark, (2, 2)))
     next_run.replace(records(spark, (3, 3)))
-    next_run.release()
+    next_run.release(timedelta(0))
     assert [Path(folder).name for folder in next_run.superseded()] == [inherited.name]
     assert content(next_run.read()) == [(3, 3)]
 

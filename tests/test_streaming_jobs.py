@@ -1,6 +1,8 @@
 """Every streaming job against its SQL definition, and the life cycle of streams."""
 
+import logging
 import time
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -8,14 +10,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rowtide import ORDERS, Field, Settings, Shop, TableSpec
+from rowtide import LINES, ORDERS, PRODUCTS, Field, Rules, Settings, Shop, TableSpec
 from rowtide.definitions import defined_jobs, sql_definition, with_shared_tables
 from rowtide.jobs import BATCH, STREAMING, jobs_in
+from rowtide.operators.documents import with_items
 from rowtide.plans.messages import classify_messages
 from rowtide.sources.snapshots import ParquetSnapshots
 from rowtide.sources.topics import ParquetTopics
 from rowtide.store import keyed
-from rowtide.streaming import feeds, replication
+from rowtide.streaming import documents, feeds, replication, totals
 from tests.comparison import assert_same, assert_same_on_all, run_sql
 from tests.shop_data import PORTIONS, ShopData, envelope, message, message_frame, unruly_shop
 
@@ -152,6 +155,41 @@ def test_one_failing_stream_ends_the_whole_service(spark, tmp_path):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("rules", [Rules(by_lsn=True), Rules(lenient=True)])
+def test_views_agree_with_the_collections_under_other_rules(spark, unruly, tmp_path, side_by_side, rules):
+    def check(rules):
+        settings = Settings.for_folder(unruly, store=str(tmp_path), rules=rules, read_from_store=True)
+        replication.load_then_replicate_all(spark, settings)
+        shop = Shop(spark, settings)
+        statuses = totals.stream_status_counts(spark, settings).select("status", "live_count")
+        assert Counter(dict(statuses.collect())) == Counter(row.status for row in shop.live(ORDERS).collect())
+        sales = totals.stream_product_sales(spark, settings).select("product_id", "line_count")
+        assert dict(sales.collect()) == Counter(row.product_id for row in shop.live(LINES).collect())
+        nested = documents.stream_order_documents(spark, settings).withColumnRenamed("_id", "order_id")
+        expected = with_items(shop.current(ORDERS), shop.live(LINES), shop.current(PRODUCTS))
+        assert_same(nested, expected.select(*nested.columns))
+
+    side_by_side(check)
+
+
+def test_a_table_that_is_added_later_shows_in_the_operation_counts(spark, unruly, tmp_path):
+    settings = Settings.for_folder(unruly, store=str(tmp_path), tables=(ORDERS,))
+    of_orders = totals.batch_op_counts(spark, settings).drop("collection").toArrow()
+    twin = replace(ORDERS, name="twin", source="orders")
+    counts = totals.batch_op_counts(spark, replace(settings, tables=(ORDERS, twin)))
+    for name in ("orders", "twin"):
+        assert_same(counts.where(f"collection = '{name}'").drop("collection"), of_orders)
+
+
+def test_each_batch_logs_its_counts_rows_and_deleted_keys(spark, tmp_path, caplog):
+    sent = [envelope("c", {"order_id": 1, "status": "pending"}), envelope("d", {"order_id": 77})]
+    folder = ShopData(topics={ORDERS: [message(*entry) for entry in enumerate(sent)]}).write(tmp_path)
+    with caplog.at_level(logging.INFO, "rowtide"):
+        replication.replicate_orders(spark, folder)
+    for expected in ("orders: batch 0", "1 inserted, 0 updated, 1 deleted", "[77]", '"status":"pending"'):
+        assert expected in caplog.text
+
+
 def test_a_service_needs_a_store(spark, empty):
     with pytest.raises(ValueError, match="needs a store"):
         replication.replicate_orders(spark, Settings.for_folder(empty, drain=False))
