@@ -131,6 +131,26 @@ def top_products_per_month(spark: SparkSession, setup: Setup, places: int = 10)
     )
 
 
+def customer_cohort_retention(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Shows how many of each month's new customers order again in each later month, and what they spend.
+
+    Orders are summed per customer and month first, so the windows see one row per month however busy a customer is.
+    """
+    shop = Shop(spark, setup)
+    orders = shop.live(ORDERS.only("phone", "order_date")).where(known_phone().isNotNull() & F.isnotnull("order_date"))
+    customers = F.count("*").alias("active_customers")
+    return (
+        with_line_totals(orders, shop.live(LINES))
+        .groupBy("phone", utc_month("order_date").alias("month"))
+        .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("phone")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(customers, F.sum("orders").alias("order_count"), rounded_total(F.sum("amount")).alias("revenue"))
+        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .select("cohort_month", "months_since", "cohort_size", "active_customers", "order_count", "revenue")
+    )
+
+
 def customer_summary(spark: SparkSession, setup: Setup) -> DataFrame:
     """One row per customer, known only by phone, with the name and address from their newest order."""
     shop = Shop(spark, setup)
