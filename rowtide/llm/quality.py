@@ -30,7 +30,7 @@ _RIDGE = 1e-4
 _NEWTON_STEPS = 50
 # Strengths are multiples of 1 / _STEPS_PER_UNIT. Features and weights are bounded, so there are few different ones,
 # and counting them gives exact quantiles for a corpus of any size.
-_STEPS_PER_UNIT = 1024
+_STEPS_PER_UNIT = 256
 
 
 @dataclass(frozen=True)
@@ -64,9 +64,10 @@ def fit_to_labels(
 ) -> QualityModel:
     """Learns from `labels` of (doc_id, quality), each 1 being preferred to each 0, for a `feature_table`.
 
-    Without a `quantile`, the one that best separates the labels is taken. Labels that are null, have another value
-    or name no document are ignored, repeated ones count once, and contradicting ones both count. Unless both
-    values occur, all texts are equally strong and none is rejected.
+    Strengths are then scaled to the log odds of a 1. Without a `quantile`, the share of the corpus is rejected
+    whose chance of a 1 is below `PASS_SCORE`. Labels that are null, have another value or name no document are
+    ignored, repeated ones count once, and contradicting ones both count. Unless the labels tell some texts apart,
+    all are equally strong and none is rejected.
     """
     usable = labels.select("doc_id", "quality").dropna().where("quality IN (0, 1)")
     sample = F.broadcast(_sample(usable, max_labelled))
@@ -74,9 +75,11 @@ def fit_to_labels(
     rows = rows.toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     values, is_good = _matrix(rows["features"]), rows["quality"].to_numpy() == 1
     weights = _fitted_weights(_pair_differences(values[is_good], values[~is_good]))
+    slope, intercept = _calibration(values @ weights, is_good)
+    weights *= slope
     strengths, shares = _distribution(features, weights)
     if quantile is None:
-        quantile = shares[np.searchsorted(strengths, _best_boundary(values @ weights, is_good))]
+        quantile = shares[np.searchsorted(strengths + intercept, math.log(PASS_SCORE / (1 - PASS_SCORE)))]
     return _cut_at(quantile, weights, strengths, shares)
 
 
@@ -125,7 +128,7 @@ def _fitted_weights(differences: np.ndarray) -> np.ndarray:
     def loss(weights: np.ndarray) -> float:
         return np.logaddexp(0, -differences @ weights).mean() + _RIDGE / 2 * weights @ weights
 
-    weights = np.zeros(len(FEATURES))
+    weights = np.zeros(differences.shape[1])
     for _ in range(_NEWTON_STEPS if len(differences) else 0):
         upsets = np.exp(-np.logaddexp(0, differences @ weights))
         gradient = _RIDGE * weights - differences.T @ upsets / len(differences)
@@ -147,14 +150,9 @@ def _distribution(features: DataFrame, weights: np.ndarray) -> tuple[np.ndarray,
     return counts["strength"].to_numpy(), below / max(below[-1], 1)
 
 
-def _best_boundary(strengths: np.ndarray, is_good: np.ndarray) -> float:
-    """The middle of the gap between labelled rows at which a cut misjudges the fewest; the widest such gap."""
-    distinct, numbers = np.unique(strengths, return_inverse=True)
-    surplus_errors = np.cumsum(np.bincount(numbers, np.where(is_good, 1, -1)))[:-1]
-    if not len(surplus_errors) or surplus_errors.min() >= 0:
-        return -math.inf
-    best = np.lexsort((-np.diff(distinct), surplus_errors))[0]
-    return (distinct[best] + distinct[best + 1]) / 2
+def _calibration(strengths: np.ndarray, is_good: np.ndarray) -> np.ndarray:
+    """The slope and intercept that turn strengths into log odds of being good (Platt, 1999)."""
+    return _fitted_weights(np.column_stack((strengths, np.ones(len(strengths)))) * np.where(is_good, 1, -1)[:, None])
 
 
 def _cut_at(quantile: float, weights: np.ndarray, strengths: np.ndarray, shares: np.ndarray) -> QualityModel:
