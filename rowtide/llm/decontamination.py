@@ -51,7 +51,7 @@ def drop_contaminated(
 
 def _findings(documents: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int) -> DataFrame:
     def merged(name: str):
-        return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_list(name))))).alias(name)
+        return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set(name))))).alias(name)
 
     scans = union_all(_scan(documents, shard) for shard in _shards(benchmark, window_words, shard_bytes))
     return scans.groupBy("key", "n_words").agg(merged("hit_words"), merged("item_ids"))

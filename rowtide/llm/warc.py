@@ -3,7 +3,7 @@
 An archive is a folder of `.warc.gz` files and a Parquet table, `index`, with the file, offset, length, URL and
 digest of each record. Readers filter the index with any condition and fetch only those records: each task sorts its
 byte ranges and joins neighbouring ones into few large reads. The index is committed after the files, so an archive
-that has one is complete.
+that has one is complete. A file that it does not name was left by a task that was run again, and is never read.
 """
 
 from __future__ import annotations
