@@ -105,7 +105,9 @@ def drop_low_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    return rows.distinct().orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """Up to `size` distinct rows, by lot. About twice as many are drawn before any are brought together."""
+    rows, lot = rows.distinct(), F.pmod(F.xxhash64(*rows.columns), F.lit(2**62)) / 2**62
+    return rows.where(lot * rows.count() <= 2 * size).orderBy(lot, *rows.columns).limit(size)
 
 
 def _matrix(features: pa.ChunkedArray) -> np.ndarray:

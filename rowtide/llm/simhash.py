@@ -7,7 +7,11 @@ distance is verified.
 With only 2,048 lists for a whole corpus that would be quadratic, so the index is sharded first. Of the bytes that
 a close pair shares, at least half lie in one half of the fingerprint. Each choice of that many positions within a
 half is a *route*, and the fingerprints that agree on a route form a *cell*. Every close pair meets in some cell,
-where the tally goes on over the other positions. A crowded cell is cut into tiles, so no task sees a large group.
+where the tally goes on over the other positions.
+
+Near copies of one text crowd a few cells. Such a cell's other bits are dealt into d + 1 parts, on one of which a
+close pair must agree, and that is repeated until the cells are small. What is left is cut into tiles, so the work
+per fingerprint is bounded and no task sees a large group.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from rowtide.llm.documents import document_key, keyed_rows
 from rowtide.llm.tasks import map_partitions, text_function
 from rowtide.llm.words import Words
 from rowtide.operators.components import connected_components
-from rowtide.operators.joins import sliced_join
+from rowtide.operators.joins import sliced_join, union_all
 from rowtide.store.scratch import materialize, materialize_counts
 
 SHINGLE_WORDS = 3
@@ -35,9 +39,14 @@ HASH_SEED = 42
 
 # A cell is dealt into slices of about this many fingerprints, and a tile is two slices.
 SLICE_SIZE = 512
+# A cell that would need more slices than this is split by further bits first.
+_MAX_SLICES = 16
 # Tiles are tallied together as long as they cannot hold more pairs than this.
 _PAIRS_AT_ONCE = 1 << 20
 
+# The members of a cell have the same `bits` under its `mask`, which includes its route.
+_CELL = ["route", "mask", "bits"]
+
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit SimHash of a text, as a signed long.
@@ -96,14 +105,15 @@ def drop_near_duplicates(
     return keyed_rows(documents).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, slice_size: int = SLICE_SIZE) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, slice_size: int = SLICE_SIZE
+) -> DataFrame:
     """Edges (a, b) that connect distinct values of `fingerprint` exactly as all their close pairs would.
 
     A tile gives one edge per member at most, so a dense group of near copies never becomes all its pairs.
     """
     if not 0 <= max_distance <= 6:
         raise ValueError("max_distance must be from 0 to 6, so that close fingerprints share two bytes")
-    routes = _routes(8 - max_distance)
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +126,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, sl
                 linked = roots != np.arange(len(members))
                 yield pa.record_batch({"a": members[roots[linked]], "b": members[linked]})
 
-    return map_partitions(_tiles(fingerprints, routes, slice_size), link_tiles, "a long, b long").distinct()
+    tiles = _tiles(_cells(fingerprints, max_distance, _MAX_SLICES * slice_size), slice_size)
+    return map_partitions(tiles, link_tiles, "a long, b long").distinct()
 
 
 def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,19 +178,41 @@ def _routes(shared_bytes: int) -> list[int]:
     ]
 
 
-def _tiles(fingerprints: DataFrame, routes: list[int], slice_size: int) -> DataFrame:
+def _cells(fingerprints: DataFrame, max_distance: int, max_size: int) -> DataFrame:
+    """Each fingerprint with every cell that it shares with others, and that cell's `count` of `max_size` at most."""
+    route = F.explode(F.lit(_routes(8 - max_distance)).cast("array<long>")).alias("route")
+    members, levels = fingerprints.select("fingerprint", route).withColumn("mask", F.col("route")), []
+    crowded = F.col("count") > max_size
+    while True:
+        members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        shared = members.groupBy(*_CELL).count().where("count > 1")
+        cells, fullest = materialize_counts(shared.withColumn("finer", F.when(crowded, _finer_masks(max_distance + 1))))
+        counted = sliced_join(members, cells, _CELL, ["fingerprint"], "inner", counts=cells, busiest=fullest)
+        levels.append(counted.where(~crowded).drop("finer"))
+        if fullest <= max_size:
+            return union_all(levels)
+        members = materialize(counted.select("fingerprint", "route", F.explode("finer").alias("mask")).distinct())
+
+
+def _finer_masks(parts: int) -> Column:
+    """`mask` together with each of so many parts of the bits that it leaves free."""
+    free_bits = "filter(sequence(0, 63), place -> getbit(mask, place) = 0)"
+    own_bits = f"filter({free_bits}, (place, number) -> number % {parts} = part)"
+    widened = f"aggregate({own_bits}, mask, (bits, place) -> bits | shiftleft(1L, place))"
+    return F.expr(f"transform(sequence(0, {parts - 1}), part -> {widened})")
+
+
+def _tiles(members: DataFrame, slice_size: int) -> DataFrame:
     """(route, members): small sets of fingerprints, such that any two of a cell are together in one of them."""
-    routed = fingerprints.select("fingerprint", F.explode(F.lit(routes).cast("array<long>")).alias("route"))
-    routed = routed.withColumn("cell", F.col("fingerprint").bitwiseAND(F.col("route")))
-    cells, fullest = materialize_counts(routed.groupBy("route", "cell").count().where("count > 1"))
     slices = F.ceil(F.col("count") / slice_size)
-    dealt = sliced_join(routed, cells, ["route", "cell"], ["fingerprint"], "inner", counts=cells, busiest=fullest)
-    dealt = dealt.select(
+    dealt = members.select(
         "*",
         F.pmod(F.hash("fingerprint"), slices).alias("own"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
     )
-    tiles = dealt.groupBy("route", "cell", F.least("own", "other"), F.greatest("own", "other"))
+    # A slice's own pairs are in each of its tiles, so it needs a tile to itself only if it is alone.
+    dealt = dealt.where((F.col("own") != F.col("other")) | (slices == 1))
+    tiles = dealt.groupBy(*_CELL, F.least("own", "other"), F.greatest("own", "other"))
     return tiles.agg(F.sort_array(F.collect_list("fingerprint")).alias("members")).select("route", "members")
 
 

@@ -48,7 +48,8 @@ def test_odd_texts_and_very_long_pre_tokens(spark, ranks, library):
 
 def test_unknown_ids_decode_to_nothing_and_empty_tables_stay_empty(spark, ranks, library):
     lists = spark.createDataFrame([(None,), ([],), ([-1, 300, None, 10**6],)], "ids array<int>").coalesce(1)
-    assert [row[0] for row in lists.select(bpe.decode("ids", ranks)).collect()] == [b"", b"", library.decode_bytes([300])]
+    decoded = lists.select(bpe.decode("ids", ranks)).collect()
+    assert [row[0] for row in decoded] == [b"", b"", library.decode_bytes([300])]
     assert documents_of(spark, []).select(bpe.encode("text", ranks)).collect() == []
 
 

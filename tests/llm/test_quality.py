@@ -38,7 +38,8 @@ def test_held_out_labels_have_no_influence(spark, sample, tmp_path):
     labels = table_rows(sample, "labels")
     flipped = [row | {"quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(sample / "documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    bare_texts = pq.read_table(sample / "documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(bare_texts, tmp_path / "documents.parquet")
     original, changed = (sorted(queries.quality_scores(spark, str(folder)).collect()) for folder in (sample, tmp_path))
     assert flipped != labels and original == changed
 

@@ -54,7 +54,7 @@ def test_odd_rows_and_near_copies(spark):
     assert len({row.fingerprint for row in found}) > len({row.component_id for row in found}) + 2
 
 
-@pytest.mark.parametrize("distance, slice_size", [(0, 512), (3, 512), (3, 16), (6, 64)])
+@pytest.mark.parametrize("distance, slice_size", [(0, 512), (3, 512), (3, 16), (3, 4), (6, 64)])
 def test_links_connect_what_all_close_pairs_connect(spark, distance, slice_size):
     dice, prints = Random(distance), set()
     for size in [300, *[4] * 100]:

@@ -33,7 +33,8 @@ def assert_sound_and_complete(texts, result, matching=Matching()):
             cut, source = own[start:end], words[source_id][source_start:source_end]
             assert source_id < doc_id and len(cut) >= size
             if edits:
-                assert edit_distance(cut, source) <= edits <= (1.001 - matching.min_identity) * max(len(cut), len(source))
+                allowed = (1.001 - matching.min_identity) * max(len(cut), len(source))
+                assert edit_distance(cut, source) <= edits <= allowed
             else:
                 assert all(window in first_seen for window in windows[start : end - size + 1])
             removed.update(range(start, end))

@@ -27,8 +27,8 @@ def test_query_equals_encoding_whole_texts(spark, sample):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_splices_are_exact_wherever_the_chunks_are_cut(spark, name):
     dice = Random(2)
-    parts = ["'ll", "'s", "'", " ", "  ", "\n", "<|endoftext|>", "<|", "word", "É", "e\u0301", "😀", "語", "42", "!?"]
-    parts += ["x" * 150, " " * 90, "7" * 70]
+    parts = ["'ll", "'s", "'", " ", "  ", "\n", "<|endoftext|>", "<|", "word", "É", "e\u0301"]
+    parts += ["😀", "語", "42", "!?", "x" * 150, " " * 90, "7" * 70]
     texts = [*ODD_TEXTS, *ODD_TEXTS, " ".join(prose(1, 9000)), "unbroken" * 5000]
     texts += ["".join(dice.choices(parts, [*[20] * 15, 1, 1, 1], k=400)) for _ in range(120)]
     sizes = [(64, 8), (150, 60), (16_384, 128)]

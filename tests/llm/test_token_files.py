@@ -40,7 +40,8 @@ def test_odd_rows_round_trip_and_can_be_memory_mapped(spark, tmp_path, name, wor
     found = read_token_files(spark, str(folder)).orderBy("start").collect()
 
     doc_ids, texts = zip(*rows)
-    assert Counter((row.doc_id, tuple(row.token_ids)) for row in found) == Counter(zip(doc_ids, encoded(name, texts, end_id)))
+    expected = Counter(zip(doc_ids, encoded(name, texts, end_id)))
+    assert Counter((row.doc_id, tuple(row.token_ids)) for row in found) == expected
     assert [row.doc_id for row in found] == [None, None, *sorted(doc_id for doc_id in doc_ids if doc_id is not None)]
     flat = np.concatenate([np.memmap(path, dtype, "r") for path in sorted(folder.glob("*.tokens"))])
     assert len(flat) == sum(row.n_tokens for row in found)

@@ -24,7 +24,8 @@ def test_ties_and_odd_vectors_equal_scoring_all_pairs(spark, k, exclude_self, bl
     usable = [(vec_id, dice.choices([0.0, 0.0, 0.5, -0.25, -(2**-12)], k=dice.randint(0, 5))) for vec_id in range(90)]
     unusable = [None, [1.0, None], [math.nan], [1.0, math.inf], [-math.inf], [1e30]]
     vectors = vectors_of(spark, [*usable, *usable[:20], *enumerate(unusable, 100), (None, [1.0])])
-    found = top_k(vectors, vectors, k, exclude_self=exclude_self, queries_per_block=5 * block, candidates_per_block=block)
+    blocks = {"queries_per_block": 5 * block, "candidates_per_block": block}
+    found = top_k(vectors, vectors, k, exclude_self=exclude_self, **blocks)
 
     expected = []
     for query_id, query in usable:

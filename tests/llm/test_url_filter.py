@@ -37,7 +37,8 @@ def test_query_equals_trying_every_rule(spark, sample):
 def test_odd_urls(spark, max_broadcast_bytes):
     urls = [None, "", "example.net/en/", "://", "x://NET/", "http://net", "http://a.net?x=/", "http://magnet/"]
     urls += ["HTTP://WWW.Example.NET/en/1#x", "http://example.net/EN/", "http://badexample.net/en/", "http://a.net:80/"]
-    urls += ["http://É.org/fr/\n?u=http://b.net/", "a?b://example.com/de/", "http://tie.test/", f"http://{'a.' * 9999}net/"]
+    urls += ["http://É.org/fr/\n?u=http://b.net/", "a?b://example.com/de/", "http://tie.test/"]
+    urls += [f"http://{'a.' * 9999}net/"]
     rules = [*queries.URL_RULES, *queries.URL_RULES, ("block", "tie.test", "/"), ("allow", "tie.test", "/")]
     rows = [(page_id, url, None) for page_id, url in [*enumerate(urls), (4, urls[4]), (None, urls[4])]]
     pages, table = pages_of(spark, rows), rules_of(spark, [*rules, (None, "net", "/"), ("block", None, None)])
@@ -63,7 +64,8 @@ def test_blocks_reach_all_aliases_except_those_that_are_allowed(spark):
     rules = rules_of(spark, [("block", "spam.test", None), ("allow", "trusted.test", "/")])
     found = judge_urls(pages, rules, alias_links(pages).union(redirects)).collect()
     blocked, allowed = ("block", "spam.test/x?a=1&b=2"), ("allow", None)
-    assert [(row.verdict, row.blocked_alias) for row in sorted(found)] == [*[blocked] * 2, allowed, blocked, *[allowed] * 4]
+    expected = [blocked, blocked, allowed, blocked, allowed, allowed, allowed, allowed]
+    assert [(row.verdict, row.blocked_alias) for row in sorted(found)] == expected
 
 
 def test_empty_tables(spark):

@@ -49,7 +49,8 @@ def test_odd_pages_round_trip_and_revisits_resolve(spark, tmp_path):
 
 
 def test_a_payload_on_most_pages_is_stored_once(spark, tmp_path):
-    pages = spark.range(12_000).selectExpr("id AS page_id", "string(id) AS url", "repeat(string(sign(id)), 400) AS html")
+    html = "repeat(string(sign(id)), 400) AS html"
+    pages = spark.range(12_000).selectExpr("id AS page_id", "string(id) AS url", html)
     folder = str(tmp_path / "hot")
     warc.write_archive(pages, folder)
     found = warc.read_pages(warc.read_index(spark, folder), folder).groupBy("refers_to", "payload").count().collect()
