@@ -151,7 +151,9 @@ class View(KeyedTable):
     signed in the same way. All are summed per key; a key whose sums cancel out is gone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: str, totals: str | None = None, *, clustered: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: str, totals: str | None = None, *, clustered: bool = False
+    ):
         schema = ", ".join(filter(None, [keys, "weight bigint", totals]))
         super().__init__(spark, path, schema, StructType.fromDDL(keys).names, F.sum, clustered=clustered)
 

@@ -79,7 +79,8 @@ def two_customers(tmp_path) -> Settings:
         return message(offset, envelope(op, {"order_id": key, "phone": phone, "address": f"home {key}"}))
 
     topic = [order(0, "c", 1, "0111"), order(1, "u", 1, "0999"), order(2, "c", 2, "0222"), order(3, "u", 3, "0999")]
-    topic += [message(4, b'{"after":{"address":"home 1', key={"order_id": 1}), message(5, b"junk", key={"order_id": "1"})]
+    topic += [message(4, b'{"after":{"address":"home 1', key={"order_id": 1})]
+    topic += [message(5, b"junk", key={"order_id": "1"})]
     loaded = [{"order_id": key, "customer_name": "An", "address": "home 3", "phone": "0111"} for key in (3, 4)]
     folder = ShopData({ORDERS: loaded}, {ORDERS: topic}).write(tmp_path / "shop")
     return Settings.for_folder(folder, store=str(tmp_path / "store"))
@@ -102,5 +103,5 @@ def test_an_erasure_names_the_folders_of_earlier_runs(spark, two_customers, capl
     replicate_tables(spark, two_customers, ["orders"], quarantine=True)
     with caplog.at_level(logging.WARNING, "rowtide"):
         erase_customer_data(spark, two_customers, spark.sql("SELECT '0111' AS phone"))
-    left = [folder.removeprefix("file:") for (folder,) in maintenance.superseded_folders(spark, two_customers).collect()]
-    assert len(left) == 3 and all(folder in caplog.text for folder in left)
+    left = maintenance.superseded_folders(spark, two_customers).collect()
+    assert len(left) == 3 and all(folder.removeprefix("file:") in caplog.text for (folder,) in left)
