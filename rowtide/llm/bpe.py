@@ -33,19 +33,11 @@ def encode(text: Column | str, ranks_path: str | Path, pattern: str = SPLIT_PATT
     until none is left. There are no special tokens. Time is close to linear in the length of a pre-token, so a
     megabyte without a space is no problem. The file is read here and sent to the workers.
     """
-    ranks_file = Path(ranks_path).read_bytes()
+    ranks_file, splitter = Path(ranks_path).read_bytes(), _splitter(pattern)
 
     def bpe_encode(texts: pa.LargeBinaryArray) -> pa.Array:
-        split = regex.compile(pattern).findall
-        numbers = defaultdict(count().__next__)
-        by_text = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in as_strings(texts)]
-        distinct = pa.array(list(numbers), pa.large_binary())
-        by_pre_token = _merges(ranks_file).encode(distinct).take(np.concatenate(by_text))
-        bounds = offsets_of([len(pre_tokens) for pre_tokens in by_text])
-        return list_array(by_pre_token.values, by_pre_token.offsets.to_numpy()[bounds])
-
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must have no capturing groups")
+        return _encoded(texts, ranks_file, splitter)
+
     return text_function(bpe_encode, "array<int>", _PORTION_BYTES)(text)
 
 
@@ -54,16 +46,47 @@ def decode(token_ids: Column | str, ranks_path: str | Path) -> Column:
     ranks_file = Path(ranks_path).read_bytes()
 
     def bpe_decode(lists: pa.ListArray) -> Iterator[pa.Array]:
-        tokens = _tokens(ranks_file)
-        sizes = list_sizes(lists)
-        for rows in portions(sizes, _IDS_AT_ONCE):
-            ids = lists[rows].flatten().fill_null(-1).to_numpy()
-            data, offsets = flat_bytes(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))
-            yield binary_array(data, offsets[offsets_of(sizes[rows])]).cast(pa.binary())
+        return (_decoded(lists[rows], ranks_file) for rows in portions(list_sizes(lists), _IDS_AT_ONCE))
 
     return arrow_function(bpe_decode, "binary")(token_ids)
 
 
+def round_trip(text: Column | str, ranks_path: str | Path, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of `ids`, as from `encode`, and `decoded`, what `decode` makes of them.
+
+    Spark would give each of the two functions a Python worker of its own. This does both in one.
+    """
+    ranks_file, splitter = Path(ranks_path).read_bytes(), _splitter(pattern)
+
+    def bpe_round_trip(texts: pa.LargeBinaryArray) -> pa.Array:
+        ids = _encoded(texts, ranks_file, splitter)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, ranks_file)], ["ids", "decoded"])
+
+    return text_function(bpe_round_trip, "struct<ids: array<int>, decoded: binary>", _PORTION_BYTES)(text)
+
+
+def _splitter(pattern: str) -> regex.Pattern:
+    compiled = regex.compile(pattern)
+    if compiled.groups:
+        raise ValueError("the split pattern must have no capturing groups")
+    return compiled
+
+
+def _encoded(texts: pa.LargeBinaryArray, ranks_file: bytes, splitter: regex.Pattern) -> pa.ListArray:
+    numbers = defaultdict(count().__next__)
+    by_text = [np.fromiter(map(numbers.__getitem__, splitter.findall(text)), np.int32) for text in as_strings(texts)]
+    distinct = pa.array(list(numbers), pa.large_binary())
+    by_pre_token = _merges(ranks_file).encode(distinct).take(np.concatenate(by_text))
+    bounds = offsets_of([len(pre_tokens) for pre_tokens in by_text])
+    return list_array(by_pre_token.values, by_pre_token.offsets.to_numpy()[bounds])
+
+
+def _decoded(lists: pa.ListArray, ranks_file: bytes) -> pa.BinaryArray:
+    tokens, ids = _tokens(ranks_file), lists.flatten().fill_null(-1).to_numpy()
+    data, offsets = flat_bytes(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))
+    return binary_array(data, offsets[offsets_of(list_sizes(lists))]).cast(pa.binary())
+
+
 @lru_cache(maxsize=2)
 def _tokens(ranks_file: bytes) -> pa.LargeBinaryArray:
     """The bytes of each rank; null where the file skips one."""

@@ -82,13 +82,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    ranks = tokenizer_path(BPE_RANKS)
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode("text", ranks).alias("ids"))
+    coded = bpe.round_trip("text", tokenizer_path(BPE_RANKS)).alias("coded")
+    encoded = read_table(spark, folder, "documents").select("doc_id", coded)
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
