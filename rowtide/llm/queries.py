@@ -61,7 +61,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = read_table(spark, folder, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_count("text", tokenizer_path(COUNTING_TOKENIZER)).alias("n_tokens"),
+        token_count("text", tokenizer_path(COUNTING_TOKENIZER), word_by_word=True).alias("n_tokens"),
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 

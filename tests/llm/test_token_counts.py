@@ -28,13 +28,14 @@ def test_query_equals_encoding_whole_texts(spark, sample):
 def test_splices_are_exact_wherever_the_chunks_are_cut(spark, name):
     dice = Random(2)
     parts = ["'ll", "'s", "'", " ", "  ", "\n", "<|endoftext|>", "<|", "word", "É", "e\u0301"]
-    parts += ["😀", "語", "42", "!?", "x" * 150, " " * 90, "7" * 70]
+    parts += ["😀", "語", "42", "!?", "\u00a0", "\u2003", "\x1c", "à", "x" * 150, " " * 90, "7" * 70]
     texts = [*ODD_TEXTS, *ODD_TEXTS, " ".join(prose(1, 9000)), "unbroken" * 5000]
-    texts += ["".join(dice.choices(parts, [*[20] * 15, 1, 1, 1], k=400)) for _ in range(120)]
+    texts += ["".join(dice.choices(parts, [*[20] * 19, 1, 1, 1], k=400)) for _ in range(120)]
     sizes = [(64, 8), (150, 60), (16_384, 128)]
     counts = [token_count("text", tokenizer_path(name), *size) for size in sizes]
+    counts += [token_count("text", tokenizer_path(name), word_by_word=name.endswith(".json"))]
     found = documents_of(spark, enumerate(texts)).select("doc_id", *counts).collect()
-    assert sorted(found) == [(doc_id, *[count] * len(sizes)) for doc_id, count in enumerate(whole_counts(name, texts))]
+    assert sorted(found) == [(doc_id, *[count] * len(counts)) for doc_id, count in enumerate(whole_counts(name, texts))]
 
 
 def test_empty_table_and_bad_sizes(spark):
