@@ -14,25 +14,26 @@ manifest is complete.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm import task_files
-from rowtide.llm.arrays import as_strings, binary_array, flat_bytes, list_array, offsets_of, portions
+from rowtide.llm.arrays import as_strings, binary_array, list_array, offsets_of, portions
+from rowtide.llm.splicing import PipelineEncoder, chunk_encoder, spliced_ids
 from rowtide.llm.tasks import map_partitions, text_portions
 from rowtide.llm.tokenizer_files import plain_tokenizer
+from rowtide.llm.word_encoder import word_encoder
 from rowtide.store import files
 from rowtide.store.scratch import materialize
 
 _SHARD_SCHEMA = "shard int, dtype string, n_documents long, n_without_id long, n_tokens long"
+_PORTION_BYTES = 4 << 20
 _TOKENS_AT_ONCE = 1 << 20
 
 
@@ -45,17 +46,17 @@ def write_token_files(
     just the end id. Every row is written: null ids first, and rows with equal ids in the order of their texts'
     hashes. An empty table gives an empty manifest.
 
-    Set `word_by_word` for a tokenizer that drops white space and never looks across it. Each distinct word is then
-    encoded only once, which gives the same ids several times faster.
+    Set `word_by_word` for the tokenizers that `word_encoder` names. Each distinct word is then encoded only once,
+    which gives the same ids several times faster.
     """
     if files.exists(documents.sparkSession, folder):
         raise FileExistsError(folder)
-    kind, content = _WordEncoder if word_by_word else _TextEncoder, Path(tokenizer_path).read_bytes()
+    encoder = _Encoder(Path(tokenizer_path).read_bytes(), end_id, word_by_word)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in islice(batches, 1):
             shard = TaskContext.get().partitionId()
-            yield _write_shard(chain([first], batches), folder, shard, _encoder(kind, content, end_id))
+            yield _write_shard(chain([first], batches), folder, shard, encoder)
 
     order = ["doc_id", "text_hash"]
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -86,7 +87,7 @@ def shard_path(folder: str, shard: int, part: str) -> str:
     return f"{folder}/shard-{shard:07d}.{part}"
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, shard: int, encoder: _TextEncoder) -> pa.RecordBatch:
+def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, shard: int, encoder: _Encoder) -> pa.RecordBatch:
     n_documents = n_without_id = n_tokens = 0
     with (
         task_files.created(shard_path(folder, shard, "tokens")) as tokens_file,
@@ -98,7 +99,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, shard: int, enc
             ids_file.write(batch["doc_id"].fill_null(0).to_numpy().astype("<i8"))
             n_documents += len(batch)
             n_without_id += batch["doc_id"].null_count
-            for _, texts in text_portions(batch["text"], encoder.portion_bytes):
+            for _, texts in text_portions(batch["text"], _PORTION_BYTES):
                 tokens, offsets = encoder.encode_with_ends(texts)
                 tokens_file.write(tokens)
                 offsets_file.write((n_tokens + offsets[1:]).astype("<u8"))
@@ -141,59 +142,18 @@ def _read_shard(folder: str, entry: dict, packed: bool) -> Iterator[pa.RecordBat
             )
 
 
-class _TextEncoder:
-    portion_bytes = 1 << 19
-
-    def __init__(self, content: bytes, end_id: int):
-        self._tokenizer = plain_tokenizer(content)
-        self._end_id = end_id
-        self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+class _Encoder:
+    def __init__(self, content: bytes, end_id: int, word_by_word: bool):
+        self._content, self._end_id, self._word_by_word = content, end_id, word_by_word
+        greatest_id = max(end_id, *plain_tokenizer(content).get_vocab().values())
+        self.dtype = np.dtype("<u2" if greatest_id < 1 << 16 else "<u4")
 
     def encode_with_ends(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts among them."""
-        tokens, offsets = self._encode(texts)
-        return np.insert(tokens, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-    def _encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(as_strings(texts), add_special_tokens=False)
-        tokens = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype)
-        return tokens, offsets_of([len(encoding) for encoding in encodings])
-
-
-class _WordEncoder(_TextEncoder):
-    """Encodes the distinct words of a portion, and remembers the first short ones for as long as the worker lives."""
-
-    portion_bytes = 8 << 20
-    _REMEMBERED_WORDS = 500_000
-    _REMEMBERED_CHARS = 24
-    _WORDS_PER_CALL = 256
-
-    def __init__(self, content: bytes, end_id: int):
-        super().__init__(content, end_id)
-        self._remembered: dict[str, bytes] = {}
-
-    def _encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        by_text = pc.ascii_split_whitespace(pa.array(as_strings(texts), pa.large_string()))
-        coded = by_text.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._remembered.get, words))
-        unknown = [index for index, tokens in enumerate(encoded) if tokens is None]
-        for index, tokens in zip(unknown, self._encode_words(words[unknown].tolist())):
-            encoded[index] = tokens
-            if len(self._remembered) < self._REMEMBERED_WORDS and len(words[index]) <= self._REMEMBERED_CHARS:
-                self._remembered[words[index]] = tokens
-        data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
-        return data.view(self.dtype), offsets[by_text.offsets.to_numpy()] // self.dtype.itemsize
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), self._WORDS_PER_CALL):
-            some = words[start : start + self._WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, self.dtype).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * self.dtype.itemsize).tolist()
-            yield from map(data.__getitem__, map(slice, bounds, bounds[1:]))
-
-
-@lru_cache(maxsize=1)
-def _encoder(kind: type[_TextEncoder], content: bytes, end_id: int) -> _TextEncoder:
-    return kind(content, end_id)
+        ids, offsets = word_encoder(self._content).encode(texts) if self._word_by_word else self._spliced(texts)
+        return np.insert(ids.astype(self.dtype), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _spliced(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        encoder = chunk_encoder(PipelineEncoder, self._content)
+        ids = [np.fromiter(chain.from_iterable(spliced_ids(encoder, text)), np.uint32) for text in as_strings(texts)]
+        return np.concatenate(ids), offsets_of([len(own) for own in ids])
