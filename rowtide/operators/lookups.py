@@ -1,12 +1,12 @@
 """Fetching a batch's keys from a large table at a cost that follows the batch.
 
 Parquet knows the least and greatest value of each page. If the table's files are sorted by the columns that are
-looked up, a filter that lists the batch's own ranges of them lets the scan skip all pages in between.
+looked up, a filter that names the batch's own keys lets the scan skip all pages in between.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import takewhile
 
 import numpy as np
@@ -18,12 +18,18 @@ from pyspark.sql.types import IntegralType
 # Wanted keys are turned into ranges and broadcast only if they were counted to be no more than this.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# Each range adds a few milliseconds of planning. So only the widest gaps part ranges, and none narrower than this.
-MAX_RANGES = 128
-MIN_GAP = 512
-
+# Planning takes time per listed key, and about as much per range as for _KEYS_PER_RANGE keys. A batch that needs
+# more of them than this gets wider ranges instead, which read more pages and find the same rows.
+MAX_LISTED_KEYS = 4000
+MAX_RANGES = 48
+_KEYS_PER_RANGE = 16
+_MAX_GROUPS = 24
+# Keys that lie closer together than this are on the same or on adjacent pages.
+_PAGE_GAP = 128
+
+# Spark gives Parquet only the ends of a list that is longer than this setting allows.
+_LIST_SETTING, _LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold", 100
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
-_BRANCHES = 4
 
 # The least and the greatest value of a stored integer column that a wanted row can match, as SQL over that row.
 # NULL stands for no limit.
@@ -35,7 +41,7 @@ def having_keys(
 ) -> DataFrame:
     """The `rows` that agree with a row of `wanted` in the columns that both have, null equalling null.
 
-    Those columns begin with one or more integers, whose ranges are pushed into the scan. A `condition` narrows
+    Those columns begin with one or more integers, whose values are pushed into the scan. A `condition` narrows
     the match and may use the other columns of `wanted`; `bounds` that follow from it are pushed down as well.
     A batch with too many keys to broadcast is joined by a shuffle.
     """
@@ -48,38 +54,56 @@ def having_keys(
         return rows.limit(0)
     distinct = wanted.distinct().withColumnsRenamed(keys)
     if boxes.num_rows <= MAX_BROADCAST_KEYS:
-        with_nulls = [name for index, name in enumerate(integers) if boxes.column(2 * index).null_count]
-        rows, distinct = rows.where(_covering(boxes, list(bounds), with_nulls)), F.broadcast(distinct)
+        if int(rows.sparkSession.conf.get(_LIST_SETTING)) < _LIST_LENGTH:
+            rows.sparkSession.conf.set(_LIST_SETTING, _LIST_LENGTH)
+        rows, distinct = rows.where(_covering(boxes, list(bounds), len(integers))), F.broadcast(distinct)
     matches = F.expr(" AND ".join(f"{name} <=> {other_name}" for name, other_name in keys.items()))
     return rows.join(distinct, matches if condition is None else matches & condition, "left_semi")
 
 
-def _covering(boxes: pa.Table, columns: list[str], with_nulls: list[str]) -> str:
-    """A filter that passes all boxes. These have a low and a high edge for each of the `columns`."""
-    for name in with_nulls:
-        boxes = boxes.filter(boxes.column(2 * columns.index(name)).is_valid())
-    alternatives = [f"{name} IS NULL" for name in with_nulls]
+def _covering(boxes: pa.Table, columns: list[str], key_count: int) -> str:
+    """A filter that passes all boxes. These have two edges per column, which are equal in the leading key columns.
+
+    The key column with the most different values is spelt out, within groups that are close in the other columns.
+    """
+    alternatives = []
+    for index in range(key_count):
+        if boxes.column(2 * index).null_count:
+            alternatives.append(f"{columns[index]} IS NULL")
+            boxes = boxes.filter(boxes.column(2 * index).is_valid())
     if boxes.num_rows:
-        filled = [edge.fill_null(_HIGHEST if index % 2 else _LOWEST) for index, edge in enumerate(boxes.columns)]
-        alternatives.append(_search_tree(_clusters(np.column_stack(filled)), columns))
+        edges = [edge.fill_null(_HIGHEST if index % 2 else _LOWEST) for index, edge in enumerate(boxes.columns)]
+        edges = np.column_stack(edges).reshape(-1, len(columns), 2)
+        spelt = max(range(key_count), key=lambda index: len(np.unique(edges[:, index])))
+        for members in _groups(np.delete(edges, spelt, axis=1).reshape(len(edges), -1)):
+            limits = [_between(name, edges[members, index]) for index, name in enumerate(columns)]
+            limits[spelt] = _among(columns[spelt], np.unique(edges[members, spelt]), len(members) / len(edges))
+            alternatives.append(" AND ".join(limits))
     return " OR ".join(alternatives)
 
 
-def _clusters(boxes: np.ndarray) -> list[np.ndarray]:
-    """The boxes in order, cut where an edge leaps furthest from one to the next."""
-    boxes = boxes[np.lexsort(boxes.T[::-1])]
-    leaps = np.abs(np.diff(boxes.astype(float), axis=0)).max(axis=1)
-    widest = np.argsort(-leaps, kind="stable")[: MAX_RANGES - 1]
-    return np.split(boxes, np.sort(widest[leaps[widest] >= MIN_GAP]) + 1)
-
-
-def _search_tree(clusters: Sequence[np.ndarray], columns: list[str]) -> str:
-    """Nested hulls, so that a row is compared with few of the clusters."""
-    boxes = np.concatenate(clusters)
-    lows, highs = boxes[:, ::2].min(axis=0), boxes[:, 1::2].max(axis=0)
-    hull = " AND ".join(f"{name} >= {low} AND {name} <= {high}" for name, low, high in zip(columns, lows, highs))
-    if len(clusters) == 1:
-        return hull
-    size = -(-len(clusters) // _BRANCHES)
-    branches = [_search_tree(clusters[start : start + size], columns) for start in range(0, len(clusters), size)]
-    return f"{hull} AND ({' OR '.join(branches)})"
+def _groups(points: np.ndarray) -> list[np.ndarray]:
+    """The numbers of the rows in sorted order, cut where a coordinate leaps furthest from one row to the next."""
+    order = np.lexsort([np.arange(len(points)), *points.T[::-1]])
+    leaps = np.abs(np.diff(points[order].astype(float), axis=0)).max(axis=1, initial=0)
+    widest = np.argsort(-leaps, kind="stable")[: _MAX_GROUPS - 1]
+    return np.split(order, np.sort(widest[leaps[widest] > 0]) + 1)
+
+
+def _among(column: str, values: np.ndarray, share: float) -> str:
+    """Ranges for the dense runs of the sorted values and lists for the others, within a share of the limits."""
+    steps, gap = np.diff(values.astype(float)), float(_PAGE_GAP)
+    while True:
+        run_numbers = np.concatenate(([0], np.cumsum(steps > gap)))
+        is_dense = np.bincount(run_numbers) >= _KEYS_PER_RANGE
+        listed = values[~is_dense[run_numbers]].tolist()
+        if is_dense.sum() <= max(2, share * MAX_RANGES) and len(listed) <= max(_LIST_LENGTH, share * MAX_LISTED_KEYS):
+            break
+        gap *= 2
+    ranges = [_between(column, values[run_numbers == run]) for run in np.flatnonzero(is_dense)]
+    lists = [", ".join(map(str, listed[start : start + _LIST_LENGTH])) for start in range(0, len(listed), _LIST_LENGTH)]
+    return "(" + " OR ".join([*ranges, *(f"{column} IN ({some})" for some in lists)]) + ")"
+
+
+def _between(column: str, values: np.ndarray) -> str:
+    return f"{column} >= {values.min()} AND {column} <= {values.max()}"

@@ -21,8 +21,8 @@ RETENTION_HOURS = 6
 RETENTION = timedelta(hours=RETENTION_HOURS)
 
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-# A lookup reads whole pages, which by default hold forty times as many rows.
-LOOKUP_OPTIONS = WRITE_OPTIONS | {"parquet.page.row.count.limit": 500}
+# A lookup reads whole pages, which by default hold a hundred times as many rows.
+LOOKUP_OPTIONS = WRITE_OPTIONS | {"parquet.page.row.count.limit": 200}
 
 _PART_NAME = re.compile(r"(base|delta)-\d+-\d+-\w+")
 

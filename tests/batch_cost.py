@@ -21,6 +21,8 @@ from rowtide.jobs import STREAMING, jobs_in
 from rowtide.operators.envelopes import encode
 
 SIZES = (12_000, 120_000)
+# This many messages of the batch are late, from evenly spaced places all over the history.
+_LATE = 12
 
 # The row that message number `id` carries. Product 0 is a best seller, which is often sold out.
 _PRODUCT = "IF(id % 3 = 0, 0, id div 10)"
@@ -78,14 +80,14 @@ def measure(folder: Path, names: list[str]) -> dict[str, list[int]]:
             list(pool.map(run, *zip(*product(names, SIZES))))
 
     for size in SIZES:
-        _deliver(spark.range(size).where("id NOT IN (51, 3001)"), folder / str(size))
+        _deliver(spark.range(size).where(f"id % {size // _LATE} != 51"), folder / str(size))
         for spec in TABLES:
             snapshot = _rows(spark.range(size), spec).dropDuplicates([spec.key]).drop("id")
             snapshot.write.parquet(str(folder / str(size) / f"{spec.name}_snapshot.parquet"))
     run_all("history")
-    late_and_new = spark.range(51, 3002, 2950).union(spark.range(10**6, 10**6 + 2000)).coalesce(1)
     for size in SIZES:
-        _deliver(late_and_new, folder / str(size))
+        late, new = spark.range(51, size, size // _LATE), spark.range(10**6, 10**6 + 2000)
+        _deliver(late.union(new).coalesce(1), folder / str(size))
     run_all("batch")
     spark.stop()
     totals = _rows_read(folder)

@@ -62,6 +62,10 @@ def _as_bytes(content: dict | str | bytes | None) -> bytes | None:
     return text.encode() if isinstance(text, str) else text
 
 
+def message_table(messages: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(messages, pa.schema(_MESSAGE_FIELDS))
+
+
 def message_frame(spark: SparkSession, messages: list[dict]) -> DataFrame:
     schema = pa.schema({**_MESSAGE_FIELDS, "log_ts": pa.timestamp("us", "UTC")})
     return spark.createDataFrame(pa.Table.from_pylist(messages, schema))
@@ -79,7 +83,7 @@ class ShopData:
             topic.mkdir(parents=True, exist_ok=True)
             for portion in portions:
                 messages = self.topics.get(spec, [])[portion::PORTIONS]
-                pq.write_table(pa.Table.from_pylist(messages, pa.schema(_MESSAGE_FIELDS)), topic / f"{portion}.parquet")
+                pq.write_table(message_table(messages), topic / f"{portion}.parquet")
             schema = pa.schema({declared.name: _ARROW_TYPES[declared.type] for declared in spec.fields})
             rows = pa.Table.from_pylist(self.snapshots.get(spec, []), schema)
             pq.write_table(rows, folder / f"{spec.name}_snapshot.parquet")

@@ -61,14 +61,15 @@ def test_having_keys_with_a_condition_on_further_columns(spark):
     assert_same(found, skewed(spark).where("key = 4 OR (key = 0 AND id >= 5990)"))
 
 
-def test_more_scattered_keys_than_ranges_are_all_found(spark):
-    rows = spark.range(-300, 300).selectExpr("id * id * id * 1000 AS key", "nullif(id % 7, 0) AS part")
+@pytest.mark.parametrize("reach", [300, 30_000])
+def test_scattered_keys_are_all_found_however_many_they_are(spark, reach):
+    rows = spark.range(-reach, reach).selectExpr("id * id * id * 1000 AS key", "nullif(id % 7, 0) AS part")
     rows = rows.union(spark.sql(f"VALUES ({-(2**63)}, 1L), ({2**63 - 1}, 1L), (NULL, 1L)"))
     wanted = rows.where("part IS NULL OR part < 3")
     assert_same(having_keys(rows, wanted), wanted)
 
 
-def test_log_positions_are_looked_up_in_their_own_offset_ranges(spark, tmp_path, capsys):
+def test_log_positions_are_looked_up_by_their_own_offsets_per_partition(spark, tmp_path, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
     positions = session.range(3000).selectExpr("int(id % 3) AS log_partition", "id div 3 AS log_offset")
@@ -78,4 +79,4 @@ def test_log_positions_are_looked_up_in_their_own_offset_ranges(spark, tmp_path,
     assert sorted(found.collect()) == [(0, 10), (0, 12), (2, 990)]
     found.explain()
     pushed = capsys.readouterr().out.partition("PushedFilters")[2]
-    assert "LessThanOrEqual(log_offset,12)" in pushed and "GreaterThanOrEqual(log_offset,990)" in pushed
+    assert "In(log_offset, [10,12]" in pushed and "GreaterThanOrEqual(log_partition,2)" in pushed

@@ -6,7 +6,9 @@ from collections import Counter
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,9 +20,9 @@ from rowtide.plans.messages import classify_messages
 from rowtide.sources.snapshots import ParquetSnapshots
 from rowtide.sources.topics import ParquetTopics
 from rowtide.store import keyed
-from rowtide.streaming import documents, feeds, replication, totals
+from rowtide.streaming import alerts, documents, feeds, replication, totals
 from tests.comparison import assert_same, assert_same_on_all, run_sql
-from tests.shop_data import PORTIONS, ShopData, envelope, message, message_frame, unruly_shop
+from tests.shop_data import PORTIONS, ShopData, envelope, message, message_frame, message_table, unruly_shop
 
 JOBS = jobs_in(STREAMING)
 DEFINED = defined_jobs(STREAMING)
@@ -172,6 +174,26 @@ def test_views_agree_with_the_collections_under_other_rules(spark, unruly, tmp_p
     side_by_side(check)
 
 
+@pytest.mark.parametrize("spacing", [1, 1500, 9000])
+def test_single_late_readings_split_move_and_close_alerts(spark, tmp_path, side_by_side, spacing):
+    def check(spacing):
+        dice, folder = Random(spacing), tmp_path / f"shop-{spacing}"
+        settings = Settings.for_folder(folder, store=str(tmp_path / f"store-{spacing}"))
+        readings = [
+            message(offset, envelope("u", {"product_id": key, "stock_quantity": dice.randint(-3, 2)}), partition)
+            for offset in range(0, 150 * spacing, spacing)
+            for partition, key in enumerate(dice.choices([1, 1, 1, 2, 3], k=2))
+        ]
+        dice.shuffle(readings)
+        ShopData().write(folder)
+        for number, batch in enumerate([readings[:260], readings[260:275], readings[275:290], readings[290:]]):
+            pq.write_table(message_table(batch), folder / "products_topic.parquet" / f"late-{number}.parquet")
+            found = alerts.stream_stockout_alerts(spark, settings)
+            assert_same(found, run_sql(folder, sql_definition(STREAMING, "stream_stockout_alerts")))
+
+    side_by_side(check)
+
+
 def test_a_table_that_is_added_later_shows_in_the_operation_counts(spark, unruly, tmp_path):
     settings = Settings.for_folder(unruly, store=str(tmp_path), tables=(ORDERS,))
     of_orders = totals.batch_op_counts(spark, settings).drop("collection").toArrow()
