@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-# Wanted keys are turned into ranges and broadcast only if they were counted to be no more than this.
+# Wanted keys are spelt out and broadcast only if they were counted to be no more than this.
 MAX_BROADCAST_KEYS = 1_000_000
 
 # Planning takes time per listed key, and about as much per range as for _KEYS_PER_RANGE keys. A batch that needs
@@ -43,13 +43,14 @@ def having_keys(
 
     Those columns begin with one or more integers, whose values are pushed into the scan. A `condition` narrows
     the match and may use the other columns of `wanted`; `bounds` that follow from it are pushed down as well.
-    A batch with too many keys to broadcast is joined by a shuffle.
+    A batch with too many keys to broadcast pushes down only their extent, and is joined by a shuffle.
     """
     keys = {name: f"_wanted_{name}" for name in wanted.columns if name in rows.columns}
     integers = list(takewhile(lambda name: isinstance(rows.schema[name].dataType, IntegralType), keys))
     bounds = {name: (name, name) for name in integers} | dict(bounds or {})
     edges = [f"bigint({edge}) AS edge_{index}" for index, edge in enumerate(sum(bounds.values(), ()))]
-    boxes = wanted.selectExpr(*edges).limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    edges = wanted.selectExpr(*edges)
+    boxes = edges.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if not boxes.num_rows:
         return rows.limit(0)
     distinct = wanted.distinct().withColumnsRenamed(keys)
@@ -57,10 +58,24 @@ def having_keys(
         if int(rows.sparkSession.conf.get(_LIST_SETTING)) < _LIST_LENGTH:
             rows.sparkSession.conf.set(_LIST_SETTING, _LIST_LENGTH)
         rows, distinct = rows.where(_covering(boxes, list(bounds), len(integers))), F.broadcast(distinct)
+    else:
+        rows = rows.where(" OR ".join([*_extents(edges, list(bounds)), *(f"{name} IS NULL" for name in integers)]))
     matches = F.expr(" AND ".join(f"{name} <=> {other_name}" for name, other_name in keys.items()))
     return rows.join(distinct, matches if condition is None else matches & condition, "left_semi")
 
 
+def _extents(edges: DataFrame, columns: list[str]) -> list[str]:
+    """A filter for each value of the first key if it has few, as a topic's partitions do; otherwise one for all."""
+    extremes = [
+        f"max(coalesce({name}, {_HIGHEST}))" if index % 2 else f"min(coalesce({name}, {_LOWEST}))"
+        for index, name in enumerate(edges.columns)
+    ]
+    extent = F.expr(f"array({', '.join(extremes)}) AS extent")
+    found = edges.groupBy(edges.columns[0]).agg(extent).take(MAX_RANGES + 1)
+    found = found if len(found) <= MAX_RANGES else edges.agg(extent).collect()
+    return [" AND ".join(map(_between, columns, np.reshape(row.extent, (-1, 2)))) for row in found]
+
+
 def _covering(boxes: pa.Table, columns: list[str], key_count: int) -> str:
     """A filter that passes all boxes. These have two edges per column, which are equal in the leading key columns.
 
@@ -84,7 +99,8 @@ def _covering(boxes: pa.Table, columns: list[str], key_count: int) -> str:
 
 def _groups(points: np.ndarray) -> list[np.ndarray]:
     """The numbers of the rows in sorted order, cut where a coordinate leaps furthest from one row to the next."""
-    order = np.lexsort([np.arange(len(points)), *points.T[::-1]])
+    is_open = np.isin(points, (_LOWEST, _HIGHEST))
+    order = np.lexsort([np.arange(len(points)), *points.T[::-1], *is_open.T])
     leaps = np.abs(np.diff(points[order].astype(float), axis=0)).max(axis=1, initial=0)
     widest = np.argsort(-leaps, kind="stable")[: _MAX_GROUPS - 1]
     return np.split(order, np.sort(widest[leaps[widest] > 0]) + 1)

@@ -61,8 +61,9 @@ def test_having_keys_with_a_condition_on_further_columns(spark):
     assert_same(found, skewed(spark).where("key = 4 OR (key = 0 AND id >= 5990)"))
 
 
-@pytest.mark.parametrize("reach", [300, 30_000])
-def test_scattered_keys_are_all_found_however_many_they_are(spark, reach):
+@pytest.mark.parametrize("reach, broadcast_limit", [(300, 10), (300, 10**6), (30_000, 10**6)])
+def test_scattered_keys_are_all_found_however_many_they_are(spark, monkeypatch, reach, broadcast_limit):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", broadcast_limit)
     rows = spark.range(-reach, reach).selectExpr("id * id * id * 1000 AS key", "nullif(id % 7, 0) AS part")
     rows = rows.union(spark.sql(f"VALUES ({-(2**63)}, 1L), ({2**63 - 1}, 1L), (NULL, 1L)"))
     wanted = rows.where("part IS NULL OR part < 3")
