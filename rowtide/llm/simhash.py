@@ -136,7 +136,7 @@ def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.nd
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
     firsts = ranges(words.bounds[:-1], counts)
     starts, ends = words.offsets[firsts], words.offsets[firsts + np.repeat(widths, counts)] - 1
-    shingles = map(words.data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    shingles = map(words.data.tobytes().__getitem__, map(slice, memoryview(starts), memoryview(ends)))
     return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(firsts)), counts
 
 
