@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import count
 from pathlib import Path
@@ -24,6 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Each distinct pre-token of a portion is merged once, so larger portions than usual save work.
 _PORTION_BYTES = 8 << 20
 _IDS_AT_ONCE = 1 << 20
+_LISTED_CHARS = 1 << 18
 
 
 def encode(text: Column | str, ranks_path: str | Path, pattern: str = SPLIT_PATTERN) -> Column:
@@ -73,9 +74,14 @@ def _splitter(pattern: str) -> regex.Pattern:
 
 
 def _encoded(texts: pa.LargeBinaryArray, ranks_file: bytes, splitter: regex.Pattern) -> pa.ListArray:
+    def split(text: str) -> Iterable[str]:
+        # A list is made faster, but takes ten times the memory of its text.
+        return splitter.findall(text) if len(text) <= _LISTED_CHARS else (match[0] for match in splitter.finditer(text))
+
     numbers = defaultdict(count().__next__)
-    by_text = [np.fromiter(map(numbers.__getitem__, splitter.findall(text)), np.int32) for text in as_strings(texts)]
+    by_text = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in as_strings(texts)]
     distinct = pa.array(list(numbers), pa.large_binary())
+    numbers.clear()
     by_pre_token = _merges(ranks_file).encode(distinct).take(np.concatenate(by_text))
     bounds = offsets_of([len(pre_tokens) for pre_tokens in by_text])
     return list_array(by_pre_token.values, by_pre_token.offsets.to_numpy()[bounds])

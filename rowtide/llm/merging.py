@@ -16,6 +16,7 @@ from rowtide.llm.arrays import flat_bytes, list_array, run_offsets
 
 _NO_RANK = np.iinfo(np.int32).max
 _PENDING = -1
+_POSITIONS_AT_ONCE = 1 << 18
 
 
 class RankQueue:
@@ -103,7 +104,8 @@ class _TokenList:
         self._next, self._previous = positions + 1, positions - 1
         self._pair_ranks = np.full(len(positions), _NO_RANK, np.int32)
         self._queue = RankQueue(merges.fence)
-        self._enqueue(positions[:-1])
+        for start in range(0, len(positions) - 1, _POSITIONS_AT_ONCE):
+            self._enqueue(positions[:-1][start : start + _POSITIONS_AT_ONCE])
 
     def merged(self) -> pa.ListArray:
         while self._queue:

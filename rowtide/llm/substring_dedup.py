@@ -295,7 +295,9 @@ def _cut(documents: DataFrame, matching: Matching) -> DataFrame:
     found = found.agg(F.sort_array(F.collect_list(passage)).alias("passages"))
     cut_out = arrow_function(_cut_out, "struct<text: binary, n_removed_words: long, emptied: boolean>")
     affected_text = F.when(F.isnotnull("passages"), F.col("row.text"))
-    rows = keyed_rows(documents).join(found, "key", "left").withColumn("cut", cut_out(affected_text, "passages"))
+    # As a plain column, it would be computed again for each filter that uses it.
+    once = F.explode(F.array(cut_out(affected_text, "passages")))
+    rows = keyed_rows(documents).join(found, "key", "left").withColumn("cut", once)
     return rows.select(
         F.col("row").withField("text", F.coalesce(F.col("cut.text").cast("string"), "row.text")).alias("row"),
         "cut.n_removed_words",

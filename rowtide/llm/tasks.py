@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterable
 from itertools import islice
@@ -21,9 +22,17 @@ from rowtide.llm.arrays import portions, utf8
 PORTION_BYTES = 2 << 20
 _ROWS_PER_BATCH = 1024
 
+# A batch on its way to a worker is held several times outside the JVM's heap. Spark's default is 64 MiB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 
-def expose_package(spark: SparkSession) -> None:
-    """Lets workers on this machine import the package from where it lies. A cluster needs it installed or sent."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Asks for small batches unless the session has chosen a size, and tells workers where this package lies.
+
+    The latter serves those on the same machine. On a cluster, the package must be installed or sent.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
@@ -33,12 +42,13 @@ def expose_package(spark: SparkSession) -> None:
 
 def arrow_function(compute: Callable[..., Iterable[pa.Array]], result_type: str) -> Callable[..., Column]:
     """A column function. `compute` gets a batch of each argument and yields the results in one or more parts."""
-    expose_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     # Spark tells the kind of function from these hints, and knows them only in their spelling from `typing`.
     def over_batches(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from compute(*batch) if isinstance(batch, tuple) else compute(batch)
+        _return_memory()
 
     over_batches.__name__ = compute.__name__
     return F.arrow_udf(over_batches, result_type)
@@ -66,8 +76,13 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
     """`mapInArrow` for functions of this package."""
-    expose_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    prepare_workers(rows.sparkSession)
+
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _return_memory()
+
+    return rows.mapInArrow(over_partition, schema)
 
 
 def map_to_rows(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> DataFrame:
@@ -80,3 +95,10 @@ def map_to_rows(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[tu
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
     return map_partitions(rows, in_batches, schema)
+
+
+def _return_memory() -> None:
+    """Hands freed memory back to the system. Spark keeps idle workers, and each would stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

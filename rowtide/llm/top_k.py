@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import list_sizes, offsets_of, owners_of, run_offsets
-from rowtide.llm.tasks import expose_package
+from rowtide.llm.tasks import prepare_workers
 from rowtide.store.scratch import materialize_measured
 
 CANDIDATES_PER_BLOCK = 16_384
@@ -60,7 +60,7 @@ def top_k(
     def search_block(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         return _search(some_queries, some_candidates.sort_by("vec_id"), k, exclude_self)
 
-    expose_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     queries, query_blocks = _in_blocks(queries, queries_per_block, "query_block")
     candidates, candidate_blocks = _in_blocks(candidates, candidates_per_block, "candidate_block")
     queries = queries.withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))))
