@@ -21,16 +21,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.alignment import Alignment, align
-from rowtide.llm.arrays import list_sizes, offsets_of, portions
+from rowtide.llm.arrays import list_array, list_sizes, offsets_of, portions, run_offsets
 from rowtide.llm.chaining import Match, collinear_chains, fuse_seeds
 from rowtide.llm.documents import keyed_rows
 from rowtide.llm.tasks import arrow_function, map_partitions, map_to_rows, text_portions
 from rowtide.llm.words import MULTIPLIER, Words, sequence_hashes
-from rowtide.operators.joins import sliced_join
+from rowtide.operators.joins import sliced_join, union_all
 from rowtide.store.scratch import Scratch, materialize, shuffles_released
 
 # An excerpt reaches at least this many words past its chain, up to a multiple of it. Near copies of one source thus
@@ -39,6 +39,7 @@ _FLANK_WORDS = 32
 _ANCHORS_AT_ONCE = 1 << 17
 
 _SEEDS = "doc_id long, position int, seed long"
+_WINDOWS = f"{_SEEDS}, positions array<int>"
 _PLANS = """
     chains array<struct<
         doc_id: long, start: int, end: int, source_id: long, source_start: int, source_end: int,
@@ -104,14 +105,14 @@ def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
     with Scratch(documents.sparkSession) as scratch, shuffles_released(documents.sparkSession):
         winnow = partial(_seeds, length=matching.seed_words, window=matching.seed_words)
-        seeds = map_partitions(texts.withColumn("start", F.lit(0)), winnow, _SEEDS)
-        by_document = _anchors(seeds, scratch).groupBy("doc_id")
+        seeds = scratch.write(map_partitions(texts.withColumn("start", F.lit(0)), winnow, _SEEDS))
+        by_document = _anchors(seeds, scratch.write(_first_occurrences(seeds))).groupBy("doc_id")
         by_document = by_document.agg(F.collect_set(F.struct("position", "source_id", "source_position")).alias("all"))
         plans = scratch.write(map_to_rows(by_document, partial(_plans, matching), _PLANS))
         chains, suspects = plans.select(F.inline("chains")), plans.select(F.inline("suspects"))
         excerpts = scratch.write(_excerpts(texts, chains, suspects))
-        aligned = _aligned(chains, excerpts.where("NOT suspect"), matching)
-        exact = _exact(excerpts.where("suspect"), matching, scratch)
+        aligned = scratch.write(_aligned(chains, excerpts.where("NOT suspect"), matching))
+        exact = _exact(excerpts.where("suspect"), aligned, matching, scratch)
         closest = F.min(F.struct("edits", "source_id", "source_start", "source_end")).alias("closest")
         distinct = aligned.unionByName(exact).groupBy("doc_id", "text_hash", "start", "end").agg(closest)
         columns = ["doc_id", "text_hash", "source_id", *Alignment._fields]
@@ -143,15 +144,18 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Itera
             )
 
 
-def _anchors(seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """(doc_id, position, source_id, source_position) for all but the first occurrence of seeds that documents share."""
-    seeds = scratch.write(seeds)
+def _first_occurrences(seeds: DataFrame) -> DataFrame:
+    """(seed, source_id, source_position, count) for each seed that documents share."""
     firsts = seeds.groupBy("seed").agg(
         F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position"))).alias("first"),
         F.max("doc_id").alias("last_id"),
         F.count("*").alias("count"),
     )
-    firsts = scratch.write(firsts.where("first.source_id < last_id").select("seed", "first.*", "count"))
+    return firsts.where("first.source_id < last_id").select("seed", "first.*", "count")
+
+
+def _anchors(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(doc_id, position, source_id, source_position) for all but the first occurrence of shared seeds."""
     joined = sliced_join(seeds, firsts.drop("count"), ["seed"], ["doc_id", "position"], "inner", counts=firsts)
     return joined.where("doc_id != source_id OR position != source_position").drop("seed")
 
@@ -271,21 +275,49 @@ def _aligned(chains: DataFrame, excerpts: DataFrame, matching: Matching) -> Data
     return map_to_rows(paired, align_chains, _PASSAGES)
 
 
-def _exact(suspects: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
-    """The passages that consist of consecutive windows which an earlier suspect span has too."""
-    every_window = partial(_seeds, length=matching.min_words, window=1)
-    windows = map_partitions(suspects.select("doc_id", "start", "text"), every_window, _SEEDS)
-    repeats = _anchors(windows, scratch).where("doc_id != source_id")
-    run = F.expr("position - row_number() OVER (PARTITION BY doc_id, source_id ORDER BY position)")
-    passages = repeats.withColumn("run", run).groupBy("doc_id", "source_id", "run")
-    passages = passages.agg(
-        F.min("position").alias("start"),
-        (F.max("position") + matching.min_words).alias("end"),
-        F.min("source_position").alias("source_start"),
-        (F.max("source_position") + matching.min_words).alias("source_end"),
+def _exact(suspects: DataFrame, aligned: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
+    """The passages that consist of consecutive windows which an earlier suspect span has too.
+
+    A window inside an aligned passage is cut anyway. It can be the source of others, but needs none itself.
+    """
+    every_window = partial(_windows, length=matching.min_words)
+    windows = scratch.write(map_partitions(suspects.select("doc_id", "start", "text"), every_window, _WINDOWS))
+    unsettled = _not_inside(aligned, windows, matching.min_words)
+    repeats = _anchors(unsettled, scratch.write(_first_occurrences(windows))).where("doc_id != source_id")
+    occurrences = F.expr("transform(positions, place -> named_struct('start', place, 'source_start', source_position))")
+    by_source = repeats.groupBy("doc_id", "source_id")
+    by_source = by_source.agg(F.sort_array(F.flatten(F.collect_list(occurrences))).alias("found"))
+    follows = "get(found, i).start <=> get(found, i - 1).start + 1"
+    breaks = F.expr(f"filter(sequence(0, size(found)), i -> NOT ({follows}))")
+    runs = F.expr("transform(slice(breaks, 2, size(breaks)), (to, i) -> slice(found, breaks[i] + 1, to - breaks[i]))")
+    passages = by_source.withColumn("breaks", breaks).select("doc_id", "source_id", F.explode(runs).alias("run"))
+    passages = passages.select(
+        "doc_id",
+        "source_id",
+        F.array_min("run.start").alias("start"),
+        (F.array_max("run.start") + matching.min_words).alias("end"),
+        F.array_min("run.source_start").alias("source_start"),
+        (F.array_max("run.source_start") + matching.min_words).alias("source_end"),
         F.lit(0).alias("edits"),
     )
-    return passages.drop("run").join(suspects.select("doc_id", "text_hash").distinct(), "doc_id")
+    return passages.join(suspects.select("doc_id", "text_hash").distinct(), "doc_id")
+
+
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """All windows as seeds. Where a text repeats itself, a window gets one row, with all its `positions`."""
+    for batch in _seeds(batches, length, window=1):
+        batch = batch.sort_by([("doc_id", "ascending"), ("seed", "ascending"), ("position", "ascending")])
+        doc_ids, positions, seeds = (column.to_numpy() for column in batch.columns)
+        bounds = np.union1d(run_offsets(doc_ids), run_offsets(seeds))
+        yield batch.take(bounds[:-1]).append_column("positions", list_array(positions, bounds))
+
+
+def _not_inside(passages: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
+    """The windows of which no one passage holds all occurrences, found in a sweep through each document."""
+    openings = passages.select("doc_id", F.col("start").alias("position"), "end")
+    reach = F.max("end").over(Window.partitionBy("doc_id").orderBy("position"))
+    swept = union_all([windows, openings]).withColumn("reach", F.coalesce(reach, F.lit(0)))
+    return swept.where(f"seed IS NOT NULL AND array_max(positions) + {window_words} > reach").select(*windows.columns)
 
 
 def _cut(documents: DataFrame, matching: Matching) -> DataFrame:

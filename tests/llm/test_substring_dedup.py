@@ -87,6 +87,19 @@ def test_exact_and_edited_passages_are_located(spark):
     ]
 
 
+def test_short_boilerplate_is_reported_once_for_each_later_document(spark):
+    boilerplate = prose(1, 54)
+    rows = [(doc_id, [f"before{doc_id}", *boilerplate, f"after{doc_id}"]) for doc_id in range(300)]
+    found = sorted(repeated_passages(documents_of(spark, rows)).collect())
+    assert found == [(doc_id, 0, 1, 55, 1, 55, 0) for doc_id in range(1, 300)]
+
+
+def test_text_that_repeats_itself_is_cut_however_much_longer_than_its_source(spark):
+    rows = [(1, "tick tock " * 30), (2, f"start {'tick tock ' * 400}middle {'tock tick ' * 26}end")]
+    kept = drop_repeated_passages(documents_of(spark, rows))
+    assert sorted(kept.collect()) == [rows[0], (2, "start  middle  end")]
+
+
 def test_odd_rows_keep_their_columns(spark):
     passage = " ".join(prose(1, 70))
     framed, huge = f"Früh\n{passage.upper().replace('É', 'é')}\n\nspät", " ".join(prose(2, 400_000))
