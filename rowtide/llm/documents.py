@@ -11,7 +11,8 @@ def document_key() -> Column:
 
     Unlike the bare id, it matches in a join when the id is null, and it separates different texts under one id.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")
+    # Both fields are nullable, as in a key read from Parquet. A join of unlike types would shuffle the rows again.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:
