@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 
 from rowtide.llm.arrays import as_strings, binary_array, flat_bytes, list_array, list_sizes, offsets_of, portions
 from rowtide.llm.merging import Merges
+from rowtide.llm.pre_tokens import Splitter
 from rowtide.llm.tasks import arrow_function, text_function
 
 # GPT-2's split into pre-tokens: contractions, letters, digits, other signs, white space.
@@ -24,7 +24,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Each distinct pre-token of a portion is merged once, so larger portions than usual save work.
 _PORTION_BYTES = 8 << 20
 _IDS_AT_ONCE = 1 << 20
-_LISTED_CHARS = 1 << 18
 
 
 def encode(text: Column | str, ranks_path: str | Path, pattern: str = SPLIT_PATTERN) -> Column:
@@ -34,7 +33,7 @@ def encode(text: Column | str, ranks_path: str | Path, pattern: str = SPLIT_PATT
     until none is left. There are no special tokens. Time is close to linear in the length of a pre-token, so a
     megabyte without a space is no problem. The file is read here and sent to the workers.
     """
-    ranks_file, splitter = Path(ranks_path).read_bytes(), _splitter(pattern)
+    ranks_file, splitter = Path(ranks_path).read_bytes(), Splitter(pattern)
 
     def bpe_encode(texts: pa.LargeBinaryArray) -> pa.Array:
         return _encoded(texts, ranks_file, splitter)
@@ -57,7 +56,7 @@ def round_trip(text: Column | str, ranks_path: str | Path, pattern: str = SPLIT_
 
     Spark would give each of the two functions a Python worker of its own. This does both in one.
     """
-    ranks_file, splitter = Path(ranks_path).read_bytes(), _splitter(pattern)
+    ranks_file, splitter = Path(ranks_path).read_bytes(), Splitter(pattern)
 
     def bpe_round_trip(texts: pa.LargeBinaryArray) -> pa.Array:
         ids = _encoded(texts, ranks_file, splitter)
@@ -66,18 +65,7 @@ def round_trip(text: Column | str, ranks_path: str | Path, pattern: str = SPLIT_
     return text_function(bpe_round_trip, "struct<ids: array<int>, decoded: binary>", _PORTION_BYTES)(text)
 
 
-def _splitter(pattern: str) -> regex.Pattern:
-    compiled = regex.compile(pattern)
-    if compiled.groups:
-        raise ValueError("the split pattern must have no capturing groups")
-    return compiled
-
-
-def _encoded(texts: pa.LargeBinaryArray, ranks_file: bytes, splitter: regex.Pattern) -> pa.ListArray:
-    def split(text: str) -> Iterable[str]:
-        # A list is made faster, but takes ten times the memory of its text.
-        return splitter.findall(text) if len(text) <= _LISTED_CHARS else (match[0] for match in splitter.finditer(text))
-
+def _encoded(texts: pa.LargeBinaryArray, ranks_file: bytes, split: Splitter) -> pa.ListArray:
     numbers = defaultdict(count().__next__)
     by_text = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in as_strings(texts)]
     distinct = pa.array(list(numbers), pa.large_binary())

@@ -46,6 +46,14 @@ def test_odd_texts_and_very_long_pre_tokens(spark, ranks, library):
         assert ids == library.encode_ordinary(text or "") and decoded == (text or "").encode()
 
 
+def test_letters_and_digits_of_recent_unicode_versions_split_as_in_tiktoken(spark, ranks, library):
+    # The contraction is a pre-token of its own after a letter or a digit, but not after any other sign.
+    blocks = [range(0x500, 0xD00), range(0xA700, 0xA800), range(0x11D00, 0x11E00), range(0x30000, 0x3FFFE)]
+    texts = ["".join(f"a{chr(point)}'s " for point in block) for block in blocks]
+    encoded = documents_of(spark, enumerate(texts)).select("doc_id", bpe.encode("text", ranks)).collect()
+    assert [ids == library.encode_ordinary(texts[doc_id]) for doc_id, ids in encoded] == [True] * len(texts)
+
+
 def test_unknown_ids_decode_to_nothing_and_empty_tables_stay_empty(spark, ranks, library):
     lists = spark.createDataFrame([(None,), ([],), ([-1, 300, None, 10**6],)], "ids array<int>").coalesce(1)
     decoded = lists.select(bpe.decode("ids", ranks)).collect()
