@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from rowtide.llm.chaining import Match
@@ -11,8 +12,8 @@ from rowtide.llm.chaining import Match
 MAX_GAP_WORDS = 500
 # A gap is judged together with this many matched words on either side.
 CONTEXT_WORDS = 12
-# An end stops growing once this many more edits have brought no gain.
-_FRUITLESS_EDITS = 3
+# Keeps a passage that has just the identity asked for from being lost to rounding.
+_ROUNDING = 1e-9
 
 
 class Alignment(NamedTuple):
@@ -28,20 +29,62 @@ class Alignment(NamedTuple):
     def identity(self) -> float:
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
 
+    def holds(self, other: Alignment | Match) -> bool:
+        in_source = self.source_start <= other.source_start and other.source_end <= self.source_end
+        return in_source and self.start <= other.start and other.end <= self.end
 
-def align(words: Sequence, source: Sequence, chain: list[Match], min_identity: float) -> Iterator[Alignment]:
-    """Alignments of at least `min_identity` that together hold all true matches of the chain."""
+
+class _Reach(NamedTuple):
+    """How many words of each text an end takes in. `gain` is the edits that they allow less those that they need."""
+
+    gain: float
+    words: int
+    source_words: int
+    edits: int
+
+
+def allowed_edits(n_words: int, min_identity: float) -> int:
+    return int(n_words * (1 - min_identity) + _ROUNDING)
+
+
+def align(
+    words: Sequence, source: Sequence, chain: list[Match], min_identity: float, min_words: int = 0
+) -> Iterator[Alignment]:
+    """The alignments around the chain's true matches that have `min_identity` and `min_words` or more.
+
+    Each end goes as far as it gains most, or further where only that makes the whole long enough.
+    """
+    patience, found = allowed_edits(min_words, min_identity), None
     for part in _bridged(words, source, chain, min_identity):
-        back, source_back, before = _extension(words, source, part.start - 1, part.source_start - 1, -1, min_identity)
-        on, source_on, after = _extension(words, source, part.end, part.source_end, 1, min_identity)
-        grown = Alignment(
-            part.start - back,
-            part.end + on,
-            part.source_start - source_back,
-            part.source_end + source_on,
-            before + part.edits + after,
-        )
-        yield grown if grown.identity >= min_identity else part
+        if found and found.holds(part):
+            continue
+        backward = _extension(words, source, part.start - 1, part.source_start - 1, -1, min_identity, patience)
+        forward = _extension(words, source, part.end, part.source_end, 1, min_identity, patience)
+        for back, on in sorted(product(backward, forward), key=lambda ends: -ends[0].gain - ends[1].gain):
+            grown = Alignment(
+                part.start - back.words,
+                part.end + on.words,
+                part.source_start - back.source_words,
+                part.source_end + on.source_words,
+                back.edits + part.edits + on.edits,
+            )
+            if grown.end - grown.start >= min_words and grown.identity + _ROUNDING >= min_identity:
+                yield (found := grown)
+                break
+
+
+def could_grow(words: Sequence, source: Sequence, match: Match, min_identity: float, min_words: int, near: int) -> bool:
+    """False only if `align` finds nothing around a lone match, judged by the `near` words on either side.
+
+    With too few words in common, an extension dies before it has passed them, and what it holds is too little.
+    """
+    common = []
+    for start, source_start in ((match.start - near, match.source_start - near), (match.end, match.source_end)):
+        known = set(source[max(0, source_start) : source_start + near])
+        common.append(sum(map(known.__contains__, words[max(0, start) : start + near])))
+    patience = allowed_edits(min_words, min_identity)
+    survives = near - max(common) <= allowed_edits(near, min_identity) + patience + 1
+    return survives or match.length + sum(common) >= min_words - patience
 
 
 def edit_distance(first: Sequence, second: Sequence) -> int:
@@ -86,27 +129,35 @@ def _bridged(words: Sequence, source: Sequence, chain: list[Match], min_identity
 
 
 def _extension(
-    words: Sequence, source: Sequence, origin: int, source_origin: int, step: int, min_identity: float
-) -> tuple[int, int, int]:
-    """How many words of each text an end gains, and with how many edits. The gain alone has `min_identity`.
+    words: Sequence, source: Sequence, origin: int, source_origin: int, step: int, min_identity: float, patience: int
+) -> list[_Reach]:
+    """The reach with the greatest gain, then the further ones that add at least as many equal words as edits.
 
-    For each number of edits, a wavefront holds how far each diagonal gets (Ukkonen, 1985).
+    Any other would pad a repeat that is too short with unrelated text. For each number of edits, a wavefront holds
+    how far each diagonal gets (Ukkonen, 1985). A diagonal ends once its gain is over `patience` below the greatest.
     """
     room = len(words) - origin if step > 0 else origin + 1
     source_room = len(source) - source_origin if step > 0 else source_origin + 1
-    best, best_gain, edits, front = (0, 0, 0), 0.0, 0, {0: 0}
-    while front and edits <= best[2] + _FRUITLESS_EDITS:
+    reaches, best_gain, edits, front = [_Reach(0.0, 0, 0, 0)], 0.0, 0, {0: 0}
+    while front:
         following = {}
-        for diagonal, taken in front.items():
-            limit = min(room, source_room - diagonal)
+        for diagonal, begun in front.items():
+            taken, limit = begun, min(room, source_room - diagonal)
             if taken > limit:
                 continue
             while taken < limit and words[origin + step * taken] == source[source_origin + step * (taken + diagonal)]:
                 taken += 1
-            gain = min(taken, taken + diagonal) * (1 - min_identity) - edits
-            if gain > best_gain or not edits:
-                best, best_gain = (taken, taken + diagonal, edits), gain
+            gain = (taken + diagonal if diagonal < 0 else taken) * (1 - min_identity) - edits
+            if gain + _ROUNDING < best_gain - patience:
+                continue
+            if taken > begun:
+                reach, best = _Reach(gain, taken, taken + diagonal, edits), reaches[0]
+                if gain + _ROUNDING >= best_gain:
+                    reaches, best_gain = [reach], gain
+                elif max(taken - best.words, reach.source_words - best.source_words) >= 2 * (edits - best.edits):
+                    reaches.append(reach)
             for next_diagonal, next_taken in ((diagonal, taken + 1), (diagonal - 1, taken + 1), (diagonal + 1, taken)):
-                following[next_diagonal] = max(next_taken, following.get(next_diagonal, 0))
+                if next_taken > following.get(next_diagonal, -1):
+                    following[next_diagonal] = next_taken
         front, edits = following, edits + 1
-    return best
+    return reaches

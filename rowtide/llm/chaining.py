@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # A chain gains one point per matched word, and loses this much per word that it skips in either text.
@@ -47,17 +47,6 @@ class FenwickMaximum:
         return greatest
 
 
-def fuse_seeds(seeds: Iterable[tuple[int, int]], seed_words: int) -> list[Match]:
-    """Joins shared seeds, given as (start, source_start), that overlap or touch in both texts alike."""
-    runs = []
-    for diagonal, start in sorted((source_start - start, start) for start, source_start in seeds):
-        if runs and runs[-1][0] == diagonal and start <= runs[-1][2]:
-            runs[-1][2] = start + seed_words
-        else:
-            runs.append([diagonal, start, start + seed_words])
-    return [Match(start, start + diagonal, end - start) for diagonal, start, end in runs]
-
-
 def collinear_chains(matches: list[Match], overlap: int, gap_cost: float = GAP_COST) -> Iterator[list[Match]]:
     """Deals all matches into chains that run forward in both texts, the best chain first.
 
@@ -66,6 +55,9 @@ def collinear_chains(matches: list[Match], overlap: int, gap_cost: float = GAP_C
     the source, over the matches that a sweep through the text has passed.
     """
     matches = sorted(matches)
+    if len(matches) == 1:
+        yield matches
+        return
     exits = sorted((match.end - overlap, match.source_end - overlap, index) for index, match in enumerate(matches))
     source_exits = sorted({source_exit for _, source_exit, _ in exits})
     passed = FenwickMaximum(len(source_exits), (float("-inf"), -1))

@@ -1,11 +1,12 @@
 """Finds and removes the passages that a document repeats, exactly or with small edits, from an earlier document.
 
-1. Each text gives *seeds*: hashes of word k-mers, sampled by winnowing (Schleimer, Wilkerson and Aiken, 2003) so
-   that texts with 2k - 1 equal words in a row share one.
+1. Each text gives *seeds*: the hashes of all its word k-mers, with k so small that a passage shares one with its
+   source however its edits are spread. Longer k-mers, sampled by winnowing (Schleimer, Wilkerson and Aiken, 2003),
+   lead to the source where the short ones are common phrases.
 2. Each occurrence of a seed is joined with the seed's first occurrence. That makes one *anchor* per occurrence,
-   however many documents share the passage.
+   however many documents share the passage (`seeding`).
 3. A document's anchors are fused into exact matches, which are chained per source (`chaining`).
-4. The words around each chain are fetched from both documents and aligned (`alignment`).
+4. The words around each chain, however short, are fetched from both documents and aligned (`alignment`).
 
 Pairing with first occurrences alone could miss a passage whose pieces each occurred first somewhere else. So where
 anchors lie close together without forming a long match, every window of `min_words` is compared as well. Together
@@ -14,20 +15,22 @@ this guarantees that no `min_words` consecutive words are left standing in two d
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.alignment import Alignment, align
-from rowtide.llm.arrays import list_array, list_sizes, offsets_of, portions, run_offsets
-from rowtide.llm.chaining import Match, collinear_chains, fuse_seeds
+from rowtide.llm.alignment import Alignment, align, allowed_edits, could_grow
+from rowtide.llm.arrays import list_array, run_offsets
+from rowtide.llm.chaining import Match, collinear_chains
 from rowtide.llm.documents import keyed_rows
+from rowtide.llm.seeding import exact_matches, unpack_matches
 from rowtide.llm.tasks import arrow_function, map_partitions, map_to_rows, text_portions
 from rowtide.llm.words import MULTIPLIER, Words, sequence_hashes
 from rowtide.operators.joins import sliced_join, union_all
@@ -36,16 +39,16 @@ from rowtide.store.scratch import Scratch, materialize, shuffles_released
 # An excerpt reaches at least this many words past its chain, up to a multiple of it. Near copies of one source thus
 # ask it for few different excerpts.
 _FLANK_WORDS = 32
-_ANCHORS_AT_ONCE = 1 << 17
+# The large shuffles are made in turns to save disk: one more for every so many bytes of text, up to a few.
+_PASS_BYTES, _MAX_PASSES = 256 << 20, 3
 
-_SEEDS = "doc_id long, position int, seed long"
-_WINDOWS = f"{_SEEDS}, positions array<int>"
+_WINDOWS = "doc_id long, position int, seed long, positions array<int>"
 _PLANS = """
-    chains array<struct<
+    regions array<struct<
         doc_id: long, start: int, end: int, source_id: long, source_start: int, source_end: int,
-        matches: array<array<int>>>>,
+        chains: array<array<int>>>>,
     suspects array<struct<doc_id: long, start: int, end: int>>"""
-_EXCERPTS = "doc_id long, text_hash long, start int, end int, suspect boolean, text binary"
+_EXCERPTS = "doc_id long, text_hash long, start int, end int, role string, text binary"
 _PASSAGES = """
     doc_id long, text_hash long, source_id long, start int, end int, source_start int, source_end int, edits int"""
 
@@ -56,8 +59,8 @@ Span = tuple[int, int]
 class Matching:
     """A passage has `min_words` or more, and 1 - edits / words is `min_identity` or more.
 
-    Words are separated by ASCII white space, with A-Z lower-cased. Shorter seeds find more heavily edited passages
-    and cost more: there are about 2 / (`seed_words` + 1) seeds per word.
+    Words are separated by ASCII white space, with A-Z lower-cased. `seed_words` is the length of the long, sampled
+    seeds. That of the short ones follows from the other two settings.
     """
 
     min_words: int = 50
@@ -68,6 +71,12 @@ class Matching:
         if not 0 < 2 * self.seed_words - 1 <= self.min_words:
             raise ValueError("a passage must have at least 2 * seed_words - 1 words to be sure of holding a seed")
 
+    @cached_property
+    def short_seed_words(self) -> int:
+        """So many equal words in a row are in every passage: its e edits part the others into e + 1 runs at most."""
+        edits = {size: allowed_edits(size, self.min_identity) for size in range(self.min_words, 2 * self.min_words + 1)}
+        return max(1, min(self.seed_words, *(size // (count + 1) for size, count in edits.items())))
+
 
 def repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """(doc_id, source_id, start, end, source_start, source_end, edits): a row per passage and its earlier source.
@@ -104,44 +113,47 @@ def drop_repeated_passages(
 def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
     with Scratch(documents.sparkSession) as scratch, shuffles_released(documents.sparkSession):
-        winnow = partial(_seeds, length=matching.seed_words, window=matching.seed_words)
-        seeds = scratch.write(map_partitions(texts.withColumn("start", F.lit(0)), winnow, _SEEDS))
-        by_document = _anchors(seeds, scratch.write(_first_occurrences(seeds))).groupBy("doc_id")
-        by_document = by_document.agg(F.collect_set(F.struct("position", "source_id", "source_position")).alias("all"))
-        plans = scratch.write(map_to_rows(by_document, partial(_plans, matching), _PLANS))
-        chains, suspects = plans.select(F.inline("chains")), plans.select(F.inline("suspects"))
-        excerpts = scratch.write(_excerpts(texts, chains, suspects))
-        aligned = scratch.write(_aligned(chains, excerpts.where("NOT suspect"), matching))
-        exact = _exact(excerpts.where("suspect"), aligned, matching, scratch)
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        passes = min(_MAX_PASSES, n_bytes // _PASS_BYTES + 1)
+        seeds = partial(_seeds, windows={matching.seed_words: matching.seed_words, matching.short_seed_words: 1})
+        whole = texts.withColumn("start", F.lit(0))
+        matches = exact_matches(seeds, whole, matching.short_seed_words, n_bytes, passes, scratch)
+        plans = scratch.write(map_to_rows(matches, partial(_plans, matching), _PLANS))
+        regions, suspects = plans.select(F.inline("regions")), plans.select(F.inline("suspects"))
+        excerpts = scratch.write(_excerpts(texts, _sides(regions).union(suspects.withColumn("role", F.lit("suspect")))))
+        aligned = _aligned(regions, excerpts, matching, passes, scratch)
+        exact = _exact(excerpts.where("role = 'suspect'"), aligned, matching, scratch)
         closest = F.min(F.struct("edits", "source_id", "source_start", "source_end")).alias("closest")
         distinct = aligned.unionByName(exact).groupBy("doc_id", "text_hash", "start", "end").agg(closest)
         columns = ["doc_id", "text_hash", "source_id", *Alignment._fields]
         return materialize(distinct.select("*", "closest.*").select(*columns))
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Iterator[pa.RecordBatch]:
-    """The k-mers of each text whose hash is the least among some `window` consecutive ones."""
+def _seeds(batches: Iterator[pa.RecordBatch], windows: dict[int, int]) -> Iterator[pa.RecordBatch]:
+    """For each k in `windows`, the k-mers of each text whose hash is the least among `windows[k]` consecutive ones."""
     for batch in batches:
         for rows, texts in text_portions(batch["text"]):
             words = Words.of(texts)
-            hashes = sequence_hashes(words.hashes(), length) * MULTIPLIER | np.uint64(1)
-            least = hashes.copy()
-            for step in range(1, window):
-                np.minimum(least[:-step], hashes[step:], out=least[:-step])
-            least[words.remaining() < length + window - 1] = 0
-            is_seed = hashes == least
-            for step in range(1, window):
-                is_seed[step:] |= hashes[step:] == least[:-step]
-            seeds = np.flatnonzero(is_seed)
-            owners = np.searchsorted(words.bounds, seeds, "right") - 1
-            positions = seeds - words.bounds[owners] + batch["start"][rows].to_numpy()[owners]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows].take(owners),
-                    "position": positions.astype(np.int32),
-                    "seed": hashes[seeds].view(np.int64),
-                }
-            )
+            word_hashes, remaining, word_owners = words.hashes(), words.remaining(), words.owners()
+            for length, window in windows.items():
+                hashes = sequence_hashes(word_hashes, length) * MULTIPLIER | np.uint64(1)
+                least = hashes.copy()
+                for step in range(1, window):
+                    np.minimum(least[:-step], hashes[step:], out=least[:-step])
+                least[remaining < length + window - 1] = 0
+                is_seed = hashes == least
+                for step in range(1, window):
+                    is_seed[step:] |= hashes[step:] == least[:-step]
+                seeds = np.flatnonzero(is_seed)
+                owners = word_owners[seeds]
+                positions = seeds - words.bounds[owners] + batch["start"][rows].to_numpy()[owners]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][rows].take(owners),
+                        "position": positions.astype(np.int32),
+                        "seed": hashes[seeds].view(np.int64),
+                    }
+                )
 
 
 def _first_occurrences(seeds: DataFrame) -> DataFrame:
@@ -161,67 +173,50 @@ def _anchors(seeds: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def _plans(matching: Matching, batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Per document, the chains that are worth aligning and the spans whose windows must all be compared."""
-    sizes = list_sizes(batch["all"])
-    for rows in portions(sizes, _ANCHORS_AT_ONCE):
-        anchors = list(zip(*(field.to_numpy().tolist() for field in batch["all"][rows].flatten().flatten())))
-        bounds = offsets_of(sizes[rows]).tolist()
-        for doc_id, first, last in zip(batch["doc_id"][rows].to_pylist(), bounds, bounds[1:]):
-            by_source = defaultdict(list)
-            for position, source_id, source_position in anchors[first:last]:
-                by_source[source_id].append((position, source_position))
-            matches = {source_id: fuse_seeds(seeds, matching.seed_words) for source_id, seeds in by_source.items()}
-            chains = list(_chains(doc_id, matches, matching))
-            suspects = list(_suspects(doc_id, anchors[first:last], matches, matching))
-            if chains or suspects:
-                yield chains, suspects
-
-
-def _chains(doc_id: int, matches: dict[int, list[Match]], matching: Matching) -> Iterator[tuple]:
-    """The chains that could be passages, each with the spans to fetch and its matches counted from their starts."""
-    unseeded = matching.seed_words - 1
+    """Per document, the regions to align and the spans whose windows must all be compared."""
+    for doc_id, pack in zip(*batch.to_pydict().values()):
+        matches = unpack_matches(pack)
+        yield list(_regions(doc_id, matches, matching)), list(_suspects(doc_id, matches, matching))
+
+
+def _regions(doc_id: int, matches: dict[int, list[Match]], matching: Matching) -> Iterator[tuple]:
+    """Pairs of spans to fetch, with the chains in them as flat lists. Chains that are close in both texts share one."""
     for source_id in matches.keys() - {doc_id}:
-        for chain in collinear_chains(matches[source_id], overlap=unseeded):
-            if chain[-1].end - chain[0].start + 2 * unseeded >= matching.min_words:
-                start, end = _flanked(chain[0].start, chain[-1].end)
-                source_start, source_end = _flanked(chain[0].source_start, chain[-1].source_end)
-                within = [[match.start - start, match.source_start - source_start, match.length] for match in chain]
-                yield doc_id, start, end, source_id, source_start, source_end, within
+        regions = []
+        for chain in sorted(collinear_chains(matches[source_id], overlap=matching.short_seed_words - 1)):
+            spans = _flanked(chain[0].start, chain[-1].end), _flanked(chain[0].source_start, chain[-1].source_end)
+            merged = [span for pair in zip(regions[-1][0], spans) for span in _union(pair)] if regions else []
+            if len(merged) == len(spans):
+                regions[-1][0] = merged
+            else:
+                regions.append([spans, []])
+            regions[-1][1].append([number for match in chain for number in match])
+        yield from ((doc_id, *span, source_id, *source_span, chains) for (span, source_span), chains in regions)
 
 
 def _flanked(start: int, end: int) -> Span:
     return max(0, start // _FLANK_WORDS - 1) * _FLANK_WORDS, (end // _FLANK_WORDS + 2) * _FLANK_WORDS
 
 
-def _suspects(
-    doc_id: int, anchors: list[tuple], matches: dict[int, list[Match]], matching: Matching
-) -> Iterator[tuple[int, int, int]]:
+def _suspects(doc_id: int, matches: dict[int, list[Match]], matching: Matching) -> Iterator[tuple[int, int, int]]:
     """(doc_id, start, end) of all spans that could hold an exact repeat which touches no long match.
 
-    All seeds of such a repeat are anchored here, `seed_words` apart at most. In the earliest document that has it,
-    either the same holds, or one of the seeds occurs first; so the surroundings of the sources are suspect too.
+    All seeds of such a repeat are anchored here. In the earliest document that has it, either the same holds, or
+    one of the seeds occurs first; so the surroundings of the sources are suspect too.
     """
-    seed_words, min_words = matching.seed_words, matching.min_words
-    settled = [(match.start, match.end) for some in matches.values() for match in some if match.length >= min_words]
-    settled, stretches = _union(settled)[::-1], []
-    for anchor in sorted(anchors):
-        position = anchor[0]
-        while settled and settled[-1][1] <= position:
-            settled.pop()
-        if settled and settled[-1][0] <= position:
-            continue
-        if not stretches or position - stretches[-1][-1][0] > seed_words:
-            stretches.append([])
-        stretches[-1].append(anchor)
-
-    spans = defaultdict(list)
-    for stretch in stretches:
-        start, end = max(0, stretch[0][0] - seed_words + 1), stretch[-1][0] + 2 * seed_words - 1
-        if end - start >= min_words:
-            spans[doc_id].append((start, end))
-            for position, source_id, source_position in stretch:
-                before, after = min(position - start, min_words - seed_words), min(end - position, min_words)
-                spans[source_id].append((max(0, source_position - before), source_position + after))
+    seed_words, min_words = matching.short_seed_words, matching.min_words
+    short = [(match.start, match.end) for some in matches.values() for match in some if match.length < min_words]
+    own = [(start, end) for start, end in _union(short) if end - start >= min_words]
+
+    spans, around = defaultdict(list, {doc_id: own.copy()}), min_words - seed_words
+    starts, ends = [start for start, _ in own], [end for _, end in own]
+    for source_id, some in matches.items() if own else ():
+        for match in some:
+            shift = match.source_start - match.start
+            for start, end in own[bisect_right(ends, match.start) : bisect_left(starts, match.end)]:
+                start, end = max(start, match.start - around, -shift), min(end, match.end + around)
+                if end - start >= min_words:
+                    spans[source_id].append((start + shift, end + shift))
     return ((owner, start, end) for owner, some in spans.items() for start, end in _union(some))
 
 
@@ -235,11 +230,15 @@ def _union(spans: Iterable[Span]) -> list[Span]:
     return merged
 
 
-def _excerpts(texts: DataFrame, chains: DataFrame, suspects: DataFrame) -> DataFrame:
+def _sides(regions: DataFrame) -> DataFrame:
+    """(doc_id, start, end, role) for both spans of each region."""
+    sides = "doc_id, start, end, 'own', source_id, source_start, source_end, 'source'"
+    return regions.selectExpr(f"stack(2, {sides}) AS (doc_id, start, end, role)")
+
+
+def _excerpts(texts: DataFrame, requests: DataFrame) -> DataFrame:
     """The normalised words of each wanted span. A text meets all requests for it in one row, however popular it is."""
-    both_sides = "stack(2, doc_id, start, end, source_id, source_start, source_end) AS (doc_id, start, end)"
-    requests = chains.selectExpr(both_sides, "false AS suspect").union(suspects.withColumn("suspect", F.lit(True)))
-    wanted = requests.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "suspect")).alias("spans"))
+    wanted = requests.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end", "role")).alias("spans"))
     distinct = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     asked = distinct.join(wanted, "doc_id").withColumn("text_hash", F.xxhash64("text"))
     return map_to_rows(asked, _cut_excerpts, _EXCERPTS)
@@ -250,29 +249,46 @@ def _cut_excerpts(batch: pa.RecordBatch) -> Iterator[tuple]:
         words = Words.of(texts)
         for index, row in enumerate(batch.drop_columns("text")[rows].to_pylist()):
             offsets = words.offsets[words.bounds[index] : words.bounds[index + 1] + 1]
-            for suspect in (False, True):
-                spans = [(span["start"], span["end"]) for span in row["spans"] if span["suspect"] == suspect]
-                for start, end in _union(spans) if suspect else spans:
+            for role in ("own", "source", "suspect"):
+                spans = [(span["start"], span["end"]) for span in row["spans"] if span["role"] == role]
+                for start, end in _union(spans) if role == "suspect" else sorted(spans):
                     first, last = offsets.take((start, end), mode="clip")
-                    yield row["doc_id"], row["text_hash"], start, end, suspect, words.data[first:last].tobytes()
-
+                    yield row["doc_id"], row["text_hash"], start, end, role, words.data[first:last].tobytes()
 
-def _aligned(chains: DataFrame, excerpts: DataFrame, matching: Matching) -> DataFrame:
-    def align_chains(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for row in batch.to_pylist():
-            chain = [Match(*match) for match in row["matches"]]
-            offset, source_offset = row["start"], row["source_start"]
-            for found in align(row["text"].split(), row["source_text"].split(), chain, matching.min_identity):
-                if found.end - found.start >= matching.min_words:
-                    span = found.start + offset, found.end + offset
-                    source_span = found.source_start + source_offset, found.source_end + source_offset
-                    yield row["doc_id"], row["text_hash"], row["source_id"], *span, *source_span, found.edits
 
+def _aligned(regions: DataFrame, excerpts: DataFrame, matching: Matching, passes: int, scratch: Scratch) -> DataFrame:
     span, source_span = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-    sources = excerpts.select(*span, "text").toDF(*source_span, "source_text")
-    popularity = chains.groupBy(*source_span).count()
-    paired = sliced_join(chains.join(excerpts, span), sources, source_span, span, "inner", counts=popularity)
-    return map_to_rows(paired, align_chains, _PASSAGES)
+    sources = excerpts.where("role = 'source'").select(*span, "text").toDF(*source_span, "source_text")
+
+    def share(turn: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == turn
+        due, own = regions.where(is_due), excerpts.where("role = 'own'").where(is_due).drop("role")
+        popularity = due.groupBy(*source_span).count()
+        paired = sliced_join(due.join(own, span), sources, source_span, span, "inner", counts=popularity)
+        return scratch.write(map_to_rows(paired, partial(_align_regions, matching), _PASSAGES))
+
+    return union_all(map(share, range(passes)))
+
+
+def _align_regions(matching: Matching, batch: pa.RecordBatch) -> Iterator[tuple]:
+    for region in batch.to_pylist():
+        ids = region["doc_id"], region["text_hash"], region["source_id"]
+        yield from ((*ids, *found) for found in _alignments(region, matching))
+
+
+def _alignments(region: dict, matching: Matching) -> Iterator[tuple]:
+    """The passages along a region's chains. A chain inside the last passage, in both texts, is a part of it."""
+    words, source = region["text"].split(), region["source_text"].split()
+    offset, source_offset = region["start"], region["source_start"]
+    limits, found = (matching.min_identity, matching.min_words), None
+    for flat in region["chains"]:
+        chain = [Match(flat[at] - offset, flat[at + 1] - source_offset, flat[at + 2]) for at in range(0, len(flat), 3)]
+        if found and found.holds(chain[0]) and found.holds(chain[-1]):
+            continue
+        if len(chain) > 1 or could_grow(words, source, chain[0], *limits, near=_FLANK_WORDS):
+            for found in align(words, source, chain, *limits):
+                span = found.start + offset, found.end + offset
+                yield *span, found.source_start + source_offset, found.source_end + source_offset, found.edits
 
 
 def _exact(suspects: DataFrame, aligned: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:
@@ -305,7 +321,7 @@ def _exact(suspects: DataFrame, aligned: DataFrame, matching: Matching, scratch:
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """All windows as seeds. Where a text repeats itself, a window gets one row, with all its `positions`."""
-    for batch in _seeds(batches, length, window=1):
+    for batch in _seeds(batches, {length: 1}):
         batch = batch.sort_by([("doc_id", "ascending"), ("seed", "ascending"), ("position", "ascending")])
         doc_ids, positions, seeds = (column.to_numpy() for column in batch.columns)
         bounds = np.union1d(run_offsets(doc_ids), run_offsets(seeds))

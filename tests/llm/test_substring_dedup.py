@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import pytest
@@ -87,6 +87,33 @@ def test_exact_and_edited_passages_are_located(spark):
     ]
 
 
+def with_scattered_edits(words, count, dice):
+    edited = [[word] for word in words]
+    for place in dice.sample(range(2, len(words) - 2), count):
+        edited[place] = dice.choice([[f"changed{place}"], [], [f"added{place}", words[place]]])
+    return sum(edited, [])
+
+
+def with_every(step, words):
+    return [f"changed{place}" if place % step == step // 2 else word for place, word in enumerate(words)]
+
+
+def test_edited_copies_are_found_as_by_brute_force(spark):
+    dice, pairs = Random(5), []
+    for seed, (percent, size, _) in enumerate(product((5, 10, 15, 20), (55, 60, 80, 150), range(10))):
+        pairs.append((prose(seed, size), with_scattered_edits(prose(seed, size), size * percent // 100, dice)))
+    pairs += [(prose(1000 + step, 50), with_every(step, prose(1000 + step, 50))) for step in (5, 6, 12)]
+    texts = {doc_id: " ".join(words) for doc_id, words in enumerate(sum(pairs, ()))}
+    alike = {
+        2 * number + 1
+        for number, (source, copy) in enumerate(pairs)
+        if len(copy) >= 50 and 5 * plain_distance(source, copy) <= max(len(source), len(copy))
+    }
+    result = remove_repeated_passages(documents_of(spark, texts.items())).collect()
+    assert_sound_and_complete(texts, result)
+    assert len(alike & {row.doc_id for row in result if row.passages}) == len(alike) > 150
+
+
 def test_short_boilerplate_is_reported_once_for_each_later_document(spark):
     boilerplate = prose(1, 54)
     rows = [(doc_id, [f"before{doc_id}", *boilerplate, f"after{doc_id}"]) for doc_id in range(300)]
