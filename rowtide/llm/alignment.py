@@ -34,6 +34,17 @@ class Alignment(NamedTuple):
         return in_source and self.start <= other.start and other.end <= self.end
 
 
+class Edges(NamedTuple):
+    """Whether each of two excerpts stops short of its text's end, in one direction."""
+
+    cut: bool = False
+    source_cut: bool = False
+
+
+class ExcerptTooShort(Exception):
+    """An alignment has run into the edge of an excerpt, so only more text can tell where it ends."""
+
+
 class _Reach(NamedTuple):
     """How many words of each text an end takes in. `gain` is the edits that they allow less those that they need."""
 
@@ -48,7 +59,13 @@ def allowed_edits(n_words: int, min_identity: float) -> int:
 
 
 def align(
-    words: Sequence, source: Sequence, chain: list[Match], min_identity: float, min_words: int = 0
+    words: Sequence,
+    source: Sequence,
+    chain: list[Match],
+    min_identity: float,
+    min_words: int = 0,
+    before: Edges = Edges(),
+    after: Edges = Edges(),
 ) -> Iterator[Alignment]:
     """The alignments around the chain's true matches that have `min_identity` and `min_words` or more.
 
@@ -58,8 +75,8 @@ def align(
     for part in _bridged(words, source, chain, min_identity):
         if found and found.holds(part):
             continue
-        backward = _extension(words, source, part.start - 1, part.source_start - 1, -1, min_identity, patience)
-        forward = _extension(words, source, part.end, part.source_end, 1, min_identity, patience)
+        backward = _extension(words, source, part.start - 1, part.source_start - 1, -1, before, min_identity, patience)
+        forward = _extension(words, source, part.end, part.source_end, 1, after, min_identity, patience)
         for back, on in sorted(product(backward, forward), key=lambda ends: -ends[0].gain - ends[1].gain):
             grown = Alignment(
                 part.start - back.words,
@@ -129,7 +146,14 @@ def _bridged(words: Sequence, source: Sequence, chain: list[Match], min_identity
 
 
 def _extension(
-    words: Sequence, source: Sequence, origin: int, source_origin: int, step: int, min_identity: float, patience: int
+    words: Sequence,
+    source: Sequence,
+    origin: int,
+    source_origin: int,
+    step: int,
+    edges: Edges,
+    min_identity: float,
+    patience: int,
 ) -> list[_Reach]:
     """The reach with the greatest gain, then the further ones that add at least as many equal words as edits.
 
@@ -147,6 +171,8 @@ def _extension(
                 continue
             while taken < limit and words[origin + step * taken] == source[source_origin + step * (taken + diagonal)]:
                 taken += 1
+            if taken == limit and (edges.cut and taken == room or edges.source_cut and taken + diagonal == source_room):
+                raise ExcerptTooShort
             gain = (taken + diagonal if diagonal < 0 else taken) * (1 - min_identity) - edits
             if gain + _ROUNDING < best_gain - patience:
                 continue

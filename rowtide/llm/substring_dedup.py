@@ -7,6 +7,7 @@
    however many documents share the passage (`seeding`).
 3. A document's anchors are fused into exact matches, which are chained per source (`chaining`).
 4. The words around each chain, however short, are fetched from both documents and aligned (`alignment`).
+   Where an alignment runs into the edge of an excerpt, a wider one is fetched, until it ends by itself.
 
 Pairing with first occurrences alone could miss a passage whose pieces each occurred first somewhere else. So where
 anchors lie close together without forming a long match, every window of `min_words` is compared as well. Together
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.alignment import Alignment, align, allowed_edits, could_grow
+from rowtide.llm.alignment import Alignment, Edges, ExcerptTooShort, align, allowed_edits, could_grow
 from rowtide.llm.arrays import list_array, run_offsets
 from rowtide.llm.chaining import Match, collinear_chains
 from rowtide.llm.documents import keyed_rows
@@ -39,6 +40,9 @@ from rowtide.store.scratch import Scratch, materialize, shuffles_released
 # An excerpt reaches at least this many words past its chain, up to a multiple of it. Near copies of one source thus
 # ask it for few different excerpts.
 _FLANK_WORDS = 32
+# Each fetch reads the corpus, so a flank that was too short grows by this factor.
+_FLANK_GROWTH = 32
+_LAST_POSITION = (1 << 31) - 1
 # The large shuffles are made in turns to save disk: one more for every so many bytes of text, up to a few.
 _PASS_BYTES, _MAX_PASSES = 256 << 20, 3
 
@@ -49,8 +53,9 @@ _PLANS = """
         chains: array<array<int>>>>,
     suspects array<struct<doc_id: long, start: int, end: int>>"""
 _EXCERPTS = "doc_id long, text_hash long, start int, end int, role string, text binary"
-_PASSAGES = """
-    doc_id long, text_hash long, source_id long, start int, end int, source_start int, source_end int, edits int"""
+_OUTCOMES = """
+    doc_id long, text_hash long, source_id long, start int, end int, source_start int, source_end int, edits int,
+    chains array<array<int>>"""
 
 Span = tuple[int, int]
 
@@ -77,6 +82,11 @@ class Matching:
         edits = {size: allowed_edits(size, self.min_identity) for size in range(self.min_words, 2 * self.min_words + 1)}
         return max(1, min(self.seed_words, *(size // (count + 1) for size, count in edits.items())))
 
+    @cached_property
+    def flank_words(self) -> int:
+        """Enough words for an alignment to end within them if they are unrelated."""
+        return max(_FLANK_WORDS, 3 * allowed_edits(self.min_words, self.min_identity))
+
 
 def repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """(doc_id, source_id, start, end, source_start, source_end, edits): a row per passage and its earlier source.
@@ -121,7 +131,7 @@ def _passages(documents: DataFrame, matching: Matching) -> DataFrame:
         plans = scratch.write(map_to_rows(matches, partial(_plans, matching), _PLANS))
         regions, suspects = plans.select(F.inline("regions")), plans.select(F.inline("suspects"))
         excerpts = scratch.write(_excerpts(texts, _sides(regions).union(suspects.withColumn("role", F.lit("suspect")))))
-        aligned = _aligned(regions, excerpts, matching, passes, scratch)
+        aligned = _aligned(texts, regions, excerpts, matching, passes, scratch)
         exact = _exact(excerpts.where("role = 'suspect'"), aligned, matching, scratch)
         closest = F.min(F.struct("edits", "source_id", "source_start", "source_end")).alias("closest")
         distinct = aligned.unionByName(exact).groupBy("doc_id", "text_hash", "start", "end").agg(closest)
@@ -184,7 +194,8 @@ def _regions(doc_id: int, matches: dict[int, list[Match]], matching: Matching) -
     for source_id in matches.keys() - {doc_id}:
         regions = []
         for chain in sorted(collinear_chains(matches[source_id], overlap=matching.short_seed_words - 1)):
-            spans = _flanked(chain[0].start, chain[-1].end), _flanked(chain[0].source_start, chain[-1].source_end)
+            first, last, flank = chain[0], chain[-1], matching.flank_words
+            spans = _flanked(first.start, last.end, flank), _flanked(first.source_start, last.source_end, flank)
             merged = [span for pair in zip(regions[-1][0], spans) for span in _union(pair)] if regions else []
             if len(merged) == len(spans):
                 regions[-1][0] = merged
@@ -194,8 +205,8 @@ def _regions(doc_id: int, matches: dict[int, list[Match]], matching: Matching) -
         yield from ((doc_id, *span, source_id, *source_span, chains) for (span, source_span), chains in regions)
 
 
-def _flanked(start: int, end: int) -> Span:
-    return max(0, start // _FLANK_WORDS - 1) * _FLANK_WORDS, (end // _FLANK_WORDS + 2) * _FLANK_WORDS
+def _flanked(start: int, end: int, flank: int) -> Span:
+    return max(0, start // flank - 1) * flank, min((end // flank + 2) * flank, _LAST_POSITION)
 
 
 def _suspects(doc_id: int, matches: dict[int, list[Match]], matching: Matching) -> Iterator[tuple[int, int, int]]:
@@ -256,7 +267,23 @@ def _cut_excerpts(batch: pa.RecordBatch) -> Iterator[tuple]:
                     yield row["doc_id"], row["text_hash"], start, end, role, words.data[first:last].tobytes()
 
 
-def _aligned(regions: DataFrame, excerpts: DataFrame, matching: Matching, passes: int, scratch: Scratch) -> DataFrame:
+def _aligned(
+    texts: DataFrame, regions: DataFrame, excerpts: DataFrame, matching: Matching, passes: int, scratch: Scratch
+) -> DataFrame:
+    """The passages in all regions. A region is widened until no alignment reaches its edge or it has both texts."""
+    passages, flank = [], matching.flank_words
+    while True:
+        flank *= _FLANK_GROWTH
+        outcomes = _outcomes(regions, excerpts, partial(_align_regions, matching, flank), passes, scratch)
+        passages.append(outcomes.where("chains IS NULL").drop("chains"))
+        regions = outcomes.where("chains IS NOT NULL").drop("text_hash", "edits")
+        if regions.isEmpty():
+            return union_all(passages)
+        excerpts, passes = scratch.write(_excerpts(texts, _sides(regions))), 1
+
+
+def _outcomes(regions: DataFrame, excerpts: DataFrame, compute: Callable, passes: int, scratch: Scratch) -> DataFrame:
+    """What `compute` makes of the regions, each joined with its two excerpts."""
     span, source_span = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
     sources = excerpts.where("role = 'source'").select(*span, "text").toDF(*source_span, "source_text")
 
@@ -265,28 +292,37 @@ def _aligned(regions: DataFrame, excerpts: DataFrame, matching: Matching, passes
         due, own = regions.where(is_due), excerpts.where("role = 'own'").where(is_due).drop("role")
         popularity = due.groupBy(*source_span).count()
         paired = sliced_join(due.join(own, span), sources, source_span, span, "inner", counts=popularity)
-        return scratch.write(map_to_rows(paired, partial(_align_regions, matching), _PASSAGES))
+        return scratch.write(map_to_rows(paired, compute, _OUTCOMES))
 
     return union_all(map(share, range(passes)))
 
 
-def _align_regions(matching: Matching, batch: pa.RecordBatch) -> Iterator[tuple]:
+def _align_regions(matching: Matching, next_flank: int, batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Each region's passages, or else the wider region that its `chains` need."""
     for region in batch.to_pylist():
         ids = region["doc_id"], region["text_hash"], region["source_id"]
-        yield from ((*ids, *found) for found in _alignments(region, matching))
+        try:
+            outcomes = [(*ids, *found, None) for found in _alignments(region, matching)]
+        except ExcerptTooShort:
+            span = _flanked(region["start"], region["end"], next_flank)
+            source_span = _flanked(region["source_start"], region["source_end"], next_flank)
+            outcomes = [(*ids, *span, *source_span, None, region["chains"])]
+        yield from outcomes
 
 
 def _alignments(region: dict, matching: Matching) -> Iterator[tuple]:
     """The passages along a region's chains. A chain inside the last passage, in both texts, is a part of it."""
     words, source = region["text"].split(), region["source_text"].split()
     offset, source_offset = region["start"], region["source_start"]
+    before = Edges(offset > 0, source_offset > 0)
+    after = Edges(offset + len(words) == region["end"], source_offset + len(source) == region["source_end"])
     limits, found = (matching.min_identity, matching.min_words), None
     for flat in region["chains"]:
         chain = [Match(flat[at] - offset, flat[at + 1] - source_offset, flat[at + 2]) for at in range(0, len(flat), 3)]
         if found and found.holds(chain[0]) and found.holds(chain[-1]):
             continue
-        if len(chain) > 1 or could_grow(words, source, chain[0], *limits, near=_FLANK_WORDS):
-            for found in align(words, source, chain, *limits):
+        if len(chain) > 1 or could_grow(words, source, chain[0], *limits, near=matching.flank_words):
+            for found in align(words, source, chain, *limits, before, after):
                 span = found.start + offset, found.end + offset
                 yield *span, found.source_start + source_offset, found.source_end + source_offset, found.edits
 

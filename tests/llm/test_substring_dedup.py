@@ -114,6 +114,16 @@ def test_edited_copies_are_found_as_by_brute_force(spark):
     assert len(alike & {row.doc_id for row in result if row.passages}) == len(alike) > 150
 
 
+def test_a_passage_is_followed_far_beyond_its_last_seed(spark):
+    before, middle, after = prose(1, 240), prose(2, 60), prose(3, 2400)
+    copy = with_every(10, before) + middle + with_every(10, after)
+    # Short earlier texts take the seeds of both edited stretches, which leaves only the middle to lead to the source.
+    fragments = [part[start : start + 30] for part in (before, after) for start in range(0, len(part), 15)]
+    rows = [*enumerate(fragments), (1000, prose(4, 70) + before + middle + after), (1001, copy + prose(5, 70))]
+    found = repeated_passages(documents_of(spark, rows)).collect()
+    assert found == [(1001, 1000, 0, 2700, 70, 2770, 264)]
+
+
 def test_short_boilerplate_is_reported_once_for_each_later_document(spark):
     boilerplate = prose(1, 54)
     rows = [(doc_id, [f"before{doc_id}", *boilerplate, f"after{doc_id}"]) for doc_id in range(300)]
