@@ -33,6 +33,10 @@ class Alignment(NamedTuple):
         in_source = self.source_start <= other.source_start and other.source_end <= self.source_end
         return in_source and self.start <= other.start and other.end <= self.end
 
+    def overlaps(self, other: Alignment) -> bool:
+        in_source = self.source_start < other.source_end and other.source_start < self.source_end
+        return in_source and self.start < other.end and other.start < self.end
+
 
 class Edges(NamedTuple):
     """Whether each of two excerpts stops short of its text's end, in one direction."""
@@ -104,6 +108,29 @@ def could_grow(words: Sequence, source: Sequence, match: Match, min_identity: fl
     return survives or match.length + sum(common) >= min_words - patience
 
 
+def without_echoes(words: Sequence, source: Sequence, found: list[Alignment], min_words: int) -> Iterator[Alignment]:
+    """Leaves out edited alignments that only read an exact one at a shift, as text that repeats itself allows.
+
+    One goes only if exact windows of `min_words` hold all its words that the source has, so no repeated word stays.
+    """
+    exact, repeated = None, None
+    for alignment in found:
+        if alignment.edits and exact and exact.overlaps(alignment):
+            repeated = repeated or _in_shared_windows(words, source, min_words)
+            others = {words[place] for place in range(alignment.start, alignment.end) if place not in repeated}
+            if others.isdisjoint(source[alignment.source_start : alignment.source_end]):
+                exact = alignment
+                continue
+        exact = None if alignment.edits else alignment
+        yield alignment
+
+
+def _in_shared_windows(words: Sequence, source: Sequence, length: int) -> set[int]:
+    known = {hash(tuple(source[start : start + length])) for start in range(len(source) - length + 1)}
+    starts = (start for start in range(len(words) - length + 1) if hash(tuple(words[start : start + length])) in known)
+    return {place for start in starts for place in range(start, start + length)}
+
+
 def edit_distance(first: Sequence, second: Sequence) -> int:
     """Levenshtein distance, with a column of the table as the bits of two integers (Myers, 1999)."""
     places = {}

@@ -10,8 +10,9 @@
    Where an alignment runs into the edge of an excerpt, a wider one is fetched, until it ends by itself.
 
 Pairing with first occurrences alone could miss a passage whose pieces each occurred first somewhere else. So where
-anchors lie close together without forming a long match, every window of `min_words` is compared as well. Together
-this guarantees that no `min_words` consecutive words are left standing in two documents.
+anchors cover `min_words` that no single match holds, the windows of that length are compared as well. Together this
+guarantees that every word is cut which lies in `min_words` consecutive words that an earlier document has. An edited
+passage is found through any one seed whose first occurrence lies in its source.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.alignment import Alignment, Edges, ExcerptTooShort, align, allowed_edits, could_grow
+from rowtide.llm.alignment import Alignment, Edges, ExcerptTooShort, align, allowed_edits, could_grow, without_echoes
 from rowtide.llm.arrays import list_array, run_offsets
 from rowtide.llm.chaining import Match, collinear_chains
 from rowtide.llm.documents import keyed_rows
@@ -210,14 +211,15 @@ def _flanked(start: int, end: int, flank: int) -> Span:
 
 
 def _suspects(doc_id: int, matches: dict[int, list[Match]], matching: Matching) -> Iterator[tuple[int, int, int]]:
-    """(doc_id, start, end) of all spans that could hold an exact repeat which touches no long match.
+    """(doc_id, start, end) of all spans that could hold a repeated window which lies in no single match.
 
-    All seeds of such a repeat are anchored here. In the earliest document that has it, either the same holds, or
-    one of the seeds occurs first; so the surroundings of the sources are suspect too.
+    That takes in the windows across the edge of a long match. All seeds of such a window are anchored here. Where it
+    occurs first, either the same holds, or one of the seeds occurs first too; so the sources' surroundings are suspect.
     """
     seed_words, min_words = matching.short_seed_words, matching.min_words
-    short = [(match.start, match.end) for some in matches.values() for match in some if match.length < min_words]
-    own = [(start, end) for start, end in _union(short) if end - start >= min_words]
+    matched = [(match.start, match.end) for some in matches.values() for match in some]
+    unsettled = _difference(_window_starts(_union(matched), min_words), _window_starts(matched, min_words))
+    own = _union((start, end + min_words - 1) for start, end in unsettled)
 
     spans, around = defaultdict(list, {doc_id: own.copy()}), min_words - seed_words
     starts, ends = [start for start, _ in own], [end for _, end in own]
@@ -231,6 +233,17 @@ def _suspects(doc_id: int, matches: dict[int, list[Match]], matching: Matching)
     return ((owner, start, end) for owner, some in spans.items() for start, end in _union(some))
 
 
+def _window_starts(spans: Iterable[Span], length: int) -> list[Span]:
+    """The ranges of positions at which a window begins that lies within one of the spans."""
+    return _union((start, end - length + 1) for start, end in spans if end - start >= length)
+
+
+def _difference(spans: list[Span], inner: list[Span]) -> list[Span]:
+    """What is left of disjoint spans without the disjoint ones that lie within them."""
+    edges = sorted(edge for span in spans + inner for edge in span)
+    return [(start, end) for start, end in zip(edges[::2], edges[1::2]) if start < end]
+
+
 def _union(spans: Iterable[Span]) -> list[Span]:
     merged = []
     for start, end in sorted(spans):
@@ -316,15 +329,15 @@ def _alignments(region: dict, matching: Matching) -> Iterator[tuple]:
     offset, source_offset = region["start"], region["source_start"]
     before = Edges(offset > 0, source_offset > 0)
     after = Edges(offset + len(words) == region["end"], source_offset + len(source) == region["source_end"])
-    limits, found = (matching.min_identity, matching.min_words), None
+    limits, found = (matching.min_identity, matching.min_words), []
     for flat in region["chains"]:
         chain = [Match(flat[at] - offset, flat[at + 1] - source_offset, flat[at + 2]) for at in range(0, len(flat), 3)]
-        if found and found.holds(chain[0]) and found.holds(chain[-1]):
+        if found and found[-1].holds(chain[0]) and found[-1].holds(chain[-1]):
             continue
         if len(chain) > 1 or could_grow(words, source, chain[0], *limits, near=matching.flank_words):
-            for found in align(words, source, chain, *limits, before, after):
-                span = found.start + offset, found.end + offset
-                yield *span, found.source_start + source_offset, found.source_end + source_offset, found.edits
+            found.extend(align(words, source, chain, *limits, before, after))
+    for start, end, source_start, source_end, edits in without_echoes(words, source, found, matching.min_words):
+        yield start + offset, end + offset, source_start + source_offset, source_end + source_offset, edits
 
 
 def _exact(suspects: DataFrame, aligned: DataFrame, matching: Matching, scratch: Scratch) -> DataFrame:

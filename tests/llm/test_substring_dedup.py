@@ -23,7 +23,7 @@ def plain_distance(first, second):
 
 
 def assert_sound_and_complete(texts, result, matching=Matching()):
-    """Only passages that an earlier text has are cut, and no window is left standing in two texts."""
+    """Only passages that an earlier text has are cut, and so is every word of a window that an earlier text has."""
     words = {doc_id: lowered_words(text) for doc_id, text in texts.items()}
     size, standing, first_seen = matching.min_words, defaultdict(set), {}
     for doc_id, text, n_removed, passages in sorted(result):
@@ -42,7 +42,8 @@ def assert_sound_and_complete(texts, result, matching=Matching()):
         assert lowered_words(text) == [word for place, word in enumerate(own) if place not in removed]
         assert passages or text == texts[doc_id]
         for start, window in enumerate(windows):
-            first_seen.setdefault(window, doc_id)
+            if first_seen.setdefault(window, doc_id) < doc_id:
+                assert removed.issuperset(range(start, start + size))
             if removed.isdisjoint(range(start, start + size)):
                 standing[window].add(doc_id)
     assert len(result) == len(texts) and all(len(owners) == 1 for owners in standing.values())
@@ -124,6 +125,15 @@ def test_a_passage_is_followed_far_beyond_its_last_seed(spark):
     assert found == [(1001, 1000, 0, 2700, 70, 2770, 264)]
 
 
+def test_the_ends_of_a_repeat_go_with_the_older_passage_inside_it(spark):
+    head, boilerplate, tail = prose(1, 10), prose(2, 80), prose(3, 20)
+    whole = head + boilerplate + tail
+    texts = dict(enumerate(map(" ".join, [boilerplate, whole[:35], whole[-45:], whole, whole])))
+    result = remove_repeated_passages(documents_of(spark, texts.items())).collect()
+    assert [row.n_removed_words for row in sorted(result)] == [0, 0, 0, 80, 110]
+    assert_sound_and_complete(texts, result)
+
+
 def test_short_boilerplate_is_reported_once_for_each_later_document(spark):
     boilerplate = prose(1, 54)
     rows = [(doc_id, [f"before{doc_id}", *boilerplate, f"after{doc_id}"]) for doc_id in range(300)]
