@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import cached_property
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +15,19 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import list_array, offsets_of, owners_of, ranges
 from rowtide.llm.documents import document_key, keyed_rows
-from rowtide.llm.tasks import text_function
+from rowtide.llm.task_files import created, opened
+from rowtide.llm.tasks import map_partitions, text_function
 from rowtide.llm.words import NOT_ALPHANUMERIC, Words
 from rowtide.llm.wu_manber import WuManber
 from rowtide.operators.joins import union_all
-from rowtide.store.scratch import materialize
+from rowtide.store.scratch import materialize, scratch_folder
 
 WINDOW_WORDS = 10
 
-# The benchmark is broadcast in shards of this many bytes of text at most, whose tables take some 15 times as much.
+# The benchmark is searched in shards of this many bytes of text at most, whose tables take some 15 times as much.
 SHARD_BYTES = 8 << 20
+# Tasks get this share of a shard on average, so that few overflow into a second one.
+_SHARD_FILL = 0.9
 
 
 def find_contamination(
@@ -53,32 +59,62 @@ def _findings(documents: DataFrame, benchmark: DataFrame, window_words: int, sha
     def merged(name: str):
         return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set(name))))).alias(name)
 
-    scans = union_all(_scan(documents, shard) for shard in _shards(benchmark, window_words, shard_bytes))
+    scans = union_all(_scan(documents, shard) for shard in _stored_shards(benchmark, window_words, shard_bytes))
     return scans.groupBy("key", "n_words").agg(merged("hit_words"), merged("item_ids"))
 
 
-def _scan(documents: DataFrame, shard: _Shard) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(shard)
-
+def _scan(documents: DataFrame, stored: _StoredShard) -> DataFrame:
     def search_windows(texts: pa.LargeBinaryArray) -> pa.Array:
-        return shared.value.search(texts)
+        return stored.shard.search(texts)
 
     search = text_function(search_windows, "struct<n_words: long, hit_words: array<int>, item_ids: array<string>>")
     return documents.select(document_key(), search("text").alias("found")).select("key", "found.*")
 
 
-def _shards(benchmark: DataFrame, window_words: int, shard_bytes: int) -> Iterator[_Shard]:
-    """At least one shard. Only a single item can make one larger than `shard_bytes`."""
+def _stored_shards(benchmark: DataFrame, window_words: int, shard_bytes: int) -> list[_StoredShard]:
+    """At least one shard. Tasks build them and write them to the checkpoint folder; only their names are collected."""
+    folder = scratch_folder(benchmark.sparkSession)
+
+    def write(shard: _Shard) -> str:
+        with created(location := f"{folder}/{uuid4().hex}") as stream:
+            stream.write(pickle.dumps(shard))
+        return location
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches, window_words, shard_bytes):
+            yield pa.record_batch({"location": [write(shard)]})
+
     items = benchmark.where("text != ''").select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    n_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    dealt = items.repartition(int(n_bytes / (_SHARD_FILL * shard_bytes)) + 1)
+    locations = [row.location for row in map_partitions(dealt, build, "location string").collect()]
+    return [_StoredShard(location) for location in locations or [write(_Shard([], [], window_words))]]
+
+
+def _shards(batches: Iterator[pa.RecordBatch], window_words: int, shard_bytes: int) -> Iterator[_Shard]:
+    """Only a single item can make a shard larger than `shard_bytes`."""
     ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
+    for item_id, text in (item for batch in batches for item in zip(*batch.to_pydict().values())):
         if texts and size + len(text) > shard_bytes:
             yield _Shard(ids, texts, window_words)
             ids, texts, size = [], [], 0
         ids.append(item_id)
         texts.append(text)
         size += len(text)
-    yield _Shard(ids, texts, window_words)
+    if texts:
+        yield _Shard(ids, texts, window_words)
+
+
+class _StoredShard:
+    """A shard's file. Each task that scans for it reads it once, and holds no other."""
+
+    def __init__(self, location: str):
+        self._location = location
+
+    @cached_property
+    def shard(self) -> _Shard:
+        with opened(self._location) as stream:
+            return pickle.loads(stream.read_buffer())
 
 
 class _Windows:

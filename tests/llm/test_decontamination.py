@@ -61,6 +61,15 @@ def test_contaminated_rows_go_and_the_others_keep_their_columns(spark):
     assert Counter(row.text for row in kept.collect()) == {"clean": 2, None: 1, "secret": 1}
 
 
+def test_the_benchmark_is_neither_gathered_in_one_process_nor_broadcast(spark, monkeypatch):
+    benchmark = benchmark_of(spark, [(number, f"question number {number}") for number in range(12)])
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    monkeypatch.setattr(type(benchmark), "toLocalIterator", None)
+    documents = documents_of(spark, [(1, "question number 0 or question number 11")])
+    found = find_contamination(documents, benchmark, shard_bytes=80).collect()
+    assert found == [(1, 7, [0, 1, 2, 4, 5, 6], ["0", "11"])]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents_of(spark, [(1, "a b")]), benchmark_of(spark, [])).collect() == [(1, 2, [], [])]
     assert find_contamination(documents_of(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
