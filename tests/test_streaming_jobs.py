@@ -206,6 +206,8 @@ def test_a_table_that_is_added_later_shows_in_the_operation_counts(spark, unruly
 def test_each_batch_logs_its_counts_rows_and_deleted_keys(spark, tmp_path, caplog):
     sent = [envelope("c", {"order_id": 1, "status": "pending"}), envelope("d", {"order_id": 77})]
     folder = ShopData(topics={ORDERS: [message(*entry) for entry in enumerate(sent)]}).write(tmp_path)
+    # Once a query has failed, PySpark's loggers switch the capturing handler to JSON, which escapes quotes.
+    caplog.handler.setFormatter(logging.Formatter())
     with caplog.at_level(logging.INFO, "rowtide"):
         replication.replicate_orders(spark, folder)
     for expected in ("orders: batch 0", "1 inserted, 0 updated, 1 deleted", "[77]", '"status":"pending"'):
