erase_customer_data: stop clustering the raw archive

Symptom: An erasure shuffled every raw message three times and scanned the archive twice to rewrite it.
Evidence: At ten times sf0.1, range partitioning the archive on its two writes made 130 of 252 MB of shuffle, and sampling for the ranges read 484,882 rows again. The archive only ever admits a whole topic, so no lookup gains from that layout.
Fix: The archive is written as its rows come, without range partitioning or a further sort. The quarantine, in which micro-batches look up single messages, stays clustered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 983 -> 826 s, shuffle 2.62 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.17 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2812 -> 2430 s, shuffle 16.02 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 19.46 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 905 -> 762 s, shuffle 2.62 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.17 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -135,7 +135,7 @@ class Shop:
         return Quarantine(self.spark, f"{self.store}/quarantine/{spec.name}", self.retention)
 
     def archive(self, spec: TableSpec) -> RawMessages:
-        return RawMessages(self.spark, f"{self.store}/raw/{spec.name}", MESSAGE_SCHEMA)
+        return RawMessages(self.spark, f"{self.store}/raw/{spec.name}", MESSAGE_SCHEMA, in_bulk=True)
 
     def load(self, collection: Collection) -> None:
         collection.load(self.snapshot(collection.spec))

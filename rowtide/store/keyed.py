@@ -144,6 +144,13 @@ class KeyedTable(VersionedTable):
         return super()._write(rows.sortWithinPartitions(*self.keys[:2]), kind, first, last)
 
 
+class BulkTable(KeyedTable):
+    """A table that is read and rewritten as a whole. Nothing fetches single keys, so rows are written as they come."""
+
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> Part:
+        return VersionedTable._write(self, rows, kind, first, last)
+
+
 class View(KeyedTable):
     """A stored result that is kept current by adding rows and taking them back.
 

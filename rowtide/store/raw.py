@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.envelopes import MESSAGE_ID
 from rowtide.operators.lookups import having_keys
-from rowtide.store.keyed import KeyedTable
+from rowtide.store.keyed import BulkTable, KeyedTable
 from rowtide.store.scratch import cached
 
 
 class RawMessages:
-    """Each message of a topic at most once, in the columns of `schema` and `erased`."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.table = KeyedTable(spark, path, f"{schema}, erased boolean", MESSAGE_ID, clustered=True)
+    """Each message of a topic at most once, in the columns of `schema` and `erased`.
+
+    They are clustered by position, so that a micro-batch finds its repeats in a few pages. That does not pay for
+    messages that are admitted `in_bulk`, a whole topic at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, *, in_bulk: bool = False):
+        schema = f"{schema}, erased boolean"
+        if in_bulk:
+            self.table = BulkTable(spark, path, schema, MESSAGE_ID)
+        else:
+            self.table = KeyedTable(spark, path, schema, MESSAGE_ID, clustered=True)
 
     def admit(self, messages: DataFrame) -> None:
         """Stores the messages that are new. So a retry adds nothing twice, and an erased value does not return."""

@@ -5,10 +5,11 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rowtide import ORDERS, PRODUCTS, Settings, Shop
 from rowtide.jobs import BATCH, jobs_in
-from rowtide.plans import maintenance, reports, states
+from rowtide.plans import maintenance, privacy, reports, states
 from rowtide.sources.topics import ParquetTopics
 from tests.comparison import assert_same
 
@@ -34,6 +35,28 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"[+:]- Exchange ", plan))
 
 
+@pytest.fixture
+def writes(monkeypatch) -> dict[str, str]:
+    """The executed plan of every Parquet write, by the folder that it fills."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        rows = writer._df.select("*")
+        rows.collect()
+        plans[path] = rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+@pytest.fixture
+def erasure_writes(cluster, unruly, tmp_path, writes) -> dict[str, str]:
+    settings = Settings.for_folder(unruly, store=str(tmp_path))
+    privacy.erase_customer_data(cluster, settings, str(unruly / "orders_later_snapshot.parquet"))
+    return writes
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -85,3 +108,11 @@ def test_a_compacted_collection_is_read_without_a_shuffle(cluster, unruly, tmp_p
     settings = Settings.for_folder(unruly, store=str(tmp_path), read_from_store=True)
     maintenance.compact_collections(cluster, settings)
     assert shuffles(executed(states.live_orders(cluster, settings), capsys)) == 0
+
+
+def test_an_erasure_arranges_the_quarantine_for_lookups_but_not_the_archive(erasure_writes):
+    def by_range(table):
+        return ["rangepartitioning" in plan for path, plan in erasure_writes.items() if f"/{table}/orders/" in path]
+
+    assert by_range("raw") == [False, False]
+    assert by_range("quarantine") == [True, True]

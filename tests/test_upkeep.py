@@ -99,6 +99,29 @@ def test_an_erasure_leaves_no_trace_in_any_file_and_lasts(spark, two_customers,
     assert [row._id for row in loading.merge_changes(spark, two_customers, "orders").collect()] == [2]
 
 
+def test_erasures_keep_each_repeated_late_or_odd_message_once(spark, tmp_path):
+    def order(offset, key, phone):
+        return message(offset, envelope("c", {"order_id": key, "phone": phone}))
+
+    early = [order(1, 1, "0111"), order(3, 2, None), order(5, 3, ""), order(7, None, "0111"), order(9, 4, "0444")]
+    early += [message(11, None), message(13, None, key={"order_id": 1}), message(15, b"", key={"order_id": 2})]
+    late = [order(2, 1, None), order(4, 5, "0555"), message(6, b"junk", key={"order_id": 4})]
+    settings = Settings.for_folder(tmp_path / "shop", store=str(tmp_path / "store"))
+    for topic, phone, erased, rejected in [
+        ([], "0111", (), ()),
+        (early, "0111", (1, 13), (7, 15)),
+        (early + late, "0444", (1, 2, 6, 9, 13), (6, 7, 15)),
+    ]:
+        ShopData(topics={ORDERS: topic * 2}).write(tmp_path / "shop")
+        archive = erase_customer_data(spark, settings, spark.sql(f"VALUES '{phone}', '', NULL AS requests(phone)"))
+        sent = sorted((row["log_offset"], row["msg_key"], row["msg_value"]) for row in topic)
+        assert sorted(archive.select("log_offset", "msg_key", "msg_value", "erased").collect()) == [
+            (offset, key, None if offset in erased else value, offset in erased) for offset, key, value in sent
+        ]
+        held = Shop(spark, settings).quarantine(ORDERS).held().drop("reason")
+        assert_same(held, archive.where(archive.log_offset.isin(*rejected)).select(*held.columns))
+
+
 def test_an_erasure_names_the_folders_of_earlier_runs(spark, two_customers, caplog):
     replicate_tables(spark, two_customers, ["orders"], quarantine=True)
     with caplog.at_level(logging.WARNING, "rowtide"):
