erase_customer_data: compute each intermediate result once

Symptom: Finding what to erase evaluated the same lazy frames twice: the parsed archive, and the list of every order's phones.
Evidence: At ten times sf0.1, the quarantine and the search each parsed all 484,882 messages, and the join's count of busy phones scanned 760,429 rows of its own because filters from the requests reached only its other branch.
Fix: The archive is parsed once into the scratch table, which now fills the quarantine too. Nulls are dropped up front and the requests are written out first, so counting and matching share one scan and shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 983 -> 826 s, shuffle 2.62 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.17 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2812 -> 2430 s, shuffle 16.02 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 19.46 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 905 -> 762 s, shuffle 2.62 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.17 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.contacts import known_phone
-from rowtide.operators.envelopes import HAS_KEY, MESSAGE_ID, decode, message_key
+from rowtide.operators.envelopes import HAS_KEY, IS_REJECTED, MESSAGE_ID, decode, message_key
 from rowtide.operators.joins import sliced_join, union_all
 from rowtide.settings import Setup
 from rowtide.shop import Shop
 from rowtide.store.keyed import KeyedTable
 from rowtide.store.scratch import Scratch
-from rowtide.tables import ORDERS
+from rowtide.tables import ORDERS, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -35,22 +35,25 @@ def erase_customer_data(spark: SparkSession, setup: Setup, requests: DataFrame |
     spec = ORDERS.only("phone")
     orders, archive, quarantine = shop.built(ORDERS), shop.archive(ORDERS), shop.quarantine(ORDERS)
     archive.admit(shop.topic(ORDERS))
-    decoded = decode(archive.read(), spec)
-    quarantine.admit(decoded)
     requests = spark.read.parquet(requests) if isinstance(requests, str) else requests
     # Erasing destroys the link from a phone to its orders, so they are noted first.
     erased = KeyedTable(spark, f"{shop.store}/erasures/orders", "_id bigint, erased_at timestamp", ["_id"], F.min)
 
     with Scratch(spark) as scratch:
-        owner = F.when(F.expr(HAS_KEY), F.col("_id")).otherwise(message_key(spec)).alias("_id")
-        messages = scratch.write(decoded.select(*MESSAGE_ID, owner, F.expr(f"IF({HAS_KEY}, image.phone, NULL) phone")))
+        messages = scratch.write(_with_owners(decode(archive.read(), spec), spec))
+        quarantine.admit(messages)
         sources = [messages, orders.rows(), shop.snapshot(spec).withColumnRenamed(spec.key, "_id")]
-        contacts = union_all(rows.select("_id", known_phone().alias("phone")) for rows in sources).dropna().distinct()
-        requested = sliced_join(contacts, requests.select("phone").distinct(), ["phone"], ["_id"], "left_semi")
+        contacts = union_all(rows.select("_id", known_phone().alias("phone")) for rows in sources)
+        # The join counts the contacts and then matches them. Both share one scan unless matching adds a filter, so
+        # nulls are ruled out here and the requests come as a plain table.
+        contacts = contacts.where("_id IS NOT NULL AND phone IS NOT NULL").distinct()
+        phones = scratch.write(requests.select("phone").distinct())
+        requested = sliced_join(contacts, phones, ["phone"], ["_id"], "left_semi")
         erased.merge(requested.select("_id", F.current_timestamp().alias("erased_at")))
 
         keys = erased.read().select("_id")
-        positions = scratch.write(sliced_join(messages.drop("phone"), keys, ["_id"], MESSAGE_ID, "left_semi"))
+        owners = messages.select(*MESSAGE_ID, "_id")
+        positions = scratch.write(sliced_join(owners, keys, ["_id"], MESSAGE_ID, "left_semi"))
         orders.erase(keys)
         quarantine.messages.erase(positions)
         archive.erase(positions)
@@ -60,3 +63,14 @@ def erase_customer_data(spark: SparkSession, setup: Setup, requests: DataFrame |
         if left := table.superseded():
             log.warning("delete these folders of earlier runs to complete the erasure: %s", ", ".join(left))
     return archive.read()
+
+
+def _with_owners(decoded: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each message's position, class, order and phone. Only rejected ones keep their content, for the quarantine."""
+    return decoded.select(
+        *MESSAGE_ID,
+        "message_class",
+        F.when(F.expr(HAS_KEY), F.col("_id")).otherwise(message_key(spec)).alias("_id"),
+        F.when(F.expr(HAS_KEY), F.col("image.phone")).alias("phone"),
+        *[F.when(F.expr(IS_REJECTED), F.col(name)).alias(name) for name in ("log_ts", "msg_key", "msg_value")],
+    )

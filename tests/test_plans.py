@@ -9,9 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from rowtide import ORDERS, PRODUCTS, Settings, Shop
 from rowtide.jobs import BATCH, jobs_in
+from rowtide.operators.joins import ROWS_PER_SLICE
 from rowtide.plans import maintenance, privacy, reports, states
 from rowtide.sources.topics import ParquetTopics
 from tests.comparison import assert_same
+from tests.shop_data import ShopData
 
 JOBS = jobs_in(BATCH)
 
@@ -116,3 +118,17 @@ def test_an_erasure_arranges_the_quarantine_for_lookups_but_not_the_archive(eras
 
     assert by_range("raw") == [False, False]
     assert by_range("quarantine") == [True, True]
+
+
+def test_an_erasure_parses_the_archive_once(erasure_writes):
+    assert sum("/raw/orders/" in plan and "from_json" in plan for plan in erasure_writes.values()) == 1
+
+
+def test_an_erasure_gathers_the_orders_of_a_busy_phone_once(cluster, tmp_path, writes):
+    # The phones are made up for the test.
+    orders = [{"order_id": key, "phone": "0111" if key else "0222"} for key in range(ROWS_PER_SLICE + 2)]
+    settings = Settings.for_folder(ShopData({ORDERS: orders}).write(tmp_path / "shop"), store=str(tmp_path / "store"))
+    privacy.erase_customer_data(cluster, settings, Shop(cluster, settings).snapshot(ORDERS).where("phone != '0222'"))
+    (plan,) = [plan for path, plan in writes.items() if "/erasures/" in path]
+    assert len(re.findall("FileScan .*/collections/orders/", plan)) == 1
+    assert [row._id for row in Shop(cluster, settings).collection(ORDERS).rows().collect()] == [0]
