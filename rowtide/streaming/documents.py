@@ -75,8 +75,11 @@ class OrderDocuments:
             own = batch.where(F.col("collection") == source.spec.name)
             source.apply(own.withColumnRenamed(source.spec.name, "image"), version)
 
+        first, *others = self.sources
         with cached(batch):
-            self.shop.side_by_side(apply_own, self.sources)
+            # One write fills the cache. Writes that start together parse the same messages on different executors.
+            apply_own(first)
+            self.shop.side_by_side(apply_own, others)
         self.refresh()
 
     def refresh(self) -> None:

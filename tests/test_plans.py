@@ -12,6 +12,8 @@ from rowtide.jobs import BATCH, jobs_in
 from rowtide.operators.joins import ROWS_PER_SLICE
 from rowtide.plans import maintenance, privacy, reports, states
 from rowtide.sources.topics import ParquetTopics
+from rowtide.store.collection import Collection
+from rowtide.streaming.documents import stream_order_documents
 from tests.comparison import assert_same
 from tests.shop_data import ShopData
 
@@ -132,3 +134,16 @@ def test_an_erasure_gathers_the_orders_of_a_busy_phone_once(cluster, tmp_path, w
     (plan,) = [plan for path, plan in writes.items() if "/erasures/" in path]
     assert len(re.findall("FileScan .*/collections/orders/", plan)) == 1
     assert [row._id for row in Shop(cluster, settings).collection(ORDERS).rows().collect()] == [0]
+
+
+def test_only_the_first_write_of_a_document_batch_has_to_parse_it(cluster, unruly, monkeypatch):
+    found_cached, apply = [], Collection.apply
+
+    def noted(collection, changes, version):
+        batch = changes._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+        found_cached.append(batch.cacheBuilder().isCachedColumnBuffersLoaded())
+        apply(collection, changes, version)
+
+    monkeypatch.setattr(Collection, "apply", noted)
+    stream_order_documents(cluster, unruly)
+    assert found_cached == [False, True, True]
