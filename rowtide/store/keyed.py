@@ -71,9 +71,10 @@ class KeyedTable(VersionedTable):
         """The records that agree with a row of `wanted` as in `having_keys`, in columns that are fixed per key."""
         return self._combined(having_keys(self.unmerged(), wanted, condition, bounds))
 
-    def written_since(self, version: int) -> DataFrame:
-        """One record per key that was written after `version`, from those writes alone."""
-        return self._read(self._split(version)[1])
+    def written_since(self, version: int, *, merged: bool = True) -> DataFrame:
+        """The records written after `version`, from those writes alone. Unless `merged`, a key comes once per write."""
+        later = self._split(version)[1]
+        return self._read(later) if merged else self._scan(later)
 
     def changes_since(self, version: int) -> DataFrame:
         """The records that differ from `version`: with `sign` -1 as they were, and with +1 as they are.

@@ -130,7 +130,9 @@ class _Links(KeyedTable):
     def follow(self, lines: KeyedTable) -> None:
         linked, latest = self.version, lines.version
         if linked < latest:
-            pairs = lines.written_since(linked).select(*[f"last_image.image.{name}" for name in self.keys])
+            # Links only name candidates, so an outdated pair does no harm and the lines need no merge.
+            written = lines.written_since(linked, merged=False)
+            pairs = written.select(*[f"last_image.image.{name}" for name in self.keys])
             self.merge(pairs.dropna().withColumn("version", F.lit(latest).cast("bigint")), latest)
 
 

@@ -147,3 +147,10 @@ def test_only_the_first_write_of_a_document_batch_has_to_parse_it(cluster, unrul
     monkeypatch.setattr(Collection, "apply", noted)
     stream_order_documents(cluster, unruly)
     assert found_cached == [False, True, True]
+
+
+def test_document_links_are_made_without_merging_whole_lines(cluster, unruly, writes):
+    stream_order_documents(cluster, unruly)
+    plans = [plan for path, plan in writes.items() if re.search("/(lines_by_order|orders_by_product)/", path)]
+    assert [shuffles(plan) for plan in plans] == [2, 2]
+    assert not any("unit_price" in plan for plan in plans)

@@ -174,6 +174,34 @@ def test_views_agree_with_the_collections_under_other_rules(spark, unruly, tmp_p
     side_by_side(check)
 
 
+def test_documents_follow_moved_repeated_and_incomplete_lines(spark, tmp_path):
+    def line(key, order, product):
+        return {"order_detail_id": key, "order_id": order, "product_id": product}
+
+    def items():
+        rows = documents.stream_order_documents(spark, settings).collect()
+        return sorted((row._id, [(item.order_detail_id, item.product_name) for item in row["items"]]) for row in rows)
+
+    snapshots = {
+        ORDERS: [{"order_id": key} for key in (1, 2, 2)],
+        PRODUCTS: [{"product_id": 7, "name": "Mug"}, {"product_id": 8, "name": None}],
+        LINES: [line(1, 1, 7), line(2, 1, 7), line(3, 1, None), line(4, None, 7), line(5, 2, 7)] * 2,
+    }
+    sent = [envelope("u", row) for row in (line(1, 2, 8), line(2, None, 7), line(4, 3, 7))]
+    sent += [envelope("d", line(5, None, None))]
+    folder = ShopData(snapshots, {LINES: [message(*entry) for entry in enumerate(sent)] * 2}).write(tmp_path / "shop")
+    settings = Settings.for_folder(folder, store=str(tmp_path / "store"))
+    assert items() == [(1, [(3, None)]), (2, [(1, None)])]
+
+    for spec, rows, names in [
+        (ORDERS, [{"order_id": 1}, {"order_id": 3}], (None, "Mug")),
+        (PRODUCTS, [{"product_id": 7, "name": "Cup"}, {"product_id": 8, "name": "Pot"}], ("Pot", "Cup")),
+    ]:
+        later = [message(offset, envelope("u", row)) for offset, row in enumerate(rows)]
+        pq.write_table(message_table(later), folder / f"{spec.name}_topic.parquet" / "later.parquet")
+        assert items() == [(1, [(3, None)]), (2, [(1, names[0])]), (3, [(4, names[1])])]
+
+
 @pytest.mark.parametrize("spacing", [1, 1500, 9000])
 def test_single_late_readings_split_move_and_close_alerts(spark, tmp_path, side_by_side, spacing):
     def check(spacing):
